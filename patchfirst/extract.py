@@ -1,0 +1,97 @@
+"""A data extract: one folder of Parquet tables on which every named query can run.
+
+It holds the records loaded so far (``kev_raw``, ``epss_raw``), analysts' corrections
+(``kev_fixes``) and an archive of the landing folder (``landing_files``, ``landing_lines``).
+"""
+
+from collections.abc import Callable
+from datetime import date, datetime, timezone
+
+from pyspark.sql import DataFrame, SparkSession
+
+from patchfirst.history.scores import daily_points
+from patchfirst.operators.shaping import spread, stack
+from patchfirst.plans import gold
+from patchfirst.plans.feeds import EPSS, FEEDS, KEV, Feed
+from patchfirst.runtime.scratch import scratch_folder
+from patchfirst.sources.archive import LandingArchive
+from patchfirst.sources.files import Folder
+
+# An extract is judged at the time it was taken, not by the clock, so that results are repeatable.
+RUN_TIME = datetime(2026, 2, 5, 13, tzinfo=timezone.utc)
+AS_OF = RUN_TIME.date()
+
+_SCHEMAS = {
+    **{feed.bronze.name: feed.bronze.ddl for feed in FEEDS},
+    "kev_fixes": (
+        "fix_id bigint, cveid string, new_cveid string, new_dateadded string, "
+        "submitted_at timestamp"
+    ),
+    "landing_files": "source_file string, file_modified_at timestamp",
+    "landing_lines": "source_file string, line_no bigint, line_text string",
+}
+TABLE_NAMES = tuple(_SCHEMAS)
+
+
+class Extract:
+    """The tables of an extract, and the unstored views that most queries start from.
+
+    Views take the names of the typed columns wanted besides the id, dates and score, and read no
+    more of the raw records than those need.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder
+
+    def table(self, name: str) -> DataFrame:
+        return self.spark.read.schema(_SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+
+    def raw(self, feed: Feed) -> DataFrame:
+        """A feed's raw records, spread over the cores for work that sorts or parses them all."""
+        records = self.table(feed.bronze.name)
+        return spread(records, "cve", "score_date") if feed.name == EPSS.name else records
+
+    def both_feeds(
+        self, report: Callable[[Feed, DataFrame], DataFrame], is_light: bool = False
+    ) -> DataFrame:
+        """Stack the results of ``report(feed, raw records)`` under a leading ``source`` column.
+
+        A light report does so little per record that spreading them would cost more than it saves.
+        """
+        records = {f: self.table(f.bronze.name) if is_light else self.raw(f) for f in FEEDS}
+        return stack(feed.labelled(report(feed, raw)) for feed, raw in records.items())
+
+    def catalog(self, *columns: str) -> DataFrame:
+        """The trusted catalog entries."""
+        return KEV.only(*columns).trusted(self.raw(KEV))
+
+    def scores(self, *columns: str) -> DataFrame:
+        """The trusted latest score of each id."""
+        return EPSS.only(*columns).trusted(self.raw(EPSS))
+
+    def points(self, *columns: str) -> DataFrame:
+        """The trusted score of each id and day."""
+        return daily_points(self.raw(EPSS), columns)
+
+    def entries(self, *columns: str) -> DataFrame:
+        """The trusted catalog entries with their latest scores."""
+        return gold.with_scores(self.catalog(*columns), self.scores())
+
+    def aged_entries(self, as_of: date, *columns: str) -> DataFrame:
+        """``entries`` with their deadlines, ages and overdue flags."""
+        return gold.with_ages(self.entries("due_date", *columns), as_of)
+
+    def archive(self, feed: Feed | None = None) -> LandingArchive:
+        """The archived landing files, or only those in one feed's subfolder."""
+        files, lines = self.table("landing_files"), self.table("landing_lines")
+        if feed:
+            prefix = f"{feed.files.folder}/"
+            files, lines = (t.where(t.source_file.startswith(prefix)) for t in (files, lines))
+        return LandingArchive(files, lines)
+
+    def landing(self, feed: Feed | None = None) -> Folder:
+        """Restore the landing folder, or one feed's part of it, as real files in scratch space."""
+        landing = scratch_folder(self.spark, "landing")
+        self.archive(feed).deliver(landing)
+        return landing

@@ -1,0 +1,81 @@
+"""What is normal for a vulnerability's score, and the days that depart from it."""
+
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from patchfirst.functions.features import from_log_odds, log_odds
+from patchfirst.history.scores import series
+from patchfirst.runtime.scratch import materialize
+
+# In log-odds: the move assumed of an id that has shown none, and the most one move may weigh.
+_ASSUMED_MOVE = 0.15
+_LARGEST_NORMAL_MOVE = 1.0
+
+
+def cluster_patterns(points: DataFrame, clusters: int = 6, seed: int = 1) -> DataFrame:
+    """Group ids by mean score, range and net change with k-means.
+
+    Clusters are numbered by rising mean score, so cluster 0 holds the quiet ids.
+    """
+    score = F.col("epss_score")
+    net_change = F.max_by(score, "score_date") - F.min_by(score, "score_date")
+    shapes = materialize(
+        points.groupBy("cve_id").agg(
+            F.avg(score).alias("mean_score"),
+            (F.max(score) - F.min(score)).alias("score_range"),
+            net_change.alias("net_change"),
+        )
+    )
+    if shapes.isEmpty():
+        return shapes.withColumn("cluster_id", F.lit(0))
+    features = array_to_vector(F.array("mean_score", "score_range", "net_change"))
+    examples = shapes.withColumn("features", features)
+    model = KMeans(k=clusters, seed=seed, tol=0.001).fit(examples)
+    centres = [tuple(centre) for centre in model.clusterCenters()]
+    numbers = F.lit([sorted(centres).index(centre) for centre in centres])
+    return model.transform(examples).select(
+        *shapes.columns, numbers[F.col("prediction")].alias("cluster_id")
+    )
+
+
+def feed_errors(points: DataFrame, min_deviation: float = 5) -> DataFrame:
+    """The points that look like errors of the feed rather than changes in threat.
+
+    A real change lasts, whereas an error is undone by the next dump. So a point is flagged if the
+    score jumps, falls back at the next point, and both moves are at least ``min_deviation`` times
+    the id's ``normal_move``: the mean size of its other moves. Moves are measured in log-odds, so
+    that going from 0.001 to 0.01 weighs about as much as going from 0.1 to 0.5. An id's first and
+    last points cannot be judged.
+    """
+    moves = points.withColumn("level", log_odds(F.col("epss_score"))).withColumns(
+        {
+            "arrival": F.col("level") - F.lag("level").over(series()),
+            "departure": F.lead("level").over(series()) - F.col("level"),
+        }
+    )
+    arrival, departure = F.col("arrival"), F.col("departure")
+
+    def weight(move: Column) -> Column:
+        return F.when(move != 0, F.least(F.abs(move), F.lit(_LARGEST_NORMAL_MOVE)))
+
+    whole = series().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    other_moves = F.count(weight(arrival)).over(whole) - 2
+    their_size = F.sum(weight(arrival)).over(whole) - weight(arrival) - weight(departure)
+    jump = F.least(F.abs(arrival), F.abs(departure))
+    return (
+        moves.withColumn("normal_move", F.try_divide(their_size + _ASSUMED_MOVE, other_moves + 1))
+        .where(F.abs(arrival + departure) < jump / 2)
+        .where(jump >= min_deviation * F.col("normal_move"))
+        .select(
+            "cve_id",
+            "score_date",
+            "epss_score",
+            from_log_odds(F.col("level") + (departure - arrival) / 2).alias("expected_score"),
+            F.when(arrival > 0, "spike").otherwise("dip").alias("kind"),
+            "normal_move",
+            (jump / F.col("normal_move")).alias("deviation"),
+            "source_file",
+        )
+    )
