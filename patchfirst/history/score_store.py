@@ -41,8 +41,7 @@ def backfill(house: Lakehouse, loaded: DataFrame, landed: DataFrame) -> DataFram
     before = materialize(stored_scores("before").where(is_rewritten))
     # A day has one valid spelling, so the filter can go to the scan as text.
     earlier = loaded.where(F.col("score_date").isin([day.isoformat() for day in days]))
-    records = earlier.unionByName(landed, allowMissingColumns=True)
-    house.replace_partitions(SCORE_HISTORY, days, daily_points(records))
+    house.replace_partitions(SCORE_HISTORY, days, daily_points(earlier.unionByName(landed)))
 
     after = stored_scores("after")
     rewritten = before.join(after.where(is_rewritten), ["cve_id", "score_date"], "full")

@@ -2,17 +2,31 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def latest_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Column
+) -> DataFrame:
     """Keep the whole row with the greatest ``order`` columns per key; null is lowest.
 
     Null is a key like any other. Remaining ties go to the greatest other columns, so the result
     depends on neither row order nor partitioning. Being an aggregate, it sends at most one row per
     key and task through the shuffle however hot a key is, and it works on streams too.
+    ``measures`` are further aggregates over all of a key's rows.
     """
     compared = [name for name in dict.fromkeys([*order, *rows.columns]) if name not in keys]
-    winners = rows.groupBy(*keys).agg(F.max(F.struct(*compared)).alias("winner"))
-    return winners.select(*keys, "winner.*")
+    winners = aggregate_by_key(rows, keys, winner=F.max(F.struct(*compared)), **measures)
+    return winners.select(*keys, "winner.*", *measures)
+
+
+def aggregate_by_key(rows: DataFrame, keys: Sequence[str], **measures: Column) -> DataFrame:
+    """Group and aggregate, for aggregates over structs or text.
+
+    Spark computes those by sorting on the keys, which is fast only if their first eight bytes
+    differ. Ids mostly begin alike, so a hash of the keys is put first.
+    """
+    groups = rows.groupBy(F.xxhash64(*keys), *keys)
+    named = (measure.alias(name) for name, measure in measures.items())
+    return groups.agg(*named).select(*keys, *measures)

@@ -1,6 +1,5 @@
 """Bronze: a faithful copy of the landed records, so that nothing has to be parsed twice."""
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -9,20 +8,21 @@ from patchfirst.functions.dates import instant
 from patchfirst.plans.feeds import Feed
 from patchfirst.sinks.lakehouse import Lakehouse
 from patchfirst.sources.files import Folder
-from patchfirst.sources.landing import find_files, read_records
+from patchfirst.sources.landing import LandedFiles
 
 
-def landed_records(
-    landing: Folder, feed: Feed, run_time: datetime, names: Sequence[str] | None = None
-) -> DataFrame:
-    """The raw records of the named files, by default all of the feed's, stamped with the run."""
-    if names is None:
-        names = find_files(landing, feed.files)
-    return read_records(landing, feed.files, names).withColumn("ingested_at", instant(run_time))
+def stamped_records(files: LandedFiles, run_time: datetime) -> DataFrame:
+    """The raw records of the files, with the run time as ``ingested_at``."""
+    return files.records().withColumn("ingested_at", instant(run_time))
+
+
+def landed_records(landing: Folder, feed: Feed, run_time: datetime) -> DataFrame:
+    """The raw records of all of a feed's landed files, with the columns of its bronze table."""
+    records = stamped_records(LandedFiles.find(landing, feed.files), run_time)
+    return records.select(*feed.bronze.column_names)
 
 
 def ingest(house: Lakehouse, feed: Feed, landing: Folder, run_time: datetime) -> DataFrame:
     """Replace a feed's bronze table with all of its landed records, and return it."""
-    records = landed_records(landing, feed, run_time)
-    house.replace(feed.bronze, records.select(*feed.bronze.column_names))
+    house.replace(feed.bronze, landed_records(landing, feed, run_time))
     return house.read(feed.bronze)

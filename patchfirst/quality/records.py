@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from patchfirst.functions.dates import utc_date
 from patchfirst.functions.parsing import normalize_cve_id
+from patchfirst.operators.latest import latest_per_key
 from patchfirst.operators.rules import passes
 from patchfirst.operators.shaping import evaluate_once
 from patchfirst.plans import gold
@@ -64,22 +65,20 @@ def masked_records(feed: Feed, raw: DataFrame) -> DataFrame:
     is_catalog = "date_added" in feed.columns
     good_date = F.col("good.date_added" if is_catalog else "good.score_date")
     good_score = F.lit(None).cast("double") if is_catalog else F.col("good.epss_score")
-    return (
-        records.groupBy("cve_id")
-        .agg(
-            F.max(record).alias("newest"),
-            F.max(F.when(F.col("is_valid"), record)).alias("good"),
-            F.count_if("is_valid").alias("good_record_count"),
-        )
-        .where("NOT newest.is_valid AND good_record_count > 0")
-        .select(
-            "cve_id",
-            F.col("newest.source_file").alias("bad_source_file"),
-            "good_record_count",
-            F.col("good.source_file").alias("good_source_file"),
-            good_date.alias("good_date"),
-            good_score.alias("good_score"),
-        )
+    newest = latest_per_key(
+        records,
+        ["cve_id"],
+        feed.precedence,
+        good=F.max(F.when(F.col("is_valid"), record)),
+        good_record_count=F.count_if("is_valid"),
+    )
+    return newest.where("NOT is_valid AND good_record_count > 0").select(
+        "cve_id",
+        F.col("source_file").alias("bad_source_file"),
+        "good_record_count",
+        F.col("good.source_file").alias("good_source_file"),
+        good_date.alias("good_date"),
+        good_score.alias("good_score"),
     )
 
 

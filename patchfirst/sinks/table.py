@@ -38,6 +38,11 @@ class Table:
     def column_names(self) -> list[str]:
         return [column.name for column in self.columns]
 
+    @property
+    def data_column_names(self) -> list[str]:
+        """The names of all columns but the partition column."""
+        return [name for name in self.column_names if name != self.partitioned_by]
+
     @property
     def ddl(self) -> str:
         """The names and types, in the form that readers take as a schema."""

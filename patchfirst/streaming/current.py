@@ -11,6 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from patchfirst.operators.latest import aggregate_by_key
 from patchfirst.plans import gold, tables
 from patchfirst.plans.feeds import EPSS, HIGH_SCORE, KEV, Feed
 from patchfirst.sinks.lakehouse import Lakehouse
@@ -95,12 +96,10 @@ def update_vendor_summary(
     def packed(feed: Feed, stream: DataFrame) -> DataFrame:
         return feed.with_keys(stream).select("cve_id", F.struct(*feed.precedence).alias(feed.name))
 
-    newest = (
-        packed(catalog, catalog_stream)
-        .unionByName(packed(scores, score_stream), allowMissingColumns=True)
-        .groupBy("cve_id")
-        .agg(F.max("kev").alias("kev"), F.max("epss").alias("epss"))
+    records = packed(catalog, catalog_stream).unionByName(
+        packed(scores, score_stream), allowMissingColumns=True
     )
+    newest = aggregate_by_key(records, ["cve_id"], kev=F.max("kev"), epss=F.max("epss"))
 
     def store(rows: DataFrame, _: int) -> None:
         scored = scores.with_values(rows.select("cve_id", "kev", "epss.*"), keep=["kev"]).select(

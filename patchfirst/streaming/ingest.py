@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from patchfirst.functions.dates import day_of
 from patchfirst.plans import gold, silver
-from patchfirst.plans.bronze import landed_records
+from patchfirst.plans.bronze import stamped_records
 from patchfirst.plans.feeds import FEEDS, Feed
 from patchfirst.runtime.threads import concurrently
 from patchfirst.sinks.lakehouse import Lakehouse
 from patchfirst.sinks.table import Declared, Table
 from patchfirst.sources.files import Folder, escape_glob
+from patchfirst.sources.landing import LandedFiles
 from patchfirst.streaming.runner import BATCH_ID, MAX_FILES_PER_BATCH, catch_up, file_reader
 
 RESCUED_FIELDS = Declared(
@@ -51,8 +52,11 @@ def _for_new_files(
     catch_up(house, job, paths, store)
 
 
-def _append(house: Lakehouse, ledger: Table, batch_id: int, records: DataFrame) -> None:
-    house.replace_partition(ledger, batch_id, records.select(*ledger.column_names[:-1]))
+def _append(
+    house: Lakehouse, ledger: Table, batch_id: int, files: LandedFiles, run_time: datetime
+) -> None:
+    records = stamped_records(files, run_time).select(*ledger.data_column_names)
+    house.replace_partition(ledger, batch_id, records)
 
 
 def ingest_new_files(
@@ -66,8 +70,9 @@ def ingest_new_files(
     landing, ledger = Folder(house.spark, landing_path), bronze_ledger(feed, rescues=True)
 
     def handle(names: Sequence[str], batch_id: int) -> None:
-        if own := feed.files.select(names):
-            _append(house, ledger, batch_id, landed_records(landing, feed, run_time, own))
+        files = LandedFiles.among(landing, feed.files, names)
+        if files.paths:
+            _append(house, ledger, batch_id, files, run_time)
 
     _for_new_files(house, f"{feed.name}_ingest", landing, max_files, handle)
     return house.read(ledger)
@@ -83,9 +88,9 @@ def refresh_incrementally(
     landing = Folder(house.spark, landing_path)
 
     def take_in(feed: Feed, names: Sequence[str], batch_id: int) -> None:
-        if own := feed.files.select(names):
-            ledger = bronze_ledger(feed)
-            _append(house, ledger, batch_id, landed_records(landing, feed, run_time, own))
+        files, ledger = LandedFiles.among(landing, feed.files, names), bronze_ledger(feed)
+        if files.paths:
+            _append(house, ledger, batch_id, files, run_time)
             appended = house.read(ledger).where(F.col(BATCH_ID.name) == batch_id)
             silver.merge(house, feed, appended, run_time)
 

@@ -76,7 +76,7 @@ def update_entry_history(house: Lakehouse, catalog_stream: DataFrame) -> DataFra
         is_retry = house.has_partition(CATALOG_SIGHTINGS, batch_id)
         winners = KEV.winners(KEV.with_keys(records), per=["file_modified_at"])
         house.replace_partition(
-            CATALOG_SIGHTINGS, batch_id, winners.select(*CATALOG_SIGHTINGS.column_names[:-1])
+            CATALOG_SIGHTINGS, batch_id, winners.select(*CATALOG_SIGHTINGS.data_column_names)
         )
         ledger = house.read(CATALOG_SIGHTINGS).drop(BATCH_ID.name)
         (oldest,) = records.agg(F.unix_micros(F.min("file_modified_at"))).collect()[0]
