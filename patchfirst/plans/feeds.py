@@ -143,7 +143,7 @@ _EPSS_RAW_NAMES = tuple(column.name for column in tables.EPSS_RAW_FIELDS)
 
 KEV = Feed(
     name="kev",
-    files=FileFormat("kev", r"[^/]*\.csv", _KEV_RAW_NAMES),
+    files=FileFormat("kev", "*.csv", _KEV_RAW_NAMES),
     fields=(
         Field("cve_id", "cveid", normalize_cve_id, is_key=True),
         Field("vendor_project", "vendorproject", clean_text),
@@ -178,7 +178,7 @@ KEV = Feed(
 
 EPSS = Feed(
     name="epss",
-    files=FileFormat("epss", r"[^/]*\.csv[^/]*", _EPSS_RAW_NAMES, has_preamble=True),
+    files=FileFormat("epss", "*.csv*", _EPSS_RAW_NAMES, has_preamble=True),
     fields=(
         Field("cve_id", "cve", normalize_cve_id, is_key=True),
         Field("epss_score", "epss", parse_number, is_required=True),
