@@ -1,0 +1,186 @@
+"""The ``patchfirst`` command: run the jobs, inspect a lakehouse and answer named queries."""
+
+import inspect
+import json
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Mapping, Sequence
+from datetime import date, datetime, timezone
+from types import UnionType
+from typing import Any, get_args, get_origin
+
+from pyspark.sql import DataFrame, SparkSession
+
+from patchfirst.datasets import is_lakehouse
+from patchfirst.functions.dates import day_of
+from patchfirst.history import entries, score_store
+from patchfirst.plans import gold, repair, tables
+from patchfirst.plans.refresh import LAYERS, run_refresh
+from patchfirst.quality import landing as landing_audits
+from patchfirst.registry import named_queries
+from patchfirst.runtime.session import build_session
+from patchfirst.sinks import governance
+from patchfirst.sinks.lakehouse import Lakehouse
+from patchfirst.sources.files import Folder
+from patchfirst.sources.landing import list_everything
+from patchfirst.streaming.ingest import refresh_incrementally
+
+AUDITS: dict[str, Callable[[Folder], DataFrame]] = {
+    "files": lambda landing: landing_audits.file_manifest(landing, list_everything(landing)),
+    "layouts": landing_audits.layout_drift,
+    "preambles": landing_audits.score_preambles,
+}
+
+DESCRIPTIONS: dict[str, Callable[[Lakehouse], DataFrame]] = {
+    "schemas": Lakehouse.schemas,
+    "tables": lambda house: governance.table_inventory(house, tables.PUBLISHED),
+    "columns": lambda house: governance.data_dictionary(house, tables.GOLD),
+    "table-tags": lambda house: governance.table_tags(house, tables.GOLD),
+    "column-tags": lambda house: governance.column_tags(house, tables.GOLD),
+    "rules": lambda house: house.read(tables.RULE_METRICS),
+}
+
+_READERS: dict[type, Callable[[str], Any]] = {
+    int: int,
+    float: float,
+    date: date.fromisoformat,
+    datetime: datetime.fromisoformat,
+    Mapping: json.loads,
+}
+
+
+def _refresh(spark: SparkSession, args: Namespace) -> DataFrame:
+    house = Lakehouse(spark, args.namespace, args.lakehouse)
+    if args.incremental:
+        refresh_incrementally(house, args.landing, args.run_time)
+    else:
+        run_refresh(house, args.landing, args.run_time, args.layers)
+    return house.read(tables.RULE_METRICS)
+
+
+def _existing(spark: SparkSession, args: Namespace) -> Lakehouse:
+    if not is_lakehouse(spark, args.lakehouse):
+        raise SystemExit(f"No refresh has run in {args.lakehouse}")
+    house = Lakehouse(spark, args.namespace, args.lakehouse)
+    house.create(*tables.PUBLISHED)
+    return house
+
+
+def _history(spark: SparkSession, args: Namespace) -> DataFrame:
+    house = _existing(spark, args)
+    house.replace(entries.ENTRY_HISTORY, entries.entry_versions(house.read(tables.KEV_RAW)))
+    score_store.publish(house, house.read(tables.EPSS_RAW))
+    return governance.table_inventory(house, [entries.ENTRY_HISTORY, score_store.SCORE_HISTORY])
+
+
+def _replay_fixes(spark: SparkSession, args: Namespace) -> DataFrame:
+    house = _existing(spark, args)
+    outcomes = repair.replay_fixes(house, spark.read.parquet(args.fixes), args.run_time)
+    gold.publish(house, day_of(args.run_time))
+    return outcomes
+
+
+def _describe(spark: SparkSession, args: Namespace) -> DataFrame:
+    return DESCRIPTIONS[args.subject](_existing(spark, args))
+
+
+def _audit(spark: SparkSession, args: Namespace) -> DataFrame:
+    return AUDITS[args.subject](Folder(spark, args.landing))
+
+
+def _query(spark: SparkSession, args: Namespace) -> DataFrame:
+    query = named_queries()[args.name]
+    return query(spark, args.data, **read_parameters(query, dict(args.set)))
+
+
+def _parameters(query: Callable[..., DataFrame]) -> dict[str, inspect.Parameter]:
+    return dict(list(inspect.signature(query).parameters.items())[2:])
+
+
+def read_parameters(query: Callable[..., DataFrame], texts: Mapping[str, str]) -> dict[str, Any]:
+    """Convert parameter texts to the types that a named query declares for them."""
+    declared, values = _parameters(query), {}
+    for name, text in texts.items():
+        if name not in declared:
+            raise SystemExit(f"{query.__name__} takes {sorted(declared)}, not {name!r}")
+        kind = declared[name].annotation
+        kind = get_args(kind)[0] if isinstance(kind, UnionType) else kind
+        try:
+            values[name] = _READERS[get_origin(kind) or kind](text)
+        except ValueError as error:
+            raise SystemExit(f"Cannot read {name}={text}: {error}") from error
+    return values
+
+
+def _print_queries() -> None:
+    for name, query in named_queries().items():
+        purpose = inspect.getdoc(query).splitlines()[0]
+        print(f"{name}({', '.join(_parameters(query))})\n    {purpose}")
+
+
+def _pair(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
+def _parser() -> ArgumentParser:
+    pairs = {"type": _pair, "action": "append", "default": [], "metavar": "NAME=VALUE"}
+    common = ArgumentParser(add_help=False)
+    common.add_argument("--master", help="Spark master; by default that of spark-submit")
+    common.add_argument("--conf", help="a Spark setting", **pairs)
+    common.add_argument("--output", help="write the whole result as Parquet to this new folder")
+    common.add_argument("--show", type=int, default=40, help="else print this many rows")
+    in_house = ArgumentParser(add_help=False)
+    in_house.add_argument("--lakehouse", required=True, help="the folder of the tables")
+    in_house.add_argument("--namespace", default="patchfirst", help="the prefix of their schemas")
+    in_house.add_argument(
+        "--run-time",
+        type=datetime.fromisoformat,
+        default=datetime.now(timezone.utc),
+        help="ISO time of the run, in UTC unless it has a zone; by default now",
+    )
+
+    parser = ArgumentParser(prog="patchfirst", description="Decide what to patch first.")
+    commands = parser.add_subparsers(dest="command", required=True)
+    commands.add_parser("list", help="list the named queries and their parameters")
+
+    def command(name: str, run: Callable, summary: str, *parents: ArgumentParser) -> ArgumentParser:
+        added = commands.add_parser(name, help=summary, parents=[*parents, common])
+        added.set_defaults(run=run)
+        return added
+
+    refresh = command("refresh", _refresh, "publish the eight tables from landed files", in_house)
+    refresh.add_argument("landing", help="the folder that holds kev/ and epss/")
+    how = refresh.add_mutually_exclusive_group()
+    how.add_argument("--incremental", action="store_true", help="read only new files")
+    how.add_argument("--layers", nargs="+", choices=LAYERS, default=LAYERS, help="rebuild these")
+
+    command("history", _history, "publish the entry and score histories from bronze", in_house)
+
+    replay = command("replay-fixes", _replay_fixes, "repair quarantined catalog records", in_house)
+    replay.add_argument("fixes", help="a Parquet table of corrections")
+
+    describe = command("describe", _describe, "show what a lakehouse holds", in_house)
+    describe.add_argument("subject", choices=DESCRIPTIONS)
+
+    audit = command("audit", _audit, "check the files in a landing folder")
+    audit.add_argument("subject", choices=AUDITS)
+    audit.add_argument("landing", help="the folder that holds kev/ and epss/")
+
+    query = command("query", _query, "answer a named query")
+    query.add_argument("name", choices=named_queries(), metavar="name", help="see the list command")
+    query.add_argument("data", help="the folder of a lakehouse or a data extract")
+    query.add_argument("--set", help="a parameter of the query", **pairs)
+    return parser
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    args = _parser().parse_args(arguments)
+    if args.command == "list":
+        _print_queries()
+        return
+    spark = SparkSession.getActiveSession() or build_session(args.master, dict(args.conf))
+    result = args.run(spark, args)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(args.show, truncate=False)

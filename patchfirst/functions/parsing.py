@@ -13,6 +13,12 @@ _DASHES = "‐‑‒–—―−"
 _ISO_DATE = r"^(?!0000)\d{4}-\d\d-\d\d\z"
 _NUMBER = r"(?i)^\s*+(?:[+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:e[+-]?\d++)?|infinity)|nan)\s*+\z"
 
+# What is left of an id or a date after the slips that feeds make.
+_WIDE_DIGITS = "０１２３４５６７８９"
+_LOOSE_CVE_ID = r"^[^A-Z0-9]*(?:CVE)?[^A-Z0-9]*(\d{4})[^A-Z0-9]+(\d{4,})[^A-Z0-9]*\z"
+_YEAR_FIRST = r"(?s)^\s*(\d{4})-(\d\d?)-(\d\d?)(?:[T\s].*)?\z"
+_MONTH_FIRST = r"^\s*(\d\d?)/(\d\d?)/(\d{4})\s*\z"
+
 # One CSV field and the comma after it.
 _CSV_FIELD = r'((?:"[^"]*+")++|[^,]*+),'
 
@@ -44,6 +50,21 @@ def parse_date(text: Column) -> Column:
     return F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
 
 
+def guess_cve_id(cve_id: Column) -> Column:
+    """The well-formed id meant by a normalized one with wrong separators, padding or digits."""
+    return _rewritten(F.translate(cve_id, _WIDE_DIGITS, "0123456789"), _LOOSE_CVE_ID, "CVE-$1-$2")
+
+
+def guess_date(text: Column) -> Column:
+    """The day meant by a date with padding, single digits or a time, or written month/day/year."""
+    year_first = _rewritten(text, _YEAR_FIRST, "$1-$2-$3")
+    return F.coalesce(year_first, _rewritten(text, _MONTH_FIRST, "$3-$1-$2")).try_cast("date")
+
+
+def _rewritten(text: Column, pattern: str, replacement: str) -> Column:
+    return F.when(text.rlike(pattern), F.regexp_replace(text, pattern, replacement))
+
+
 def parse_number(text: Column) -> Column:
     """A number in decimal or exponent notation, NaN or Infinity. A cast alone would accept "1d"."""
     return F.when(text.rlike(_NUMBER), text.try_cast("double"))

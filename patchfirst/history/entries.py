@@ -103,6 +103,26 @@ def deadline_changes(versions: DataFrame) -> DataFrame:
     )
 
 
+def rollbacks(versions: DataFrame) -> DataFrame:
+    """For each dump that changed entries, how many it took back to values they had before.
+
+    Recency goes by file time, so an old dump that is sent again overwrites newer entries. It shows
+    here as a dump whose changes are nearly all rollbacks.
+    """
+    same_values = Window.partitionBy("cve_id", *ATTRIBUTES).orderBy("valid_from")
+    changed, rolled_back = F.count("*"), F.count_if("is_rollback")
+    return (
+        versions.withColumn("is_rollback", F.row_number().over(same_values) > 1)
+        .where(F.col("version_no") > 1)
+        .groupBy(F.col("valid_from").alias("snapshot_at"))
+        .agg(
+            changed.alias("changed_count"),
+            rolled_back.alias("rollback_count"),
+            (rolled_back / changed).alias("rollback_share"),
+        )
+    )
+
+
 def snapshot_changes(raw: DataFrame, full_share: float = 0.5) -> DataFrame:
     """The entries that each full dump added, removed or changed against the full dump before it.
 

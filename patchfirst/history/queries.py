@@ -1,10 +1,10 @@
-"""Histories of entries, scores and ranks, run on a data extract."""
+"""Histories of entries, scores and ranks, run on a lakehouse or a data extract."""
 
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patchfirst.extract import RUN_TIME, Extract
+from patchfirst.datasets import RUN_TIME, Dataset, Extract, open_dataset
 from patchfirst.history import entries, rankings, score_store, scores
 from patchfirst.plans.bronze import landed_records
 from patchfirst.plans.feeds import EPSS, HIGH_SCORE, KEV
@@ -14,32 +14,41 @@ from patchfirst.sinks.lakehouse import Lakehouse
 PAST_RANKING_CUTOFF = datetime(2026, 1, 10, tzinfo=timezone.utc)
 
 
+def _versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return entries.entry_versions(open_dataset(spark, data_dir).raw(KEV))
+
+
 def kev_entry_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every version of every catalog entry, with the interval in which it held."""
     house = Lakehouse.temporary(spark)
-    house.replace(entries.ENTRY_HISTORY, entries.entry_versions(Extract(spark, data_dir).raw(KEV)))
+    house.replace(entries.ENTRY_HISTORY, _versions(spark, data_dir))
     return house.read(entries.ENTRY_HISTORY)
 
 
 def kev_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A change feed derived from the full catalog dumps: entries added, removed and changed."""
-    return entries.snapshot_changes(Extract(spark, data_dir).raw(KEV))
+    return entries.snapshot_changes(open_dataset(spark, data_dir).raw(KEV))
 
 
 def ransomware_link_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each vulnerability was first linked to ransomware, and how long after its listing."""
-    return entries.ransomware_links(entries.entry_versions(Extract(spark, data_dir).raw(KEV)))
+    return entries.ransomware_links(_versions(spark, data_dir))
 
 
 def due_date_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every time that a patching deadline was extended or brought forward."""
-    return entries.deadline_changes(entries.entry_versions(Extract(spark, data_dir).raw(KEV)))
+    return entries.deadline_changes(_versions(spark, data_dir))
+
+
+def catalog_rollbacks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dumps that took entries back to earlier values, as old content sent again does."""
+    return entries.rollbacks(_versions(spark, data_dir))
 
 
 def epss_score_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the fact table of one trusted score per vulnerability and day."""
     house = Lakehouse.temporary(spark)
-    score_store.publish(house, Extract(spark, data_dir).raw(EPSS))
+    score_store.publish(house, open_dataset(spark, data_dir).raw(EPSS))
     return house.read(score_store.SCORE_HISTORY)
 
 
@@ -59,44 +68,49 @@ def epss_history_backfill(
 
 def epss_score_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The score history shrunk to intervals of unchanged score and model."""
-    return scores.score_intervals(Extract(spark, data_dir).points("model_version"))
+    return scores.score_intervals(open_dataset(spark, data_dir).points("model_version"))
 
 
 def rolling_score_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each daily score with its trailing weekly mean and monthly range."""
-    return scores.rolling_trend(Extract(spark, data_dir).points())
+    return scores.rolling_trend(open_dataset(spark, data_dir).points())
 
 
 def high_score_episodes(
     spark: SparkSession, data_dir: str, threshold: float = HIGH_SCORE
 ) -> DataFrame:
     """The periods in which a vulnerability's score stayed high, with their peaks."""
-    return scores.high_episodes(Extract(spark, data_dir).points(), threshold)
+    return scores.high_episodes(open_dataset(spark, data_dir).points(), threshold)
 
 
 def daily_score_movers(spark: SparkSession, data_dir: str, limit: int = 20) -> DataFrame:
     """For each day, the vulnerabilities whose score rose most."""
-    extract = Extract(spark, data_dir)
-    return scores.top_movers(extract.points(), extract.catalog(), limit)
+    data = open_dataset(spark, data_dir)
+    return scores.top_movers(data.points(), data.catalog(), limit)
 
 
 def risk_ranking_as_of(
     spark: SparkSession, data_dir: str, cutoff: datetime = PAST_RANKING_CUTOFF
 ) -> DataFrame:
     """The patch order as it was known at a past moment, and how each entry has moved since."""
-    extract = Extract(spark, data_dir)
-    return rankings.ranking_since(extract.raw(KEV), extract.raw(EPSS), cutoff)
+    data = open_dataset(spark, data_dir)
+    return rankings.ranking_since(data.raw(KEV), data.raw(EPSS), cutoff)
 
 
-def _daily_entries(extract: Extract) -> DataFrame:
-    return rankings.daily_entries(extract.catalog("vendor_project"), extract.points())
+def _daily_entries(data: Dataset) -> DataFrame:
+    return rankings.daily_entries(data.catalog("vendor_project"), data.points())
 
 
 def daily_rank_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The patch order rebuilt for every day of the score history."""
-    return rankings.daily_ranks(_daily_entries(Extract(spark, data_dir)))
+    return rankings.daily_ranks(_daily_entries(open_dataset(spark, data_dir)))
+
+
+def patch_order_turnover(spark: SparkSession, data_dir: str, head: int = 100) -> DataFrame:
+    """How much the patch order reshuffles from day to day, and who newly reaches its head."""
+    return rankings.turnover(daily_rank_history(spark, data_dir), head)
 
 
 def vendor_risk_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vendor's combined risk of exploitation, day by day."""
-    return rankings.vendor_trend(_daily_entries(Extract(spark, data_dir)))
+    return rankings.vendor_trend(_daily_entries(open_dataset(spark, data_dir)))

@@ -30,7 +30,10 @@ def ranking_since(kev_raw: DataFrame, epss_raw: DataFrame, cutoff: datetime) ->
         lambda: ranking(kev_raw, epss_raw),
     )
     past = gold.with_ages(past, day_of(cutoff)).selectExpr(
-        "cve_id", "risk_rank AS past_rank", "epss_score AS past_score", "is_past_due AS was_past_due"
+        "cve_id",
+        "risk_rank AS past_rank",
+        "epss_score AS past_score",
+        "is_past_due AS was_past_due",
     )
     current = current.selectExpr(
         "cve_id", "risk_rank AS current_rank", "epss_score AS current_score"
@@ -85,6 +88,19 @@ def daily_ranks(daily: DataFrame) -> DataFrame:
     )
 
 
+def turnover(ranks: DataFrame, head: int = 100) -> DataFrame:
+    """How much each day's ``daily_ranks`` differ from the day before, overall and at the head."""
+    move = F.abs(F.col("risk_rank") - F.col("previous_rank"))
+    was_in_head = (F.col("previous_rank") <= head).eqNullSafe(True)
+    return ranks.groupBy("rank_date").agg(
+        F.count("*").alias("entry_count"),
+        F.count_if(move.isNull()).alias("new_count"),
+        F.count_if(move > 0).alias("moved_count"),
+        F.avg(move).alias("mean_move"),
+        F.count_if((F.col("risk_rank") <= head) & ~was_in_head).alias("head_arrivals"),
+    )
+
+
 def vendor_trend(daily: DataFrame, threshold: float = HIGH_SCORE) -> DataFrame:
     """Each vendor's combined risk per day of ``daily_entries``, taking scores as independent."""
     score = F.col("epss_score")

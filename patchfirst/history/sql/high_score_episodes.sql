@@ -1,7 +1,8 @@
 WITH numbered AS (
     SELECT
         *,
-        count(*) FILTER (epss_score < 0.5) OVER (PARTITION BY cve_id ORDER BY score_date) AS episode,
+        count(*) FILTER (epss_score < 0.5) OVER (PARTITION BY cve_id ORDER BY score_date)
+            AS episode,
         max(score_date) OVER (PARTITION BY cve_id) AS last_date
     FROM ${epss_score_history}
 )

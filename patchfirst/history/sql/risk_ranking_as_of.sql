@@ -12,7 +12,7 @@ SELECT
     today.risk_rank AS current_rank,
     today.epss_score AS current_score,
     past_rank - current_rank AS places_gained,
-    CASE WHEN past_rank IS NULL THEN 'entered' WHEN current_rank IS NULL THEN 'left' ELSE 'stayed' END
+    if(past_rank IS NULL, 'entered', if(current_rank IS NULL, 'left', 'stayed'))
         AS status
 FROM past
 FULL JOIN ${kev_risk_ranked} AS today USING (cve_id)

@@ -1,10 +1,10 @@
-"""Models, fitted and applied on a data extract."""
+"""Models, fitted and applied on a lakehouse or a data extract."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patchfirst.extract import Extract
+from patchfirst.datasets import open_dataset
 from patchfirst.models import behaviour, catalog, outlook
 
 # Cutoffs early enough for an extract to hold the outcomes that are predicted.
@@ -16,36 +16,36 @@ def listing_prediction(
     spark: SparkSession, data_dir: str, cutoff: date = LISTING_CUTOFF
 ) -> DataFrame:
     """The probability that each unlisted vulnerability enters the catalog within thirty days."""
-    extract = Extract(spark, data_dir)
-    return outlook.predict_listings(extract.points(), extract.catalog(), cutoff)
+    data = open_dataset(spark, data_dir)
+    return outlook.predict_listings(data.points(until=cutoff), data.catalog(), cutoff)
 
 
 def score_forecast(spark: SparkSession, data_dir: str, cutoff: date = FORECAST_CUTOFF) -> DataFrame:
     """Each vulnerability's expected score a week after the cutoff."""
-    return outlook.forecast_scores(Extract(spark, data_dir).points(), cutoff)
+    return outlook.forecast_scores(open_dataset(spark, data_dir).points(), cutoff)
 
 
 def ransomware_use_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each catalog entry looks like those that ransomware uses."""
-    entries = Extract(spark, data_dir).catalog("known_ransomware_use", *catalog.ATTRIBUTES)
+    entries = open_dataset(spark, data_dir).catalog("known_ransomware_use", *catalog.ATTRIBUTES)
     return catalog.predict_ransomware_use(entries)
 
 
 def missing_score_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stand-in score from an entry's attributes, so that unscored ones need not rank last."""
-    return catalog.estimate_scores(Extract(spark, data_dir).entries(*catalog.ATTRIBUTES))
+    return catalog.estimate_scores(open_dataset(spark, data_dir).entries(*catalog.ATTRIBUTES))
 
 
 def weakness_suggestion(spark: SparkSession, data_dir: str) -> DataFrame:
     """A weakness type for the entries that lack one, learned from titles and descriptions."""
-    return catalog.suggest_weaknesses(Extract(spark, data_dir).catalog(*catalog.ATTRIBUTES))
+    return catalog.suggest_weaknesses(open_dataset(spark, data_dir).catalog(*catalog.ATTRIBUTES))
 
 
 def score_pattern_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vulnerabilities sorted into a few kinds of score behaviour, from quiet to steadily high."""
-    return behaviour.cluster_patterns(Extract(spark, data_dir).points())
+    return behaviour.cluster_patterns(open_dataset(spark, data_dir).points())
 
 
 def score_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily scores that look like errors of the feed, with the file each came from."""
-    return behaviour.feed_errors(Extract(spark, data_dir).points("source_file"))
+    return behaviour.feed_errors(open_dataset(spark, data_dir).points("source_file"))

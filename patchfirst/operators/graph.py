@@ -103,6 +103,7 @@ def _bridge_nodes(steps: DataFrame, longest_path: int) -> DataFrame:
     bridges = (
         steps.groupBy("node")
         .agg(F.min(step).alias("low"), F.max(step).alias("high"))
-        .selectExpr("low.neighbour AS a", "high.neighbour AS b", "low.length + high.length AS length")
+        .selectExpr("low.neighbour", "high.neighbour", "low.length + high.length")
+        .toDF("a", "b", "length")
     )
     return _both_ways(bridges.where((F.col("a") != F.col("b")) & (F.col("length") <= longest_path)))

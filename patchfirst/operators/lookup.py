@@ -50,8 +50,13 @@ def _salted_join(rows: DataFrame, table: DataFrame, on: list[str], how: str) ->
         counts.select(*on, F.ceil(share * _PARTS).alias("_slices")).where("_slices > 1")
     )
     slices = F.coalesce("_slices", F.lit(1))
+    # A null key matches nothing, so its rows may go anywhere.
+    has_null = F.array_contains(F.array(*map(F.isnull, on)), True)
     # The partition number separates exact copies, which a hash of the values would keep together.
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), slices)
+    salt = F.pmod(
+        F.xxhash64(F.spark_partition_id(), *rows.columns),
+        F.when(has_null, _PARTS).otherwise(slices),
+    )
     salted = rows.join(hot, on, "left").withColumn("_salt", salt)
     copies = table.join(hot, on, "left").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), slices - 1))

@@ -18,19 +18,15 @@ from patchfirst.runtime.scratch import materialize
 Ordering = Sequence[Column | str]
 
 
-def _sorted_ranges(rows: DataFrame, order: Ordering) -> DataFrame:
+def with_rank(rows: DataFrame, order: Ordering, name: str, within: Sequence[str] = ()) -> DataFrame:
+    """Number the rows of each ``within`` group, or all rows, from 1 without ties or gaps."""
+    ranges = rows.repartitionByRange(*within, *order).sortWithinPartitions(*within, *order)
     # Range bounds come from a sample, so they are frozen before anything is counted.
-    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return materialize(
+    ranges = materialize(
         ranges.withColumns(
             {"_range": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
         )
     )
-
-
-def with_rank(rows: DataFrame, order: Ordering, name: str, within: Sequence[str] = ()) -> DataFrame:
-    """Number the rows of each ``within`` group, or all rows, from 1 without ties or gaps."""
-    ranges = _sorted_ranges(rows, [*within, *order])
     # One row per shuffle partition. Positions are consecutive inside a range.
     extents = ranges.groupBy("_range").agg(F.min("_position"), F.count("*")).collect()
     shifts = [0] * (1 + max((extent[0] for extent in extents), default=0))
@@ -55,26 +51,45 @@ def with_running_totals(
     For each amount, column ``<name>`` is its sum up to and including the row, and
     ``<name>_total`` its sum over the whole group.
     """
-    ranges = _sorted_ranges(rows.withColumns(dict(amounts)), [*within, *order])
-    piece = [*within, "_range"]
+    ranges = rows.repartitionByRange(*within, *order).withColumn("_range", F.spark_partition_id())
+    return accumulate(ranges, "_range", order, amounts, within).drop("_range")
+
+
+def accumulate(
+    rows: DataFrame,
+    piece: str,
+    order: Ordering,
+    amounts: Mapping[str, Column],
+    within: Sequence[str] = (),
+) -> DataFrame:
+    """``with_running_totals`` for rows that column ``piece`` already cuts into task-sized runs.
+
+    Pieces count in ascending order, and ``order`` applies inside each.
+    """
+    keys = [*within, piece]
+    in_piece = Window.partitionBy(*keys).orderBy(*order)
+    in_piece = in_piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Pieces may be cut differently on another reading, so they are frozen before they are summed.
+    summed = materialize(
+        rows.withColumns({f"_{name}": amount for name, amount in amounts.items()}).withColumns(
+            {name: F.sum(f"_{name}").over(in_piece) for name in amounts}
+        )
+    )
 
-    # These windows see at most one row per shuffle partition.
+    # These windows see one row per piece.
     group = Window.partitionBy(*within)
-    so_far = group.orderBy("_range")
-    subtotals = ranges.groupBy(*piece).agg(*(F.sum(name).alias(name) for name in amounts))
+    so_far = group.orderBy(piece)
+    subtotals = summed.groupBy(*keys).agg(*(F.sum(f"_{name}").alias(name) for name in amounts))
     offsets = subtotals.select(
-        *piece,
-        *((F.sum(name).over(so_far) - F.col(name)).alias(f"_before_{name}") for name in amounts),
+        *keys,
+        *((F.sum(name).over(so_far) - F.col(name)).alias(f"_{name}") for name in amounts),
         *(F.sum(name).over(group).alias(f"{name}_total") for name in amounts),
     )
-
-    in_piece = Window.partitionBy(*piece).orderBy("_position")
-    in_piece = in_piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = {name: F.sum(name).over(in_piece) + F.col(f"_before_{name}") for name in amounts}
+    helpers = [f"_{name}" for name in amounts]
     return (
-        lookup(ranges, materialize(offsets), piece)
-        .withColumns(running)
-        .drop("_range", "_position", *(f"_before_{name}" for name in amounts))
+        lookup(summed.drop(*helpers), materialize(offsets), keys)
+        .withColumns({name: F.col(name) + F.col(f"_{name}") for name in amounts})
+        .drop(*helpers)
     )
 
 

@@ -18,7 +18,7 @@ from patchfirst.functions.parsing import (
 )
 from patchfirst.operators.latest import latest_per_key
 from patchfirst.operators.rules import DROP, WARN, Rule, failed_rules, passes
-from patchfirst.operators.shaping import evaluate_once
+from patchfirst.operators.shaping import evaluate_once, stack
 from patchfirst.plans import tables
 from patchfirst.sinks.table import Table
 from patchfirst.sources.landing import FileFormat
@@ -77,6 +77,11 @@ class Feed:
     def drop_rules(self) -> tuple[Rule, ...]:
         return tuple(rule for rule in self.rules if rule.severity == DROP)
 
+    @property
+    def judged_columns(self) -> list[str]:
+        """The typed columns that any rule mentions."""
+        return [name for name in self.columns if any(name in r.condition for r in self.rules)]
+
     @property
     def is_valid(self) -> Column:
         return passes(self.drop_rules)
@@ -129,10 +134,6 @@ class Feed:
         """The typed rows that break drop rules, with the names of those in ``failed_rules``."""
         return typed.where(~self.is_valid).withColumn("failed_rules", failed_rules(self.drop_rules))
 
-    def labelled(self, rows: DataFrame) -> DataFrame:
-        """The rows with the feed's name in a leading ``source`` column."""
-        return rows.select(F.lit(self.name).alias("source"), "*")
-
 
 # \z rather than $, which would pass an id that ends in a line feed and then joins to nothing.
 VALID_CVE_ID = Rule("valid_cve_id", rf"cve_id RLIKE r'^{CVE_ID_PATTERN}\z'")
@@ -201,3 +202,8 @@ EPSS = Feed(
 )
 
 FEEDS = (KEV, EPSS)
+
+
+def per_feed(report: Callable[[Feed], DataFrame]) -> DataFrame:
+    """Both feeds' reports in one, with the feed's name in a leading ``source`` column."""
+    return stack(report(feed).select(F.lit(feed.name).alias("source"), "*") for feed in FEEDS)

@@ -4,7 +4,7 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patchfirst.extract import AS_OF, RUN_TIME, Extract
+from patchfirst.datasets import AS_OF, RUN_TIME, Extract, open_dataset
 from patchfirst.functions.dates import day_of, midnight_of
 from patchfirst.plans import bronze, gold, repair, silver, tables
 from patchfirst.plans.feeds import EPSS, KEV, Feed
@@ -58,12 +58,12 @@ def epss_bronze_ingest(
 
 def kev_typed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw catalog record with clean names and types; bad values become null."""
-    return KEV.typed(Extract(spark, data_dir).raw(KEV))
+    return KEV.typed(open_dataset(spark, data_dir).raw(KEV))
 
 
 def epss_typed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw score record with clean names and types; bad values become null."""
-    return EPSS.typed(Extract(spark, data_dir).raw(EPSS))
+    return EPSS.typed(open_dataset(spark, data_dir).raw(EPSS))
 
 
 def _refreshed_silver(extract: Extract, feed: Feed, run_time: datetime) -> Lakehouse:
@@ -98,7 +98,7 @@ def epss_quarantine(spark: SparkSession, data_dir: str, run_time: datetime = RUN
 
 def kev_quarantine_lossless(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rejected catalog records, including every single one that has no id."""
-    return silver.lossless_quarantine(KEV, Extract(spark, data_dir).raw(KEV))
+    return silver.lossless_quarantine(KEV, open_dataset(spark, data_dir).raw(KEV))
 
 
 def _merged_silver(extract: Extract, feed: Feed, run_time: datetime, *shown: str) -> DataFrame:
@@ -136,6 +136,11 @@ def kev_quarantine_replay(
     return repair.replay_fixes(house, extract.table("kev_fixes"), run_time)
 
 
+def suggested_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draft corrections for the quarantined catalog records whose faults have an evident cure."""
+    return repair.suggest_fixes(open_dataset(spark, data_dir).raw(KEV))
+
+
 def ranked_lakehouse(extract: Extract, as_of: date) -> Lakehouse:
     """A temporary namespace with both silver tables and the patch order made from them."""
     house = Lakehouse.temporary(extract.spark)

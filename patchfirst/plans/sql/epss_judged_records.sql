@@ -5,7 +5,8 @@ WITH typed AS (
             AS cve_id,
         try_cast(epss AS DOUBLE) AS epss_score,
         try_cast(percentile AS DOUBLE) AS epss_percentile,
-        CASE WHEN score_date SIMILAR TO '\d{4}-\d\d-\d\d' THEN try_cast(score_date AS DATE) END AS score_date,
+        CASE WHEN score_date SIMILAR TO '\d{4}-\d\d-\d\d' THEN try_cast(score_date AS DATE) END
+            AS score_date,
         model_version,
         source_file,
         file_modified_at,

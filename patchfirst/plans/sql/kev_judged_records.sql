@@ -6,15 +6,19 @@ WITH typed AS (
         nullif(trim(vendorproject, ' '), '') AS vendor_project,
         nullif(trim(product, ' '), '') AS product,
         nullif(trim(vulnerabilityname, ' '), '') AS vulnerability_name,
-        CASE WHEN dateadded SIMILAR TO '\d{4}-\d\d-\d\d' THEN try_cast(dateadded AS DATE) END AS date_added,
+        CASE WHEN dateadded SIMILAR TO '\d{4}-\d\d-\d\d' THEN try_cast(dateadded AS DATE) END
+            AS date_added,
         nullif(trim(shortdescription, ' '), '') AS short_description,
         nullif(trim(requiredaction, ' '), '') AS required_action,
-        CASE WHEN duedate SIMILAR TO '\d{4}-\d\d-\d\d' THEN try_cast(duedate AS DATE) END AS due_date,
+        CASE WHEN duedate SIMILAR TO '\d{4}-\d\d-\d\d' THEN try_cast(duedate AS DATE) END
+            AS due_date,
         lower(trim(knownransomwarecampaignuse, ' ')) = 'known' AS known_ransomware_use,
         lower(trim(forensictriage, ' ')) = 'yes' AS forensic_triage_required,
         nullif(trim(notes, ' '), '') AS notes,
-        [item FOR item IN regexp_split_to_array(coalesce(cwes, ''), '[\s\v]*,[\s\v]*') IF item <> '']
-            AS cwes,
+        [
+            item FOR item IN regexp_split_to_array(coalesce(cwes, ''), '[\s\v]*,[\s\v]*')
+            IF item <> ''
+        ] AS cwes,
         source_file,
         file_modified_at,
         ingested_at,

@@ -2,7 +2,7 @@ WITH fixes AS (
     SELECT
         *,
         [
-            nullif(upper(trim(regexp_replace(id, '[\x{2010}-\x{2015}\x{2212}]', '-', 'g'), ' ')), '')
+            nullif(upper(trim(regexp_replace(id, '[‐-―−]', '-', 'g'), ' ')), '')
             FOR id IN [cveid, new_cveid]
         ] AS ids
     FROM kev_fixes

@@ -157,7 +157,11 @@ PUBLISHED = (KEV_RAW, EPSS_RAW, KEV_SILVER, EPSS_SILVER, KEV_QUARANTINE, EPSS_QU
 GOLD_TAGS = (
     Tags(
         RISK_RANKING,
-        {"layer": "gold", "domain": "vulnerability_management", "source": "cisa_kev_and_first_epss"},
+        {
+            "layer": "gold",
+            "domain": "vulnerability_management",
+            "source": "cisa_kev_and_first_epss",
+        },
         {
             "epss_score": {"data_source": "first_epss", "metric_type": "probability"},
             "known_ransomware_use": {"data_source": "cisa_kev", "sensitivity": "threat_intel"},

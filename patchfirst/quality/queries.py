@@ -1,15 +1,19 @@
-"""Quality reports and audits, run on a data extract."""
+"""Quality reports and audits, run on a lakehouse or a data extract.
+
+The audits of landed files restore an extract's landing folder first; for a live one, call the
+functions of ``patchfirst.quality.landing``.
+"""
 
 from collections.abc import Mapping
-from functools import partial
+from datetime import date
 from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patchfirst.extract import AS_OF, Extract
+from patchfirst.datasets import Extract, open_dataset
 from patchfirst.operators.rules import count_failures
-from patchfirst.plans import gold, tables
-from patchfirst.plans.feeds import EPSS, KEV
+from patchfirst.plans import tables
+from patchfirst.plans.feeds import EPSS, HIGH_SCORE, KEV, per_feed
 from patchfirst.quality import landing, records, rules, score_feed, sketches
 from patchfirst.sinks.lakehouse import Lakehouse
 
@@ -24,65 +28,85 @@ RANKING_RULES = MappingProxyType(
 
 def quality_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each id's newest record in either feed, marked with every rule it breaks."""
-    return Extract(spark, data_dir).both_feeds(rules.flag_latest)
+    data = open_dataset(spark, data_dir)
+    return per_feed(
+        lambda feed: rules.flag(feed, data.latest(feed, "source_file", *feed.judged_columns))
+    )
 
 
 def quality_rule_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the passes and failures of every drop and warn rule of both feeds."""
-    metrics = Extract(spark, data_dir).both_feeds(
-        lambda feed, raw: count_failures(feed.latest(raw), feed.rules)
+    data, house = open_dataset(spark, data_dir), Lakehouse.temporary(spark)
+    metrics = per_feed(
+        lambda feed: count_failures(data.latest(feed, *feed.judged_columns), feed.rules)
     )
-    house = Lakehouse.temporary(spark)
     house.replace(tables.RULE_METRICS, metrics)
     return house.read(tables.RULE_METRICS)
 
 
 def quarantine_by_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantined records of both feeds, counted by the rule they broke."""
-    return Extract(spark, data_dir).both_feeds(
-        lambda feed, raw: rules.rejections_by_rule(feed.rejected(feed.only().latest(raw)))
-    )
+    data = open_dataset(spark, data_dir)
+    return per_feed(lambda feed: rules.rejections_by_rule(data.quarantined(feed)))
 
 
 def custom_quality_rules(
-    spark: SparkSession, data_dir: str, conditions: Mapping[str, str] = RANKING_RULES
+    spark: SparkSession,
+    data_dir: str,
+    conditions: Mapping[str, str] = RANKING_RULES,
+    as_of: date | None = None,
 ) -> DataFrame:
     """Check the patch order against named SQL conditions on any of its columns."""
-    extract = Extract(spark, data_dir)
-    ranking = gold.risk_ranking(extract.catalog(*KEV.columns), extract.scores("epss_percentile"), AS_OF)
+    details = ("vendor_project", "product", "vulnerability_name", "known_ransomware_use", "cwes")
+    ranking = open_dataset(spark, data_dir, as_of).ranking(*details, "epss_percentile")
     return rules.check(ranking, conditions).select("cve_id", "failed_rules", "passes")
 
 
 def rule_failure_alerts(spark: SparkSession, data_dir: str, max_percent: float = 5) -> DataFrame:
     """An alert for each loaded file in which a rule fails too often."""
-    alerts = partial(rules.failure_alerts, max_percent=max_percent)
-    return Extract(spark, data_dir).both_feeds(alerts)
+    data = open_dataset(spark, data_dir)
+    return per_feed(lambda feed: rules.failure_alerts(feed, data.raw(feed), max_percent))
 
 
 def cve_id_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spelling of an id that the feeds use, with the id it stands for."""
-    return Extract(spark, data_dir).both_feeds(records.id_spellings, is_light=True)
+    data = open_dataset(spark, data_dir)
+    return per_feed(lambda feed: records.id_spellings(feed, data.records(feed)))
 
 
 def duplicate_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that a single file lists several times with different values."""
-    return Extract(spark, data_dir).both_feeds(records.key_conflicts)
+    data = open_dataset(spark, data_dir)
+    return per_feed(lambda feed: records.key_conflicts(feed, data.raw(feed)))
+
+
+def repeated_file_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files that were loaded more than once, and how many surplus records that left."""
+    data = open_dataset(spark, data_dir)
+    return per_feed(lambda feed: records.repeated_loads(data.records(feed)))
 
 
 def file_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fate of every raw record, per file: trusted, quarantined or superseded."""
-    return Extract(spark, data_dir).both_feeds(records.reconcile_files)
+    data = open_dataset(spark, data_dir)
+    return per_feed(
+        lambda feed: records.reconcile_files(
+            feed, data.records(feed), data.latest(feed, "source_file")
+        )
+    )
 
 
 def masked_valid_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids out of silver only because their newest record is bad, with the last good one."""
-    return Extract(spark, data_dir).both_feeds(records.masked_records)
+    data = open_dataset(spark, data_dir)
+    return per_feed(lambda feed: records.masked_records(feed, data.raw(feed)))
 
 
 def ranking_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranked entries that left the catalog, lack a usable score or have only an old one."""
-    extract = Extract(spark, data_dir)
-    return records.coverage_gaps(extract.raw(KEV), extract.raw(EPSS))
+    data = open_dataset(spark, data_dir)
+    catalog = data.catalog("vendor_project", "file_modified_at")
+    return records.coverage_gaps(catalog, data.latest(EPSS), data.records(KEV))
 
 
 def epss_file_preambles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,43 +129,51 @@ def score_delivery_audit(
     spark: SparkSession, data_dir: str, min_percent: float = 80, max_delay_days: int = 1
 ) -> DataFrame:
     """Each calendar day of the score feed: missing, cut short, late or in order."""
-    raw = Extract(spark, data_dir).table("epss_raw")
+    raw = open_dataset(spark, data_dir).records(EPSS)
     return score_feed.delivery_audit(raw, min_percent, max_delay_days)
 
 
+def score_corrections(
+    spark: SparkSession, data_dir: str, threshold: float = HIGH_SCORE
+) -> DataFrame:
+    """The scores that a reissue of their day changed, and whether they crossed the high mark."""
+    return score_feed.corrections(open_dataset(spark, data_dir).raw(EPSS), threshold)
+
+
 def epss_percentile_recompute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's percentiles computed from the scores actually loaded, beside the published."""
-    return score_feed.recompute_percentiles(Extract(spark, data_dir).points("epss_percentile"))
+    return score_feed.recompute_percentiles(open_dataset(spark, data_dir).points("epss_percentile"))
 
 
 def score_distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the whole score distribution moves from one day to the next."""
-    return score_feed.distribution_drift(Extract(spark, data_dir).points())
+    return score_feed.distribution_drift(open_dataset(spark, data_dir).points())
 
 
 def model_version_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score movement across each change of scoring model, beside movement under one model."""
-    return score_feed.model_shift(Extract(spark, data_dir).points("model_version"))
+    return score_feed.model_shift(open_dataset(spark, data_dir).points("model_version"))
 
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median and upper tail of each day's scores."""
-    return sketches.score_quantiles(Extract(spark, data_dir).points())
+    return sketches.score_quantiles(open_dataset(spark, data_dir).points())
 
 
 def approx_distinct_cves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch per day, and estimate from those the ids scored per day, week and month."""
     house = Lakehouse.temporary(spark)
-    daily = sketches.daily_sketches(Extract(spark, data_dir).raw(EPSS))
+    daily = sketches.daily_sketches(open_dataset(spark, data_dir).raw(EPSS))
     house.replace(sketches.DAILY_SKETCHES, daily)
     return sketches.distinct_ids_by_period(house.read(sketches.DAILY_SKETCHES))
 
 
 def approx_frequent_ids(spark: SparkSession, data_dir: str, share: float = 0.02) -> DataFrame:
     """The ids that flood the score feed, found without a count for every id."""
-    return sketches.frequent_ids(EPSS, Extract(spark, data_dir).table("epss_raw"), share)
+    return sketches.frequent_ids(EPSS, open_dataset(spark, data_dir).records(EPSS), share)
 
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, blanks, longest value and estimated distinct values of every raw field."""
-    return Extract(spark, data_dir).both_feeds(sketches.column_profile)
+    data = open_dataset(spark, data_dir)
+    return per_feed(lambda feed: sketches.column_profile(feed, data.raw(feed)))

@@ -9,9 +9,8 @@ from patchfirst.operators.latest import latest_per_key
 from patchfirst.operators.rules import passes
 from patchfirst.operators.shaping import evaluate_once
 from patchfirst.plans import gold
-from patchfirst.plans.feeds import EPSS, KEV, VALID_CVE_ID, Feed
+from patchfirst.plans.feeds import EPSS, VALID_CVE_ID, Feed
 from patchfirst.runtime.scratch import materialize
-from patchfirst.runtime.threads import concurrently
 
 
 def id_spellings(feed: Feed, raw: DataFrame) -> DataFrame:
@@ -38,10 +37,30 @@ def key_conflicts(feed: Feed, raw: DataFrame) -> DataFrame:
     )
 
 
-def reconcile_files(feed: Feed, raw: DataFrame) -> DataFrame:
-    """Per file, how many of its records are trusted, quarantined and superseded."""
-    feed = feed.only("source_file")
-    winners = feed.latest(raw).select("source_file", feed.is_valid.alias("is_valid"))
+def repeated_loads(raw: DataFrame) -> DataFrame:
+    """The files that were loaded more than once, and the records that their later loads added."""
+    first_load = F.min_by("count", "ingested_at")
+    return (
+        raw.groupBy("source_file", "ingested_at")
+        .count()
+        .groupBy("source_file")
+        .agg(
+            F.count("*").alias("load_count"),
+            F.min("ingested_at").alias("first_loaded_at"),
+            F.max("ingested_at").alias("last_loaded_at"),
+            F.sum("count").alias("record_count"),
+            (F.sum("count") - first_load).alias("surplus_count"),
+        )
+        .where(F.col("load_count") > 1)
+    )
+
+
+def reconcile_files(feed: Feed, raw: DataFrame, latest: DataFrame) -> DataFrame:
+    """Per file, how many of its records are trusted, quarantined and superseded.
+
+    ``latest`` holds each id's newest record, valid or not.
+    """
+    winners = latest.select("source_file", feed.is_valid.alias("is_valid"))
     # Winners have a verdict and raw records have none, so one aggregation counts both.
     raw_rows = F.count_if(F.isnull("is_valid"))
     return (
@@ -82,14 +101,12 @@ def masked_records(feed: Feed, raw: DataFrame) -> DataFrame:
     )
 
 
-def coverage_gaps(kev_raw: DataFrame, epss_raw: DataFrame) -> DataFrame:
-    """One row for each way in which a ranked entry rests on missing or outdated data."""
-    latest_scores = EPSS.only().latest(epss_raw).withColumn("is_scored", EPSS.is_valid)
-    scores, catalog = concurrently(
-        kev_raw.sparkSession,
-        lambda: materialize(latest_scores),
-        lambda: materialize(KEV.only("vendor_project", "file_modified_at").trusted(kev_raw)),
-    )
+def coverage_gaps(catalog: DataFrame, latest_scores: DataFrame, kev_raw: DataFrame) -> DataFrame:
+    """One row for each way in which a ranked entry rests on missing or outdated data.
+
+    ``latest_scores`` holds each id's newest score record, valid or not.
+    """
+    scores = materialize(latest_scores.withColumn("is_scored", EPSS.is_valid))
     trusted_score = F.when(F.col("is_scored"), F.col("epss_score"))
     ranked = gold.with_risk_rank(
         catalog.join(scores, "cve_id", "left").withColumn("epss_score", trusted_score)
@@ -116,7 +133,5 @@ def coverage_gaps(kev_raw: DataFrame, epss_raw: DataFrame) -> DataFrame:
         .when(F.isnull("score_date"), gap("score_undated"))
         .when(score_age > 0, gap("score_stale", score_age))
     )
-    return (
-        ranked.select("*", F.inline(F.array_compact(F.array(catalog_gap, score_gap))))
-        .select("cve_id", "gap", "risk_rank", "vendor_project", "days_behind")
-    )
+    gaps = ranked.select("*", F.inline(F.array_compact(F.array(catalog_gap, score_gap))))
+    return gaps.select("cve_id", "gap", "risk_rank", "vendor_project", "days_behind")

@@ -10,9 +10,9 @@ from patchfirst.operators.rules import Rule, count_failures, failed_rules, passe
 from patchfirst.plans.feeds import Feed
 
 
-def flag_latest(feed: Feed, raw: DataFrame) -> DataFrame:
-    """Each id's newest record with all the drop and warn rules that it breaks."""
-    return feed.latest(raw).select(
+def flag(feed: Feed, typed: DataFrame) -> DataFrame:
+    """Each typed record's id and file, with all the drop and warn rules that it breaks."""
+    return typed.select(
         "cve_id",
         "source_file",
         failed_rules(feed.rules).alias("failed_rules"),

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from patchfirst.functions.dates import utc_date
-from patchfirst.functions.parsing import parse_date
+from patchfirst.functions.parsing import parse_date, parse_number
 from patchfirst.history.scores import with_previous
+from patchfirst.operators.latest import aggregate_by_key
 from patchfirst.operators.lookup import lookup
 from patchfirst.operators.ranking import with_running_totals
-from patchfirst.plans.feeds import EPSS, HIGH_SCORE
+from patchfirst.operators.rules import passes
+from patchfirst.plans.feeds import EPSS, HIGH_SCORE, VALID_CVE_ID
 from patchfirst.runtime.scratch import materialize
 
 
@@ -29,7 +31,8 @@ def delivery_audit(raw: DataFrame, min_percent: float = 80, max_delay_days: int
             F.min("loaded_at").alias("loaded_at"),
         )
     )
-    ids = EPSS.with_keys(raw).groupBy("score_date").agg(F.count_distinct("cve_id").alias("cve_count"))
+    cve_count = F.count_distinct("cve_id").alias("cve_count")
+    ids = EPSS.with_keys(raw).groupBy("score_date").agg(cve_count)
 
     # This window sees one row per day.
     by_day = Window.orderBy("score_date")
@@ -60,8 +63,37 @@ def delivery_audit(raw: DataFrame, min_percent: float = 80, max_delay_days: int
     )
 
 
+def corrections(raw: DataFrame, threshold: float = HIGH_SCORE) -> DataFrame:
+    """The scores of an id and day that the day's last delivery gives otherwise than its first.
+
+    Where ``changes_level``, the score was high in only one of them, so a decision taken on the
+    first delivery is worth another look.
+    """
+    dated = EPSS.only().with_keys(raw).where(F.col("score_date").isNotNull())
+    record = ("source_file", "epss")
+    deliveries = aggregate_by_key(
+        dated,
+        ["cve_id", "score_date"],
+        first=F.max(F.struct(-F.unix_micros("file_modified_at"), *record)),
+        last=F.max(F.struct("file_modified_at", *record)),
+    )
+    first, last = parse_number(F.col("first.epss")), parse_number(F.col("last.epss"))
+    was_high, is_high = (score.between(threshold, 1).eqNullSafe(True) for score in (first, last))
+    # Most texts are equal, and comparing them first spares those the parsing.
+    differs = ~F.col("first.epss").eqNullSafe(F.col("last.epss")) & ~first.eqNullSafe(last)
+    return deliveries.where(differs & passes([VALID_CVE_ID])).select(
+        "cve_id",
+        "score_date",
+        F.col("first.source_file").alias("first_file"),
+        first.alias("first_score"),
+        F.col("last.source_file").alias("last_file"),
+        last.alias("last_score"),
+        (was_high != is_high).alias("changes_level"),
+    )
+
+
 def _histogram(points: DataFrame) -> DataFrame:
-    """How many points each day has at each score. A score shared by many is one row from here on."""
+    """How many points each day has at each score, so that a common score is a single row."""
     return points.groupBy("score_date", "epss_score").agg(F.count("*").alias("points"))
 
 
@@ -103,7 +135,8 @@ def distribution_drift(points: DataFrame) -> DataFrame:
     sides = (
         lookup(histogram, days.select("score_date", "next_date"), ["score_date"])
         .selectExpr(
-            "epss_score", "stack(2, score_date, points, 0L, next_date, 0L, points) AS (day, new, old)"
+            "epss_score",
+            "stack(2, score_date, points, 0L, next_date, 0L, points) AS (day, new, old)",
         )
         .where(F.col("day").isNotNull())
         .groupBy(F.col("day").alias("score_date"), "epss_score")

@@ -10,13 +10,16 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from patchfirst.operators.ranking import with_running_totals
 from patchfirst.plans.feeds import HIGH_SCORE
 
 # The period that a score speaks about.
 HORIZON_DAYS = 30
 
 
-def around_listing(catalog: DataFrame, points: DataFrame, threshold: float = HIGH_SCORE) -> DataFrame:
+def around_listing(
+    catalog: DataFrame, points: DataFrame, threshold: float = HIGH_SCORE
+) -> DataFrame:
     """Each entry's last score before its listing, its first from then on, and the days of warning.
 
     The warning runs from the first high score before the listing.
@@ -94,3 +97,27 @@ def calibration(judged: DataFrame) -> DataFrame:
         F.avg(outcome).alias("observed_rate"),
         F.avg((score - outcome) * (score - outcome)).alias("brier_score"),
     )
+
+
+def ranking_quality(judged: DataFrame) -> DataFrame:
+    """How well each day's scores put the positive ``cases`` first, over all thresholds at once.
+
+    ``roc_auc`` is the chance that a positive case outscores a negative one, ties counting half. It
+    comes from a running total over each day's distinct scores, so cases are never paired.
+    """
+    positives, negatives = F.col("positives"), F.col("negatives")
+    histogram = judged.groupBy("score_date", "epss_score").agg(
+        F.count_if("is_positive").alias("positives"),
+        F.count_if(~F.col("is_positive")).alias("negatives"),
+    )
+    flagged = with_running_totals(
+        histogram, [F.desc("epss_score")], {"hits": positives, "misses": negatives}, ["score_date"]
+    )
+    outscored = F.try_divide(F.expr("misses_total - misses + negatives / 2"), "misses_total")
+    precision = F.expr("hits / (hits + misses)")
+    return flagged.groupBy("score_date").agg(
+        F.sum(positives + negatives).alias("case_count"),
+        F.sum(positives).alias("positive_count"),
+        F.try_divide(F.sum(positives * outscored), F.sum(positives)).alias("roc_auc"),
+        F.try_divide(F.sum(positives * precision), F.sum(positives)).alias("average_precision"),
+    )

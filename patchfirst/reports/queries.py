@@ -1,142 +1,194 @@
-"""Dashboards and analyses, run on a data extract. Only those that show ranks compute them."""
+"""Dashboards and analyses, run on a lakehouse or a data extract.
+
+``as_of`` is the day on which ages and deadlines are judged: by default today for a lakehouse, and
+for an extract the day it was taken.
+"""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patchfirst.extract import AS_OF, Extract
+from patchfirst.datasets import open_dataset
 from patchfirst.plans import gold
 from patchfirst.plans.feeds import HIGH_SCORE, KEV
-from patchfirst.reports import backtests, chains, dashboard, deadlines, vendors, watchlists
-from patchfirst.reports import weaknesses as weakness_reports
+from patchfirst.reports import (
+    backtests,
+    chains,
+    dashboard,
+    deadlines,
+    likelihood,
+    policies,
+    vendors,
+    watchlists,
+    weaknesses,
+)
 
 # The last day of scores whose thirty days of follow-up an extract covers.
 LAST_BACKTEST_DAY = date(2026, 1, 1)
 
+_EXPOSURE = ("vendor_project", "known_ransomware_use")
+
 
 def kpi_overview(
-    spark: SparkSession, data_dir: str, threshold: float = HIGH_SCORE, as_of: date = AS_OF
+    spark: SparkSession, data_dir: str, threshold: float = HIGH_SCORE, as_of: date | None = None
 ) -> DataFrame:
     """Headline counters: exploited, ransomware-linked, overdue and high-scoring entries."""
-    entries = Extract(spark, data_dir).aged_entries(as_of, "known_ransomware_use")
+    entries = open_dataset(spark, data_dir, as_of).aged_entries("known_ransomware_use")
     return dashboard.headline_counters(entries, threshold)
 
 
 def top_20_riskiest(
-    spark: SparkSession, data_dir: str, limit: int = 20, as_of: date = AS_OF
+    spark: SparkSession, data_dir: str, limit: int = 20, as_of: date | None = None
 ) -> DataFrame:
     """The exploited vulnerabilities to patch first."""
-    extract = Extract(spark, data_dir)
-    shown = ("vendor_project", "product", "vulnerability_name", "due_date", "known_ransomware_use")
-    entries = gold.with_scores(extract.catalog(*shown), extract.scores("epss_percentile"))
-    return dashboard.riskiest(gold.with_ages(entries, as_of), limit)
+    shown = (*_EXPOSURE, "product", "vulnerability_name", "epss_percentile")
+    return dashboard.riskiest(open_dataset(spark, data_dir, as_of).aged_entries(*shown), limit)
 
 
 def vulns_by_vendor(
-    spark: SparkSession, data_dir: str, limit: int = 25, as_of: date = AS_OF
+    spark: SparkSession, data_dir: str, limit: int = 25, as_of: date | None = None
 ) -> DataFrame:
     """The vendors with the most exploited vulnerabilities."""
-    entries = Extract(spark, data_dir).aged_entries(as_of, "vendor_project", "known_ransomware_use")
+    entries = open_dataset(spark, data_dir, as_of).aged_entries(*_EXPOSURE)
     return dashboard.most_exposed_vendors(gold.vendor_exposure(entries), limit)
 
 
 def kev_additions_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Additions to the catalog per month, and how many are linked to ransomware."""
-    return dashboard.monthly_additions(Extract(spark, data_dir).catalog("known_ransomware_use"))
+    catalog = open_dataset(spark, data_dir).catalog("known_ransomware_use")
+    return dashboard.monthly_additions(catalog)
 
 
 def vendor_top_risks(
-    spark: SparkSession, data_dir: str, limit: int = 3, as_of: date = AS_OF
+    spark: SparkSession, data_dir: str, limit: int = 3, as_of: date | None = None
 ) -> DataFrame:
     """Each vendor's most urgent vulnerabilities."""
-    entries = Extract(spark, data_dir).aged_entries(as_of, "vendor_project", "product")
-    return vendors.top_risks(gold.with_risk_rank(entries), limit)
+    ranking = open_dataset(spark, data_dir, as_of).ranking("vendor_project", "product")
+    return vendors.top_risks(ranking, limit)
 
 
-def vendor_product_rollup(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def vendor_product_rollup(
+    spark: SparkSession, data_dir: str, as_of: date | None = None
+) -> DataFrame:
     """Total exposure, drilled down to vendors and their products in one table."""
-    wanted = ("vendor_project", "product", "known_ransomware_use")
-    return vendors.product_rollup(Extract(spark, data_dir).aged_entries(as_of, *wanted))
+    entries = open_dataset(spark, data_dir, as_of).aged_entries(*_EXPOSURE, "product")
+    return vendors.product_rollup(entries)
 
 
 def product_patch_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products by the expected exploitation that patching them removes, with a running share."""
-    return vendors.product_order(Extract(spark, data_dir).entries("vendor_project", "product"))
+    return vendors.product_order(open_dataset(spark, data_dir).entries("vendor_project", "product"))
 
 
 def vendor_name_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spellings of each vendor reunited, with one proposed name."""
-    return vendors.name_groups(Extract(spark, data_dir).catalog("vendor_project"))
+    return vendors.name_groups(open_dataset(spark, data_dir).catalog("vendor_project"))
+
+
+def merged_vendor_summary(
+    spark: SparkSession, data_dir: str, as_of: date | None = None
+) -> DataFrame:
+    """Each vendor's exposure, with its spellings counted together under one name."""
+    return vendors.merged_exposure(open_dataset(spark, data_dir, as_of).aged_entries(*_EXPOSURE))
 
 
 def weakness_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weakness types behind exploited vulnerabilities, and how risky each is."""
-    wanted = ("vendor_project", "known_ransomware_use", "cwes")
-    return weakness_reports.summary(Extract(spark, data_dir).entries(*wanted))
+    return weaknesses.summary(open_dataset(spark, data_dir).entries(*_EXPOSURE, "cwes"))
 
 
 def weakness_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weakness types that occur together, and how much more often than by chance."""
-    return weakness_reports.co_occurrence(Extract(spark, data_dir).catalog("cwes"))
+    return weaknesses.co_occurrence(open_dataset(spark, data_dir).catalog("cwes"))
 
 
-def deadline_aging(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def deadline_aging(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Per vendor, how much is coming due and how long the rest has been overdue."""
-    entries = Extract(spark, data_dir).entries("vendor_project", "due_date", "known_ransomware_use")
-    return deadlines.aging(gold.with_risk_rank(entries), as_of)
+    data = open_dataset(spark, data_dir, as_of)
+    return deadlines.aging(data.ranking(*_EXPOSURE), data.as_of)
 
 
-def open_deadline_backlog(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def open_deadline_backlog(
+    spark: SparkSession, data_dir: str, as_of: date | None = None
+) -> DataFrame:
     """The daily workload: entries inside their patch window and entries past it."""
-    return deadlines.backlog(Extract(spark, data_dir).catalog("due_date"), as_of)
+    data = open_dataset(spark, data_dir, as_of)
+    return deadlines.backlog(data.catalog("due_date"), data.as_of)
+
+
+def patch_policy_comparison(
+    spark: SparkSession, data_dir: str, days: int = 30, as_of: date | None = None
+) -> DataFrame:
+    """The exposure and missed deadlines of patching by score, deadline, age or ransomware use."""
+    data = open_dataset(spark, data_dir, as_of)
+    return policies.compare(data.entries("due_date", "known_ransomware_use"), data.as_of, days)
 
 
 def all_cve_score_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every scored vulnerability ranked, with the known exploited ones covered at each depth."""
-    extract = Extract(spark, data_dir)
-    return watchlists.score_ranking(extract.scores(), extract.catalog())
+    data = open_dataset(spark, data_dir)
+    return watchlists.score_ranking(data.scores(), data.catalog())
 
 
 def unlisted_high_scores(
     spark: SparkSession, data_dir: str, threshold: float = HIGH_SCORE
 ) -> DataFrame:
     """A watchlist: likely to be exploited, but not in the trusted catalog."""
-    extract = Extract(spark, data_dir)
-    catalog_records = KEV.only().latest(extract.raw(KEV))
-    return watchlists.unlisted(extract.scores("epss_percentile"), catalog_records, threshold)
+    data = open_dataset(spark, data_dir)
+    return watchlists.unlisted(data.scores("epss_percentile"), data.latest(KEV), threshold)
 
 
 def score_before_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the score said just before and after each listing, and how much warning it gave."""
-    extract = Extract(spark, data_dir)
-    return backtests.around_listing(extract.catalog(), extract.points())
+    data = open_dataset(spark, data_dir)
+    return backtests.around_listing(data.catalog(), data.points())
+
+
+def _cases(spark: SparkSession, data_dir: str, last_day: date, *columns: str) -> DataFrame:
+    data = open_dataset(spark, data_dir)
+    return backtests.cases(data.points(*columns, until=last_day), data.catalog(), last_day)
 
 
 def threshold_backtest(
     spark: SparkSession, data_dir: str, last_day: date = LAST_BACKTEST_DAY
 ) -> DataFrame:
     """The effort of patching everything above a score, and the later listings that it catches."""
-    extract = Extract(spark, data_dir)
-    judged = backtests.cases(extract.points(), extract.catalog(), last_day)
-    return backtests.threshold_results(judged)
+    return backtests.threshold_results(_cases(spark, data_dir, last_day))
 
 
 def score_calibration(
     spark: SparkSession, data_dir: str, last_day: date = LAST_BACKTEST_DAY
 ) -> DataFrame:
     """Each model version's probabilities against how often a listing really followed."""
-    extract = Extract(spark, data_dir)
-    judged = backtests.cases(extract.points("model_version"), extract.catalog(), last_day)
-    return backtests.calibration(judged)
+    return backtests.calibration(_cases(spark, data_dir, last_day, "model_version"))
+
+
+def score_ranking_quality(
+    spark: SparkSession, data_dir: str, last_day: date = LAST_BACKTEST_DAY
+) -> DataFrame:
+    """Day by day, how well the scores put the vulnerabilities about to be listed first."""
+    return backtests.ranking_quality(_cases(spark, data_dir, last_day))
+
+
+def cumulative_exploit_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that each vulnerability has been exploited already, from its score history."""
+    data = open_dataset(spark, data_dir)
+    return likelihood.cumulative_probability(data.points(), data.catalog())
+
+
+def time_to_listing(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
+    """How soon vulnerabilities get listed as exploited, by the band of their first score."""
+    data = open_dataset(spark, data_dir, as_of)
+    return likelihood.listing_curves(data.points(), data.catalog(), data.as_of)
 
 
 def related_cve_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entries whose notes refer to one another, grouped so that chains get patched together."""
-    extract = Extract(spark, data_dir)
-    return chains.related_groups(extract.catalog("notes"), extract.scores())
+    data = open_dataset(spark, data_dir)
+    return chains.related_groups(data.catalog("notes"), data.scores())
 
 
 def ransomware_chain_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely each entry is chained to one that ransomware uses."""
-    catalog = Extract(spark, data_dir).catalog("known_ransomware_use", "notes")
+    catalog = open_dataset(spark, data_dir).catalog("known_ransomware_use", "notes")
     return chains.ransomware_distances(catalog)

@@ -11,5 +11,6 @@ SELECT
         WHERE points.cve_id = entry.cve_id AND score_date < date_added AND epss_score >= 0.5
     ) AS warning_days
 FROM ${kev_silver_refresh} AS entry
-ASOF LEFT JOIN points AS earlier ON entry.cve_id = earlier.cve_id AND date_added > earlier.score_date
+ASOF LEFT JOIN points AS earlier
+    ON entry.cve_id = earlier.cve_id AND date_added > earlier.score_date
 ASOF LEFT JOIN points AS later ON entry.cve_id = later.cve_id AND date_added <= later.score_date

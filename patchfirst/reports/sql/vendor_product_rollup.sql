@@ -1,5 +1,7 @@
 SELECT
-    CASE grouping(vendor_project, product) WHEN 0 THEN 'product' WHEN 1 THEN 'vendor' ELSE 'total' END
+    CASE grouping(vendor_project, product)
+        WHEN 0 THEN 'product' WHEN 1 THEN 'vendor' ELSE 'total'
+    END
         AS grain,
     vendor_project,
     product,

@@ -8,6 +8,7 @@ from patchfirst.operators.graph import with_component
 from patchfirst.operators.lookup import lookup
 from patchfirst.operators.near_matches import digest, one_edit_links
 from patchfirst.operators.ranking import top_per_group, with_running_totals
+from patchfirst.plans import gold
 from patchfirst.runtime.scratch import materialize
 
 # Shorter names are too often one edit away from another vendor's.
@@ -95,3 +96,11 @@ def name_groups(catalog: DataFrame) -> DataFrame:
     return lookup(members, materialize(groups), ["group"]).select(
         "vendor_project", "entry_count", "canonical_vendor", "group_entry_count"
     )
+
+
+def merged_exposure(entries: DataFrame) -> DataFrame:
+    """The vendor summary with all spellings of a vendor counted under the name proposed for it."""
+    entries = materialize(entries)
+    names = materialize(name_groups(entries).select("vendor_project", "canonical_vendor"))
+    named = lookup(entries, names, ["vendor_project"], "left")
+    return gold.vendor_exposure(named.withColumn("vendor_project", F.col("canonical_vendor")))

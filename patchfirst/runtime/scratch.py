@@ -18,7 +18,8 @@ def _shared_root(spark: SparkSession) -> str:
         if not root:
             if not context.master.startswith("local"):
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-            root = tempfile.mkdtemp(prefix="patchfirst-")
+            local = Folder(spark, f"file:{tempfile.gettempdir()}")
+            root = local.make_temporary(f"patchfirst-{uuid.uuid4().hex}").path
         if not context.getCheckpointDir():
             context.setCheckpointDir(root)
     return root

@@ -1,5 +1,6 @@
 """A namespace of declared Parquet tables in Spark's catalog."""
 
+import json
 import re
 import threading
 import uuid
@@ -19,12 +20,20 @@ def _literal(text: str) -> str:
     return "'" + re.sub(r"['\\${}]", lambda found: f"\\u{ord(found[0]):04x}", text) + "'"
 
 
+def _pairs(properties: Mapping[str, str]) -> str:
+    return ", ".join(f"{_literal(key)} = {_literal(text)}" for key, text in properties.items())
+
+
+def _properties_file(table: Table) -> str:
+    return f"properties/{table.layer}.{table.name}.json"
+
+
 class Lakehouse:
     """Tables named ``<namespace>_<layer>.<name>`` and stored in ``<location>/<layer>/<name>``.
 
-    Schemas and tables are created on first use. Files already at a table's location are adopted,
-    so jobs carry on in a new application even if the catalog lasts only one session. Writes keep
-    a table's comments, properties and tags.
+    Schemas and tables are created on first use. Files already at a table's location are adopted
+    with their properties, so jobs carry on in a new application even if the catalog lasts only one
+    session. Writes keep a table's comments, properties and tags.
     """
 
     def __init__(self, spark: SparkSession, namespace: str, location: str | None = None):
@@ -56,9 +65,9 @@ class Lakehouse:
                 self._created.add(layer)
         return schema
 
-    @staticmethod
-    def subfolder(table: Table) -> str:
-        return f"{table.layer}/{table.name}"
+    def schemas(self) -> DataFrame:
+        """The schemas that the namespace has in the catalog, one for each layer in use."""
+        return self.spark.sql(f"SHOW SCHEMAS LIKE '{self.namespace}_*'").toDF("schema_name")
 
     def name(self, table: Table) -> str:
         """The table's name for use in SQL, after making sure that it exists as declared."""
@@ -73,9 +82,9 @@ class Lakehouse:
         return name
 
     def _create(self, name: str, table: Table) -> None:
-        subfolder = self.subfolder(table)
-        is_adopted = self.folder.exists(subfolder)
-        self.folder.make(subfolder)
+        is_adopted = self.folder.exists(table.subfolder)
+        self.folder.make(table.subfolder)
+        properties = {"quality": table.quality, **self._saved_properties(table)}
         columns = ", ".join(
             f"`{column.name}` {column.data_type} COMMENT {_literal(column.comment)}"
             for column in table.stored_columns
@@ -84,9 +93,9 @@ class Lakehouse:
         self.spark.sql(
             f"""CREATE TABLE {name} ({columns})
                 USING parquet OPTIONS (partitionOverwriteMode 'static') {layout}
-                LOCATION {_literal(self.folder.path_of(subfolder))}
+                LOCATION {_literal(self.folder.path_of(table.subfolder))}
                 COMMENT {_literal(table.comment)}
-                TBLPROPERTIES ('quality' = {_literal(table.quality)})"""
+                TBLPROPERTIES ({_pairs(properties)})"""
         )
         if is_adopted and table.partitioned_by:
             self.spark.catalog.recoverPartitions(name)
@@ -135,7 +144,7 @@ class Lakehouse:
         with self._lock(table):
             name = self.name(table)
             writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            writer.partitionBy(column).parquet(self.folder.path_of(self.subfolder(table)))
+            writer.partitionBy(column).parquet(self.folder.path_of(table.subfolder))
             self.spark.catalog.recoverPartitions(name)
             for value in set(values) - filled:
                 if self.has_partition(table, value):
@@ -143,12 +152,20 @@ class Lakehouse:
 
     def has_partition(self, table: Table, value: Any) -> bool:
         """Whether a partition, named by a number or a date, was ever written."""
-        return self.folder.exists(f"{self.subfolder(table)}/{table.partitioned_by}={value}")
+        return self.folder.exists(f"{table.subfolder}/{table.partitioned_by}={value}")
 
     def set_properties(self, table: Table, properties: Mapping[str, str]) -> None:
-        pairs = ", ".join(f"{_literal(key)} = {_literal(text)}" for key, text in properties.items())
-        if pairs:
-            self.spark.sql(f"ALTER TABLE {self.name(table)} SET TBLPROPERTIES ({pairs})")
+        """Add or change properties, and save them for an application that adopts the table."""
+        if not properties:
+            return
+        with self._lock(table):
+            name = self.name(table)
+            self.spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({_pairs(properties)})")
+            saved = json.dumps({**self._saved_properties(table), **properties}, sort_keys=True)
+            self.folder.write_bytes(_properties_file(table), saved.encode())
+
+    def _saved_properties(self, table: Table) -> dict[str, str]:
+        return json.loads(self.folder.read_bytes(_properties_file(table)) or "{}")
 
     def properties(self, table: Table) -> DataFrame:
         """The stored properties of a table, as ``key`` and ``value``."""

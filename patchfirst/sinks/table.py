@@ -34,6 +34,11 @@ class Table:
         """The value of the table's ``quality`` property."""
         return "quarantine" if self.is_quarantine else self.layer
 
+    @property
+    def subfolder(self) -> str:
+        """Where the table's files lie in a lakehouse's folder."""
+        return f"{self.layer}/{self.name}"
+
     @property
     def column_names(self) -> list[str]:
         return [column.name for column in self.columns]

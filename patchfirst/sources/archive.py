@@ -6,7 +6,7 @@ from functools import partial
 from pathlib import PurePosixPath
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patchfirst.runtime.scratch import scratch_folder
@@ -43,7 +43,7 @@ class LandingArchive:
                 raise ValueError(f"An archived path leads out of the landing folder: {file.name}")
 
     def _unpack(self, lines: DataFrame, codec: str) -> None:
-        # A file is one sequential stream, so one task writes it. The sort spills, whatever its size.
+        # A file is one sequential stream, so one task writes it. The sort spills as needed.
         (
             lines.select(_key(), "line_no", "line_text")
             .repartition(lines.sparkSession.sparkContext.defaultParallelism, "key")
@@ -76,6 +76,6 @@ class LandingArchive:
         return self._unpacked.path_of(file.key)
 
 
-def _key():
+def _key() -> Column:
     """A folder name for a file, free of the characters that real names contain."""
     return F.sha2("source_file", 256).alias("key")

@@ -49,9 +49,11 @@ def update_latest_scores(house: Lakehouse, score_stream: DataFrame) -> DataFrame
     """Catch up ``LATEST_SCORES`` with a stream of raw score records, and return it."""
     feed = EPSS.only("epss_percentile", "model_version", "source_file")
     latest = feed.latest(score_stream).withColumn("is_valid", feed.is_valid)
-    catch_up(
-        house, "latest_scores", latest, lambda rows, _: house.replace(LATEST_SCORES, rows), "complete"
-    )
+
+    def store(rows: DataFrame, _: int) -> None:
+        house.replace(LATEST_SCORES, rows)
+
+    catch_up(house, "latest_scores", latest, store, "complete")
     return house.read(LATEST_SCORES)
 
 

@@ -10,7 +10,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patchfirst.extract import AS_OF, RUN_TIME, Extract
+from patchfirst.datasets import AS_OF, RUN_TIME, Extract
 from patchfirst.plans import tables
 from patchfirst.plans.feeds import EPSS, KEV, Feed
 from patchfirst.runtime.scratch import materialize, scratch_folder

@@ -6,6 +6,8 @@ import pytest
 from patchfirst.operators import lookup
 from patchfirst.runtime.session import build_session
 from patchfirst.sinks.lakehouse import Lakehouse
+from tests.builders import write_extract
+from tests.odd_rows import odd_tables
 
 pytest.register_assert_rewrite("tests.support")
 
@@ -18,6 +20,10 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.checkpoint.dir": str(folder / "checkpoints"),
+            # The data is small, so a JVM that starts quickly beats one that optimizes well.
+            "spark.driver.extraJavaOptions": (
+                "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+            ),
             "spark.driver.memory": "4g",
             "spark.log.level": "ERROR",
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
@@ -37,6 +43,16 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def odd_extract(spark, tmp_path_factory) -> str:
+    return write_extract(tmp_path_factory.mktemp("odd"), odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_extract(spark, tmp_path_factory) -> str:
+    return write_extract(tmp_path_factory.mktemp("empty"), {})
+
+
 @pytest.fixture
 def house(spark) -> Lakehouse:
     return Lakehouse.temporary(spark)

@@ -1,7 +1,6 @@
-"""Helpers for comparing results."""
+"""Helpers for comparing results and for breaking jobs."""
 
 import math
-from datetime import datetime
 from pathlib import Path
 
 import duckdb
@@ -9,16 +8,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from patchfirst.cross_checks import sql_for
-from patchfirst.extract import TABLE_NAMES
+from patchfirst.datasets import EXTRACT_SCHEMAS
+from patchfirst.sinks.lakehouse import Lakehouse
+from patchfirst.sinks.table import Table
 
 
 def rows(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows as tuples in a fixed order, with instants in UTC."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
+    table = _arrow(result)
     values = [_values(table[name]) for name in columns or table.column_names]
     return sorted(zip(*values), key=_sort_key)
 
 
+def _arrow(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def _values(column: pa.ChunkedArray) -> list:
     is_instant = pa.types.is_timestamp(column.type)
     return (column.cast(pa.timestamp("us", "UTC")) if is_instant else column).to_pylist()
@@ -49,14 +54,14 @@ def assert_same(found: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
 def run_sql(data_dir: Path | str, statement: str) -> pa.Table:
     """Run a DuckDB statement over an extract."""
     with duckdb.connect() as database:
-        for table in TABLE_NAMES:
+        for table in EXTRACT_SCHEMAS:
             database.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
         return database.sql(statement).to_arrow_table()
 
 
-def assert_matches_sql(result: DataFrame, name: str, data_dir: Path | str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, name: str, data_dir: Path | str) -> None:
     """The result has the columns, types and rows of the named cross-check."""
-    found, expected = result.toArrow(), run_sql(data_dir, sql_for(name))
+    found, expected = _arrow(result), run_sql(data_dir, sql_for(name))
     assert _columns(found) == _columns(expected)
     assert_same(found, expected)
 
@@ -65,5 +70,15 @@ def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).split("[")[0].split("<")[0]) for field in table.schema]
 
 
-def utc(text: str) -> datetime:
-    return datetime.fromisoformat(text + ("Z" if "T" in text else "T00:00Z"))
+def fail_once(monkeypatch, house: Lakehouse, method: str, table: Table) -> None:
+    """Make the next such write to a table fail as a lost application would: with its data gone."""
+    write = getattr(house, method)
+
+    def failing(target: Table, *arguments) -> None:
+        if target.name != table.name:
+            return write(target, *arguments)
+        monkeypatch.setattr(house, method, write)
+        write(target, *arguments[:-1], arguments[-1].limit(0))
+        raise OSError("simulated failure")
+
+    monkeypatch.setattr(house, method, failing)

@@ -1,4 +1,6 @@
-"""Every query that SQL can state gives the same result as DuckDB."""
+"""Every query that SQL can state gives the same result as DuckDB, on ordinary and odd rows."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -9,7 +11,21 @@ from tests.support import assert_matches_sql
 QUERIES = named_queries()
 
 
+@pytest.fixture(scope="module")
+def checks(request, spark, data_root, odd_extract):
+    """The selected checks, started several at a time because one alone leaves most cores idle."""
+    folders = {"ordinary": str(data_root / "sf0.01"), "odd": odd_extract}
+
+    def check(name: str, extract: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, folders[extract]), name, folders[extract])
+
+    selected = [i.callspec.params for i in request.session.items if i.module is request.module]
+    pool = ThreadPoolExecutor(6)
+    yield {(case["name"], case["extract"]): pool.submit(check, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_sql(name)])
-def test_matches_sql(spark, data_root, name):
-    data_dir = str(data_root / "sf0.01")
-    assert_matches_sql(QUERIES[name](spark, data_dir), name, data_dir)
+@pytest.mark.parametrize("extract", ["odd", "ordinary"])
+def test_matches_sql(checks, name, extract):
+    checks[name, extract].result()
