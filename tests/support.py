@@ -1,7 +1,10 @@
 """Helpers for comparing results and for breaking jobs."""
 
 import math
+from bisect import bisect_left, bisect_right
+from collections.abc import Sequence
 from pathlib import Path
+from statistics import fmean
 
 import duckdb
 import pyarrow as pa
@@ -70,6 +73,16 @@ def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).split("[")[0].split("<")[0]) for field in table.schema]
 
 
+def roc_auc(outcomes: Sequence[tuple[float, bool]]) -> float:
+    """The chance that a true outcome has a higher value than a false one, ties counting half."""
+    negatives = sorted(value for value, outcome in outcomes if not outcome)
+    return fmean(
+        (bisect_left(negatives, value) + bisect_right(negatives, value)) / 2 / len(negatives)
+        for value, outcome in outcomes
+        if outcome
+    )
+
+
 def fail_once(monkeypatch, house: Lakehouse, method: str, table: Table) -> None:
     """Make the next such write to a table fail as a lost application would: with its data gone."""
     write = getattr(house, method)
