@@ -32,7 +32,8 @@ def cluster_patterns(points: DataFrame, clusters: int = 6, seed: int = 1) -> Dat
         return shapes.withColumn("cluster_id", F.lit(0))
     features = array_to_vector(F.array("mean_score", "score_range", "net_change"))
     examples = shapes.withColumn("features", features)
-    model = KMeans(k=clusters, seed=seed, tol=0.001).fit(examples)
+    # The default solver fails if there are fewer distinct shapes than clusters.
+    model = KMeans(k=clusters, seed=seed, tol=0.001, solver="row").fit(examples)
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) for centre in centres])
     return model.transform(examples).select(
