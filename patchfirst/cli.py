@@ -12,17 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patchfirst.datasets import is_lakehouse
 from patchfirst.functions.dates import day_of
-from patchfirst.history import entries, score_store
+from patchfirst.history.refresh import HISTORIES, refresh_histories
 from patchfirst.plans import gold, repair, tables
-from patchfirst.plans.refresh import LAYERS, run_refresh
+from patchfirst.plans.feeds import EPSS, KEV, Feed
+from patchfirst.plans.refresh import LAYERS, published_tables, run_refresh
 from patchfirst.quality import landing as landing_audits
 from patchfirst.registry import named_queries
-from patchfirst.runtime.session import build_session
+from patchfirst.runtime.session import build_session, size_shuffles
 from patchfirst.sinks import governance
 from patchfirst.sinks.lakehouse import Lakehouse
 from patchfirst.sources.files import Folder
 from patchfirst.sources.landing import list_everything
+from patchfirst.streaming import current, ledgers
 from patchfirst.streaming.ingest import refresh_incrementally
+from patchfirst.streaming.runner import raw_stream
 
 AUDITS: dict[str, Callable[[Folder], DataFrame]] = {
     "files": lambda landing: landing_audits.file_manifest(landing, list_everything(landing)),
@@ -32,13 +35,29 @@ AUDITS: dict[str, Callable[[Folder], DataFrame]] = {
 
 DESCRIPTIONS: dict[str, Callable[[Lakehouse], DataFrame]] = {
     "schemas": Lakehouse.schemas,
-    "tables": lambda house: governance.table_inventory(house, tables.PUBLISHED),
+    "tables": lambda house: governance.table_inventory(house, published_tables(house)),
     "columns": lambda house: governance.data_dictionary(house, tables.GOLD),
     "table-tags": lambda house: governance.table_tags(house, tables.GOLD),
     "column-tags": lambda house: governance.column_tags(house, tables.GOLD),
     "rules": lambda house: house.read(tables.RULE_METRICS),
 }
 
+# Each takes the lakehouse, a function that opens a feed's stream, and the day of the run.
+STREAM_JOBS: dict[str, Callable[[Lakehouse, Callable[[Feed], DataFrame], date], DataFrame]] = {
+    "latest-scores": lambda house, stream, _: current.update_latest_scores(house, stream(EPSS)),
+    "daily-stats": lambda house, stream, _: ledgers.update_daily_stats(house, stream(EPSS)),
+    "routing": lambda house, stream, _: ledgers.route_scores(house, stream(EPSS)),
+    "entry-history": lambda house, stream, _: ledgers.update_entry_history(house, stream(KEV)),
+    "alerts": lambda house, stream, _: current.update_alerts(
+        house, stream(EPSS), house.read(KEV.silver)
+    ),
+    "vendor-summary": lambda house, stream, as_of: current.update_vendor_summary(
+        house, stream(KEV), stream(EPSS), as_of
+    ),
+}
+
+_INPUT_ARGUMENTS = ("landing", "lakehouse", "inbox", "data")
+
 _READERS: dict[type, Callable[[str], Any]] = {
     int: int,
     float: float,
@@ -61,15 +80,22 @@ def _existing(spark: SparkSession, args: Namespace) -> Lakehouse:
     if not is_lakehouse(spark, args.lakehouse):
         raise SystemExit(f"No refresh has run in {args.lakehouse}")
     house = Lakehouse(spark, args.namespace, args.lakehouse)
-    house.create(*tables.PUBLISHED)
+    house.create(*published_tables(house))
     return house
 
 
 def _history(spark: SparkSession, args: Namespace) -> DataFrame:
     house = _existing(spark, args)
-    house.replace(entries.ENTRY_HISTORY, entries.entry_versions(house.read(tables.KEV_RAW)))
-    score_store.publish(house, house.read(tables.EPSS_RAW))
-    return governance.table_inventory(house, [entries.ENTRY_HISTORY, score_store.SCORE_HISTORY])
+    refresh_histories(house)
+    return governance.table_inventory(house, [history.table for history in HISTORIES])
+
+
+def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
+    def stream(feed: Feed) -> DataFrame:
+        return raw_stream(spark, feed, f"{args.inbox}/{feed.name}")
+
+    house = Lakehouse(spark, args.namespace, args.lakehouse)
+    return STREAM_JOBS[args.job](house, stream, day_of(args.run_time))
 
 
 def _replay_fixes(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -154,7 +180,11 @@ def _parser() -> ArgumentParser:
     how.add_argument("--incremental", action="store_true", help="read only new files")
     how.add_argument("--layers", nargs="+", choices=LAYERS, default=LAYERS, help="rebuild these")
 
-    command("history", _history, "publish the entry and score histories from bronze", in_house)
+    command("history", _history, "bring the entry and score histories up to date", in_house)
+
+    stream = command("stream", _stream, "catch up a table with a stream of raw records", in_house)
+    stream.add_argument("job", choices=STREAM_JOBS)
+    stream.add_argument("inbox", help="the folder in whose kev/ and epss/ Parquet files arrive")
 
     replay = command("replay-fixes", _replay_fixes, "repair quarantined catalog records", in_house)
     replay.add_argument("fixes", help="a Parquet table of corrections")
@@ -179,6 +209,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         _print_queries()
         return
     spark = SparkSession.getActiveSession() or build_session(args.master, dict(args.conf))
+    size_shuffles(spark, [getattr(args, name) for name in _INPUT_ARGUMENTS if name in args])
     result = args.run(spark, args)
     if args.output:
         result.write.parquet(args.output)

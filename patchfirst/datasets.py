@@ -1,19 +1,24 @@
 """What the named queries read: a lakehouse that the refresh keeps, or a data extract.
 
-Both offer the same views. A lakehouse answers them from its stored silver and gold tables, whereas
-an extract has only raw records and works them out on the way.
+Both offer the same views. A lakehouse answers them from its stored silver, gold and history tables,
+whereas an extract has only raw records and works them out on the way.
 """
 
 from abc import ABC, abstractmethod
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from patchfirst.functions.parsing import normalize_cve_id
+from patchfirst.history import refresh as histories
+from patchfirst.history.entries import entry_versions
 from patchfirst.history.scores import daily_points
-from patchfirst.operators.shaping import spread
+from patchfirst.operators.lookup import prefilter
+from patchfirst.operators.shaping import evaluate_once, is_small, spread
 from patchfirst.plans import gold, tables
 from patchfirst.plans.feeds import EPSS, FEEDS, KEV, Feed
-from patchfirst.runtime.scratch import scratch_folder
+from patchfirst.runtime.scratch import materialize, scratch_folder
 from patchfirst.sinks.table import Table
 from patchfirst.sources.archive import LandingArchive
 from patchfirst.sources.files import Folder, escape_glob
@@ -82,11 +87,23 @@ class Dataset(ABC):
             raw = raw.where(raw.score_date <= until.isoformat())
         return daily_points(raw, columns)
 
+    def versions(self) -> DataFrame:
+        """Every version of every catalog entry, with the interval in which it held."""
+        return entry_versions(self.raw(KEV))
+
+    def listed_scores(self, *columns: str) -> DataFrame:
+        """``scores`` for a join to the catalog: those of other ids may be missing."""
+        return self.scores(*columns)
+
+    def listed_points(self) -> DataFrame:
+        """``points`` for a join to the catalog: those of other ids may be missing."""
+        return self.points()
+
     def entries(self, *columns: str) -> DataFrame:
         """The trusted catalog entries with their latest scores and ``epss_score_date``."""
         of_catalog = [name for name in columns if name in KEV.columns]
         of_scores = [name for name in columns if name not in KEV.columns]
-        return gold.with_scores(self.catalog(*of_catalog), self.scores(*of_scores))
+        return gold.with_scores(self.catalog(*of_catalog), self.listed_scores(*of_scores))
 
     def aged_entries(self, *columns: str) -> DataFrame:
         """``entries`` with their deadlines, ages and overdue flags."""
@@ -114,6 +131,21 @@ class Extract(Dataset):
     def records(self, feed: Feed) -> DataFrame:
         return self.table(feed.bronze.name)
 
+    def listed_scores(self, *columns: str) -> DataFrame:
+        return EPSS.only(*columns).trusted(self._listed_records())
+
+    def listed_points(self) -> DataFrame:
+        return daily_points(self._listed_records(), details=())
+
+    def _listed_records(self) -> DataFrame:
+        """Most scored ids are unlisted, so on a large feed it pays to drop them at the scan."""
+        records = self.records(EPSS)
+        if is_small(records):
+            return self.raw(EPSS)
+        listed = self.records(KEV).select(normalize_cve_id(F.col(KEV.raw_id)).alias("listed_id"))
+        keyed = evaluate_once(records, {"listed_id": normalize_cve_id(F.col(EPSS.raw_id))})
+        return prefilter(keyed, materialize(listed.distinct()), ["listed_id"]).drop("listed_id")
+
     def archive(self, feed: Feed | None = None) -> LandingArchive:
         """The archived landing files, or only those in one feed's subfolder."""
         files, lines = self.table("landing_files"), self.table("landing_lines")
@@ -130,7 +162,10 @@ class Extract(Dataset):
 
 
 class Published(Dataset):
-    """The tables that a refresh left in a lakehouse's folder, judged by default on today's date."""
+    """The tables that a refresh left in a lakehouse's folder, judged by default on today's date.
+
+    A history that is absent or behind the bronze table is worked out from that table instead.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, as_of: date | None = None):
         super().__init__(spark, folder, as_of or datetime.now(timezone.utc).date())
@@ -152,6 +187,17 @@ class Published(Dataset):
     def quarantined(self, feed: Feed, *columns: str) -> DataFrame:
         return self._read(feed.quarantine, [*feed.only(*columns).columns, "failed_rules"])
 
+    def points(self, *columns: str, until: date | None = None) -> DataFrame:
+        if not histories.SCORES.is_current(Folder(self.spark, self.folder)):
+            return super().points(*columns, until=until)
+        points = self._read(histories.SCORES.table, EPSS.only(*columns).columns)
+        return points.where(points.score_date <= until) if until else points
+
+    def versions(self) -> DataFrame:
+        if not histories.ENTRIES.is_current(Folder(self.spark, self.folder)):
+            return super().versions()
+        return self._read(histories.ENTRIES.table, histories.ENTRIES.table.column_names)
+
     def entries(self, *columns: str) -> DataFrame:
         if not set(columns) <= set(tables.RISK_RANKING.column_names):
             return super().entries(*columns)

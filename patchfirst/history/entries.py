@@ -33,9 +33,10 @@ ENTRY_HISTORY = Table(
 )
 
 
-def sightings(keyed: DataFrame) -> DataFrame:
-    """What each dump validly says of each id, at ``valid_from``, given ``KEV.with_keys`` rows."""
-    typed = KEV.with_values(KEV.winners(keyed, per=["file_modified_at"])).where(KEV.is_valid)
+def sightings(raw: DataFrame) -> DataFrame:
+    """What each dump validly says of each id, with the dump's time as ``valid_from``."""
+    winners = KEV.winners(KEV.with_keys(raw), per=["file_modified_at"])
+    typed = KEV.with_values(winners).where(KEV.is_valid)
     return typed.select("cve_id", *ATTRIBUTES, F.col("file_modified_at").alias("valid_from"))
 
 
@@ -57,7 +58,7 @@ def versions_of(seen: DataFrame) -> DataFrame:
 
 def entry_versions(raw: DataFrame) -> DataFrame:
     """The versions of all entries. Neither absence from a dump nor a bad record ends one."""
-    return versions_of(sightings(KEV.with_keys(raw)))
+    return versions_of(sightings(raw))
 
 
 def ransomware_links(versions: DataFrame) -> DataFrame:

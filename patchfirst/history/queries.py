@@ -5,7 +5,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from patchfirst.datasets import RUN_TIME, Dataset, Extract, open_dataset
-from patchfirst.history import entries, rankings, score_store, scores
+from patchfirst.history import entries, entry_store, rankings, score_store, scores
 from patchfirst.plans.bronze import landed_records
 from patchfirst.plans.feeds import EPSS, HIGH_SCORE, KEV
 from patchfirst.runtime.threads import concurrently
@@ -14,14 +14,10 @@ from patchfirst.sinks.lakehouse import Lakehouse
 PAST_RANKING_CUTOFF = datetime(2026, 1, 10, tzinfo=timezone.utc)
 
 
-def _versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return entries.entry_versions(open_dataset(spark, data_dir).raw(KEV))
-
-
 def kev_entry_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every version of every catalog entry, with the interval in which it held."""
     house = Lakehouse.temporary(spark)
-    house.replace(entries.ENTRY_HISTORY, _versions(spark, data_dir))
+    entry_store.publish(house, open_dataset(spark, data_dir).raw(KEV))
     return house.read(entries.ENTRY_HISTORY)
 
 
@@ -32,17 +28,17 @@ def kev_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ransomware_link_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each vulnerability was first linked to ransomware, and how long after its listing."""
-    return entries.ransomware_links(_versions(spark, data_dir))
+    return entries.ransomware_links(open_dataset(spark, data_dir).versions())
 
 
 def due_date_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every time that a patching deadline was extended or brought forward."""
-    return entries.deadline_changes(_versions(spark, data_dir))
+    return entries.deadline_changes(open_dataset(spark, data_dir).versions())
 
 
 def catalog_rollbacks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dumps that took entries back to earlier values, as old content sent again does."""
-    return entries.rollbacks(_versions(spark, data_dir))
+    return entries.rollbacks(open_dataset(spark, data_dir).versions())
 
 
 def epss_score_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from patchfirst.functions.dates import day_of, instant
+from patchfirst.history.scores import series
 from patchfirst.operators.ranking import with_rank
 from patchfirst.plans import gold
 from patchfirst.plans.feeds import EPSS, HIGH_SCORE, KEV
@@ -48,27 +49,32 @@ def ranking_since(kev_raw: DataFrame, epss_raw: DataFrame, cutoff: datetime) ->
 
 
 def daily_entries(catalog: DataFrame, points: DataFrame) -> DataFrame:
-    """One row per score day and entry listed by then, with its latest score up to that day."""
-    points = materialize(points.select("cve_id", "score_date", "epss_score"))
-    # A set of distinct days is bounded by the calendar.
-    score_days = points.agg(F.collect_set("score_date")).scalar()
-    listed = catalog.select(
-        "cve_id", "vendor_project", "date_added", F.explode(score_days).alias("rank_date")
-    ).where(F.col("date_added") <= F.col("rank_date"))
-    observed = points.selectExpr(
-        "cve_id", "score_date AS rank_date", "epss_score", "score_date AS epss_score_date"
-    )
-    # Points have no added date, so a day's point sorts before that day's entry row.
-    so_far = (
-        Window.partitionBy("cve_id")
-        .orderBy("rank_date", F.asc_nulls_first("date_added"))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    """One row per score day and entry listed by then, with its latest score up to that day.
+
+    Each point is repeated for the days until the entry's next one, so the many rows of the result
+    arise only after the shuffle.
+    """
+    entries, points = concurrently(
+        catalog.sparkSession,
+        lambda: materialize(catalog.select("cve_id", "vendor_project", "date_added")),
+        lambda: materialize(points.select("cve_id", "score_date", "epss_score")),
     )
-    carried = ("epss_score", "epss_score_date")
+    # A set of distinct days is bounded by the calendar.
+    days = points.agg(F.sort_array(F.collect_set("score_date"))).scalar()
+    # An empty point for each entry covers the days before its first real one.
+    padded = points.unionByName(entries.select("cve_id"), allowMissingColumns=True)
+    first, until = F.col("first_day"), F.col("next_day")
     return (
-        listed.unionByName(observed, allowMissingColumns=True)
-        .withColumns({name: F.last(name, ignorenulls=True).over(so_far) for name in carried})
-        .where(F.col("date_added").isNotNull())
+        padded.join(entries, "cve_id")
+        .withColumn("first_day", F.coalesce(F.array_position(days, F.col("score_date")), F.lit(1)))
+        .withColumn("next_day", F.coalesce(F.lead(first).over(series()), F.size(days) + 1))
+        .select(
+            *entries.columns,
+            "epss_score",
+            F.col("score_date").alias("epss_score_date"),
+            F.explode(F.slice(days, first, until - first)).alias("rank_date"),
+        )
+        .where(F.col("date_added") <= F.col("rank_date"))
     )
 
 

@@ -1,5 +1,7 @@
 """The score history as a stored fact table, in which each day is read and replaced alone."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,11 +26,24 @@ def publish(house: Lakehouse, raw: DataFrame) -> None:
     house.replace(SCORE_HISTORY, daily_points(raw).hint("rebalance", "score_date"))
 
 
+def take_in(house: Lakehouse, raw: DataFrame, arrived: DataFrame) -> None:
+    """Rewrite the days of the ``arrived`` records, which ``raw`` holds with all earlier ones.
+
+    Those days' earlier records are read again, because a bad record leaves no point and must still
+    beat an older good one that lands late.
+    """
+    _rewrite_days(house, raw, score_days(arrived))
+
+
+def _rewrite_days(house: Lakehouse, raw: DataFrame, days: list[date]) -> None:
+    # A day has one valid spelling, so the filter can go to the scan as text.
+    records = raw.where(F.col("score_date").isin([day.isoformat() for day in days]))
+    house.replace_partitions(SCORE_HISTORY, days, daily_points(records))
+
+
 def backfill(house: Lakehouse, loaded: DataFrame, landed: DataFrame) -> DataFrame:
-    """Take ``landed`` raw records into the history, rewriting only the days that they describe.
+    """Take ``landed`` raw records into a history of the ``loaded`` ones, and count the changes.
 
-    ``loaded`` holds the raw records taken in before. Those days of it are read again, because a bad
-    record leaves no point and must still beat an older good one that lands late.
     Returns each day's points before and after, and how many were inserted, removed and rescored.
     """
     days = score_days(landed)
@@ -39,9 +54,7 @@ def backfill(house: Lakehouse, loaded: DataFrame, landed: DataFrame) -> DataFram
         return house.read(SCORE_HISTORY).select("cve_id", "score_date", score)
 
     before = materialize(stored_scores("before").where(is_rewritten))
-    # A day has one valid spelling, so the filter can go to the scan as text.
-    earlier = loaded.where(F.col("score_date").isin([day.isoformat() for day in days]))
-    house.replace_partitions(SCORE_HISTORY, days, daily_points(earlier.unionByName(landed)))
+    _rewrite_days(house, loaded.unionByName(landed), days)
 
     after = stored_scores("after")
     rewritten = before.join(after.where(is_rewritten), ["cve_id", "score_date"], "full")

@@ -18,6 +18,9 @@ from patchfirst.runtime.scratch import materialize
 
 WEEK = 7
 
+# How much a score's trend is expected to matter beside its level, before any example is seen.
+_TREND_WEIGHT = 0.1
+
 
 def _situations(points: DataFrame, cutoff: date, ahead: int) -> DataFrame:
     """The points up to the cutoff with their trailing means, and the score ``ahead`` days later.
@@ -77,11 +80,31 @@ def forecast_scores(points: DataFrame, cutoff: date, ahead: int = WEEK) -> DataF
     )
 
 
+def _weekly_chance(training: DataFrame, inputs: list[Column]) -> Column:
+    """Learn from rows of rounded inputs, a ``label`` and a ``count``, then judge ``inputs``."""
+    rate, examples = training.agg(F.avg("label"), F.sum("count")).collect()[0]
+    if rate in (None, 0, 1):
+        return F.lit(rate or 0.0)
+
+    def weighted(level: Column, *trends: Column) -> list[Column]:
+        return [level, *(trend * _TREND_WEIGHT for trend in trends)]
+
+    rounded = [F.col(f"input_{at}") for at in range(len(inputs))]
+    features = array_to_vector(F.array(*weighted(*rounded)))
+    # A standard normal prior on the weights. A week of examples shares one outcome, so counts once.
+    learner = LogisticRegression(
+        weightCol="count", regParam=WEEK / examples, standardization=False, maxIter=20, tol=0.0001
+    )
+    model = learner.fit(training.withColumn("features", features))
+    return from_log_odds(_linear(model, weighted(*inputs)))
+
+
 def predict_listings(points: DataFrame, catalog: DataFrame, cutoff: date) -> DataFrame:
     """Each unlisted id's probability of entering the catalog in the thirty days after the cutoff.
 
     A logistic regression learns the chance of a listing within a week, for which even a short
-    history has settled examples, and that chance is compounded over the thirty days.
+    history has settled examples, and that chance is compounded over the thirty days. It leans on
+    the level of the score, and on its trend only as far as the number of listings can justify.
     """
     known = _situations(points.where(F.col("score_date") <= cutoff), cutoff, WEEK)
     situations = materialize(
@@ -102,13 +125,7 @@ def predict_listings(points: DataFrame, catalog: DataFrame, cutoff: date) -> Dat
         )
         .count()
     )
-    (rate,) = training.agg(F.avg("label")).collect()[0]
-    weekly = F.lit(rate or 0.0)
-    if rate not in (None, 0, 1):
-        features = array_to_vector(F.array(*training.drop("label", "count").columns))
-        learner = LogisticRegression(weightCol="count", regParam=0.0001, maxIter=20, tol=0.0001)
-        model = learner.fit(training.withColumn("features", features))
-        weekly = from_log_odds(_linear(model, inputs))
+    weekly = _weekly_chance(training, inputs)
 
     days_to_listing = F.datediff("date_added", F.lit(cutoff))
     is_unlisted = days_to_listing.isNull() | (days_to_listing > 0)

@@ -1,6 +1,6 @@
 """Models, fitted and applied on a lakehouse or a data extract."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,7 +22,8 @@ def listing_prediction(
 
 def score_forecast(spark: SparkSession, data_dir: str, cutoff: date = FORECAST_CUTOFF) -> DataFrame:
     """Each vulnerability's expected score a week after the cutoff."""
-    return outlook.forecast_scores(open_dataset(spark, data_dir).points(), cutoff)
+    points = open_dataset(spark, data_dir).points(until=cutoff + timedelta(outlook.WEEK))
+    return outlook.forecast_scores(points, cutoff)
 
 
 def ransomware_use_prediction(spark: SparkSession, data_dir: str) -> DataFrame:

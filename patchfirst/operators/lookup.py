@@ -10,8 +10,8 @@ from patchfirst.runtime.scratch import materialize
 
 BROADCAST_BYTES = 64 * 1024 * 1024
 
-# A key is cut so that no slice holds much more than one part in this many of all rows.
-_PARTS = 2000
+# A hot key is cut into slices no larger than a shuffle partition, and at least this finely.
+_MIN_PARTS = 2000
 _BYTES_PER_FIELD = 16
 
 
@@ -28,6 +28,15 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     return _salted_join(rows, table, list(on), how)
 
 
+def prefilter(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Drop, without a shuffle, the rows that a later join to ``table`` would drop anyway.
+
+    If the table's keys are too many to broadcast, all rows are left to that join.
+    """
+    keys = table.select(*on)
+    return rows.join(F.broadcast(keys), list(on), "left_semi") if fits_broadcast(keys) else rows
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure whether the uncompressed table is small enough to send to every executor."""
     fields = table.schema.fields
@@ -43,11 +52,12 @@ def _variable_bytes(field: StructField) -> Column:
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, on: list[str], how: str) -> DataFrame:
+    parts = max(_MIN_PARTS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     counts = materialize(rows.groupBy(*on).agg(F.count("*").alias("_rows")))
     share = F.col("_rows") / counts.agg(F.sum("_rows")).scalar()
-    # Fewer than _PARTS keys can each exceed one part in _PARTS, which bounds this broadcast.
+    # Fewer keys than there are parts can each exceed one part, which bounds this broadcast.
     hot = F.broadcast(
-        counts.select(*on, F.ceil(share * _PARTS).alias("_slices")).where("_slices > 1")
+        counts.select(*on, F.ceil(share * parts).alias("_slices")).where("_slices > 1")
     )
     slices = F.coalesce("_slices", F.lit(1))
     # A null key matches nothing, so its rows may go anywhere.
@@ -55,7 +65,7 @@ def _salted_join(rows: DataFrame, table: DataFrame, on: list[str], how: str) ->
     # The partition number separates exact copies, which a hash of the values would keep together.
     salt = F.pmod(
         F.xxhash64(F.spark_partition_id(), *rows.columns),
-        F.when(has_null, _PARTS).otherwise(slices),
+        F.when(has_null, parts).otherwise(slices),
     )
     salted = rows.join(hot, on, "left").withColumn("_salt", salt)
     copies = table.join(hot, on, "left").withColumn(

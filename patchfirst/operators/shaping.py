@@ -23,12 +23,12 @@ def evaluate_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     return rows.select(*others, F.inline(F.array(computed)))
 
 
-def spread(scan: DataFrame, *keys: str) -> DataFrame:
-    """Redistribute a file scan that has too few splits to occupy even half of the cores.
+def is_small(scan: DataFrame) -> bool:
+    """Whether a file scan has too few splits to occupy even half of the cores."""
+    return 2 * scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism
 
-    A scan of any real size is returned as it is, without a shuffle.
-    """
+
+def spread(scan: DataFrame, *keys: str) -> DataFrame:
+    """Redistribute a small file scan over all cores. Any other is returned without a shuffle."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if 2 * scan.rdd.getNumPartitions() >= cores:
-        return scan
-    return scan.repartition(cores, *keys)
+    return scan.repartition(cores, *keys) if is_small(scan) else scan

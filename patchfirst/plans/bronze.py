@@ -1,28 +1,73 @@
-"""Bronze: a faithful copy of the landed records, so that nothing has to be parsed twice."""
+"""Bronze: a faithful copy of the landed records, so that nothing has to be parsed twice.
 
+A bronze table is either replaced whole by each load, or kept as a ledger to which each load adds a
+partition. Either way a load ends by marking the table, which tells later jobs what is new to them.
+"""
+
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from patchfirst.functions.dates import instant
 from patchfirst.plans.feeds import Feed
+from patchfirst.plans.tables import BATCH_ID, RESCUED_FIELDS
 from patchfirst.sinks.lakehouse import Lakehouse
+from patchfirst.sinks.table import Table
 from patchfirst.sources.files import Folder
 from patchfirst.sources.landing import LandedFiles
 
 
-def stamped_records(files: LandedFiles, run_time: datetime) -> DataFrame:
-    """The raw records of the files, with the run time as ``ingested_at``."""
+def _stamped_records(files: LandedFiles, run_time: datetime) -> DataFrame:
     return files.records().withColumn("ingested_at", instant(run_time))
 
 
 def landed_records(landing: Folder, feed: Feed, run_time: datetime) -> DataFrame:
     """The raw records of all of a feed's landed files, with the columns of its bronze table."""
-    records = stamped_records(LandedFiles.find(landing, feed.files), run_time)
+    records = _stamped_records(LandedFiles.find(landing, feed.files), run_time)
     return records.select(*feed.bronze.column_names)
 
 
+def replace(house: Lakehouse, feed: Feed, raw: DataFrame) -> None:
+    """Make the given raw records the whole content of a feed's bronze table."""
+    house.replace(feed.bronze, raw)
+    house.folder.write_text(feed.bronze.mark_file, f"full-{uuid.uuid4().hex}")
+
+
 def ingest(house: Lakehouse, feed: Feed, landing: Folder, run_time: datetime) -> DataFrame:
     """Replace a feed's bronze table with all of its landed records, and return it."""
-    house.replace(feed.bronze, landed_records(landing, feed, run_time))
+    replace(house, feed, landed_records(landing, feed, run_time))
     return house.read(feed.bronze)
+
+
+def ledger(feed: Feed) -> Table:
+    """A feed's bronze table in its append-only form, which also keeps unexpected columns."""
+    return feed.bronze.with_columns(RESCUED_FIELDS).with_partition(BATCH_ID)
+
+
+def append(
+    house: Lakehouse, feed: Feed, batch_id: int, files: LandedFiles, run_time: datetime
+) -> None:
+    """Store the files' records as one batch of the feed's ledger, replacing an earlier attempt."""
+    table = ledger(feed)
+    records = _stamped_records(files, run_time).select(*table.data_column_names)
+    house.replace_partition(table, batch_id, records)
+    house.folder.write_text(table.mark_file, str(batch_id))
+
+
+def stored_table(house: Lakehouse, feed: Feed) -> Table:
+    """A feed's bronze table in the form that this lakehouse keeps it in."""
+    is_ledger = house.folder.matching(feed.bronze.subfolder, f"{BATCH_ID.name}=*")
+    return ledger(feed) if is_ledger else feed.bronze
+
+
+def last_load(folder: Folder, feed: Feed) -> str | None:
+    """The mark of the last finished load of a feed into the lakehouse in this folder."""
+    return folder.read_text(feed.bronze.mark_file)
+
+
+def appended_since(house: Lakehouse, feed: Feed, load: str | None) -> DataFrame:
+    """The records that a feed's ledger gained after the load with this mark; all without one."""
+    records = house.read(ledger(feed))
+    return records.where(F.col(BATCH_ID.name) > int(load)) if load else records

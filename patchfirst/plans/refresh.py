@@ -5,10 +5,11 @@ from datetime import datetime
 from functools import partial
 
 from patchfirst.functions.dates import day_of
-from patchfirst.plans import bronze, gold, silver
+from patchfirst.plans import bronze, gold, silver, tables
 from patchfirst.plans.feeds import FEEDS, Feed
 from patchfirst.runtime.threads import concurrently
 from patchfirst.sinks.lakehouse import Lakehouse
+from patchfirst.sinks.table import Table
 from patchfirst.sources.files import Folder
 
 LAYERS = ("bronze", "silver", "gold")
@@ -32,8 +33,14 @@ def run_refresh(
         if "bronze" in layers:
             bronze.ingest(house, feed, landing, run_time)
         if "silver" in layers:
-            silver.refresh(house, feed, house.read(feed.bronze), run_time)
+            silver.refresh(house, feed, house.read(bronze.stored_table(house, feed)), run_time)
 
     concurrently(house.spark, *(partial(refresh_feed, feed) for feed in FEEDS))
     if "gold" in layers:
         gold.publish(house, day_of(run_time))
+
+
+def published_tables(house: Lakehouse) -> list[Table]:
+    """The eight tables, the bronze ones in the form that this lakehouse keeps them in."""
+    stored = {feed.bronze: bronze.stored_table(house, feed) for feed in FEEDS}
+    return [stored.get(table, table) for table in tables.PUBLISHED]

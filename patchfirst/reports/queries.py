@@ -141,7 +141,7 @@ def unlisted_high_scores(
 def score_before_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the score said just before and after each listing, and how much warning it gave."""
     data = open_dataset(spark, data_dir)
-    return backtests.around_listing(data.catalog(), data.points())
+    return backtests.around_listing(data.catalog(), data.listed_points())
 
 
 def _cases(spark: SparkSession, data_dir: str, last_day: date, *columns: str) -> DataFrame:
@@ -185,7 +185,7 @@ def time_to_listing(spark: SparkSession, data_dir: str, as_of: date | None = Non
 def related_cve_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entries whose notes refer to one another, grouped so that chains get patched together."""
     data = open_dataset(spark, data_dir)
-    return chains.related_groups(data.catalog("notes"), data.scores())
+    return chains.related_groups(data.catalog("notes"), data.listed_scores())
 
 
 def ransomware_chain_distance(spark: SparkSession, data_dir: str) -> DataFrame:

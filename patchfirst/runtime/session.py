@@ -1,9 +1,11 @@
 """A Spark session with the settings that suit these jobs."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import SparkSession
 
+from patchfirst.sources.files import Folder
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
@@ -15,6 +17,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A refresh compiles more classes than the default cache holds, and would evict its own.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Streaming state has a row per CVE; keep it on disk and upload only what changed.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -22,6 +26,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Stored input grows about eightfold in memory, which brings this to half a gigabyte per task.
+_STORED_BYTES_PER_PARTITION = 64 * 1024 * 1024
+# Beyond this many partitions, keeping track of a shuffle costs more than letting its tasks spill.
+_MOST_PARTITIONS = 100_000
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -34,3 +43,15 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def size_shuffles(spark: SparkSession, input_paths: Iterable[str]) -> None:
+    """Fit the number of shuffle partitions to the bytes in the input folders, unless it is set.
+
+    Spark merges partitions that turn out small but does not split those that all turn out large.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    if spark.conf.get(setting, None) is None:
+        stored_bytes = sum(Folder(spark, path).size() for path in input_paths)
+        needed = min(stored_bytes // _STORED_BYTES_PER_PARTITION, _MOST_PARTITIONS)
+        spark.conf.set(setting, max(needed, spark.sparkContext.defaultParallelism))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patchfirst.runtime.scratch import materialize, scratch_folder
-from patchfirst.sinks.table import Table
+from patchfirst.sinks.table import SchemaDriftError, Table
 from patchfirst.sources.files import Folder
 
 
@@ -83,6 +83,8 @@ class Lakehouse:
 
     def _create(self, name: str, table: Table) -> None:
         is_adopted = self.folder.exists(table.subfolder)
+        if is_adopted:
+            self._check_layout(table)
         self.folder.make(table.subfolder)
         properties = {"quality": table.quality, **self._saved_properties(table)}
         columns = ", ".join(
@@ -100,6 +102,13 @@ class Lakehouse:
         if is_adopted and table.partitioned_by:
             self.spark.catalog.recoverPartitions(name)
 
+    def _check_layout(self, table: Table) -> None:
+        """Refuse to mix partitioned and plain files, of which Spark would read only one kind."""
+        if self.folder.matching(table.subfolder, "part-*" if table.partitioned_by else "*=*"):
+            raise SchemaDriftError(
+                f"{table.layer}.{table.name}: the stored table is not partitioned as declared"
+            )
+
     def create(self, *tables: Table) -> None:
         """Create those of the tables that are absent, so that readers find them even if empty."""
         for table in tables:
@@ -162,10 +171,10 @@ class Lakehouse:
             name = self.name(table)
             self.spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({_pairs(properties)})")
             saved = json.dumps({**self._saved_properties(table), **properties}, sort_keys=True)
-            self.folder.write_bytes(_properties_file(table), saved.encode())
+            self.folder.write_text(_properties_file(table), saved)
 
     def _saved_properties(self, table: Table) -> dict[str, str]:
-        return json.loads(self.folder.read_bytes(_properties_file(table)) or "{}")
+        return json.loads(self.folder.read_text(_properties_file(table)) or "{}")
 
     def properties(self, table: Table) -> DataFrame:
         """The stored properties of a table, as ``key`` and ``value``."""

@@ -39,6 +39,11 @@ class Table:
         """Where the table's files lie in a lakehouse's folder."""
         return f"{self.layer}/{self.name}"
 
+    @property
+    def mark_file(self) -> str:
+        """A file for a job's note on the rows. Lying among them, it cannot outlast them."""
+        return f"{self.subfolder}/_mark"
+
     @property
     def column_names(self) -> list[str]:
         return [column.name for column in self.columns]

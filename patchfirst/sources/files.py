@@ -37,6 +37,10 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._system.exists(self._at(name))
 
+    def size(self) -> int:
+        """The bytes in all files below the folder; 0 if it does not exist."""
+        return self._system.getContentSummary(self._at("")).getLength() if self.exists() else 0
+
     def make(self, name: str = "") -> None:
         self._system.mkdirs(self._at(name))
 
@@ -73,6 +77,13 @@ class Folder:
         finally:
             stream.close()
 
+    def write_text(self, name: str, text: str) -> None:
+        self.write_bytes(name, text.encode())
+
+    def read_text(self, name: str) -> str | None:
+        """The text of a small file, or None if it is absent or was left empty."""
+        return (self.read_bytes(name) or b"").decode() or None
+
     def matching(self, subfolder: str, pattern: str) -> list[str]:
         """The full paths of a subfolder's entries whose names match a glob pattern."""
         glob = self._path_class(f"{escape_glob(self.path_of(subfolder))}/{pattern}")

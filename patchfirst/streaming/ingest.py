@@ -4,59 +4,30 @@ The stream only discovers files and remembers which are done. Each batch of name
 same reader as a full refresh, so a new header never stops a job and both give the same records.
 """
 
-from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from patchfirst.functions.dates import day_of
-from patchfirst.plans import gold, silver
-from patchfirst.plans.bronze import stamped_records
+from patchfirst.plans import bronze, gold, silver
 from patchfirst.plans.feeds import FEEDS, Feed
 from patchfirst.runtime.threads import concurrently
 from patchfirst.sinks.lakehouse import Lakehouse
-from patchfirst.sinks.table import Declared, Table
 from patchfirst.sources.files import Folder, escape_glob
-from patchfirst.sources.landing import LandedFiles
-from patchfirst.streaming.runner import BATCH_ID, MAX_FILES_PER_BATCH, catch_up, file_reader
-
-RESCUED_FIELDS = Declared(
-    "rescued_fields", "array<string>", "name=value for each filled column that is not expected."
-)
+from patchfirst.sources.landing import LandedFiles, require_landing
+from patchfirst.streaming.runner import MAX_FILES_PER_BATCH, catch_up, file_reader, progress_of
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
-def bronze_ledger(feed: Feed, rescues: bool = False) -> Table:
-    """A feed's bronze table in its append-only form, optionally keeping unexpected columns."""
-    table = feed.bronze.with_columns(RESCUED_FIELDS) if rescues else feed.bronze
-    return table.with_partition(BATCH_ID)
-
-
-def _for_new_files(
-    house: Lakehouse,
-    job: str,
-    landing: Folder,
-    max_files: int,
-    handle: Callable[[Sequence[str], int], None],
-) -> None:
-    reader = file_reader(house.spark, max_files).format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    # Content is not selected, so no file is opened here. A batch has at most max_files rows.
-    paths = reader.load(escape_glob(landing.path)).select("_metadata.file_path")
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        handle([landing.name_of(uri) for (uri,) in batch.collect()], batch_id)
-
-    catch_up(house, job, paths, store)
-
-
-def _append(
-    house: Lakehouse, ledger: Table, batch_id: int, files: LandedFiles, run_time: datetime
-) -> None:
-    records = stamped_records(files, run_time).select(*ledger.data_column_names)
-    house.replace_partition(ledger, batch_id, records)
+def _arriving_paths(landing: Folder, feed: Feed, max_files: int) -> DataFrame:
+    """A stream of the paths in a feed's folder. Content is not selected, so no file is opened."""
+    require_landing(landing)
+    # Spelled as a pattern, the feed's folder need not exist yet.
+    folder = f"{escape_glob(landing.path)}/{{{feed.files.folder}}}"
+    reader = file_reader(landing.spark, max_files).format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+    return reader.load(folder, pathGlobFilter=feed.files.name_glob).select("_metadata.file_path")
 
 
 def ingest_new_files(
@@ -66,16 +37,28 @@ def ingest_new_files(
     run_time: datetime,
     max_files: int = MAX_FILES_PER_BATCH,
 ) -> DataFrame:
-    """Append a feed's new files to its bronze table, rescuing unexpected columns; return it."""
-    landing, ledger = Folder(house.spark, landing_path), bronze_ledger(feed, rescues=True)
+    """Append a feed's new files to its bronze ledger, ``max_files`` at a time, and return it."""
+    landing = Folder(house.spark, landing_path)
+    arriving = _arriving_paths(landing, feed, max_files)
+    house.create(bronze.ledger(feed))
 
-    def handle(names: Sequence[str], batch_id: int) -> None:
+    def store(paths: DataFrame, batch_id: int) -> None:
+        names = [landing.name_of(uri) for (uri,) in paths.collect()]
         files = LandedFiles.among(landing, feed.files, names)
         if files.paths:
-            _append(house, ledger, batch_id, files, run_time)
+            bronze.append(house, feed, batch_id, files, run_time)
+
+    catch_up(house, f"{feed.name}_ingest", arriving, store)
+    return house.read(bronze.ledger(feed))
 
-    _for_new_files(house, f"{feed.name}_ingest", landing, max_files, handle)
-    return house.read(ledger)
+
+def _merge_new_batches(house: Lakehouse, feed: Feed, run_time: datetime) -> None:
+    """Merge all the batches that silver lacks at once, so that it is rewritten once per run."""
+    progress = progress_of(f"{feed.name}_silver")
+    merged, loaded = house.folder.read_text(progress), bronze.last_load(house.folder, feed)
+    if loaded and loaded != merged:
+        silver.merge(house, feed, bronze.appended_since(house, feed, merged), run_time)
+        house.folder.write_text(progress, loaded)
 
 
 def refresh_incrementally(
@@ -85,19 +68,11 @@ def refresh_incrementally(
 
     Gold is published even without new files, because ages and deadlines move with the day.
     """
-    landing = Folder(house.spark, landing_path)
-
-    def take_in(feed: Feed, names: Sequence[str], batch_id: int) -> None:
-        files, ledger = LandedFiles.among(landing, feed.files, names), bronze_ledger(feed)
-        if files.paths:
-            _append(house, ledger, batch_id, files, run_time)
-            appended = house.read(ledger).where(F.col(BATCH_ID.name) == batch_id)
-            silver.merge(house, feed, appended, run_time)
 
-    def handle(names: Sequence[str], batch_id: int) -> None:
-        concurrently(house.spark, *(partial(take_in, feed, names, batch_id) for feed in FEEDS))
+    def refresh_feed(feed: Feed) -> None:
+        ingest_new_files(house, feed, landing_path, run_time, max_files)
+        house.create(feed.silver, feed.quarantine)
+        _merge_new_batches(house, feed, run_time)
 
-    for feed in FEEDS:
-        house.create(bronze_ledger(feed), feed.silver, feed.quarantine)
-    _for_new_files(house, "refresh", landing, max_files, handle)
+    concurrently(house.spark, *(partial(refresh_feed, feed) for feed in FEEDS))
     gold.publish(house, day_of(run_time))

@@ -6,21 +6,23 @@ Each batch adds its own partition to a ledger and reads back only the part that
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patchfirst.history import entries
+from patchfirst.history import entry_store
+from patchfirst.history.entries import ENTRY_HISTORY
 from patchfirst.history.scores import score_days
 from patchfirst.plans import tables
 from patchfirst.plans.feeds import EPSS, HIGH_SCORE, KEV
+from patchfirst.plans.tables import BATCH_ID
 from patchfirst.runtime.scratch import materialize
 from patchfirst.runtime.threads import concurrently
 from patchfirst.sinks.lakehouse import Lakehouse
 from patchfirst.sinks.table import Declared, Table
-from patchfirst.streaming.runner import BATCH_ID, catch_up
+from patchfirst.streaming.runner import catch_up
 
 CATALOG_SIGHTINGS = Table(
     "ops",
     "kev_sightings",
     "Each batch's winning raw catalog record per id and file time.",
-    (tables.CVE_ID, *tables.KEV_RAW_FIELDS[1:], *tables.LINEAGE),
+    KEV.bronze.columns,
 ).with_partition(BATCH_ID)
 
 OBSERVATIONS = Table(
@@ -68,32 +70,22 @@ REJECTED = Table(
 def update_entry_history(house: Lakehouse, catalog_stream: DataFrame) -> DataFrame:
     """Catch up the version history with a stream of raw catalog records, and return it.
 
-    Versions that began before a batch's oldest record stand in for all sightings until then. Only
-    later sightings are replayed, which splits, joins and renumbers versions as a late dump demands.
+    Versions follow the time of the dumps rather than their arrival, so no record is too late.
     """
 
     def store(records: DataFrame, batch_id: int) -> None:
         is_retry = house.has_partition(CATALOG_SIGHTINGS, batch_id)
         winners = KEV.winners(KEV.with_keys(records), per=["file_modified_at"])
-        house.replace_partition(
-            CATALOG_SIGHTINGS, batch_id, winners.select(*CATALOG_SIGHTINGS.data_column_names)
-        )
-        ledger = house.read(CATALOG_SIGHTINGS).drop(BATCH_ID.name)
-        (oldest,) = records.agg(F.unix_micros(F.min("file_modified_at"))).collect()[0]
-        if oldest is None:
-            return
+        kept = winners.withColumnRenamed("cve_id", KEV.raw_id).select(*KEV.bronze.column_names)
+        house.replace_partition(CATALOG_SIGHTINGS, batch_id, kept)
         if is_retry:
             # The failed attempt may have left the stored history incomplete.
-            seen = entries.sightings(ledger)
+            entry_store.publish(house, house.read(CATALOG_SIGHTINGS))
         else:
-            since = F.timestamp_micros(F.lit(oldest))
-            replayed = entries.sightings(ledger.where(F.col("file_modified_at") >= since))
-            standing = house.read(entries.ENTRY_HISTORY).where(F.col("valid_from") < since)
-            seen = replayed.unionByName(standing.select(*replayed.columns))
-        house.replace(entries.ENTRY_HISTORY, materialize(entries.versions_of(seen)))
+            entry_store.take_in(house, house.read(CATALOG_SIGHTINGS), records)
 
     catch_up(house, "entry_history", catalog_stream, store)
-    return house.read(entries.ENTRY_HISTORY)
+    return house.read(ENTRY_HISTORY)
 
 
 def update_daily_stats(
@@ -140,8 +132,11 @@ def _combined(figures: DataFrame) -> DataFrame:
     )
 
 
-def route_scores(house: Lakehouse, score_stream: DataFrame) -> None:
-    """Append each raw score record, typed and judged alone, to ``ACCEPTED`` or ``REJECTED``."""
+def route_scores(house: Lakehouse, score_stream: DataFrame) -> DataFrame:
+    """Append each raw score record, typed and judged alone, to ``ACCEPTED`` or ``REJECTED``.
+
+    Returns, per file, the records in each of the two tables and those that break each rule.
+    """
 
     def store(records: DataFrame, batch_id: int) -> None:
         typed = EPSS.typed(records)
@@ -152,10 +147,6 @@ def route_scores(house: Lakehouse, score_stream: DataFrame) -> None:
         )
 
     catch_up(house, "score_routing", score_stream, store)
-
-
-def routing_counts(house: Lakehouse) -> DataFrame:
-    """Per file, the records in the accepted and rejected tables, and those breaking each rule."""
     routed = house.read(ACCEPTED).unionByName(house.read(REJECTED), allowMissingColumns=True)
     bad_id, bad_score = (F.array_contains("failed_rules", rule.name) for rule in EPSS.drop_rules)
     return routed.groupBy("source_file").agg(

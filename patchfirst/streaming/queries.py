@@ -118,5 +118,5 @@ def stream_quarantine_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send each arriving score record to an accepted or a rejected table, and count per file."""
     house = Lakehouse.temporary(spark)
     for (scores,) in _record_deliveries(Extract(spark, data_dir), EPSS):
-        ledgers.route_scores(house, scores)
-    return ledgers.routing_counts(house)
+        counts = ledgers.route_scores(house, scores)
+    return counts

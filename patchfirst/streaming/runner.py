@@ -1,5 +1,6 @@
-"""What all incremental jobs share: their sources, their progress and their batch ledgers."""
+"""What all incremental jobs share: their sources and their saved progress."""
 
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,18 +8,16 @@ from pyspark.sql.streaming import DataStreamReader
 
 from patchfirst.plans.feeds import Feed
 from patchfirst.sinks.lakehouse import Lakehouse
-from patchfirst.sinks.table import Declared
 from patchfirst.sources.files import escape_glob
 
-# Append-only tables have a partition per batch. A batch that is run again after a failure replaces
-# its own partition, so every record is stored exactly once.
-BATCH_ID = Declared("batch_id", "bigint", "The micro-batch that stored the row.")
-
 MAX_FILES_PER_BATCH = 10_000
 
 # By default Spark ignores a file that is a week older than the newest one it has seen.
 _ANY_AGE = "3650000d"
 
+# PySpark sets up its callbacks on the first use of foreachBatch, which is not safe in two threads.
+_CALLBACK_SETUP = threading.Lock()
+
 
 def file_reader(spark: SparkSession, max_files: int = MAX_FILES_PER_BATCH) -> DataStreamReader:
     """A reader of every file that appears anywhere under a folder, however old it claims to be."""
@@ -34,6 +33,11 @@ def raw_stream(
     return file_reader(spark, max_files).schema(feed.bronze.ddl).parquet(escape_glob(path))
 
 
+def progress_of(job: str) -> str:
+    """Where in a lakehouse's folder a job saves how far it has come."""
+    return f"progress/{job}"
+
+
 def catch_up(
     house: Lakehouse,
     job: str,
@@ -46,11 +50,12 @@ def catch_up(
     Progress is saved beside the tables, under the job's name. A batch that failed is offered again
     with the same rows and id, so ``store`` must be safe to repeat.
     """
+    with _CALLBACK_SETUP:
+        writer = stream.writeStream.foreachBatch(store)
     query = (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", house.folder.path_of(f"progress/{job}"))
+        writer.outputMode(output_mode)
+        .option("checkpointLocation", house.folder.path_of(progress_of(job)))
         .trigger(availableNow=True)
-        .foreachBatch(store)
         .start()
     )
     try:

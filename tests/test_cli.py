@@ -6,7 +6,8 @@ import pytest
 from patchfirst.cli import main, read_parameters
 from patchfirst.datasets import EXTRACT_SCHEMAS
 from patchfirst.registry import named_queries
-from tests.builders import cve, frame, land, score_file, utc
+from patchfirst.runtime import session
+from tests.builders import cve, epss_raw, frame, land, score, score_file, utc
 from tests.support import rows
 
 
@@ -16,6 +17,7 @@ def test_from_landed_files_to_a_repaired_patch_order(spark, tmp_path, capsys):
     land(landing, "epss/a.csv", *score_file(1, f"{cve(1)},0.2,0.5", f"{cve(2)},0.9,1"))
     fixes = [(1, cve(2), None, "2026-01-02", utc("2026-01-03"))]
     frame(spark, EXTRACT_SCHEMAS["kev_fixes"], fixes).write.parquet(str(tmp_path / "fixes"))
+    epss_raw(spark, score(cve(1), 9, 0.8)).write.parquet(str(tmp_path / "inbox" / "epss"))
     house = ["--lakehouse", folder, "--namespace", "from_cli", "--run-time", "2026-01-10T08:00"]
 
     def printed(*arguments: str) -> str:
@@ -25,6 +27,7 @@ def test_from_landed_files_to_a_repaired_patch_order(spark, tmp_path, capsys):
     assert "date_added_not_null" in printed("refresh", str(landing), *house)
     assert "restored" in printed("replay-fixes", str(tmp_path / "fixes"), *house)
     assert "epss_history" in printed("history", *house)
+    assert cve(1) in printed("stream", "alerts", str(tmp_path / "inbox"), *house)
     assert "threat_intel" in printed("describe", "column-tags", *house)
     assert "vendorproject" in printed("audit", "layouts", str(landing))
 
@@ -39,6 +42,18 @@ def test_a_folder_without_tables_is_not_made_into_a_lakehouse(spark, tmp_path):
     assert not (tmp_path / "typo").exists()
 
 
+def test_shuffles_are_sized_to_the_input_unless_they_are_set(spark, tmp_path, monkeypatch):
+    setting, own = "spark.sql.shuffle.partitions", spark.newSession()
+    monkeypatch.setattr(session, "_STORED_BYTES_PER_PARTITION", 2)
+    land(tmp_path, "kev/a.csv", "x" * 1999)
+    inputs = [str(tmp_path), str(tmp_path / "absent")]
+    session.size_shuffles(own, inputs)
+    assert own.conf.get(setting) == spark.conf.get(setting)
+    own.conf.unset(setting)
+    session.size_shuffles(own, inputs)
+    assert own.conf.get(setting) == "1000"
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     main(["list"])
     listing = capsys.readouterr().out

@@ -1,4 +1,4 @@
-"""Every query that SQL can state gives the same result as DuckDB, on ordinary and odd rows."""
+"""Every query on ordinary, odd and no rows: it equals its SQL, or runs if SQL cannot state it."""
 
 from concurrent.futures import ThreadPoolExecutor
 
@@ -12,12 +12,14 @@ QUERIES = named_queries()
 
 
 @pytest.fixture(scope="module")
-def checks(request, spark, data_root, odd_extract):
+def checks(request, spark, data_root, odd_extract, empty_extract):
     """The selected checks, started several at a time because one alone leaves most cores idle."""
-    folders = {"ordinary": str(data_root / "sf0.01"), "odd": odd_extract}
+    folders = {"ordinary": str(data_root / "sf0.01"), "odd": odd_extract, "empty": empty_extract}
 
     def check(name: str, extract: str) -> None:
-        assert_matches_sql(QUERIES[name](spark, folders[extract]), name, folders[extract])
+        result = QUERIES[name](spark, folders[extract]).toArrow()
+        if has_sql(name):
+            assert_matches_sql(result, name, folders[extract])
 
     selected = [i.callspec.params for i in request.session.items if i.module is request.module]
     pool = ThreadPoolExecutor(6)
@@ -26,6 +28,12 @@ def checks(request, spark, data_root, odd_extract):
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_sql(name)])
-@pytest.mark.parametrize("extract", ["odd", "ordinary"])
+@pytest.mark.parametrize("extract", ["empty", "odd", "ordinary"])
 def test_matches_sql(checks, name, extract):
     checks[name, extract].result()
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if not has_sql(name)])
+@pytest.mark.parametrize("extract", ["empty", "odd"])
+def test_runs(checks, name, extract):
+    checks[name, extract].result()

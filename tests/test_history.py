@@ -1,7 +1,14 @@
+import pytest
+
+from patchfirst.datasets import Published
 from patchfirst.history import entries, score_store
+from patchfirst.history.refresh import refresh_histories
 from patchfirst.history.score_store import SCORE_HISTORY
-from tests.builders import cve, day, entry, epss_raw, kev_raw, score, utc
-from tests.support import rows
+from patchfirst.plans import bronze
+from patchfirst.plans.feeds import EPSS, FEEDS
+from patchfirst.streaming.ingest import ingest_new_files
+from tests.builders import cve, day, entry, epss_raw, kev_raw, land, score, score_file, utc
+from tests.support import fail_once, rows
 
 
 def test_backfill_rewrites_only_its_days_and_is_safe_to_repeat(spark, house):
@@ -43,6 +50,49 @@ def test_backfill_rewrites_only_its_days_and_is_safe_to_repeat(spark, house):
     assert first_day_files() == untouched
 
 
+def tables_read(result) -> set[str]:
+    return {path.split("/lakehouse-")[1].split("/")[2] for path in result.inputFiles()}
+
+
+def test_histories_follow_a_ledger_and_are_read_only_while_current(spark, house, tmp_path):
+    data = Published(spark, house.folder.path)
+
+    def load(dump: int, vendor: str, chance: float) -> None:
+        record = f"{cve(1)},2025-01-01,{vendor}"
+        land(tmp_path, f"kev/{dump}.csv", "cveID,dateAdded,vendorProject", record, dump=dump)
+        land(tmp_path, f"epss/{dump}.csv", *score_file(dump, f"{cve(1)},{chance}"), dump=dump)
+        for feed in FEEDS:
+            ingest_new_files(house, feed, str(tmp_path), utc("2026-02-01"))
+
+    def check(*tables: str) -> None:
+        points, versions = data.points(), data.versions()
+        assert tables_read(points) | tables_read(versions) == set(tables)
+        assert rows(points, "score_date", "epss_score") == [(day(1), 0.1), (day(2), 0.2)]
+        assert rows(versions, "version_no", "vendor_project") == [(1, "Acme"), (2, "Globex")]
+
+    load(2, "Globex", 0.2)
+    refresh_histories(house)
+    standing = set(data.points().inputFiles())
+    load(1, "Acme", 0.1)
+    check("epss_raw", "kev_raw")
+    refresh_histories(house)
+    check("epss_history", "kev_history")
+    assert standing < set(data.points().inputFiles())
+
+
+def test_a_full_load_takes_withdrawn_days_out_of_the_history(spark, house, monkeypatch):
+    data = Published(spark, house.folder.path)
+    bronze.replace(house, EPSS, epss_raw(spark, score(cve(1), 1, 0.1), score(cve(1), 2, 0.2)))
+    refresh_histories(house)
+    bronze.replace(house, EPSS, epss_raw(spark, score(cve(1), 2, 0.2)))
+    fail_once(monkeypatch, house, "replace", SCORE_HISTORY)
+    with pytest.raises(OSError, match="simulated"):
+        refresh_histories(house)
+    assert rows(data.points(), "score_date") == [(day(2),)]
+    refresh_histories(house)
+    assert rows(house.read(SCORE_HISTORY), "score_date") == [(day(2),)]
+
+
 def test_versions_outlast_bad_records_and_reveal_rollbacks(spark):
     raw = kev_raw(
         spark,

@@ -4,10 +4,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from patchfirst.history.entries import ENTRY_HISTORY, entry_versions
-from patchfirst.plans import tables
+from patchfirst.plans import silver, tables
 from patchfirst.plans.feeds import EPSS, KEV
 from patchfirst.plans.refresh import run_refresh
 from patchfirst.sinks.lakehouse import Lakehouse
+from patchfirst.sinks.table import SchemaDriftError
 from patchfirst.streaming import current, ingest, ledgers
 from patchfirst.streaming.runner import raw_stream
 from tests.builders import cve, day, entry, epss_raw, kev_raw, land, score, score_file, utc
@@ -43,7 +44,7 @@ def test_incremental_refresh_equals_a_full_one(spark, house, tmp_path, monkeypat
     land(tmp_path, "kev/c.csv", header, f"{cve(1)},bad", f"{cve(2)},2025-01-02", dump=6)
     land(tmp_path, "epss/a.csv.gz", *score_file(1, f"{cve(3)},0.5,0.5"))
     fail_once(monkeypatch, house, "replace", KEV.silver)
-    with fails():
+    with pytest.raises(OSError, match="simulated failure"):
         ingest.refresh_incrementally(house, landing, RUN_TIME)
     resumed = Lakehouse(spark, f"{house.namespace}_resumed", house.folder.path)
     ingest.refresh_incrementally(resumed, landing, RUN_TIME)
@@ -56,6 +57,43 @@ def test_incremental_refresh_equals_a_full_one(spark, house, tmp_path, monkeypat
         assert_same(stored.select(*table.column_names), full.read(table))
 
 
+def test_silver_is_merged_once_per_run_and_only_with_new_records(house, tmp_path, monkeypatch):
+    merged, merge = [], silver.merge
+
+    def recording(house, feed, raw, run_time):
+        merged.append(rows(raw, feed.raw_id))
+        return merge(house, feed, raw, run_time)
+
+    monkeypatch.setattr(silver, "merge", recording)
+    for numbers in ([1, 2], [], [3]):
+        for number in numbers:
+            land(tmp_path, f"kev/{number}.csv", "cveID", cve(number))
+        ingest.refresh_incrementally(house, str(tmp_path), RUN_TIME, max_files=1)
+    assert merged == [[(cve(1),), (cve(2),)], [(cve(3),)]]
+
+
+def test_a_ledger_can_be_judged_anew_but_not_mixed_with_full_loads(spark, house, tmp_path):
+    def reopened(original: Lakehouse, name: str) -> Lakehouse:
+        return Lakehouse(spark, f"{original.namespace}_{name}", original.folder.path)
+
+    land(tmp_path, "kev/a.csv", "cveID,dateAdded", f"{cve(1)},2025-01-01")
+    ingest.ingest_new_files(house, KEV, str(tmp_path), RUN_TIME)
+    run_refresh(reopened(house, "judged"), str(tmp_path), RUN_TIME, layers=["silver"])
+    assert rows(house.read(KEV.silver), "cve_id") == [(cve(1),)]
+    with pytest.raises(SchemaDriftError, match="partitioned"):
+        run_refresh(reopened(house, "full"), str(tmp_path), RUN_TIME, layers=["bronze"])
+
+    full = Lakehouse.temporary(spark)
+    run_refresh(full, str(tmp_path), RUN_TIME, layers=["bronze"])
+    with pytest.raises(SchemaDriftError, match="partitioned"):
+        ingest.ingest_new_files(reopened(full, "appended"), KEV, str(tmp_path), RUN_TIME)
+
+
+def test_a_wrong_landing_path_is_an_error(house, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        ingest.refresh_incrementally(house, str(tmp_path / "typo"), RUN_TIME)
+
+
 def test_each_file_is_loaded_once(house, tmp_path, monkeypatch):
     def loaded() -> list:
         stored = ingest.ingest_new_files(house, KEV, str(tmp_path), RUN_TIME, max_files=1)
@@ -111,8 +149,7 @@ def test_routing_stores_each_record_once(spark, house, tmp_path, monkeypatch):
     fail_once(monkeypatch, house, "replace_partition", ledgers.REJECTED)
     with fails():
         ledgers.route_scores(house, inbox.stream)
-    ledgers.route_scores(house, inbox.stream)
-    assert rows(ledgers.routing_counts(house)) == [("epss/1.csv", 2, 1, 1, 1)]
+    assert rows(ledgers.route_scores(house, inbox.stream)) == [("epss/1.csv", 2, 1, 1, 1)]
 
 
 def test_vendor_summary_retracts_replaced_values(spark, house, tmp_path, monkeypatch):
