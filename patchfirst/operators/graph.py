@@ -24,17 +24,22 @@ def connected_components(links: DataFrame) -> DataFrame:
     )
     while True:
         pointers = materialize(pointers.distinct())
-        lowest = materialize(pointers.groupBy("node").agg(F.min("parent").alias("lowest")))
-        if _forms_stars(pointers):
+        children = materialize(_children(pointers))
+        lowest = children.drop("pointer_count")
+        # Once no child has a second pointer, every component is a star around its smallest node.
+        if children.where("pointer_count > 1").isEmpty():
             return lowest.withColumnRenamed("lowest", "component")
         pointers = _point_at_grandparents(materialize(_join_parents(pointers, lowest)))
 
 
-def _forms_stars(pointers: DataFrame) -> bool:
-    """Whether no node has both a parent and any second pointer, in either direction."""
-    ends = pointers.select(F.posexplode(F.array("node", "parent")).alias("side", "node"))
-    uses = ends.groupBy("node").agg(F.min("side").alias("side"), F.count("*").alias("uses"))
-    return uses.where("side = 0 AND uses > 1").isEmpty()
+def _children(pointers: DataFrame) -> DataFrame:
+    """Each node that has parents, with the ``lowest`` and its count of pointers in and out."""
+    return (
+        pointers.selectExpr("stack(2, node, parent, parent, NULL) AS (node, parent)")
+        .groupBy("node")
+        .agg(F.min("parent").alias("lowest"), F.count("*").alias("pointer_count"))
+        .where(F.col("lowest").isNotNull())
+    )
 
 
 def _join_parents(pointers: DataFrame, lowest: DataFrame) -> DataFrame:

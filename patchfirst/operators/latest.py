@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from patchfirst.operators.shaping import stack
+
 
 def latest_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Column
@@ -21,6 +23,19 @@ def latest_per_key(
     return winners.select(*keys, "winner.*", *measures)
 
 
+def latest_side_by_side(key: str, **sides: DataFrame) -> DataFrame:
+    """One row per key of any side, with a struct for each side: its greatest row, or null.
+
+    Rows compare by their columns from left to right. This is ``latest_per_key`` on every side and
+    a full outer join of the results, in a single shuffle.
+    """
+    packed = stack(
+        rows.select(key, F.struct(*rows.drop(key).columns).alias(name))
+        for name, rows in sides.items()
+    )
+    return aggregate_by_key(packed, [key], **{name: F.max(name) for name in sides})
+
+
 def aggregate_by_key(rows: DataFrame, keys: Sequence[str], **measures: Column) -> DataFrame:
     """Group and aggregate, for aggregates over structs or text.
 

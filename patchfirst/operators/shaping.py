@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
-    """The rows of all frames, matched by column name, repeats kept."""
-    return reduce(lambda first, second: first.unionByName(second), frames)
+    """The rows of all frames, repeats kept. Columns go by name and are null where absent."""
+    return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), frames)
 
 
 def evaluate_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:

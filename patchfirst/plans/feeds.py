@@ -21,7 +21,7 @@ from patchfirst.operators.rules import DROP, WARN, Rule, failed_rules, passes
 from patchfirst.operators.shaping import evaluate_once, stack
 from patchfirst.plans import tables
 from patchfirst.sinks.table import Table
-from patchfirst.sources.landing import FileFormat
+from patchfirst.sources.layouts import FileFormat
 
 # A score from this value up counts as high in every report.
 HIGH_SCORE = 0.5
@@ -102,10 +102,11 @@ class Feed:
         return replace(self, fields=fields, tie_breakers=tie_breakers, rules=self.drop_rules)
 
     def with_keys(self, raw: DataFrame) -> DataFrame:
-        """Raw records with their key fields converted, ready to compete by ``precedence``."""
+        """Raw records with converted key fields; the id and the ``precedence`` columns lead."""
         keys = {f.name: f.convert(F.col(f.source)) for f in self.fields if f.is_key}
         others = [field.source for field in self.fields if not field.is_key]
-        return evaluate_once(raw, keys).select(*dict.fromkeys([*keys, *self.precedence, *others]))
+        columns = dict.fromkeys(["cve_id", *self.precedence, *keys, *others])
+        return evaluate_once(raw, keys).select(*columns)
 
     def with_values(self, keyed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """Finish converting rows from ``with_keys``, dropping raw columns not named in ``keep``."""

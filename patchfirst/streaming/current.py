@@ -11,9 +11,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patchfirst.operators.latest import aggregate_by_key
+from patchfirst.operators.latest import latest_side_by_side
 from patchfirst.plans import gold, tables
-from patchfirst.plans.feeds import EPSS, HIGH_SCORE, KEV, Feed
+from patchfirst.plans.feeds import EPSS, HIGH_SCORE, KEV
 from patchfirst.sinks.lakehouse import Lakehouse
 from patchfirst.sinks.table import Declared, Table
 from patchfirst.streaming.runner import catch_up
@@ -94,14 +94,9 @@ def update_vendor_summary(
     summary is made from those, which retracts whatever a newer record replaced.
     """
     catalog, scores = KEV.only("vendor_project", "due_date", "known_ransomware_use"), EPSS.only()
-
-    def packed(feed: Feed, stream: DataFrame) -> DataFrame:
-        return feed.with_keys(stream).select("cve_id", F.struct(*feed.precedence).alias(feed.name))
-
-    records = packed(catalog, catalog_stream).unionByName(
-        packed(scores, score_stream), allowMissingColumns=True
+    newest = latest_side_by_side(
+        "cve_id", kev=catalog.with_keys(catalog_stream), epss=scores.with_keys(score_stream)
     )
-    newest = aggregate_by_key(records, ["cve_id"], kev=F.max("kev"), epss=F.max("epss"))
 
     def store(rows: DataFrame, _: int) -> None:
         scored = scores.with_values(rows.select("cve_id", "kev", "epss.*"), keep=["kev"]).select(

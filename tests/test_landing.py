@@ -10,6 +10,7 @@ from patchfirst.plans.feeds import EPSS, KEV
 from patchfirst.quality.landing import file_manifest
 from patchfirst.runtime.scratch import scratch_folder
 from patchfirst.sources import landing as reader
+from patchfirst.sources import long_files
 from patchfirst.sources.archive import LandingArchive
 from patchfirst.sources.files import Folder
 from patchfirst.sources.landing import LandedFiles, list_everything
@@ -121,7 +122,7 @@ def test_long_files_give_the_same_records_when_shared_among_tasks(
     land(tmp_path, "kev/stray quotes.csv", "cveid,notes", *strays)
 
     in_sequence = rows(records(small_splits, tmp_path, KEV))
-    monkeypatch.setattr(reader, "LONG_FILE_BYTES", 100)
+    monkeypatch.setattr(long_files, "size_limit", lambda total_bytes, cores: 100)
     in_parallel = records(small_splits, tmp_path, KEV)
     assert rows(in_parallel) == in_sequence
     assert len(in_sequence) == len(written) + 1 + len(strays)
@@ -130,6 +131,29 @@ def test_long_files_give_the_same_records_when_shared_among_tasks(
     ]
 
 
+def test_long_gzipped_files_give_the_same_records_when_unpacked(spark, tmp_path, monkeypatch):
+    body = [f'id{number},"0,{number}", x' for number in range(300)]
+    oddities = ["", "  ", "# remark", "cve,epss,percentile", "lone", "a,b,c,surplus", ",,", '"",é']
+    land(tmp_path, "epss/long one.csv.gz", "", *score_file(1, *body, *oddities))
+    land(tmp_path, "epss/reordered.csv.gz", "other,epss,cve", *body, "#score_date:2026-01-09")
+    land(tmp_path, "epss/short.csv.gz", "cve", "short")
+    land(tmp_path, "epss/plain.csv", *score_file(2, *body))
+
+    in_sequence = rows(records(spark, tmp_path, EPSS))
+    monkeypatch.setattr(long_files, "size_limit", lambda total_bytes, cores: 1000)
+    in_parallel = records(spark, tmp_path, EPSS)
+    assert any(path.endswith(".parquet") for path in in_parallel.inputFiles())
+    assert rows(in_parallel) == in_sequence
+    assert len(in_sequence) == 3 * len(body) + 5 + 1
+
+
+def test_a_file_is_long_only_if_it_would_keep_the_other_cores_waiting():
+    gigabyte = 2**30
+    assert long_files.size_limit(100 * gigabyte, cores=8000) < gigabyte
+    assert long_files.size_limit(100_000 * gigabyte, cores=8000) > gigabyte
+    assert long_files.size_limit(1_000_000, cores=8000) > 1_000_000
+
+
 def archive(spark, files, lines) -> LandingArchive:
     listing = [(name, utc("2026-01-01")) for name in files]
     return LandingArchive(

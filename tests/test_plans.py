@@ -8,7 +8,7 @@ import pytest
 from patchfirst.datasets import Extract
 from patchfirst.history import scores
 from patchfirst.operators import ranking
-from patchfirst.plans import gold
+from patchfirst.plans import gold, silver
 from patchfirst.plans.feeds import EPSS, KEV
 from patchfirst.reports import vendors
 from patchfirst.sources.files import Folder
@@ -43,6 +43,12 @@ def test_records_are_reduced_before_their_only_shuffle(extract, plan_of):
     assert plan.index("Exchange") < plan.index("partial_max")
 
 
+def test_a_merge_takes_one_shuffle(extract, plan_of):
+    stored = extract.spark.createDataFrame([], silver.staging_table(EPSS).ddl).drop("action")
+    plan = plan_of(silver.merged_records(EPSS, stored, extract.records(EPSS)))
+    assert plan.count("Exchange") == 1
+
+
 def test_views_read_only_the_columns_they_need(extract, plan_of):
     assert "percentile" not in plan_of(extract.scores())
     assert "shortdescription" not in plan_of(extract.catalog("vendor_project"))
