@@ -21,6 +21,7 @@ from patchfirst.registry import named_queries
 from patchfirst.runtime.session import build_session, size_shuffles
 from patchfirst.sinks import governance
 from patchfirst.sinks.lakehouse import Lakehouse
+from patchfirst.sinks.table import SchemaDriftError
 from patchfirst.sources.files import Folder
 from patchfirst.sources.landing import list_everything
 from patchfirst.streaming import current, ledgers
@@ -210,7 +211,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     spark = SparkSession.getActiveSession() or build_session(args.master, dict(args.conf))
     size_shuffles(spark, [getattr(args, name) for name in _INPUT_ARGUMENTS if name in args])
-    result = args.run(spark, args)
+    try:
+        result = args.run(spark, args)
+    except (FileNotFoundError, SchemaDriftError) as refusal:
+        raise SystemExit(str(refusal)) from refusal
     if args.output:
         result.write.parquet(args.output)
     else:

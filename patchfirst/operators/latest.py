@@ -42,6 +42,6 @@ def aggregate_by_key(rows: DataFrame, keys: Sequence[str], **measures: Column) -
     Spark computes those by sorting on the keys, which is fast only if their first eight bytes
     differ. Ids mostly begin alike, so a hash of the keys is put first.
     """
-    groups = rows.groupBy(F.xxhash64(*keys), *keys)
+    groups = rows.groupBy(F.hash(*keys), *keys)
     named = (measure.alias(name) for name, measure in measures.items())
     return groups.agg(*named).select(*keys, *measures)

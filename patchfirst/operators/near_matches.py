@@ -1,12 +1,9 @@
 """Connect texts that are one edit apart, without comparing pairs."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-
-def digest(text: Column) -> Column:
-    """A stand-in of fixed size for a text of any length."""
-    return F.unhex(F.sha2(text, 256))
+from patchfirst.functions.hashing import digest
 
 
 def one_edit_links(texts: DataFrame, column: str) -> DataFrame:

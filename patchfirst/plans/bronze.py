@@ -14,7 +14,7 @@ from patchfirst.functions.dates import instant
 from patchfirst.plans.feeds import Feed
 from patchfirst.plans.tables import BATCH_ID, RESCUED_FIELDS
 from patchfirst.sinks.lakehouse import Lakehouse
-from patchfirst.sinks.table import Table
+from patchfirst.sinks.table import SchemaDriftError, Table
 from patchfirst.sources.files import Folder
 from patchfirst.sources.landing import LandedFiles
 
@@ -37,6 +37,8 @@ def replace(house: Lakehouse, feed: Feed, raw: DataFrame) -> None:
 
 def ingest(house: Lakehouse, feed: Feed, landing: Folder, run_time: datetime) -> DataFrame:
     """Replace a feed's bronze table with all of its landed records, and return it."""
+    if stored_table(house, feed) != feed.bronze:
+        raise SchemaDriftError(f"bronze.{feed.bronze.name} takes only incremental loads")
     replace(house, feed, landed_records(landing, feed, run_time))
     return house.read(feed.bronze)
 

@@ -32,6 +32,7 @@ RESCUED_FIELDS = Declared(
 # its own partition, so every record is stored exactly once.
 BATCH_ID = Declared("batch_id", "bigint", "The micro-batch that stored the row.")
 
+# The column names of the two feeds' files, lower-cased and in their usual order.
 KEV_RAW_FIELDS = tuple(
     Declared(name, "string", f"Field {name} of the record, as delivered.")
     for name in (

@@ -86,6 +86,12 @@ def repeated_file_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_feed(lambda feed: records.repeated_loads(data.records(feed)))
 
 
+def file_novelty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each loaded file says that no earlier one did, which exposes stale copies."""
+    data = open_dataset(spark, data_dir)
+    return per_feed(lambda feed: records.novelty(feed, data.raw(feed)))
+
+
 def file_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fate of every raw record, per file: trusted, quarantined or superseded."""
     data = open_dataset(spark, data_dir)
@@ -102,6 +108,12 @@ def masked_valid_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_feed(lambda feed: records.masked_records(feed, data.raw(feed)))
 
 
+def fallback_risk_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The patch order with quarantined entries and scores replaced by their last good records."""
+    data = open_dataset(spark, data_dir)
+    return records.fallback_ranking(data.raw(KEV), data.raw(EPSS))
+
+
 def ranking_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranked entries that left the catalog, lack a usable score or have only an old one."""
     data = open_dataset(spark, data_dir)

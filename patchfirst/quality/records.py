@@ -1,15 +1,16 @@
 """Audits that trace raw records to what became of them."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patchfirst.functions.dates import utc_date
+from patchfirst.functions.hashing import digest
 from patchfirst.functions.parsing import normalize_cve_id
 from patchfirst.operators.latest import latest_per_key
 from patchfirst.operators.rules import passes
 from patchfirst.operators.shaping import evaluate_once
 from patchfirst.plans import gold
-from patchfirst.plans.feeds import EPSS, VALID_CVE_ID, Feed
+from patchfirst.plans.feeds import EPSS, KEV, VALID_CVE_ID, Feed
 from patchfirst.runtime.scratch import materialize
 
 
@@ -55,6 +56,30 @@ def repeated_loads(raw: DataFrame) -> DataFrame:
     )
 
 
+def novelty(feed: Feed, raw: DataFrame) -> DataFrame:
+    """Per file, its distinct records and how many of them no earlier file holds.
+
+    Records are equal if they have the same id and raw values. A score dump without anything new is
+    a stale copy under a new date; a catalog dump in which all is new has changed its format.
+    """
+    values = [name for name in feed.files.fields if name != feed.raw_id]
+    record = F.struct(normalize_cve_id(F.col(feed.raw_id)).alias("cve_id"), *values)
+    # Repeats within a file are gone by then, so this window sees at most one row per file.
+    by_time = Window.partitionBy("record").orderBy("stated_at", "source_file")
+    distinct, new = F.count("*"), F.count_if("is_new")
+    return (
+        raw.groupBy(digest(F.to_json(record)).alias("record"), "source_file")
+        .agg(F.min("file_modified_at").alias("stated_at"))
+        .withColumn("is_new", F.row_number().over(by_time) == 1)
+        .groupBy("source_file")
+        .agg(
+            distinct.alias("distinct_count"),
+            new.alias("new_count"),
+            (new / distinct).alias("new_share"),
+        )
+    )
+
+
 def reconcile_files(feed: Feed, raw: DataFrame, latest: DataFrame) -> DataFrame:
     """Per file, how many of its records are trusted, quarantined and superseded.
 
@@ -75,32 +100,64 @@ def reconcile_files(feed: Feed, raw: DataFrame, latest: DataFrame) -> DataFrame:
     )
 
 
-def masked_records(feed: Feed, raw: DataFrame) -> DataFrame:
-    """The ids whose bad newest record hides good ones, with the last good one to fall back on."""
-    feed = feed.only("source_file")
-    records = feed.with_values(feed.with_keys(raw), keep=feed.precedence)
-    records = evaluate_once(records, {"is_valid": feed.is_valid})
-    record = F.struct(*dict.fromkeys([*feed.precedence, *records.drop("cve_id").columns]))
-    is_catalog = "date_added" in feed.columns
-    good_date = F.col("good.date_added" if is_catalog else "good.score_date")
-    good_score = F.lit(None).cast("double") if is_catalog else F.col("good.epss_score")
-    newest = latest_per_key(
-        records,
+def last_good_records(feed: Feed, raw: DataFrame) -> DataFrame:
+    """Each id's newest typed record among those that pass the drop rules, if it has any.
+
+    That record ``is_masked`` if a bad one is newer still. The id's very newest record lies in
+    ``newest_file``, and ``good_record_count`` counts all its good ones.
+    """
+    typed = feed.with_values(feed.with_keys(raw), keep=feed.precedence)
+    newest = F.max(F.struct(*feed.precedence, "is_valid"))
+    return latest_per_key(
+        evaluate_once(typed, {"is_valid": feed.is_valid}),
         ["cve_id"],
-        feed.precedence,
-        good=F.max(F.when(F.col("is_valid"), record)),
+        ["is_valid", *feed.precedence],
+        is_masked=~newest["is_valid"],
+        newest_file=newest["source_file"],
         good_record_count=F.count_if("is_valid"),
-    )
-    return newest.where("NOT is_valid AND good_record_count > 0").select(
+    ).where("is_valid")
+
+
+def masked_records(feed: Feed, raw: DataFrame) -> DataFrame:
+    """The ids whose bad newest record hides good ones, with the last good one to fall back on."""
+    is_catalog = feed.name == KEV.name
+    good_date = F.col("date_added" if is_catalog else "score_date")
+    good_score = F.lit(None).cast("double") if is_catalog else F.col("epss_score")
+    masked = last_good_records(feed.only("source_file"), raw).where("is_masked")
+    return masked.select(
         "cve_id",
-        F.col("source_file").alias("bad_source_file"),
+        F.col("newest_file").alias("bad_source_file"),
         "good_record_count",
-        F.col("good.source_file").alias("good_source_file"),
+        F.col("source_file").alias("good_source_file"),
         good_date.alias("good_date"),
         good_score.alias("good_score"),
     )
 
 
+def fallback_ranking(kev_raw: DataFrame, epss_raw: DataFrame) -> DataFrame:
+    """The patch order if every masked entry and score fell back on its last good record.
+
+    An exploited vulnerability is no less urgent for a typo in its newest record. This shows what
+    the published order leaves out or ranks last until the quarantine has been dealt with.
+    """
+    entries = last_good_records(KEV.only("vendor_project"), kev_raw).selectExpr(
+        "cve_id", "vendor_project", "date_added", "is_masked AS entry_is_fallback"
+    )
+    scores = last_good_records(EPSS.only(), epss_raw).selectExpr(
+        "cve_id", "epss_score", "score_date AS epss_score_date", "is_masked"
+    )
+    return gold.with_risk_rank(entries.join(scores, "cve_id", "left")).selectExpr(
+        "risk_rank",
+        "cve_id",
+        "vendor_project",
+        "date_added",
+        "epss_score",
+        "epss_score_date",
+        "entry_is_fallback",
+        "is_masked IS TRUE AS score_is_fallback",
+    )
+
+
 def coverage_gaps(catalog: DataFrame, latest_scores: DataFrame, kev_raw: DataFrame) -> DataFrame:
     """One row for each way in which a ranked entry rests on missing or outdated data.
 

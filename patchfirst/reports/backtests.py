@@ -24,26 +24,19 @@ def around_listing(
 
     The warning runs from the first high score before the listing.
     """
-    point = F.struct("score_date", "epss_score")
-    is_before = F.col("score_date") < F.col("date_added")
-    warned_on = F.when(is_before & (F.col("epss_score") >= threshold), F.col("score_date"))
+    day, score = F.col("score_date"), F.col("epss_score")
+    before, after = F.when(day < F.col("date_added"), day), F.when(day >= F.col("date_added"), day)
+    warned_on = F.min(F.when(score >= threshold, before))
     return (
         catalog.select("cve_id", "date_added")
         .join(points, "cve_id", "left")
         .groupBy("cve_id", "date_added")
         .agg(
-            F.max(F.when(is_before, point)).alias("before"),
-            F.min(F.when(~is_before, point)).alias("after"),
-            F.min(warned_on).alias("warned_on"),
-        )
-        .selectExpr(
-            "cve_id",
-            "date_added",
-            "before.score_date AS before_date",
-            "before.epss_score AS before_score",
-            "after.score_date AS after_date",
-            "after.epss_score AS after_score",
-            "datediff(date_added, warned_on) AS warning_days",
+            F.max(before).alias("before_date"),
+            F.max_by(score, before).alias("before_score"),
+            F.min(after).alias("after_date"),
+            F.min_by(score, after).alias("after_score"),
+            F.datediff("date_added", warned_on).alias("warning_days"),
         )
     )
 

@@ -80,6 +80,14 @@ def product_patch_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return vendors.product_order(open_dataset(spark, data_dir).entries("vendor_project", "product"))
 
 
+def vendor_listing_bursts(
+    spark: SparkSession, data_dir: str, min_deviation: float = 2.5
+) -> DataFrame:
+    """The months in which unusually many of a vendor's vulnerabilities came under attack."""
+    catalog = open_dataset(spark, data_dir).catalog("vendor_project")
+    return vendors.listing_bursts(catalog, min_deviation)
+
+
 def vendor_name_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spellings of each vendor reunited, with one proposed name."""
     return vendors.name_groups(open_dataset(spark, data_dir).catalog("vendor_project"))

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patchfirst.functions.decimals import SCORE_PLACES, exact, round_score
+from patchfirst.functions.hashing import digest
 from patchfirst.operators.graph import with_component
 from patchfirst.operators.lookup import lookup
-from patchfirst.operators.near_matches import digest, one_edit_links
+from patchfirst.operators.near_matches import one_edit_links
 from patchfirst.operators.ranking import top_per_group, with_running_totals
 from patchfirst.plans import gold
 from patchfirst.runtime.scratch import materialize
@@ -70,6 +71,28 @@ def product_order(entries: DataFrame) -> DataFrame:
     )
 
 
+def listing_bursts(catalog: DataFrame, min_deviation: float = 2.5) -> DataFrame:
+    """The months in which far more of a named vendor's entries were listed than its share explains.
+
+    A vendor is expected to have the same share of each month's additions as of all of them, so
+    neither a large vendor nor a busy month stands out. Twice the square root of a count varies by
+    about 1 at any size, so ``deviation`` is the excess in standard deviations.
+    """
+    cells = materialize(
+        catalog.where(F.col("vendor_project").isNotNull())
+        .groupBy("vendor_project", F.trunc("date_added", "month").alias("month_added"))
+        .agg(F.count("*").alias("added_count"))
+    )
+    added, compared = F.sum("added_count"), cells
+    for key, total in {"vendor_project": "of_vendor", "month_added": "of_month"}.items():
+        compared = lookup(compared, cells.groupBy(key).agg(added.alias(total)), [key])
+    expected = F.col("of_vendor") / cells.agg(added).scalar() * F.col("of_month")
+    deviation = 2 * (F.sqrt("added_count") - F.sqrt(expected))
+    return compared.select(
+        *cells.columns, expected.alias("expected_count"), deviation.alias("deviation")
+    ).where(F.col("deviation") >= min_deviation)
+
+
 def name_groups(catalog: DataFrame) -> DataFrame:
     """Each vendor name with the commonest of the spellings that it is connected to.
 

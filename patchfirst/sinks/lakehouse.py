@@ -6,6 +6,7 @@ import threading
 import uuid
 from collections.abc import Collection, Mapping
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,8 +61,11 @@ class Lakehouse:
         schema = f"`{self.namespace}_{layer}`"
         with self._lock(layer):
             if layer not in self._created:
-                location = _literal(self.folder.path_of(layer))
-                self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {location}")
+                path = self.folder.path_of(layer)
+                self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {_literal(path)}")
+                found = unquote(self.spark.catalog.getDatabase(schema).locationUri)
+                if Folder(self.spark, found).path != path:
+                    raise ValueError(f"Schema {schema} belongs to another lakehouse, at {found}")
                 self._created.add(layer)
         return schema
 

@@ -1,5 +1,6 @@
 import inspect
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -42,6 +43,11 @@ def test_a_folder_without_tables_is_not_made_into_a_lakehouse(spark, tmp_path):
     assert not (tmp_path / "typo").exists()
 
 
+def test_a_wrong_landing_path_is_explained(spark, tmp_path):
+    with pytest.raises(SystemExit, match="no landing folder"):
+        main(["refresh", str(tmp_path / "typo"), "--lakehouse", str(tmp_path / "lakehouse")])
+
+
 def test_shuffles_are_sized_to_the_input_unless_they_are_set(spark, tmp_path, monkeypatch):
     setting, own = "spark.sql.shuffle.partitions", spark.newSession()
     monkeypatch.setattr(session, "_STORED_BYTES_PER_PARTITION", 2)
@@ -61,6 +67,12 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     assert "top_20_riskiest(limit, as_of)" in listing
 
 
+def test_every_query_is_documented_with_its_purpose():
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    for name, query in named_queries().items():
+        assert f"`{name}`" in guide and inspect.getdoc(query).splitlines()[0] in guide
+
+
 def test_every_parameter_can_be_given_as_text():
     examples = {"int": "3", "float": "0.5", "Mapping": '{"any": "true"}', "date": "2026-01-02"}
     for query in named_queries().values():

@@ -75,6 +75,19 @@ def test_a_new_catalog_adopts_rows_partitions_and_tags(spark, house):
     assert rows(governance.table_tags(later, [NOTES])) == [("notes", "owner", AWKWARD)]
 
 
+def test_a_namespace_cannot_be_reused_for_another_folder(spark, house, tmp_path):
+    house.replace(NOTES, notes(spark, (1, "kept")))
+    with pytest.raises(ValueError, match="another lakehouse"):
+        Lakehouse(spark, house.namespace, str(tmp_path)).replace(NOTES, notes(spark))
+    assert rows(Lakehouse(spark, house.namespace, house.folder.path).read(NOTES)) == [(1, "kept")]
+
+
+def test_a_folder_may_have_an_awkward_name(spark, tmp_path):
+    house = Lakehouse(spark, "Awkward", str(tmp_path / "it's 100% é"))
+    house.replace(NOTES, notes(spark, (1, "kept")))
+    assert rows(house.read(NOTES)) == [(1, "kept")]
+
+
 def test_partitions_are_replaced_alone(spark, house):
     house.replace(SHELVED, notes(spark, (1, "kept"), (2, "old"), (3, "emptied")))
     house.replace_partitions(SHELVED, [2, 3, 4, 5], notes(spark, (2, "new"), (4, "added")))

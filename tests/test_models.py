@@ -130,9 +130,8 @@ def test_listings_are_predicted_from_the_past_only(spark):
     assert found.num_rows == 201 - sum(added <= cutoff for _, added in listed)
     assert roc_auc(rows(found, "probability", "was_added")) > 0.75
 
-    blind = outlook.predict_listings(
-        points.where(points.score_date <= cutoff), entries.where(entries.date_added <= cutoff), cutoff
-    )
+    past = points.where(points.score_date <= cutoff), entries.where(entries.date_added <= cutoff)
+    blind = outlook.predict_listings(*past, cutoff)
     assert dict(rows(blind, "cve_id", "probability")) == pytest.approx(
         dict(rows(found, "cve_id", "probability")), abs=1e-6
     )

@@ -7,11 +7,12 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from patchfirst.functions.hashing import digest
 from patchfirst.operators import lookup as lookups
 from patchfirst.operators.graph import connected_components, nearest_origins
 from patchfirst.operators.latest import latest_per_key
 from patchfirst.operators.lookup import lookup
-from patchfirst.operators.near_matches import digest, one_edit_links
+from patchfirst.operators.near_matches import one_edit_links
 from patchfirst.operators.ranking import top_per_group, with_rank, with_running_totals
 from patchfirst.operators.rules import WARN, Rule, count_failures, failed_rules, passes
 from patchfirst.operators.runs import summarize_runs
@@ -178,7 +179,8 @@ def test_nearest_origins_equal_a_search(spark):
     for origin in origins:
         for node, hops in distances(links, origin).items():
             expected[node] = min(expected.get(node, (hops, origin)), (hops, origin))
-    found = nearest_origins(frame(spark, "a int, b int", links), frame(spark, "n int", zip(origins)))
+    graph = frame(spark, "a int, b int", links)
+    found = nearest_origins(graph, frame(spark, "n int", zip(origins)))
     assert {node: (hops, origin) for node, hops, origin in rows(found)} == expected
 
 

@@ -80,7 +80,7 @@ def test_a_ledger_can_be_judged_anew_but_not_mixed_with_full_loads(spark, house,
     ingest.ingest_new_files(house, KEV, str(tmp_path), RUN_TIME)
     run_refresh(reopened(house, "judged"), str(tmp_path), RUN_TIME, layers=["silver"])
     assert rows(house.read(KEV.silver), "cve_id") == [(cve(1),)]
-    with pytest.raises(SchemaDriftError, match="partitioned"):
+    with pytest.raises(SchemaDriftError, match="only incremental loads"):
         run_refresh(reopened(house, "full"), str(tmp_path), RUN_TIME, layers=["bronze"])
 
     full = Lakehouse.temporary(spark)
