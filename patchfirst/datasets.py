@@ -8,14 +8,11 @@ from abc import ABC, abstractmethod
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from patchfirst.functions.parsing import normalize_cve_id
 from patchfirst.history import refresh as histories
 from patchfirst.history.entries import entry_versions
 from patchfirst.history.scores import daily_points
-from patchfirst.operators.lookup import prefilter
-from patchfirst.operators.shaping import evaluate_once, is_small, spread
+from patchfirst.operators.shaping import is_small, spread
 from patchfirst.plans import gold, tables
 from patchfirst.plans.feeds import EPSS, FEEDS, KEV, Feed
 from patchfirst.runtime.scratch import materialize, scratch_folder
@@ -142,9 +139,8 @@ class Extract(Dataset):
         records = self.records(EPSS)
         if is_small(records):
             return self.raw(EPSS)
-        listed = self.records(KEV).select(normalize_cve_id(F.col(KEV.raw_id)).alias("listed_id"))
-        keyed = evaluate_once(records, {"listed_id": normalize_cve_id(F.col(EPSS.raw_id))})
-        return prefilter(keyed, materialize(listed.distinct()), ["listed_id"]).drop("listed_id")
+        listed = KEV.with_keys(self.records(KEV)).select("cve_id").distinct()
+        return EPSS.prefiltered(records, materialize(listed))
 
     def archive(self, feed: Feed | None = None) -> LandingArchive:
         """The archived landing files, or only those in one feed's subfolder."""

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patchfirst.history.entries import ENTRY_HISTORY, entry_versions, sightings, versions_of
+from patchfirst.plans.feeds import KEV
 from patchfirst.runtime.scratch import materialize
 from patchfirst.sinks.lakehouse import Lakehouse
 
@@ -16,14 +17,21 @@ def publish(house: Lakehouse, raw: DataFrame) -> None:
 def take_in(house: Lakehouse, raw: DataFrame, arrived: DataFrame) -> None:
     """Revise the history for the ``arrived`` records, which ``raw`` holds with all earlier ones.
 
-    Versions that began before the oldest arrival stand in for all sightings until then. Only later
-    sightings are replayed, which splits, joins and renumbers versions as a late dump demands.
+    An entry's versions that began before its oldest arrival stand in for all sightings until then.
+    Only its later sightings are replayed, which splits, joins and renumbers versions as a late dump
+    demands. Entries without arrivals keep their versions.
     """
-    (oldest,) = arrived.agg(F.unix_micros(F.min("file_modified_at"))).collect()[0]
+    since = F.min("file_modified_at").alias("since")
+    touched = materialize(KEV.with_keys(arrived).groupBy("cve_id").agg(since))
+    (oldest,) = touched.agg(F.unix_micros(F.min("since"))).collect()[0]
     if oldest is None:
         return
-    since = F.timestamp_micros(F.lit(oldest))
-    replayed = sightings(raw.where(F.col("file_modified_at") >= since))
-    standing = house.read(ENTRY_HISTORY).where(F.col("valid_from") < since)
-    versions = versions_of(replayed.unionByName(standing.select(*replayed.columns)))
-    house.replace(ENTRY_HISTORY, materialize(versions))
+    recent = raw.where(F.col("file_modified_at") >= F.timestamp_micros(F.lit(oldest)))
+    replayed = sightings(KEV.prefiltered(recent, touched)).withColumn("is_replayed", F.lit(True))
+    standing = house.read(ENTRY_HISTORY).withColumn("is_replayed", F.lit(False))
+    seen = (
+        replayed.unionByName(standing.select(*replayed.columns))
+        .join(touched, "cve_id", "left")
+        .where("is_replayed = ((valid_from >= since) IS TRUE)")
+    )
+    house.replace(ENTRY_HISTORY, materialize(versions_of(seen)))

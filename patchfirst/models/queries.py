@@ -5,7 +5,8 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from patchfirst.datasets import open_dataset
-from patchfirst.models import behaviour, catalog, outlook
+from patchfirst.history.scores import POINT_DETAILS
+from patchfirst.models import anomalies, catalog, outlook, patterns
 
 # Cutoffs early enough for an extract to hold the outcomes that are predicted.
 LISTING_CUTOFF = date(2025, 12, 31)
@@ -44,9 +45,9 @@ def weakness_suggestion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_pattern_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vulnerabilities sorted into a few kinds of score behaviour, from quiet to steadily high."""
-    return behaviour.cluster_patterns(open_dataset(spark, data_dir).points())
+    return patterns.cluster_patterns(open_dataset(spark, data_dir).points())
 
 
 def score_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily scores that look like errors of the feed, with the file each came from."""
-    return behaviour.feed_errors(open_dataset(spark, data_dir).points("source_file"))
+    return anomalies.feed_errors(open_dataset(spark, data_dir).points(*POINT_DETAILS))

@@ -83,7 +83,7 @@ def product_patch_order(spark: SparkSession, data_dir: str) -> DataFrame:
 def vendor_listing_bursts(
     spark: SparkSession, data_dir: str, min_deviation: float = 2.5
 ) -> DataFrame:
-    """The months in which unusually many of a vendor's vulnerabilities came under attack."""
+    """Each vendor's listings per month, marking the months in which it drew unusual attack."""
     catalog = open_dataset(spark, data_dir).catalog("vendor_project")
     return vendors.listing_bursts(catalog, min_deviation)
 

@@ -11,6 +11,5 @@ months AS (
             * count(*) OVER (PARTITION BY month_added) AS expected_count
     FROM entries
 )
-SELECT *, 2 * (sqrt(added_count) - sqrt(expected_count)) AS deviation
+SELECT *, 2 * (sqrt(added_count) - sqrt(expected_count)) AS deviation, deviation >= 2.5 AS is_burst
 FROM months
-WHERE deviation >= 2.5

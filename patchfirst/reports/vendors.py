@@ -72,7 +72,7 @@ def product_order(entries: DataFrame) -> DataFrame:
 
 
 def listing_bursts(catalog: DataFrame, min_deviation: float = 2.5) -> DataFrame:
-    """The months in which far more of a named vendor's entries were listed than its share explains.
+    """Each named vendor's additions per month, and whether they far exceed its usual share.
 
     A vendor is expected to have the same share of each month's additions as of all of them, so
     neither a large vendor nor a busy month stands out. Twice the square root of a count varies by
@@ -89,8 +89,11 @@ def listing_bursts(catalog: DataFrame, min_deviation: float = 2.5) -> DataFrame:
     expected = F.col("of_vendor") / cells.agg(added).scalar() * F.col("of_month")
     deviation = 2 * (F.sqrt("added_count") - F.sqrt(expected))
     return compared.select(
-        *cells.columns, expected.alias("expected_count"), deviation.alias("deviation")
-    ).where(F.col("deviation") >= min_deviation)
+        *cells.columns,
+        expected.alias("expected_count"),
+        deviation.alias("deviation"),
+        (deviation >= min_deviation).alias("is_burst"),
+    )
 
 
 def name_groups(catalog: DataFrame) -> DataFrame:

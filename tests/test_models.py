@@ -6,7 +6,7 @@ from statistics import fmean
 
 import pytest
 
-from patchfirst.models import behaviour, catalog, outlook
+from patchfirst.models import anomalies, catalog, outlook, patterns
 from tests.builders import cve, day, frame
 from tests.support import assert_same, roc_auc, rows
 
@@ -15,6 +15,7 @@ ENTRY_DDL = (
     "short_description string, cwes array<string>, known_ransomware_use boolean, epss_score double"
 )
 POINT_DDL = "cve_id string, score_date date, epss_score double, source_file string"
+DETAILED_POINT_DDL = f"{POINT_DDL}, epss_percentile double, model_version string"
 KINDS = [
     ("heap overflow", "CWE-122", True, 0.8),
     ("path traversal", "CWE-22", False, 0.2),
@@ -146,10 +147,10 @@ def test_clusters_recover_planted_shapes(spark):
         for number in range(80)
         for at, value in enumerate(shapes[number % 4])
     ]
-    found = rows(behaviour.cluster_patterns(frame(spark, POINT_DDL, points), clusters=4))
+    found = rows(patterns.cluster_patterns(frame(spark, POINT_DDL, points), clusters=4))
     assert [row[-1] for row in found] == [number % 4 for number in range(80)]
     assert found[0][1:4] == (pytest.approx(0.01), 0, 0)
-    lone = behaviour.cluster_patterns(frame(spark, POINT_DDL, points[:1]))
+    lone = patterns.cluster_patterns(frame(spark, POINT_DDL, points[:1]))
     assert rows(lone) == [(cve(0), 0.01, 0, 0, 0)]
 
 
@@ -163,12 +164,49 @@ def test_errors_are_told_from_lasting_changes_and_from_habitual_noise(spark):
         "lone": [1.0],
     }
     points = [
-        (name, day(at), value, f"file {at}")
+        (name, day(at), value, f"file {at}", None, "v1")
         for name, values in histories.items()
         for at, value in enumerate(values)
     ]
-    found = behaviour.feed_errors(frame(spark, POINT_DDL, points))
+    found = anomalies.feed_errors(frame(spark, DETAILED_POINT_DDL, points))
     assert rows(found, "cve_id", "kind", "source_file", "expected_score") == [
         ("dip", "dip", "file 3", pytest.approx(0.8, abs=0.01)),
         ("spike", "spike", "file 3", pytest.approx(0.01, abs=0.01)),
     ]
+
+
+def test_a_percentile_that_stands_still_exposes_an_error_on_the_day(spark):
+    quiet = [(0.01, 0.4, "v1"), (0.011, 0.41, "v1")] * 4
+    endings = {
+        "wrong today": [(0.9, 0.41, "v1")],
+        "wrong for two days": [(0.9, 0.41, "v1"), (0.9, 0.41, "v1"), *quiet],
+        "real": [(0.9, 0.99, "v1")],
+        "new model": [(0.9, 0.41, "v2")],
+        "no witness": [(0.9, math.nan, "v1")],
+    }
+    points = [
+        (name, day(at), value, "file", percentile, model)
+        for name, ending in endings.items()
+        for at, (value, percentile, model) in enumerate(quiet + ending)
+    ]
+    found = anomalies.feed_errors(frame(spark, DETAILED_POINT_DDL, points))
+    assert rows(found, "cve_id", "score_date", "is_undone", "expected_score") == [
+        ("wrong for two days", day(8), False, pytest.approx(0.011, abs=0.001)),
+        ("wrong today", day(8), False, pytest.approx(0.011, abs=0.001)),
+    ]
+
+
+def test_planted_errors_are_found_among_real_changes(spark):
+    chance, points, planted = Random(4), [], set()
+    for number in range(200):
+        level = chance.uniform(-6, 1)
+        for at in range(40):
+            level += chance.gauss(0, 0.05) + (2 if chance.random() < 0.02 else 0)
+            error = chance.choice([-3, 3]) if at and chance.random() < 0.01 else 0
+            score, percentile = (1 / (1 + math.exp(-odds)) for odds in (level + error, level / 2))
+            points.append((cve(number), day(at), score, "file", percentile, None))
+            if error:
+                planted.add((cve(number), day(at)))
+    errors = anomalies.feed_errors(frame(spark, DETAILED_POINT_DDL, points))
+    found = set(rows(errors, "cve_id", "score_date"))
+    assert len(found & planted) >= 0.9 * max(len(found), len(planted)) > 0
