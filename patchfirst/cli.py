@@ -18,7 +18,7 @@ from patchfirst.plans.feeds import EPSS, KEV, Feed
 from patchfirst.plans.refresh import LAYERS, published_tables, run_refresh
 from patchfirst.quality import landing as landing_audits
 from patchfirst.registry import named_queries
-from patchfirst.runtime.session import build_session, size_shuffles
+from patchfirst.runtime.session import build_session, sized_shuffles
 from patchfirst.sinks import governance
 from patchfirst.sinks.lakehouse import Lakehouse
 from patchfirst.sinks.table import SchemaDriftError
@@ -210,7 +210,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
         _print_queries()
         return
     spark = SparkSession.getActiveSession() or build_session(args.master, dict(args.conf))
-    size_shuffles(spark, [getattr(args, name) for name in _INPUT_ARGUMENTS if name in args])
+    with sized_shuffles(spark, [getattr(args, name) for name in _INPUT_ARGUMENTS if name in args]):
+        _run(spark, args)
+
+
+def _run(spark: SparkSession, args: Namespace) -> None:
     try:
         result = args.run(spark, args)
     except (FileNotFoundError, SchemaDriftError) as refusal:

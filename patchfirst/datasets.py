@@ -121,8 +121,11 @@ class Extract(Dataset):
     def __init__(self, spark: SparkSession, folder: str, as_of: date | None = None):
         super().__init__(spark, folder, as_of or AS_OF)
 
+    def path_of(self, table: str) -> str:
+        return f"{self.folder}/{table}.parquet"
+
     def table(self, name: str) -> DataFrame:
-        path = escape_glob(f"{self.folder}/{name}.parquet")
+        path = escape_glob(self.path_of(name))
         return self.spark.read.schema(EXTRACT_SCHEMAS[name]).parquet(path)
 
     def records(self, feed: Feed) -> DataFrame:

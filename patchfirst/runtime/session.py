@@ -1,6 +1,7 @@
 """A Spark session with the settings that suit these jobs."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -47,13 +48,20 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def size_shuffles(spark: SparkSession, input_paths: Iterable[str]) -> None:
-    """Fit the number of shuffle partitions to the bytes in the input folders, unless it is set.
+@contextmanager
+def sized_shuffles(spark: SparkSession, input_paths: Iterable[str]) -> Iterator[None]:
+    """Within the block, fit the number of shuffle partitions to the input, unless it is set.
 
-    Spark merges partitions that turn out small but does not split those that all turn out large.
+    Spark does not split partitions that all turn out large, nor merge those of a stream's state.
     """
     setting = "spark.sql.shuffle.partitions"
-    if spark.conf.get(setting, None) is None:
-        stored_bytes = sum(Folder(spark, path).size() for path in input_paths)
-        needed = min(stored_bytes // _STORED_BYTES_PER_PARTITION, _MOST_PARTITIONS)
-        spark.conf.set(setting, max(needed, spark.sparkContext.defaultParallelism))
+    if spark.conf.get(setting, None) is not None:
+        yield
+        return
+    stored_bytes = sum(Folder(spark, path).size() for path in input_paths)
+    needed = min(stored_bytes // _STORED_BYTES_PER_PARTITION, _MOST_PARTITIONS)
+    spark.conf.set(setting, max(needed, spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting)

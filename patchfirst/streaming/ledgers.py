@@ -78,8 +78,8 @@ def update_entry_history(house: Lakehouse, catalog_stream: DataFrame) -> DataFra
         winners = KEV.winners(KEV.with_keys(records), per=["file_modified_at"])
         kept = winners.withColumnRenamed("cve_id", KEV.raw_id).select(*KEV.bronze.column_names)
         house.replace_partition(CATALOG_SIGHTINGS, batch_id, kept)
-        if is_retry:
-            # The failed attempt may have left the stored history incomplete.
+        if batch_id == 0 or is_retry:
+            # There is no history to build on, or the failed attempt may have left it incomplete.
             entry_store.publish(house, house.read(CATALOG_SIGHTINGS))
         else:
             entry_store.take_in(house, house.read(CATALOG_SIGHTINGS), records)

@@ -14,6 +14,7 @@ from patchfirst.datasets import AS_OF, RUN_TIME, Extract
 from patchfirst.plans import tables
 from patchfirst.plans.feeds import EPSS, KEV, Feed
 from patchfirst.runtime.scratch import materialize, scratch_folder
+from patchfirst.runtime.session import sized_shuffles
 from patchfirst.runtime.threads import concurrently
 from patchfirst.sinks.lakehouse import Lakehouse
 from patchfirst.streaming import current, ingest, ledgers
@@ -36,10 +37,11 @@ def _record_deliveries(extract: Extract, *feeds: Feed) -> Iterator[list[DataFram
     """Yield the feeds' streams of raw records after each delivery to them."""
     prepare = (partial(Replay, feed, extract.raw(feed), RECORD_DELIVERIES) for feed in feeds)
     replays = concurrently(extract.spark, *prepare)
-    for number in range(RECORD_DELIVERIES):
-        for replay in replays:
-            replay.deliver(number)
-        yield [replay.stream for replay in replays]
+    with sized_shuffles(extract.spark, [extract.path_of(feed.bronze.name) for feed in feeds]):
+        for number in range(RECORD_DELIVERIES):
+            for replay in replays:
+                replay.deliver(number)
+            yield [replay.stream for replay in replays]
 
 
 def stream_daily_refresh(

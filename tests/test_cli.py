@@ -53,11 +53,12 @@ def test_shuffles_are_sized_to_the_input_unless_they_are_set(spark, tmp_path, mo
     monkeypatch.setattr(session, "_STORED_BYTES_PER_PARTITION", 2)
     land(tmp_path, "kev/a.csv", "x" * 1999)
     inputs = [str(tmp_path), str(tmp_path / "absent")]
-    session.size_shuffles(own, inputs)
-    assert own.conf.get(setting) == spark.conf.get(setting)
+    with session.sized_shuffles(own, inputs):
+        assert own.conf.get(setting) == spark.conf.get(setting)
     own.conf.unset(setting)
-    session.size_shuffles(own, inputs)
-    assert own.conf.get(setting) == "1000"
+    with session.sized_shuffles(own, inputs):
+        assert own.conf.get(setting) == "1000"
+    assert own.conf.get(setting, None) is None
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):
