@@ -1,6 +1,6 @@
 """Let ``python -m patchfirst`` and ``spark-submit`` run the command line."""
 
-from patchfirst.cli import main
+from patchfirst.cli.main import main
 
 if __name__ == "__main__":
     main()

@@ -5,16 +5,18 @@ whereas an extract has only raw records and works them out on the way.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from patchfirst.history import refresh as histories
 from patchfirst.history.entries import entry_versions
 from patchfirst.history.scores import daily_points
-from patchfirst.operators.shaping import is_small, spread
+from patchfirst.operators.shaping import is_small, spread, stack
 from patchfirst.plans import gold, tables
-from patchfirst.plans.feeds import EPSS, FEEDS, KEV, Feed
+from patchfirst.plans.feeds import EPSS, FEEDS, KEV, Feed, with_own_rules
 from patchfirst.runtime.scratch import materialize, scratch_folder
 from patchfirst.sinks.table import Table
 from patchfirst.sources.archive import LandingArchive
@@ -51,22 +53,32 @@ class Dataset(ABC):
     def records(self, feed: Feed) -> DataFrame:
         """A feed's raw records, with the columns of its bronze table."""
 
+    def feed(self, built_in: Feed) -> Feed:
+        """A feed with all the rules that its records are judged by here."""
+        return built_in
+
+    def per_feed(self, report: Callable[[Feed], DataFrame]) -> DataFrame:
+        """Both feeds' reports in one, with the feed's name in a leading ``source`` column."""
+        return stack(
+            report(self.feed(feed)).select(F.lit(feed.name).alias("source"), "*") for feed in FEEDS
+        )
+
     def raw(self, feed: Feed) -> DataFrame:
         """``records``, spread over the cores for work that sorts or parses them all."""
         records = self.records(feed)
         return spread(records, "cve", "score_date") if feed.name == EPSS.name else records
 
     def latest(self, feed: Feed, *columns: str) -> DataFrame:
-        """The newest record of each id, valid or not."""
-        return feed.only(*columns).latest(self.raw(feed))
+        """The newest record of each id, and whether it ``is_valid``."""
+        return feed.only(*columns).latest(self.raw(feed)).withColumn("is_valid", feed.is_valid)
 
     def trusted(self, feed: Feed, *columns: str) -> DataFrame:
         """The newest records that pass the feed's drop rules."""
-        return self.latest(feed, *columns).where(feed.is_valid)
+        return feed.only(*columns).trusted(self.raw(feed))
 
     def quarantined(self, feed: Feed, *columns: str) -> DataFrame:
         """The newest records that break drop rules, with the names of those in ``failed_rules``."""
-        return feed.rejected(self.latest(feed, *columns))
+        return feed.rejected(feed.only(*columns).latest(self.raw(feed)))
 
     def catalog(self, *columns: str) -> DataFrame:
         """The trusted catalog entries."""
@@ -173,12 +185,15 @@ class Published(Dataset):
         path = escape_glob(f"{self.folder}/{table.subfolder}")
         return self.spark.read.schema(table.ddl).parquet(path).select(*dict.fromkeys(columns))
 
+    def feed(self, built_in: Feed) -> Feed:
+        return with_own_rules(built_in, Folder(self.spark, self.folder))
+
     def records(self, feed: Feed) -> DataFrame:
         return self._read(feed.bronze, feed.bronze.column_names)
 
     def latest(self, feed: Feed, *columns: str) -> DataFrame:
-        rejected = self.quarantined(feed, *columns).drop("failed_rules")
-        return self.trusted(feed, *columns).unionByName(rejected)
+        stored = stack([self.trusted(feed, *columns), self.quarantined(feed, *columns)])
+        return stored.withColumn("is_valid", F.isnull("failed_rules")).drop("failed_rules")
 
     def trusted(self, feed: Feed, *columns: str) -> DataFrame:
         return self._read(feed.silver, feed.only(*columns).columns)

@@ -1,5 +1,6 @@
 """Named data-quality conditions: filter by them, flag with them and count their failures."""
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -24,6 +25,9 @@ class Rule:
         if self.severity not in (DROP, WARN):
             raise ValueError(f"Rule {self.name} has the unknown severity {self.severity!r}")
 
+    def mentions(self, column: str) -> bool:
+        return re.search(rf"\b{re.escape(column)}\b", self.condition, re.IGNORECASE) is not None
+
     @property
     def broken(self) -> Column:
         return ~F.expr(self.condition).eqNullSafe(True)

@@ -1,5 +1,6 @@
 """The two feeds, described as data: their files, fields, order of precedence and quality rules."""
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
@@ -19,9 +20,10 @@ from patchfirst.functions.parsing import (
 from patchfirst.operators.latest import latest_per_key
 from patchfirst.operators.lookup import prefilter
 from patchfirst.operators.rules import DROP, WARN, Rule, failed_rules, passes
-from patchfirst.operators.shaping import evaluate_once, stack
+from patchfirst.operators.shaping import evaluate_once
 from patchfirst.plans import tables
 from patchfirst.sinks.table import Table
+from patchfirst.sources.files import Folder
 from patchfirst.sources.layouts import FileFormat
 
 # A score from this value up counts as high in every report.
@@ -33,14 +35,13 @@ class Field:
     """A typed column and the raw column that it comes from.
 
     A key field decides which records compete, so it is converted for every record. The others are
-    converted only for the winners. A required field is one that a drop rule judges.
+    converted only for the winners.
     """
 
     name: str
     source: str
     convert: Callable[[Column], Column] | None = None
     is_key: bool = False
-    is_required: bool = False
 
 
 @dataclass(frozen=True)
@@ -81,14 +82,21 @@ class Feed:
     @property
     def judged_columns(self) -> list[str]:
         """The typed columns that any rule mentions."""
-        return [name for name in self.columns if any(name in r.condition for r in self.rules)]
+        return [name for name in self.columns if any(rule.mentions(name) for rule in self.rules)]
 
     @property
     def is_valid(self) -> Column:
         return passes(self.drop_rules)
 
+    def with_rules(self, *rules: Rule) -> "Feed":
+        """The same feed with further rules, whose conditions may use any of its typed columns."""
+        names = [rule.name for rule in (*self.rules, *rules)]
+        if len(set(names)) < len(names):
+            raise ValueError(f"The rules of feed {self.name} repeat a name: {names}")
+        return replace(self, rules=(*self.rules, *rules))
+
     def only(self, *columns: str) -> "Feed":
-        """The same feed, yielding just these typed columns besides key and required fields.
+        """The same feed, yielding just these typed columns, its keys and what drop rules judge.
 
         Spark cannot prune columns that records are ordered by. But tie-breakers after the last
         wanted one only choose among records that look the same, so they need not be read.
@@ -96,11 +104,13 @@ class Feed:
         unknown = set(columns) - set(self.columns)
         if unknown:
             raise ValueError(f"Feed {self.name} has no columns {sorted(unknown)}")
-        fields = tuple(f for f in self.fields if f.is_key or f.is_required or f.name in columns)
+        strict = replace(self, rules=self.drop_rules)
+        wanted = {*columns, *strict.judged_columns}
+        fields = tuple(field for field in self.fields if field.is_key or field.name in wanted)
         sources = {field.source for field in fields}
         needed = [at for at, name in enumerate(self.tie_breakers, start=1) if name in sources]
         tie_breakers = self.tie_breakers[: max(needed, default=0)]
-        return replace(self, fields=fields, tie_breakers=tie_breakers, rules=self.drop_rules)
+        return replace(strict, fields=fields, tie_breakers=tie_breakers)
 
     def prefiltered(self, raw: DataFrame, ids: DataFrame) -> DataFrame:
         """The raw records of each ``cve_id`` in ``ids``, and others only if those are very many."""
@@ -157,7 +167,7 @@ KEV = Feed(
         Field("vendor_project", "vendorproject", clean_text),
         Field("product", "product", clean_text),
         Field("vulnerability_name", "vulnerabilityname", clean_text),
-        Field("date_added", "dateadded", parse_date, is_required=True),
+        Field("date_added", "dateadded", parse_date),
         Field("short_description", "shortdescription", clean_text),
         Field("required_action", "requiredaction", clean_text),
         Field("due_date", "duedate", parse_date),
@@ -189,7 +199,7 @@ EPSS = Feed(
     files=FileFormat("epss", "*.csv*", _EPSS_RAW_NAMES, has_preamble=True),
     fields=(
         Field("cve_id", "cve", normalize_cve_id, is_key=True),
-        Field("epss_score", "epss", parse_number, is_required=True),
+        Field("epss_score", "epss", parse_number),
         Field("epss_percentile", "percentile", parse_number),
         Field("score_date", "score_date", parse_date, is_key=True),
         Field("model_version", "model_version"),
@@ -210,7 +220,17 @@ EPSS = Feed(
 
 FEEDS = (KEV, EPSS)
 
+RULES_FILE = "rules.json"
+
 
-def per_feed(report: Callable[[Feed], DataFrame]) -> DataFrame:
-    """Both feeds' reports in one, with the feed's name in a leading ``source`` column."""
-    return stack(report(feed).select(F.lit(feed.name).alias("source"), "*") for feed in FEEDS)
+def with_own_rules(feed: Feed, folder: Folder) -> Feed:
+    """The feed with the further rules that a lakehouse's folder holds for it in ``RULES_FILE``.
+
+    That file maps a feed's name to a list of objects with the fields of a ``Rule``. Lying beside
+    the tables, it makes every job judge their records alike.
+    """
+    rules = json.loads(folder.read_text(RULES_FILE) or "{}")
+    unknown = set(rules) - {known.name for known in FEEDS}
+    if unknown:
+        raise ValueError(f"{folder.path_of(RULES_FILE)} names the unknown feeds {sorted(unknown)}")
+    return feed.with_rules(*(Rule(**fields) for fields in rules.get(feed.name, ())))

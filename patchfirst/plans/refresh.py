@@ -6,7 +6,7 @@ from functools import partial
 
 from patchfirst.functions.dates import day_of
 from patchfirst.plans import bronze, gold, silver, tables
-from patchfirst.plans.feeds import FEEDS, Feed
+from patchfirst.plans.feeds import FEEDS, Feed, with_own_rules
 from patchfirst.runtime.threads import concurrently
 from patchfirst.sinks.lakehouse import Lakehouse
 from patchfirst.sinks.table import Table
@@ -33,7 +33,8 @@ def run_refresh(
         if "bronze" in layers:
             bronze.ingest(house, feed, landing, run_time)
         if "silver" in layers:
-            silver.refresh(house, feed, house.read(bronze.stored_table(house, feed)), run_time)
+            raw = house.read(bronze.stored_table(house, feed))
+            silver.refresh(house, with_own_rules(feed, house.folder), raw, run_time)
 
     concurrently(house.spark, *(partial(refresh_feed, feed) for feed in FEEDS))
     if "gold" in layers:

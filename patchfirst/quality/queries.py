@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from patchfirst.datasets import Extract, open_dataset
 from patchfirst.operators.rules import count_failures
 from patchfirst.plans import tables
-from patchfirst.plans.feeds import EPSS, HIGH_SCORE, KEV, per_feed
+from patchfirst.plans.feeds import EPSS, HIGH_SCORE, KEV
 from patchfirst.quality import landing, records, rules, score_feed, sketches
 from patchfirst.sinks.lakehouse import Lakehouse
 
@@ -29,7 +29,7 @@ RANKING_RULES = MappingProxyType(
 def quality_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each id's newest record in either feed, marked with every rule it breaks."""
     data = open_dataset(spark, data_dir)
-    return per_feed(
+    return data.per_feed(
         lambda feed: rules.flag(feed, data.latest(feed, "source_file", *feed.judged_columns))
     )
 
@@ -37,7 +37,7 @@ def quality_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_rule_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the passes and failures of every drop and warn rule of both feeds."""
     data, house = open_dataset(spark, data_dir), Lakehouse.temporary(spark)
-    metrics = per_feed(
+    metrics = data.per_feed(
         lambda feed: count_failures(data.latest(feed, *feed.judged_columns), feed.rules)
     )
     house.replace(tables.RULE_METRICS, metrics)
@@ -47,7 +47,7 @@ def quality_rule_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_by_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantined records of both feeds, counted by the rule they broke."""
     data = open_dataset(spark, data_dir)
-    return per_feed(lambda feed: rules.rejections_by_rule(data.quarantined(feed)))
+    return data.per_feed(lambda feed: rules.rejections_by_rule(data.quarantined(feed)))
 
 
 def custom_quality_rules(
@@ -65,53 +65,54 @@ def custom_quality_rules(
 def rule_failure_alerts(spark: SparkSession, data_dir: str, max_percent: float = 5) -> DataFrame:
     """An alert for each loaded file in which a rule fails too often."""
     data = open_dataset(spark, data_dir)
-    return per_feed(lambda feed: rules.failure_alerts(feed, data.raw(feed), max_percent))
+    return data.per_feed(lambda feed: rules.failure_alerts(feed, data.raw(feed), max_percent))
 
 
 def cve_id_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spelling of an id that the feeds use, with the id it stands for."""
     data = open_dataset(spark, data_dir)
-    return per_feed(lambda feed: records.id_spellings(feed, data.records(feed)))
+    return data.per_feed(lambda feed: records.id_spellings(feed, data.records(feed)))
 
 
 def duplicate_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that a single file lists several times with different values."""
     data = open_dataset(spark, data_dir)
-    return per_feed(lambda feed: records.key_conflicts(feed, data.raw(feed)))
+    return data.per_feed(lambda feed: records.key_conflicts(feed, data.raw(feed)))
 
 
 def repeated_file_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that were loaded more than once, and how many surplus records that left."""
     data = open_dataset(spark, data_dir)
-    return per_feed(lambda feed: records.repeated_loads(data.records(feed)))
+    return data.per_feed(lambda feed: records.repeated_loads(data.records(feed)))
 
 
 def file_novelty(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each loaded file says that no earlier one did, which exposes stale copies."""
     data = open_dataset(spark, data_dir)
-    return per_feed(lambda feed: records.novelty(feed, data.raw(feed)))
+    return data.per_feed(lambda feed: records.novelty(feed, data.raw(feed)))
 
 
 def file_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fate of every raw record, per file: trusted, quarantined or superseded."""
     data = open_dataset(spark, data_dir)
-    return per_feed(
-        lambda feed: records.reconcile_files(
-            feed, data.records(feed), data.latest(feed, "source_file")
-        )
+    return data.per_feed(
+        lambda feed: records.reconcile_files(data.records(feed), data.latest(feed, "source_file"))
     )
 
 
 def masked_valid_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids out of silver only because their newest record is bad, with the last good one."""
     data = open_dataset(spark, data_dir)
-    return per_feed(lambda feed: records.masked_records(feed, data.raw(feed)))
+    return data.per_feed(lambda feed: records.masked_records(feed, data.raw(feed)))
 
 
 def fallback_risk_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The patch order with quarantined entries and scores replaced by their last good records."""
     data = open_dataset(spark, data_dir)
-    return records.fallback_ranking(data.raw(KEV), data.raw(EPSS))
+    return records.fallback_ranking(
+        records.last_good_records(data.feed(KEV).only("vendor_project"), data.raw(KEV)),
+        records.last_good_records(data.feed(EPSS).only(), data.raw(EPSS)),
+    )
 
 
 def ranking_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,4 +189,4 @@ def approx_frequent_ids(spark: SparkSession, data_dir: str, share: float = 0.02)
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, blanks, longest value and estimated distinct values of every raw field."""
     data = open_dataset(spark, data_dir)
-    return per_feed(lambda feed: sketches.column_profile(feed, data.raw(feed)))
+    return data.per_feed(lambda feed: sketches.column_profile(feed, data.raw(feed)))

@@ -10,7 +10,7 @@ from patchfirst.operators.latest import latest_per_key
 from patchfirst.operators.rules import passes
 from patchfirst.operators.shaping import evaluate_once
 from patchfirst.plans import gold
-from patchfirst.plans.feeds import EPSS, KEV, VALID_CVE_ID, Feed
+from patchfirst.plans.feeds import KEV, VALID_CVE_ID, Feed
 from patchfirst.runtime.scratch import materialize
 
 
@@ -80,12 +80,12 @@ def novelty(feed: Feed, raw: DataFrame) -> DataFrame:
     )
 
 
-def reconcile_files(feed: Feed, raw: DataFrame, latest: DataFrame) -> DataFrame:
+def reconcile_files(raw: DataFrame, latest: DataFrame) -> DataFrame:
     """Per file, how many of its records are trusted, quarantined and superseded.
 
-    ``latest`` holds each id's newest record, valid or not.
+    ``latest`` holds each id's newest record, and whether it ``is_valid``.
     """
-    winners = latest.select("source_file", feed.is_valid.alias("is_valid"))
+    winners = latest.select("source_file", "is_valid")
     # Winners have a verdict and raw records have none, so one aggregation counts both.
     raw_rows = F.count_if(F.isnull("is_valid"))
     return (
@@ -134,16 +134,16 @@ def masked_records(feed: Feed, raw: DataFrame) -> DataFrame:
     )
 
 
-def fallback_ranking(kev_raw: DataFrame, epss_raw: DataFrame) -> DataFrame:
-    """The patch order if every masked entry and score fell back on its last good record.
+def fallback_ranking(good_entries: DataFrame, good_scores: DataFrame) -> DataFrame:
+    """The patch order made from both feeds' ``last_good_records``, masked or not.
 
     An exploited vulnerability is no less urgent for a typo in its newest record. This shows what
     the published order leaves out or ranks last until the quarantine has been dealt with.
     """
-    entries = last_good_records(KEV.only("vendor_project"), kev_raw).selectExpr(
+    entries = good_entries.selectExpr(
         "cve_id", "vendor_project", "date_added", "is_masked AS entry_is_fallback"
     )
-    scores = last_good_records(EPSS.only(), epss_raw).selectExpr(
+    scores = good_scores.selectExpr(
         "cve_id", "epss_score", "score_date AS epss_score_date", "is_masked"
     )
     return gold.with_risk_rank(entries.join(scores, "cve_id", "left")).selectExpr(
@@ -161,9 +161,9 @@ def fallback_ranking(kev_raw: DataFrame, epss_raw: DataFrame) -> DataFrame:
 def coverage_gaps(catalog: DataFrame, latest_scores: DataFrame, kev_raw: DataFrame) -> DataFrame:
     """One row for each way in which a ranked entry rests on missing or outdated data.
 
-    ``latest_scores`` holds each id's newest score record, valid or not.
+    ``latest_scores`` holds each id's newest score record, and whether it ``is_valid``.
     """
-    scores = materialize(latest_scores.withColumn("is_scored", EPSS.is_valid))
+    scores = materialize(latest_scores.withColumnRenamed("is_valid", "is_scored"))
     trusted_score = F.when(F.col("is_scored"), F.col("epss_score"))
     ranked = gold.with_risk_rank(
         catalog.join(scores, "cve_id", "left").withColumn("epss_score", trusted_score)

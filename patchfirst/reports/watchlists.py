@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patchfirst.operators.ranking import with_running_totals
-from patchfirst.plans.feeds import HIGH_SCORE, KEV
+from patchfirst.plans.feeds import HIGH_SCORE
 
 
 def score_ranking(scores: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -26,9 +26,9 @@ def unlisted(
 ) -> DataFrame:
     """The high-scoring ids outside the trusted catalog, and whether a bad record keeps them out.
 
-    ``catalog_records`` holds each id's newest catalog record, valid or not.
+    ``catalog_records`` holds each id's newest catalog record, and whether it ``is_valid``.
     """
-    verdicts = catalog_records.select("cve_id", KEV.is_valid.alias("is_listed"))
+    verdicts = catalog_records.selectExpr("cve_id", "is_valid AS is_listed")
     return (
         scores.where(F.col("epss_score") >= threshold)
         .join(verdicts, "cve_id", "left")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from patchfirst.functions.dates import day_of
 from patchfirst.plans import bronze, gold, silver
-from patchfirst.plans.feeds import FEEDS, Feed
+from patchfirst.plans.feeds import FEEDS, Feed, with_own_rules
 from patchfirst.runtime.threads import concurrently
 from patchfirst.sinks.lakehouse import Lakehouse
 from patchfirst.sources.files import Folder, escape_glob
@@ -72,7 +72,7 @@ def refresh_incrementally(
     def refresh_feed(feed: Feed) -> None:
         ingest_new_files(house, feed, landing_path, run_time, max_files)
         house.create(feed.silver, feed.quarantine)
-        _merge_new_batches(house, feed, run_time)
+        _merge_new_batches(house, with_own_rules(feed, house.folder), run_time)
 
     concurrently(house.spark, *(partial(refresh_feed, feed) for feed in FEEDS))
     gold.publish(house, day_of(run_time))

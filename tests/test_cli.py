@@ -4,7 +4,8 @@ from pathlib import Path
 
 import pytest
 
-from patchfirst.cli import main, read_parameters
+from patchfirst.cli.main import main
+from patchfirst.cli.parameters import read_parameters
 from patchfirst.datasets import EXTRACT_SCHEMAS
 from patchfirst.registry import named_queries
 from patchfirst.runtime import session
@@ -32,6 +33,11 @@ def test_from_landed_files_to_a_repaired_patch_order(spark, tmp_path, capsys):
     assert "threat_intel" in printed("describe", "column-tags", *house)
     assert "vendorproject" in printed("audit", "layouts", str(landing))
 
+    statement = "SELECT cve_id FROM from_cli_gold.kev_risk_ranked WHERE epss_score >"
+    assert cve(2) not in printed("sql", f"{statement} 0.95", *house, "--fail-if-any")
+    with pytest.raises(SystemExit, match="has rows"):
+        printed("sql", f"{statement} 0.5", *house, "--fail-if-any")
+
     output, parameters = str(tmp_path / "top"), ["--set", "limit=1", "--set", "as_of=2026-01-12"]
     main(["query", "top_20_riskiest", folder, *parameters, "--output", output])
     assert rows(spark.read.parquet(output), "cve_id", "days_since_added") == [(cve(2), 10)]

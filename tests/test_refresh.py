@@ -1,12 +1,15 @@
 """The daily job and the jobs that change its tables, on feeds small enough to work out by hand."""
 
+import json
 from datetime import date
 
 import pytest
 
 from patchfirst.plans import gold, repair, silver, tables
-from patchfirst.plans.feeds import EPSS, KEV
+from patchfirst.plans.feeds import EPSS, KEV, RULES_FILE, with_own_rules
 from patchfirst.plans.refresh import run_refresh
+from patchfirst.quality.queries import quality_flags
+from patchfirst.reports.queries import unlisted_high_scores
 from patchfirst.sinks import governance
 from patchfirst.sinks.lakehouse import Lakehouse
 from tests.builders import cve, entry, epss_raw, frame, kev_raw, land, score, score_file, utc
@@ -135,6 +138,40 @@ def test_an_empty_landing_folder_gives_empty_tables(house, tmp_path):
     assert rows(house.read(tables.RULE_METRICS), "passed", "failed") == [(0, 0)] * 8
 
 
+def test_a_lakehouse_has_rules_of_its_own_in_every_job(spark, house, landing):
+    rules = [
+        {"name": "long_window", "condition": "datediff(DUE_DATE, date_added) > 14"},
+        {"name": "has_weakness", "condition": "size(cwes) > 0", "severity": "warn"},
+    ]
+    house.folder.write_text(RULES_FILE, json.dumps({"kev": rules}))
+    run_refresh(house, landing, RUN_TIME)
+    assert ("kev", "has_weakness", "warn", 1, 5) in rows(house.read(tables.RULE_METRICS))
+
+    fixes = [(1, cve(5), None, "2025-11-01", LATER), (2, cve(2), None, "2026-01-01", LATER)]
+    outcomes = repair.replay_fixes(house, frame(spark, FIXES_DDL, fixes), LATER)
+    assert rows(outcomes.dropna(), "fix_id", "outcome") == [(1, "restored"), (2, "still_invalid")]
+    assert rows(house.read(KEV.silver), "cve_id") == [(cve(1),), (cve(5),)]
+
+    flags = quality_flags(spark, house.folder.path)
+    assert ("kev", cve(2), "kev/2.csv", ["long_window", "has_weakness"], False) in rows(flags)
+    assert (cve(2), True) in rows(
+        unlisted_high_scores(spark, house.folder.path), "cve_id", "in_quarantine"
+    )
+
+
+@pytest.mark.parametrize(
+    ("rules", "complaint"),
+    [
+        ({"typo": []}, "unknown feeds"),
+        ({"kev": [{"name": "valid_cve_id", "condition": "true"}]}, "repeat a name"),
+    ],
+)
+def test_faulty_rules_are_refused(house, rules, complaint):
+    house.folder.write_text(RULES_FILE, json.dumps(rules))
+    with pytest.raises(ValueError, match=complaint):
+        with_own_rules(KEV, house.folder)
+
+
 def test_merging_moves_ids_both_ways_and_is_safe_to_repeat(spark, house, monkeypatch):
     stored = [score(cve(1), 5, 0.1), score(cve(2), 5, "bad"), score(cve(3), 5, 0.3)]
     late = score(cve(3), 4, 0.9, file_modified_at=LATER)

@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 
 from patchfirst.history import rankings
+from patchfirst.plans.feeds import EPSS, KEV
 from patchfirst.quality import records
 from patchfirst.reports import backtests, dashboard, likelihood, vendors
 from tests.builders import cve, day, entry, epss_raw, frame, kev_raw, score
@@ -39,7 +40,8 @@ def test_masked_records_fall_back_on_their_last_good_values(spark):
     catalog = kev_raw(spark, entry(cve(1)), entry(cve(1), 2, dateadded="typo"), entry(cve(2)))
     scores = epss_raw(spark, score(cve(2), 1, 0.1), score(cve(2), 2, 0.9), score(cve(2), 3, "9"))
     shown = ("risk_rank", "cve_id", "epss_score", "entry_is_fallback", "score_is_fallback")
-    assert rows(records.fallback_ranking(catalog, scores), *shown) == [
+    good = records.last_good_records(KEV, catalog), records.last_good_records(EPSS, scores)
+    assert rows(records.fallback_ranking(*good), *shown) == [
         (1, cve(2), 0.9, False, True),
         (2, cve(1), None, True, False),
     ]
