@@ -18,7 +18,7 @@ def evaluate_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     Spark pushes a filter through a plain projection by copying the projected expressions into it,
     so each value would be parsed again for every mention. Filters stay above a generator.
     """
-    others = [name for name in rows.columns if name not in columns]
+    others = [rows[name] for name in rows.columns if name not in columns]
     computed = F.struct(*(column.alias(name) for name, column in columns.items()))
     return rows.select(*others, F.inline(F.array(computed)))
 

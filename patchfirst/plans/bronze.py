@@ -25,8 +25,7 @@ def _stamped_records(files: LandedFiles, run_time: datetime) -> DataFrame:
 
 def landed_records(landing: Folder, feed: Feed, run_time: datetime) -> DataFrame:
     """The raw records of all of a feed's landed files, with the columns of its bronze table."""
-    records = _stamped_records(LandedFiles.find(landing, feed.files), run_time)
-    return records.select(*feed.bronze.column_names)
+    return feed.bronze.pick(_stamped_records(LandedFiles.find(landing, feed.files), run_time))
 
 
 def replace(house: Lakehouse, feed: Feed, raw: DataFrame) -> None:

@@ -122,14 +122,14 @@ class Feed:
         keys = {f.name: f.convert(F.col(f.source)) for f in self.fields if f.is_key}
         others = [field.source for field in self.fields if not field.is_key]
         columns = dict.fromkeys(["cve_id", *self.precedence, *keys, *others])
-        return evaluate_once(raw, keys).select(*columns)
+        return evaluate_once(raw, keys).selectExpr(*columns)
 
     def with_values(self, keyed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """Finish converting rows from ``with_keys``, dropping raw columns not named in ``keep``."""
         values = {
             f.name: f.convert(F.col(f.source)) for f in self.fields if f.convert and not f.is_key
         }
-        return evaluate_once(keyed, values).select(*dict.fromkeys([*self.columns, *keep]))
+        return evaluate_once(keyed, values).selectExpr(*dict.fromkeys([*self.columns, *keep]))
 
     def typed(self, raw: DataFrame) -> DataFrame:
         """Every record with clean names and types."""

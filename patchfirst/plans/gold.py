@@ -48,10 +48,9 @@ def with_risk_rank(entries: DataFrame) -> DataFrame:
 
 def risk_ranking(catalog: DataFrame, scores: DataFrame, as_of: date) -> DataFrame:
     """The patch order, with the columns of its published table."""
-    columns = tables.RISK_RANKING.column_names
     entries = with_ages(with_scores(catalog, scores), as_of)
-    unranked = entries.select(*(name for name in columns if name != "risk_rank"))
-    return with_risk_rank(unranked).select(*columns)
+    unpublished = set(entries.columns) - set(tables.RISK_RANKING.column_names)
+    return tables.RISK_RANKING.pick(with_risk_rank(entries.drop(*unpublished)))
 
 
 def vendor_exposure(entries: DataFrame) -> DataFrame:

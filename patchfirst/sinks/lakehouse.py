@@ -122,14 +122,15 @@ class Lakehouse:
         name = self.name(table)
         # Streaming batches write through their own sessions, behind this one's file listing.
         self.spark.catalog.refreshTable(name)
-        return self.spark.table(name).select(*table.column_names)
+        return table.pick(self.spark.table(name))
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Replace all of a table's rows. Rows that drift from the declaration change nothing."""
         table.check(rows)
-        ordered = rows.select(*(column.name for column in table.stored_columns))
+        if table.partitioned_by:
+            rows = rows.select(*table.data_column_names, table.partitioned_by)
         with self._lock(table):
-            ordered.write.insertInto(self.name(table), overwrite=True)
+            rows.write.insertInto(self.name(table), overwrite=True)
 
     def replace_partition(self, table: Table, value: Any, rows: DataFrame) -> None:
         """Replace one partition with ``rows``, which lack the partition column and may be none."""

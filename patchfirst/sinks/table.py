@@ -69,6 +69,10 @@ class Table:
     def with_partition(self, column: Declared) -> "Table":
         return replace(self.with_columns(column), partitioned_by=column.name)
 
+    def pick(self, rows: DataFrame) -> DataFrame:
+        """The declared columns of rows that may have more, in the declared order."""
+        return rows.selectExpr(*(f"`{name}`" for name in self.column_names))
+
     def check(self, rows: DataFrame) -> None:
         """Refuse rows whose columns are not exactly the declared ones."""
         self._compare("result", rows, list(self.columns))

@@ -78,8 +78,7 @@ def update_alerts(
     )
 
     def store(rows: DataFrame, _: int) -> None:
-        alerts = rows.join(catalog, "cve_id").select(*HIGH_SCORE_ALERTS.column_names)
-        house.replace(HIGH_SCORE_ALERTS, alerts)
+        house.replace(HIGH_SCORE_ALERTS, HIGH_SCORE_ALERTS.pick(rows.join(catalog, "cve_id")))
 
     catch_up(house, "high_score_alerts", highs, store, "complete")
     return house.read(HIGH_SCORE_ALERTS)

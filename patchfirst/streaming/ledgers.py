@@ -76,7 +76,7 @@ def update_entry_history(house: Lakehouse, catalog_stream: DataFrame) -> DataFra
     def store(records: DataFrame, batch_id: int) -> None:
         is_retry = house.has_partition(CATALOG_SIGHTINGS, batch_id)
         winners = KEV.winners(KEV.with_keys(records), per=["file_modified_at"])
-        kept = winners.withColumnRenamed("cve_id", KEV.raw_id).select(*KEV.bronze.column_names)
+        kept = KEV.bronze.pick(winners.withColumnRenamed("cve_id", KEV.raw_id))
         house.replace_partition(CATALOG_SIGHTINGS, batch_id, kept)
         if batch_id == 0 or is_retry:
             # There is no history to build on, or the failed attempt may have left it incomplete.
