@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from patchfirst.history import refresh as histories
 from patchfirst.history.entries import entry_versions
 from patchfirst.history.scores import daily_points
-from patchfirst.operators.shaping import is_small, spread, stack
-from patchfirst.plans import gold, tables
+from patchfirst.operators.shaping import spread, stack
+from patchfirst.plans import gold, pruning, tables
 from patchfirst.plans.feeds import EPSS, FEEDS, KEV, Feed, with_own_rules
 from patchfirst.runtime.scratch import materialize, scratch_folder
 from patchfirst.sinks.table import Table
@@ -65,20 +65,27 @@ class Dataset(ABC):
 
     def raw(self, feed: Feed) -> DataFrame:
         """``records``, spread over the cores for work that sorts or parses them all."""
+        return _spread(feed, self.records(feed))
+
+    def contenders(self, feed: Feed) -> DataFrame:
+        """``raw`` for finding each id's newest record: superseded ones may be missing."""
         records = self.records(feed)
-        return spread(records, "cve", "score_date") if feed.name == EPSS.name else records
+        if pruning.pays_off(records):
+            return pruning.without_superseded(feed, records)
+        return _spread(feed, records)
 
     def latest(self, feed: Feed, *columns: str) -> DataFrame:
         """The newest record of each id, and whether it ``is_valid``."""
-        return feed.only(*columns).latest(self.raw(feed)).withColumn("is_valid", feed.is_valid)
+        latest = feed.only(*columns).latest(self.contenders(feed))
+        return latest.withColumn("is_valid", feed.is_valid)
 
     def trusted(self, feed: Feed, *columns: str) -> DataFrame:
         """The newest records that pass the feed's drop rules."""
-        return feed.only(*columns).trusted(self.raw(feed))
+        return feed.only(*columns).trusted(self.contenders(feed))
 
     def quarantined(self, feed: Feed, *columns: str) -> DataFrame:
         """The newest records that break drop rules, with the names of those in ``failed_rules``."""
-        return feed.rejected(feed.only(*columns).latest(self.raw(feed)))
+        return feed.rejected(feed.only(*columns).latest(self.contenders(feed)))
 
     def catalog(self, *columns: str) -> DataFrame:
         """The trusted catalog entries."""
@@ -100,10 +107,6 @@ class Dataset(ABC):
         """Every version of every catalog entry, with the interval in which it held."""
         return entry_versions(self.raw(KEV))
 
-    def listed_scores(self, *columns: str) -> DataFrame:
-        """``scores`` for a join to the catalog: those of other ids may be missing."""
-        return self.scores(*columns)
-
     def listed_points(self) -> DataFrame:
         """``points`` for a join to the catalog: those of other ids may be missing."""
         return self.points()
@@ -112,7 +115,7 @@ class Dataset(ABC):
         """The trusted catalog entries with their latest scores and ``epss_score_date``."""
         of_catalog = [name for name in columns if name in KEV.columns]
         of_scores = [name for name in columns if name not in KEV.columns]
-        return gold.with_scores(self.catalog(*of_catalog), self.listed_scores(*of_scores))
+        return gold.with_scores(self.catalog(*of_catalog), self.scores(*of_scores))
 
     def aged_entries(self, *columns: str) -> DataFrame:
         """``entries`` with their deadlines, ages and overdue flags."""
@@ -143,19 +146,12 @@ class Extract(Dataset):
     def records(self, feed: Feed) -> DataFrame:
         return self.table(feed.bronze.name)
 
-    def listed_scores(self, *columns: str) -> DataFrame:
-        return EPSS.only(*columns).trusted(self._listed_records())
-
     def listed_points(self) -> DataFrame:
-        return daily_points(self._listed_records(), details=())
-
-    def _listed_records(self) -> DataFrame:
-        """Most scored ids are unlisted, so on a large feed it pays to drop them at the scan."""
         records = self.records(EPSS)
-        if is_small(records):
-            return self.raw(EPSS)
-        listed = KEV.with_keys(self.records(KEV)).select("cve_id").distinct()
-        return EPSS.prefiltered(records, materialize(listed))
+        if not pruning.pays_off(records):
+            return self.points()
+        listed = materialize(KEV.with_keys(self.records(KEV)).select("cve_id").distinct())
+        return daily_points(pruning.of_ids(EPSS, records, listed), details=())
 
     def archive(self, feed: Feed | None = None) -> LandingArchive:
         """The archived landing files, or only those in one feed's subfolder."""
@@ -222,6 +218,11 @@ class Published(Dataset):
         return self.aged_entries("risk_rank", *columns)
 
 
+def _spread(feed: Feed, records: DataFrame) -> DataFrame:
+    # Catalog records are few and long, so moving them would cost as much as it saves.
+    return spread(records, "cve", "score_date") if feed.name == EPSS.name else records
+
+
 def is_lakehouse(spark: SparkSession, folder: str) -> bool:
     return Folder(spark, folder).exists(KEV.bronze.subfolder)
 

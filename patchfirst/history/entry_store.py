@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patchfirst.history.entries import ENTRY_HISTORY, entry_versions, sightings, versions_of
+from patchfirst.plans import pruning
 from patchfirst.plans.feeds import KEV
 from patchfirst.runtime.scratch import materialize
 from patchfirst.sinks.lakehouse import Lakehouse
@@ -27,10 +28,11 @@ def take_in(house: Lakehouse, raw: DataFrame, arrived: DataFrame) -> None:
     if oldest is None:
         return
     recent = raw.where(F.col("file_modified_at") >= F.timestamp_micros(F.lit(oldest)))
-    replayed = sightings(KEV.prefiltered(recent, touched)).withColumn("is_replayed", F.lit(True))
-    standing = house.read(ENTRY_HISTORY).withColumn("is_replayed", F.lit(False))
+    replayed = sightings(pruning.of_ids(KEV, recent, touched))
+    standing = house.read(ENTRY_HISTORY).select(*replayed.columns)
     seen = (
-        replayed.unionByName(standing.select(*replayed.columns))
+        replayed.withColumn("is_replayed", F.lit(True))
+        .unionByName(standing.withColumn("is_replayed", F.lit(False)))
         .join(touched, "cve_id", "left")
         .where("is_replayed = ((valid_from >= since) IS TRUE)")
     )

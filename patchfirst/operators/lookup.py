@@ -28,15 +28,6 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     return _salted_join(rows, table, list(on), how)
 
 
-def prefilter(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Drop, without a shuffle, the rows that a later join to ``table`` would drop anyway.
-
-    If the table's keys are too many to broadcast, all rows are left to that join.
-    """
-    keys = table.select(*on)
-    return rows.join(F.broadcast(keys), list(on), "left_semi") if fits_broadcast(keys) else rows
-
-
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure whether the uncompressed table is small enough to send to every executor."""
     fields = table.schema.fields

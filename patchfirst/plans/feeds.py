@@ -18,7 +18,6 @@ from patchfirst.functions.parsing import (
     parse_number,
 )
 from patchfirst.operators.latest import latest_per_key
-from patchfirst.operators.lookup import prefilter
 from patchfirst.operators.rules import DROP, WARN, Rule, failed_rules, passes
 from patchfirst.operators.shaping import evaluate_once
 from patchfirst.plans import tables
@@ -112,11 +111,6 @@ class Feed:
         tie_breakers = self.tie_breakers[: max(needed, default=0)]
         return replace(strict, fields=fields, tie_breakers=tie_breakers)
 
-    def prefiltered(self, raw: DataFrame, ids: DataFrame) -> DataFrame:
-        """The raw records of each ``cve_id`` in ``ids``, and others only if those are very many."""
-        keyed = evaluate_once(raw, {"cve_id": normalize_cve_id(F.col(self.raw_id))})
-        return prefilter(keyed, ids, ["cve_id"]).drop("cve_id")
-
     def with_keys(self, raw: DataFrame) -> DataFrame:
         """Raw records with converted key fields; the id and the ``precedence`` columns lead."""
         keys = {f.name: f.convert(F.col(f.source)) for f in self.fields if f.is_key}

@@ -68,7 +68,7 @@ def epss_typed_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _refreshed_silver(extract: Extract, feed: Feed, run_time: datetime) -> Lakehouse:
     house = Lakehouse.temporary(extract.spark)
-    silver.refresh(house, feed, extract.raw(feed), run_time)
+    silver.refresh(house, feed, extract.contenders(feed), run_time)
     return house
 
 
@@ -146,8 +146,8 @@ def ranked_lakehouse(extract: Extract, as_of: date) -> Lakehouse:
     house = Lakehouse.temporary(extract.spark)
     concurrently(
         extract.spark,
-        lambda: house.replace(EPSS.silver, EPSS.trusted(extract.raw(EPSS))),
-        lambda: house.replace(KEV.silver, KEV.trusted(extract.raw(KEV))),
+        lambda: house.replace(EPSS.silver, EPSS.trusted(extract.contenders(EPSS))),
+        lambda: house.replace(KEV.silver, KEV.trusted(extract.contenders(KEV))),
     )
     gold.publish_ranking(house, as_of)
     return house

@@ -5,7 +5,7 @@ from datetime import datetime
 from functools import partial
 
 from patchfirst.functions.dates import day_of
-from patchfirst.plans import bronze, gold, silver, tables
+from patchfirst.plans import bronze, gold, pruning, silver, tables
 from patchfirst.plans.feeds import FEEDS, Feed, with_own_rules
 from patchfirst.runtime.threads import concurrently
 from patchfirst.sinks.lakehouse import Lakehouse
@@ -34,6 +34,8 @@ def run_refresh(
             bronze.ingest(house, feed, landing, run_time)
         if "silver" in layers:
             raw = house.read(bronze.stored_table(house, feed))
+            if pruning.pays_off(raw):
+                raw = pruning.without_superseded(feed, raw)
             silver.refresh(house, with_own_rules(feed, house.folder), raw, run_time)
 
     concurrently(house.spark, *(partial(refresh_feed, feed) for feed in FEEDS))

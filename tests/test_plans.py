@@ -7,7 +7,7 @@ import pytest
 
 from patchfirst.datasets import Extract
 from patchfirst.history import scores
-from patchfirst.operators import ranking
+from patchfirst.operators import ranking, shaping
 from patchfirst.plans import gold, silver
 from patchfirst.plans.feeds import EPSS, KEV
 from patchfirst.reports import vendors
@@ -19,7 +19,7 @@ from tests.builders import land, score_file
 @pytest.fixture
 def extract(spark, odd_extract, monkeypatch) -> Extract:
     """An extract that is planned like a large one: no spreading and no automatic broadcasts."""
-    monkeypatch.setattr(Extract, "raw", Extract.records)
+    monkeypatch.setattr(shaping, "is_small", lambda scan: False)
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     session.conf.set("spark.sql.maxMetadataStringLength", 1000)
