@@ -16,7 +16,7 @@ _BYTES_PER_FIELD = 16
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows`` to a ``table`` with unique keys; ``how`` is "inner" or "left".
+    """Join ``rows`` to a ``table`` with one row or a few per key; ``how`` is "inner" or "left".
 
     The table is measured and broadcast if it fits in ``BROADCAST_BYTES``. Otherwise both sides are
     shuffled, with hot keys salted. Inputs are read more than once, so materialize costly ones.
@@ -25,7 +25,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
         raise ValueError(f"A lookup is an inner or a left join, not {how!r}")
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
-    return _salted_join(rows, table, list(on), how)
+    return salted_join(rows, table, on, how)
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -42,7 +42,8 @@ def _variable_bytes(field: StructField) -> Column:
     return F.lit(0)
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, on: list[str], how: str) -> DataFrame:
+def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """``lookup`` by shuffle alone, for a table that is known to grow with the rows."""
     parts = max(_MIN_PARTS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     counts = materialize(rows.groupBy(*on).agg(F.count("*").alias("_rows")))
     share = F.col("_rows") / counts.agg(F.sum("_rows")).scalar()

@@ -3,10 +3,12 @@
 import tempfile
 import threading
 import uuid
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patchfirst.sources.files import Folder
+from patchfirst.runtime.session import overridden
+from patchfirst.sources.files import Folder, escape_glob
 
 _SETUP = threading.Lock()
 
@@ -34,3 +36,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a reliable checkpoint and cut their lineage."""
     _shared_root(rows.sparkSession)
     return rows.checkpoint()
+
+
+def staged(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a shared Parquet table, and release the shuffles behind them.
+
+    Unlike a checkpoint, the table is compressed, can be read by column and has a known size.
+    """
+    spark = rows.sparkSession
+    path = scratch_folder(spark, "staged").path_of("rows")
+    with releasing_shuffles(spark):
+        rows.write.parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(escape_glob(path))
+
+
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, have Spark free a write's shuffle files as soon as the write has ended."""
+    return overridden(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")

@@ -48,6 +48,20 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def overridden(spark: SparkSession, setting: str, value: str | int) -> Iterator[None]:
+    """Within the block, give one of the session's settings another value."""
+    before = spark.conf.get(setting, None)
+    spark.conf.set(setting, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, before)
+
+
 @contextmanager
 def sized_shuffles(spark: SparkSession, input_paths: Iterable[str]) -> Iterator[None]:
     """Within the block, fit the number of shuffle partitions to the input, unless it is set.
@@ -60,8 +74,5 @@ def sized_shuffles(spark: SparkSession, input_paths: Iterable[str]) -> Iterator[
         return
     stored_bytes = sum(Folder(spark, path).size() for path in input_paths)
     needed = min(stored_bytes // _STORED_BYTES_PER_PARTITION, _MOST_PARTITIONS)
-    spark.conf.set(setting, max(needed, spark.sparkContext.defaultParallelism))
-    try:
+    with overridden(spark, setting, max(needed, spark.sparkContext.defaultParallelism)):
         yield
-    finally:
-        spark.conf.unset(setting)
