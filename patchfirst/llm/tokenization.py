@@ -90,15 +90,15 @@ def decode(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     return rows.withColumn("decoded", compute_column(tokenizer.decode, "string", ids))
 
 
-def round_trip(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """``encode`` and then ``decode``, in one pass.
+def round_trip(docs: DataFrame, tokenizer: Tokenizer, decoded: str = "decoded") -> DataFrame:
+    """``encode`` and then ``decode`` in one pass, into ``token_ids`` and the column named.
 
     The decoded text equals the original, except that null comes back empty and U+2581 as a space.
     """
 
     def both_ways(texts: pa.Array) -> pa.Array:
         ids = tokenizer.encode(texts)
-        return pa.StructArray.from_arrays([ids, tokenizer.decode(ids)], ["token_ids", "decoded"])
+        return pa.StructArray.from_arrays([ids, tokenizer.decode(ids)], ["token_ids", decoded])
 
-    result_type = "struct<token_ids: array<int>, decoded: string>"
+    result_type = f"struct<token_ids: array<int>, `{decoded}`: string>"
     return with_fields(docs, compute_column(both_ways, result_type, text_bytes()))
