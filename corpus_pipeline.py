@@ -51,11 +51,12 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add ``token_ids``, ``n_tokens`` and ``round_trips``: whether they decode to the same text."""
+    decoded = unused_name(docs, "_decoded")
     return (
-        tokenization.round_trip(docs, load_tokenizer(spark))
+        tokenization.round_trip(docs, load_tokenizer(spark), decoded)
         .withColumn("n_tokens", F.size("token_ids").cast("long"))
-        .withColumn("round_trips", F.col("decoded") == whole_text())
-        .drop("decoded")
+        .withColumn("round_trips", F.col(decoded) == whole_text())
+        .drop(decoded)
     )
 
 
