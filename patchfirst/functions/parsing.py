@@ -19,9 +19,6 @@ _LOOSE_CVE_ID = r"^[^A-Z0-9]*(?:CVE)?[^A-Z0-9]*(\d{4})[^A-Z0-9]+(\d{4,})[^A-Z0-9
 _YEAR_FIRST = r"(?s)^\s*(\d{4})-(\d\d?)-(\d\d?)(?:[T\s].*)?\z"
 _MONTH_FIRST = r"^\s*(\d\d?)/(\d\d?)/(\d{4})\s*\z"
 
-# One CSV field and the comma after it.
-_CSV_FIELD = r'((?:"[^"]*+")++|[^,]*+),'
-
 
 def clean_text(text: Column) -> Column:
     """Text without outer spaces; null if nothing is left."""
@@ -83,14 +80,3 @@ def parse_list(text: Column) -> Column:
 def first_capture(text: Column, pattern: str) -> Column:
     """The first group of the pattern's first match; null without a match."""
     return F.nullif(F.regexp_extract(text, pattern, 1), F.lit(""))
-
-
-def split_csv_line(line: Column) -> Column:
-    """The unquoted fields of one CSV line, however many it has."""
-
-    def unquote(field: Column) -> Column:
-        inner = field.substr(F.lit(2), F.length(field) - 2)
-        return F.when(field.like('"%"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
-
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CSV_FIELD))
-    return F.transform(fields, unquote)

@@ -38,15 +38,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def staged(rows: DataFrame) -> DataFrame:
+def staged(rows: DataFrame, rows_per_file: int = 0) -> DataFrame:
     """Compute ``rows`` once into a shared Parquet table, and release the shuffles behind them.
 
     Unlike a checkpoint, the table is compressed, can be read by column and has a known size.
+    ``rows_per_file`` cuts what one task writes into parts that many tasks can read.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "staged").path_of("rows")
     with releasing_shuffles(spark):
-        rows.write.parquet(path, compression="zstd")
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(escape_glob(path))
 
 

@@ -14,6 +14,6 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     They inherit the caller's job group and tags. A failure is raised only after every action has
     ended, so no write is still under way when the caller retries.
     """
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(len(actions) or 1) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

@@ -1,23 +1,49 @@
 """Restore a landing folder from its archived form: a table of files and a table of their lines."""
 
 import gzip
-from collections.abc import Iterable
+import shutil
+import uuid
+from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import groupby
 from pathlib import PurePosixPath
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patchfirst.runtime.scratch import scratch_folder
 from patchfirst.runtime.threads import concurrently
-from patchfirst.sources.files import Folder
+from patchfirst.sources.files import Folder, arrow_uri
+
+# A file with more lines is sorted, written and compressed in parts, by as many tasks.
+LINES_PER_PART = 1_000_000
 
 
 class ArchivedFile(NamedTuple):
     name: str
     modified_millis: int
     key: str
+    lines: int
+
+    @property
+    def codec(self) -> str:
+        return "gzip" if self.name.endswith(".gz") else "none"
+
+    @property
+    def is_long(self) -> bool:
+        return self.lines > LINES_PER_PART
+
+    @property
+    def kind(self) -> str:
+        """Files of one kind are written together, to a folder of this name."""
+        return f"{self.codec}-{'long' if self.is_long else 'short'}"
+
+    @property
+    def parts_folder(self) -> str:
+        return f"{self.kind}/key={self.key}"
 
 
 class LandingArchive:
@@ -31,28 +57,39 @@ class LandingArchive:
         spark = files.sparkSession
         self._unpacked = scratch_folder(spark, "unpacked")
         listing = files.select("source_file", F.unix_millis("file_modified_at"), _key())
-        listed, _, _ = concurrently(
-            spark,
-            listing.collect,
-            partial(self._unpack, lines.where(F.col("source_file").endswith(".gz")), "gzip"),
-            partial(self._unpack, lines.where(~F.col("source_file").endswith(".gz")), "none"),
-        )
-        self.files = sorted(ArchivedFile(*row) for row in listed)
+        counts = lines.groupBy("source_file").count()
+        listed, counted = concurrently(spark, listing.collect, lambda: dict(counts.collect()))
+        self.files = sorted(ArchivedFile(*row, counted.get(row[0], 0)) for row in listed)
         for file in self.files:
             if file.name.startswith("/") or ".." in file.name.split("/"):
                 raise ValueError(f"An archived path leads out of the landing folder: {file.name}")
 
-    def _unpack(self, lines: DataFrame, codec: str) -> None:
-        # A file is one sequential stream, so one task writes it. The sort spills as needed.
+        long_names = [name for name, count in counted.items() if count > LINES_PER_PART]
+        lines = lines.withColumn("is_long", F.col("source_file").isin(long_names))
+        filled = sorted((file for file in self.files if file.lines), key=lambda file: file.kind)
+        kinds = [list(alike) for _, alike in groupby(filled, lambda file: file.kind)]
+        concurrently(spark, *(partial(self._unpack, lines, alike) for alike in kinds))
+
+    def _unpack(self, lines: DataFrame, alike: list[ArchivedFile]) -> None:
+        """Write files of one kind: short ones whole, and long ones in ranges of their lines."""
+        spark, sample = lines.sparkSession, alike[0]
+        has_codec = F.col("source_file").endswith(".gz") == (sample.codec == "gzip")
+        own = lines.where(has_codec & (F.col("is_long") == sample.is_long))
+        own = own.select(_key(), "line_no", "line_text")
+        parts = -(-sum(file.lines for file in alike) // LINES_PER_PART)
+        if sample.is_long:
+            own = own.repartitionByRange(parts, "key", "line_no")
+        else:
+            own = own.repartition(max(parts, spark.sparkContext.defaultParallelism), "key")
         (
-            lines.select(_key(), "line_no", "line_text")
-            .repartition(lines.sparkSession.sparkContext.defaultParallelism, "key")
-            .sortWithinPartitions("key", "line_no")
+            own.sortWithinPartitions("key", "line_no")
             .drop("line_no")
             .write.partitionBy("key")
             .option("maxRecordsPerFile", 0)
-            .text(self._unpacked.path_of(codec), compression=codec, lineSep="\n")
+            .text(self._unpacked.path_of(sample.kind), compression=sample.codec, lineSep="\n")
         )
+        if sample.is_long:
+            _concatenate(spark, [self._unpacked.path_of(file.parts_folder) for file in alike])
 
     def deliver(self, landing: Folder, files: Iterable[ArchivedFile] | None = None) -> None:
         """Move files, by default all, into the landing folder with their modification times.
@@ -66,16 +103,37 @@ class LandingArchive:
             landing.move_in(self._content(file), file.name, file.modified_millis)
 
     def _content(self, file: ArchivedFile) -> str:
-        is_gzipped = file.name.endswith(".gz")
-        written = self._unpacked.matching(
-            f"{'gzip' if is_gzipped else 'none'}/key={file.key}", "part-*"
-        )
-        if written:
-            return written[0]
-        self._unpacked.write_bytes(file.key, gzip.compress(b"") if is_gzipped else b"")
+        if file.lines:
+            name = "whole" if file.is_long else "part-*"
+            return self._unpacked.matching(file.parts_folder, name)[0]
+        self._unpacked.write_bytes(file.key, gzip.compress(b"") if file.codec == "gzip" else b"")
         return self._unpacked.path_of(file.key)
 
 
+def _concatenate(spark: SparkSession, folders: list[str]) -> None:
+    """Have the executors copy each folder's parts, in order, into its file ``whole``.
+
+    The bytes are not looked at: gzip members that follow one another are valid gzip.
+    """
+    uris = [arrow_uri(folder) for folder in folders]
+
+    def copy_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number in batch["id"].to_pylist():
+                system, folder = FileSystem.from_uri(uris[number])
+                found = system.get_file_info(FileSelector(folder))
+                parts = [part for part in found if part.base_name.startswith("part-")]
+                draft = f"{folder}/draft-{uuid.uuid4().hex}"
+                with system.open_output_stream(draft) as whole:
+                    for part in sorted(parts, key=lambda part: int(part.base_name.split("-")[1])):
+                        with system.open_input_stream(part.path, compression=None) as content:
+                            shutil.copyfileobj(content, whole)
+                system.move(draft, f"{folder}/whole")
+            yield batch
+
+    spark.range(0, len(uris), 1, len(uris)).mapInArrow(copy_parts, "id long").collect()
+
+
 def _key() -> Column:
     """A folder name for a file, free of the characters that real names contain."""
     return F.sha2("source_file", 256).alias("key")

@@ -2,7 +2,7 @@
 
 import re
 from collections.abc import Iterator
-from urllib.parse import unquote, urlsplit
+from urllib.parse import quote, unquote, urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -12,6 +12,12 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def arrow_uri(path: str) -> str:
+    """Spell a folder's qualified path for Arrow's file systems, which Python tasks write through."""
+    scheme, _, rest = path.partition(":")
+    return f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, '/:@')}"
+
+
 class Folder:
     """A folder whose content is addressed by relative, slash-separated names."""
 

@@ -6,9 +6,8 @@ from fnmatch import fnmatchcase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patchfirst.functions.parsing import first_capture, split_csv_line
-from patchfirst.operators.lookup import lookup
-from patchfirst.runtime.scratch import materialize
+from patchfirst.functions import csv
+from patchfirst.functions.parsing import first_capture
 
 _NOT_COMMENT_OR_BLANK = r"\A(?!#)[\x00- ]*+[^\x00- ]"
 
@@ -42,80 +41,77 @@ class FileFormat:
         return is_visible_child & path.like(f"{self.folder}/{self.name_glob.replace('*', '%')}")
 
     def is_content(self, line: Column) -> Column:
-        """Whether the CSV reader takes a line between records for a header or record."""
+        """Whether a line between records starts a header or a record."""
         return line.rlike(_NOT_COMMENT_OR_BLANK) if self.has_preamble else line != ""
 
 
-def describe_files(file_format: FileFormat, lines: DataFrame) -> DataFrame:
-    """Reduce numbered lines to a row per file, with its lineage, header and preamble."""
-    line = F.col("value")
-    placed = F.struct("file_block_start", "line_no", line)
-    preamble = F.struct(first_capture(line, _SCORE_DATE).alias("score_date"), line)
-    files = lines.groupBy("file_name").agg(
-        # The time is constant per file. Taking its mode makes Spark aggregate in a hash table,
-        # where it would otherwise sort all lines first.
-        F.mode("file_modification_time").alias("file_modified_at"),
-        F.min(F.when(file_format.is_content(line), placed)).alias("first"),
-        F.max(F.when(line.startswith("#"), preamble)).alias("preamble"),
-    )
+def ranked_preamble(line: Column) -> Column:
+    """A comment line in a form whose greatest is the file's preamble: by date, then by text."""
+    return F.struct(first_capture(line, _SCORE_DATE).alias("score_date"), line.alias("line"))
+
+
+def file_columns(file_format: FileFormat, header: Column) -> list[Column | str]:
+    """Describe a file, given its ``file_name``, ``file_modification_time`` and ``preamble``."""
     # Names are percent-encoded, and a plus sign in them is no space.
     name = F.url_decode(F.replace("file_name", F.lit("+"), F.lit("%2B")))
     columns = [
         "file_name",
         F.concat(F.lit(f"{file_format.folder}/"), name).alias("source_file"),
-        "file_modified_at",
-        split_csv_line(F.col("first.value")).alias("header"),
+        F.col("file_modification_time").alias("file_modified_at"),
+        csv.values(header).alias("header"),
     ]
     if file_format.has_preamble:
         columns += [
-            F.col("preamble.value").alias("header_line"),
-            first_capture(F.col("preamble.value"), _MODEL_VERSION).alias("model_version"),
+            F.col("preamble.line").alias("header_line"),
+            first_capture(F.col("preamble.line"), _MODEL_VERSION).alias("model_version"),
             "preamble.score_date",
         ]
-    return files.select(*columns)
+    return columns
 
 
-class Layouts:
-    """Where each of some described files keeps each field.
+def describe_files(file_format: FileFormat, lines: DataFrame) -> DataFrame:
+    """Reduce numbered lines to a row per file, with its lineage, header and preamble."""
+    line = csv.without_line_end(F.col("value"))
+    placed = F.struct("file_block_start", "line_no", line.alias("line"))
+    files = lines.groupBy("file_name").agg(
+        # The time is constant per file. Taking its mode makes Spark aggregate in a hash table,
+        # where it would otherwise sort all lines first.
+        F.mode("file_modification_time").alias("file_modification_time"),
+        F.min(F.when(file_format.is_content(line), placed)).alias("first"),
+        F.max(F.when(line.startswith("#"), ranked_preamble(line))).alias("preamble"),
+    )
+    return files.select(*file_columns(file_format, F.col("first.line")))
 
-    Records are first read by position, into the text columns of ``cell_schema``. There are as many
-    of those as the widest header has names.
-    """
 
-    def __init__(self, file_format: FileFormat, described: DataFrame):
-        self._format = file_format
-        self._files = materialize(_with_positions(described, file_format.fields))
-        (width,) = self._files.agg(F.max("width")).collect()[0]
-        self._cells = [f"cell_{index}" for index in range(width or 1)]
-        self.cell_schema = ", ".join(f"{cell} string" for cell in self._cells)
-
-    def by_name(self, records: DataFrame) -> DataFrame:
-        """Turn records of cells and a ``file_name`` into records of named fields and lineage."""
-        rescued = f"transform(unexpected, it -> it.name || '=' || {self._cell_at('it.position')})"
-        return lookup(records, self._files, ["file_name"]).selectExpr(
-            *(f"{self._cell_at(f'{field}_at')} AS {field}" for field in self._format.fields),
-            *(["model_version", "score_date"] if self._format.has_preamble else []),
-            f"array_compact({rescued}) AS rescued_fields",
-            "source_file",
-            "file_modified_at",
-        )
-
-    def _cell_at(self, position: str) -> str:
-        return f"elt({position}, {', '.join(self._cells)})"
-
-
-def _with_positions(described: DataFrame, fields: tuple[str, ...]) -> DataFrame:
-    """Replace each header with its width and the positions of its expected and other columns."""
-    columns = F.transform(
-        "header", lambda name, at: F.struct(name.alias("name"), (at + 1).alias("position"))
-    )
+def with_layout(file_format: FileFormat, described: DataFrame) -> DataFrame:
+    """Replace each file's header with the positions of its expected and its other columns."""
+    fields = file_format.fields
+    columns = F.transform("header", lambda name, at: F.struct(name.alias("name"), at.alias("at")))
     unexpected = F.filter(columns, lambda column: ~F.lower(column["name"]).isin(*fields))
-    positions = {
-        f"{field}_at": F.expr(f"nullifzero(int(array_position(names, '{field}')))")
-        for field in fields
-    }
+    positions = {f"{f}_at": F.expr(f"int(array_position(names, '{f}')) - 1") for f in fields}
     return (
         described.withColumn("names", F.transform("header", F.lower))
-        .withColumns({**positions, "unexpected": unexpected, "width": F.array_size("header")})
+        .withColumns({**positions, "unexpected": unexpected})
         .drop("names", "header", "header_line")
     )
+
+
+def by_name(file_format: FileFormat, records: DataFrame) -> DataFrame:
+    """Turn the text of each ``record``, beside its file's layout, into named fields and lineage."""
+
+    def value_at(position: Column) -> Column:
+        cell = F.get("cells", position)
+        return F.when(~cell.isin("", '""'), csv.unquote(cell))
+
+    def unknown_field(column: Column) -> Column:
+        return F.struct(column["name"].alias("name"), value_at(column["at"]).alias("value"))
+
+    unknown_fields = F.transform("unexpected", unknown_field)
+    return records.withColumn("cells", csv.split_fields(F.col("record"))).select(
+        *(value_at(F.col(f"{field}_at")).alias(field) for field in file_format.fields),
+        *(["model_version", "score_date"] if file_format.has_preamble else []),
+        F.filter(unknown_fields, lambda field: field["value"].isNotNull()).alias("unknown_fields"),
+        F.expr("transform(unknown_fields, it -> it.name || '=' || it.value) AS rescued_fields"),
+        "source_file",
+        "file_modified_at",
+    )

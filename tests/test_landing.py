@@ -1,6 +1,7 @@
 """Reading landed files. Their content is made up, and some is malformed on purpose."""
 
 import csv
+import gzip
 import io
 from random import Random
 
@@ -9,8 +10,8 @@ import pytest
 from patchfirst.plans.feeds import EPSS, KEV
 from patchfirst.quality.landing import file_manifest
 from patchfirst.runtime.scratch import scratch_folder
+from patchfirst.sources import archive as archives
 from patchfirst.sources import landing as reader
-from patchfirst.sources import long_files
 from patchfirst.sources.archive import LandingArchive
 from patchfirst.sources.files import Folder
 from patchfirst.sources.landing import LandedFiles, list_everything
@@ -19,10 +20,17 @@ from tests.support import rows
 
 
 def records(spark, folder, feed):
-    return LandedFiles.find(Folder(spark, str(folder)), feed.files).records()
+    return LandedFiles.find(Folder(spark, str(folder)), feed.files).records().drop("unknown_fields")
 
 
-def test_fields_are_found_by_name_in_each_file(spark, tmp_path):
+@pytest.fixture(params=["short", "long"])
+def either_length(request, monkeypatch):
+    """Run a test as usual, and again as if every file were too long for one task."""
+    if request.param == "long":
+        monkeypatch.setattr(reader, "SHORT_FILE_BYTES", 0)
+
+
+def test_fields_are_found_by_name_in_each_file(spark, tmp_path, either_length):
     land(tmp_path, "kev/a.csv", "cveID,notes,cwes", 'A,"say ""hi"",', "", '# twice\\",CWE-1', "")
     land(tmp_path, "kev/b [1].csv", "CWES,Extra,cveid", " w ,x,B,surplus", ",,C", "D", dump=2)
     shown = ("cveid", "notes", "cwes", "rescued_fields", "source_file", "file_modified_at")
@@ -35,7 +43,7 @@ def test_fields_are_found_by_name_in_each_file(spark, tmp_path):
     ]
 
 
-def test_score_files_carry_their_preamble(spark, tmp_path):
+def test_score_files_carry_their_preamble(spark, tmp_path, either_length):
     land(tmp_path, "epss/a.csv.gz", *score_file(1, "A,0.1,0.2", "", "# remark", 'B,"0,3"'))
     land(tmp_path, "epss/b.csv", "epss,cve", "0.4,C", "#score_date:2026-01-09", "#zzz")
     land(tmp_path, "epss/c.csv", "cve,epss", "D,0.5")
@@ -48,13 +56,56 @@ def test_score_files_carry_their_preamble(spark, tmp_path):
     ]
 
 
-def test_byte_order_marks_and_carriage_returns_are_not_data(spark, tmp_path):
+def test_byte_order_marks_and_carriage_returns_are_not_data(spark, tmp_path, either_length):
     land(tmp_path, "kev/a.csv", "﻿cveID,cwes", "A,CWE-1", line_end="\r\n")
     land(tmp_path, "epss/a.csv", "﻿cve,epss", "A,0.5", line_end="\r\n")
     assert rows(records(spark, tmp_path, KEV), "cveid", "cwes") == [("A", "CWE-1")]
     assert rows(records(spark, tmp_path, EPSS), "cve", "epss") == [("A", "0.5")]
 
 
+def test_line_breaks_between_quotes_are_kept_as_they_are(spark, tmp_path, either_length):
+    land(tmp_path, "kev/a.csv", "cveid,notes,cwes", '"x\ry","p\r\nq","a\nb"', line_end="\r\n")
+    found = rows(records(spark, tmp_path, KEV), "cveid", "notes", "cwes")
+    assert found == [("x\ry", "p\r\nq", "a\nb")]
+
+
+def test_surplus_fields_are_dropped_however_many(spark, tmp_path, either_length):
+    plain, quoted = ",x" * 100_000, ',"x,"' * 100_000
+    land(tmp_path, "kev/a.csv", "cveid,notes", f"A,a{plain}", f"B,b{quoted}", "C,c")
+    land(tmp_path, "kev/wide header.csv", f"cveid{plain},notes", f"D{quoted},d")
+    land(tmp_path, "epss/a.csv.gz", "cve,epss", f"A,a{plain}", f"B,b{quoted}", "C,c", "D,d")
+    expected = [(name, name.lower()) for name in "ABCD"]
+    assert rows(records(spark, tmp_path, KEV).select("cveid", "notes")) == expected
+    assert rows(records(spark, tmp_path, EPSS).select("cve", "epss")) == expected
+
+
+def test_any_text_gives_the_same_records_at_any_length(small_splits, tmp_path, monkeypatch):
+    chance = Random(5)
+    scraps = ['"', '"', ',"', '""', ",", ",", "\n", "\n", "\r", "\r\n", "#", " ", "é", "some text"]
+    for number in range(24):
+        scraps_of_file = scraps[number % 6 :]
+        text = "".join(chance.choices(scraps_of_file, k=40 * number))
+        land(tmp_path, f"kev/{number}.csv", 'cveid,"o\nther",notes', ',"' * (number % 2) + text)
+        land(tmp_path, f"epss/{number}.csv", f"cve,other,epss\n{text}", line_end="")
+
+    whole = [rows(records(small_splits, tmp_path, feed)) for feed in (KEV, EPSS)]
+    monkeypatch.setattr(reader, "SHORT_FILE_BYTES", 0)
+    assert [rows(records(small_splits, tmp_path, feed)) for feed in (KEV, EPSS)] == whole
+    assert all(len(found) > 500 for found in whole)
+
+
+@pytest.mark.parametrize("feed", [KEV, EPSS], ids=["kev", "epss"])
+def test_landed_bytes_are_read_once(spark, tmp_path, either_length, feed):
+    def bytes_read() -> int:
+        statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+        return sum(system.getBytesRead() for system in statistics)
+
+    land(tmp_path, f"{feed.name}/a.csv", "cveid,cve", *["x" * 999] * 5000)
+    before = bytes_read()
+    assert len(rows(records(spark, tmp_path, feed))) == 5000
+    assert 5_000_000 < bytes_read() - before < 7_000_000
+
+
 @pytest.mark.parametrize("subfolder", ["old", "year=2025"])
 def test_only_visible_files_directly_in_the_folder_are_read(spark, tmp_path, subfolder):
     statuses = {
@@ -101,7 +152,7 @@ def small_splits(spark):
     return session
 
 
-def test_a_split_score_file_keeps_its_header_and_preamble(small_splits, tmp_path):
+def test_a_split_score_file_keeps_its_header_and_preamble(small_splits, tmp_path, either_length):
     ids = [f"id{number:03d}" for number in range(200)]
     land(tmp_path, "epss/a.csv", *score_file(1, *(f"{i},0.5,0.5" for i in ids)))
     found = rows(records(small_splits, tmp_path, EPSS), "cve", "score_date")
@@ -112,8 +163,9 @@ def test_long_files_give_the_same_records_when_shared_among_tasks(
     small_splits, tmp_path, monkeypatch
 ):
     chance = Random(4)
-    texts = ["", " x", '"', "a,b", "\n", 'x\n\n"y"\n#z', "back\\", "é𝒜", "line\n" * 200]
-    written = [[f"id{at:03d}", *chance.choices(texts, [9] * 8 + [1], k=2)] for at in range(150)]
+    texts = ["", " x", '"', "a,b", "\n", 'x\n\n"y"\n#z', "back\\", "é𝒜", "x\ry\n", "p\r\nq"]
+    texts.append("line\n" * 200)
+    written = [[f"id{at:03d}", *chance.choices(texts, [9] * 10 + [1], k=2)] for at in range(150)]
     content = io.StringIO()
     csv.writer(content, lineterminator="\n").writerows([["cveid", "notes", "cwes"], *written])
     land(tmp_path, "kev/long one.csv", "", content.getvalue())
@@ -122,7 +174,7 @@ def test_long_files_give_the_same_records_when_shared_among_tasks(
     land(tmp_path, "kev/stray quotes.csv", "cveid,notes", *strays)
 
     in_sequence = rows(records(small_splits, tmp_path, KEV))
-    monkeypatch.setattr(long_files, "size_limit", lambda total_bytes, cores: 100)
+    monkeypatch.setattr(reader, "SHORT_FILE_BYTES", 100)
     in_parallel = records(small_splits, tmp_path, KEV)
     assert rows(in_parallel) == in_sequence
     assert len(in_sequence) == len(written) + 1 + len(strays)
@@ -140,20 +192,13 @@ def test_long_gzipped_files_give_the_same_records_when_unpacked(spark, tmp_path,
     land(tmp_path, "epss/plain.csv", *score_file(2, *body))
 
     in_sequence = rows(records(spark, tmp_path, EPSS))
-    monkeypatch.setattr(long_files, "size_limit", lambda total_bytes, cores: 1000)
+    monkeypatch.setattr(reader, "SHORT_FILE_BYTES", 1000)
     in_parallel = records(spark, tmp_path, EPSS)
     assert any(path.endswith(".parquet") for path in in_parallel.inputFiles())
     assert rows(in_parallel) == in_sequence
     assert len(in_sequence) == 3 * len(body) + 5 + 1
 
 
-def test_a_file_is_long_only_if_it_would_keep_the_other_cores_waiting():
-    gigabyte = 2**30
-    assert long_files.size_limit(100 * gigabyte, cores=8000) < gigabyte
-    assert long_files.size_limit(100_000 * gigabyte, cores=8000) > gigabyte
-    assert long_files.size_limit(1_000_000, cores=8000) > 1_000_000
-
-
 def archive(spark, files, lines) -> LandingArchive:
     listing = [(name, utc("2026-01-01")) for name in files]
     return LandingArchive(
@@ -172,6 +217,19 @@ def test_an_archive_restores_its_files_exactly(spark):
     assert landing.read_bytes(".empty") == b""
 
 
+def test_long_files_are_restored_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(archives, "LINES_PER_PART", 20)
+    counts = {"long one.csv": 150, "long.csv.gz": 150, "other.csv.gz": 21, "short.csv": 20}
+    lines = [(name, 7 * at, f"line {at}") for name, count in counts.items() for at in range(count)]
+    landing = scratch_folder(spark, "landing")
+    archive(spark, counts, Random(6).sample(lines, len(lines))).deliver(landing)
+    for name, count in counts.items():
+        content = landing.read_bytes(name)
+        text = gzip.decompress(content) if name.endswith(".gz") else content
+        assert text.decode() == "".join(f"line {at}\n" for at in range(count))
+    assert landing.read_bytes("long.csv.gz").count(gzip.compress(b"")[:3]) > 5
+
+
 def test_an_archive_cannot_write_outside_the_landing_folder(spark):
     with pytest.raises(ValueError, match="leads out"):
         archive(spark, ["kev/../../x.csv"], [])

@@ -11,6 +11,7 @@ from patchfirst.operators import ranking, shaping
 from patchfirst.plans import gold, silver
 from patchfirst.plans.feeds import EPSS, KEV
 from patchfirst.reports import vendors
+from patchfirst.sources import landing
 from patchfirst.sources.files import Folder
 from patchfirst.sources.landing import LandedFiles
 from tests.builders import land, score_file
@@ -83,6 +84,13 @@ def test_a_large_vendor_is_cut_before_the_shuffle(extract, plan_of):
 
 
 def test_landed_records_are_not_shuffled(spark, tmp_path, plan_of):
+    land(tmp_path, "epss/a.csv", *score_file(1, "A,0.5,0.5"))
+    plan = plan_of(LandedFiles.find(Folder(spark, str(tmp_path)), EPSS.files).records())
+    assert "Exchange" not in plan and plan.count("FileScan") == 1
+
+
+def test_long_score_files_are_staged_but_not_shuffled(spark, tmp_path, plan_of, monkeypatch):
+    monkeypatch.setattr(landing, "SHORT_FILE_BYTES", 0)
     land(tmp_path, "epss/a.csv", *score_file(1, "A,0.5,0.5"))
     plan = plan_of(LandedFiles.find(Folder(spark, str(tmp_path)), EPSS.files).records())
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
