@@ -18,6 +18,7 @@ from patchfirst.operators.shaping import spread, stack
 from patchfirst.plans import gold, pruning, tables
 from patchfirst.plans.feeds import EPSS, FEEDS, KEV, Feed, with_own_rules
 from patchfirst.runtime.scratch import materialize, scratch_folder
+from patchfirst.sinks.copies import Copies
 from patchfirst.sinks.table import Table
 from patchfirst.sources.archive import LandingArchive
 from patchfirst.sources.files import Folder, escape_glob
@@ -178,7 +179,8 @@ class Published(Dataset):
         super().__init__(spark, folder, as_of or datetime.now(timezone.utc).date())
 
     def _read(self, table: Table, columns: list[str]) -> DataFrame:
-        path = escape_glob(f"{self.folder}/{table.subfolder}")
+        folder = Folder(self.spark, self.folder)
+        path = escape_glob(folder.path_of(Copies(folder, table).live))
         return self.spark.read.schema(table.ddl).parquet(path).select(*dict.fromkeys(columns))
 
     def feed(self, built_in: Feed) -> Feed:

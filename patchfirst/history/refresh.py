@@ -15,6 +15,7 @@ from patchfirst.history.entries import ENTRY_HISTORY
 from patchfirst.plans import bronze
 from patchfirst.plans.feeds import EPSS, KEV, Feed
 from patchfirst.runtime.threads import concurrently
+from patchfirst.sinks.copies import read_mark, write_mark
 from patchfirst.sinks.lakehouse import Lakehouse
 from patchfirst.sinks.table import Table
 from patchfirst.sources.files import Folder
@@ -31,14 +32,14 @@ class StoredHistory:
 
     def is_current(self, folder: Folder) -> bool:
         """Whether it covers all records loaded into the lakehouse in this folder."""
-        made_from = folder.read_text(self.table.mark_file)
+        made_from = read_mark(folder, self.table)
         return made_from is not None and made_from == bronze.last_load(folder, self.feed)
 
     def refresh(self, house: Lakehouse) -> None:
         """Make it current, with as little work as the form of the bronze table allows."""
         if self.is_current(house.folder):
             return
-        made_from = house.folder.read_text(self.table.mark_file)
+        made_from = read_mark(house.folder, self.table)
         load = bronze.last_load(house.folder, self.feed)
         source = bronze.stored_table(house, self.feed)
         raw = house.read(source)
@@ -47,7 +48,7 @@ class StoredHistory:
         else:
             self.publish(house, raw)
         if load:
-            house.folder.write_text(self.table.mark_file, load)
+            write_mark(house.folder, self.table, load)
 
 
 ENTRIES = StoredHistory(KEV, ENTRY_HISTORY, entry_store.publish, entry_store.take_in)

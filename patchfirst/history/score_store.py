@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from patchfirst.history.scores import daily_points, score_days
 from patchfirst.plans import tables
-from patchfirst.runtime.scratch import materialize
+from patchfirst.runtime.scratch import materialize, staged
 from patchfirst.sinks.lakehouse import Lakehouse
 from patchfirst.sinks.table import Table
 
@@ -16,7 +16,7 @@ SCORE_HISTORY = Table(
     "epss_history",
     "One trusted score per vulnerability and day.",
     (tables.CVE_ID, *tables.EPSS_ATTRIBUTES, tables.SOURCE_FILE),
-    partitioned_by="score_date",
+    partitioned_by=("score_date",),
 )
 
 
@@ -38,7 +38,7 @@ def take_in(house: Lakehouse, raw: DataFrame, arrived: DataFrame) -> None:
 def _rewrite_days(house: Lakehouse, raw: DataFrame, days: list[date]) -> None:
     # A day has one valid spelling, so the filter can go to the scan as text.
     records = raw.where(F.col("score_date").isin([day.isoformat() for day in days]))
-    house.replace_partitions(SCORE_HISTORY, days, daily_points(records))
+    house.replace_partitions(SCORE_HISTORY, [(day,) for day in days], daily_points(records))
 
 
 def backfill(house: Lakehouse, loaded: DataFrame, landed: DataFrame) -> DataFrame:
@@ -46,6 +46,7 @@ def backfill(house: Lakehouse, loaded: DataFrame, landed: DataFrame) -> DataFram
 
     Returns each day's points before and after, and how many were inserted, removed and rescored.
     """
+    landed = staged(landed)
     days = score_days(landed)
     is_rewritten = F.col("score_date").isin(days)
 

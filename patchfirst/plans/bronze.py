@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from patchfirst.functions.dates import instant
 from patchfirst.plans.feeds import Feed
 from patchfirst.plans.tables import BATCH_ID, RESCUED_FIELDS
+from patchfirst.sinks.copies import read_mark, write_mark
 from patchfirst.sinks.lakehouse import Lakehouse
 from patchfirst.sinks.table import SchemaDriftError, Table
 from patchfirst.sources.files import Folder
@@ -31,7 +32,7 @@ def landed_records(landing: Folder, feed: Feed, run_time: datetime) -> DataFrame
 def replace(house: Lakehouse, feed: Feed, raw: DataFrame) -> None:
     """Make the given raw records the whole content of a feed's bronze table."""
     house.replace(feed.bronze, raw)
-    house.folder.write_text(feed.bronze.mark_file, f"full-{uuid.uuid4().hex}")
+    write_mark(house.folder, feed.bronze, f"full-{uuid.uuid4().hex}")
 
 
 def ingest(house: Lakehouse, feed: Feed, landing: Folder, run_time: datetime) -> DataFrame:
@@ -54,7 +55,7 @@ def append(
     table = ledger(feed)
     records = _stamped_records(files, run_time).select(*table.data_column_names)
     house.replace_partition(table, batch_id, records)
-    house.folder.write_text(table.mark_file, str(batch_id))
+    write_mark(house.folder, table, str(batch_id))
 
 
 def stored_table(house: Lakehouse, feed: Feed) -> Table:
@@ -65,7 +66,7 @@ def stored_table(house: Lakehouse, feed: Feed) -> Table:
 
 def last_load(folder: Folder, feed: Feed) -> str | None:
     """The mark of the last finished load of a feed into the lakehouse in this folder."""
-    return folder.read_text(feed.bronze.mark_file)
+    return read_mark(folder, feed.bronze)
 
 
 def appended_since(house: Lakehouse, feed: Feed, load: str | None) -> DataFrame:

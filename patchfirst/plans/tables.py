@@ -155,7 +155,7 @@ RULE_METRICS = Table(
         Declared("passed", "bigint", "Rows that meet the rule."),
         Declared("failed", "bigint", "Rows that break it."),
     ),
-    partitioned_by="source",
+    partitioned_by=("source",),
 )
 
 GOLD = (RISK_RANKING, VENDOR_SUMMARY)

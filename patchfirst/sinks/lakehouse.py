@@ -4,7 +4,7 @@ import json
 import re
 import threading
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from typing import Any
 from urllib.parse import unquote
 
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patchfirst.runtime.scratch import materialize, scratch_folder
+from patchfirst.sinks.copies import Copies
 from patchfirst.sinks.table import SchemaDriftError, Table
 from patchfirst.sources.files import Folder
 
@@ -25,6 +26,11 @@ def _pairs(properties: Mapping[str, str]) -> str:
     return ", ".join(f"{_literal(key)} = {_literal(text)}" for key, text in properties.items())
 
 
+def _partition(table: Table, values: Iterable[Any]) -> str:
+    pairs = (f"`{name}` = {_literal(str(v))}" for name, v in zip(table.partitioned_by, values))
+    return f"PARTITION ({', '.join(pairs)})"
+
+
 def _properties_file(table: Table) -> str:
     return f"properties/{table.layer}.{table.name}.json"
 
@@ -34,7 +40,7 @@ class Lakehouse:
 
     Schemas and tables are created on first use. Files already at a table's location are adopted
     with their properties, so jobs carry on in a new application even if the catalog lasts only one
-    session. Writes keep a table's comments, properties and tags.
+    session. Writes keep a table's comments, properties and tags, and one that fails keeps its rows.
     """
 
     def __init__(self, spark: SparkSession, namespace: str, location: str | None = None):
@@ -45,8 +51,12 @@ class Lakehouse:
         self.folder = Folder(
             spark, location or f"{spark.conf.get('spark.sql.warehouse.dir')}/{namespace}"
         )
+        is_local = spark.sparkContext.master.startswith("local")
+        if not location and not is_local and self.folder.path.startswith("file:"):
+            raise ValueError("Name a folder that all executors share; the warehouse is a local one")
+        self._locations: dict[Table, str] = {}
         self._locks: dict[object, threading.RLock] = {}
-        self._created: set[object] = set()
+        self._layers: set[str] = set()
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Lakehouse":
@@ -60,13 +70,13 @@ class Lakehouse:
     def _schema(self, layer: str) -> str:
         schema = f"`{self.namespace}_{layer}`"
         with self._lock(layer):
-            if layer not in self._created:
+            if layer not in self._layers:
                 path = self.folder.path_of(layer)
                 self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {_literal(path)}")
                 found = unquote(self.spark.catalog.getDatabase(schema).locationUri)
                 if Folder(self.spark, found).path != path:
                     raise ValueError(f"Schema {schema} belongs to another lakehouse, at {found}")
-                self._created.add(layer)
+                self._layers.add(layer)
         return schema
 
     def schemas(self) -> DataFrame:
@@ -77,38 +87,55 @@ class Lakehouse:
         """The table's name for use in SQL, after making sure that it exists as declared."""
         name = f"{self._schema(table.layer)}.`{table.name}`"
         with self._lock(table):
-            if table not in self._created:
+            live = Copies(self.folder, table).live
+            if table not in self._locations:
                 if self.spark.catalog.tableExists(name):
                     table.check_stored(self.spark.table(name))
+                    self._point_at(name, table, live)
                 else:
-                    self._create(name, table)
-                self._created.add(table)
+                    self._create(name, table, live)
+            elif self._locations[table] != live:
+                self._point_at(name, table, live)
+            self._locations[table] = live
         return name
 
-    def _create(self, name: str, table: Table) -> None:
-        is_adopted = self.folder.exists(table.subfolder)
+    def _point_at(self, name: str, table: Table, live: str) -> None:
+        self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(self.folder.path_of(live))}")
+        if table.partitioned_by:
+            # Each partition has a location of its own. Forgetting it leaves its files alone.
+            known = [
+                _partition(table, (unquote(level.split("=")[1]) for level in path.split("/")))
+                for (path,) in self.spark.sql(f"SHOW PARTITIONS {name}").collect()
+            ]
+            if known:
+                self.spark.sql(f"ALTER TABLE {name} DROP {', '.join(known)}")
+            self.spark.catalog.recoverPartitions(name)
+
+    def _create(self, name: str, table: Table, live: str) -> None:
+        is_adopted = self.folder.exists(live)
         if is_adopted:
-            self._check_layout(table)
-        self.folder.make(table.subfolder)
+            self._check_layout(table, live)
+        self.folder.make(live)
         properties = {"quality": table.quality, **self._saved_properties(table)}
         columns = ", ".join(
             f"`{column.name}` {column.data_type} COMMENT {_literal(column.comment)}"
             for column in table.stored_columns
         )
-        layout = f"PARTITIONED BY (`{table.partitioned_by}`)" if table.partitioned_by else ""
+        levels = ", ".join(f"`{column}`" for column in table.partitioned_by)
+        layout = f"PARTITIONED BY ({levels})" if levels else ""
         self.spark.sql(
             f"""CREATE TABLE {name} ({columns})
                 USING parquet OPTIONS (partitionOverwriteMode 'static') {layout}
-                LOCATION {_literal(self.folder.path_of(table.subfolder))}
+                LOCATION {_literal(self.folder.path_of(live))}
                 COMMENT {_literal(table.comment)}
                 TBLPROPERTIES ({_pairs(properties)})"""
         )
         if is_adopted and table.partitioned_by:
             self.spark.catalog.recoverPartitions(name)
 
-    def _check_layout(self, table: Table) -> None:
+    def _check_layout(self, table: Table, live: str) -> None:
         """Refuse to mix partitioned and plain files, of which Spark would read only one kind."""
-        if self.folder.matching(table.subfolder, "part-*" if table.partitioned_by else "*=*"):
+        if self.folder.matching(live, "part-*" if table.partitioned_by else "*=*"):
             raise SchemaDriftError(
                 f"{table.layer}.{table.name}: the stored table is not partitioned as declared"
             )
@@ -125,48 +152,55 @@ class Lakehouse:
         return table.pick(self.spark.table(name))
 
     def replace(self, table: Table, rows: DataFrame) -> None:
-        """Replace all of a table's rows. Rows that drift from the declaration change nothing."""
+        """Replace all of a table's rows at once. Rows that drift or fail change nothing."""
         table.check(rows)
-        if table.partitioned_by:
-            rows = rows.select(*table.data_column_names, table.partitioned_by)
         with self._lock(table):
-            rows.write.insertInto(self.name(table), overwrite=True)
+            self.create(table)
+            copies = Copies(self.folder, table)
+            self._write(table, rows, copies.spare, "static")
+            copies.switch()
+            self.name(table)
+
+    def _write(self, table: Table, rows: DataFrame, subfolder: str, overwrite_mode: str) -> None:
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
+        writer.partitionBy(*table.partitioned_by).parquet(self.folder.path_of(subfolder))
 
     def replace_partition(self, table: Table, value: Any, rows: DataFrame) -> None:
         """Replace one partition with ``rows``, which lack the partition column and may be none."""
-        table.check_stored(
-            rows.withColumn(
-                table.partitioned_by, F.lit(value).cast(table.stored_columns[-1].data_type)
-            )
-        )
+        column = table.stored_columns[-1]
+        table.check_stored(rows.withColumn(column.name, F.lit(value).cast(column.data_type)))
+        if self.has_partition(table, value):
+            # Spark empties the partition first, so whatever can fail has to fail before that.
+            rows = materialize(rows)
         with self._lock(table):
-            rows.sparkSession.sql(
-                f"""INSERT OVERWRITE {self.name(table)}
-                    PARTITION (`{table.partitioned_by}` = {_literal(str(value))})
-                    SELECT * FROM {{rows}}""",
-                rows=rows,
-            )
+            target = f"{self.name(table)} {_partition(table, [value])}"
+            rows.sparkSession.sql(f"INSERT OVERWRITE {target} SELECT * FROM {{rows}}", rows=rows)
 
-    def replace_partitions(self, table: Table, values: Collection[Any], rows: DataFrame) -> None:
-        """Replace the partitions in ``values``, emptying those without rows; leave all others."""
+    def replace_partitions(self, table: Table, keys: Collection[tuple], rows: DataFrame) -> None:
+        """Replace the partitions with these keys, emptying those without rows; leave all others."""
         table.check(rows)
-        column = table.partitioned_by
-        rows = materialize(rows.hint("rebalance", column))
-        filled = {row[0] for row in rows.select(column).distinct().collect()}
-        if not filled <= set(values):
-            raise ValueError(f"Rows fall outside the partitions to replace: {filled - set(values)}")
+        levels = table.partitioned_by
+        rows = materialize(rows.hint("rebalance", *levels))
+        filled = set(map(tuple, rows.select(*levels).distinct().collect()))
+        if not filled <= set(keys):
+            raise ValueError(f"Rows fall outside the partitions to replace: {filled - set(keys)}")
         with self._lock(table):
             name = self.name(table)
-            writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            writer.partitionBy(column).parquet(self.folder.path_of(table.subfolder))
-            self.spark.catalog.recoverPartitions(name)
-            for value in set(values) - filled:
-                if self.has_partition(table, value):
-                    self.replace_partition(table, value, rows.drop(column).limit(0))
-
-    def has_partition(self, table: Table, value: Any) -> bool:
-        """Whether a partition, named by a number or a date, was ever written."""
-        return self.folder.exists(f"{table.subfolder}/{table.partitioned_by}={value}")
+            if filled:
+                self._write(table, rows, self._locations[table], "dynamic")
+                added = " ".join(_partition(table, key) for key in filled)
+                self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {added}")
+            for key in set(keys) - filled:
+                if self.has_partition(table, *key):
+                    rows.sparkSession.sql(
+                        f"INSERT OVERWRITE {name} {_partition(table, key)} SELECT * FROM {{none}}",
+                        none=rows.drop(*levels).limit(0),
+                    )
+
+    def has_partition(self, table: Table, *key: Any) -> bool:
+        """Whether a partition, named by words, numbers or dates, was ever written."""
+        levels = (f"{name}={value}" for name, value in zip(table.partitioned_by, key, strict=True))
+        return self.folder.exists("/".join([Copies(self.folder, table).live, *levels]))
 
     def set_properties(self, table: Table, properties: Mapping[str, str]) -> None:
         """Add or change properties, and save them for an application that adopts the table."""

@@ -26,7 +26,7 @@ class Table:
     name: str
     comment: str
     columns: tuple[Declared, ...]
-    partitioned_by: str | None = None
+    partitioned_by: tuple[str, ...] = ()
     is_quarantine: bool = False
 
     @property
@@ -39,19 +39,14 @@ class Table:
         """Where the table's files lie in a lakehouse's folder."""
         return f"{self.layer}/{self.name}"
 
-    @property
-    def mark_file(self) -> str:
-        """A file for a job's note on the rows. Lying among them, it cannot outlast them."""
-        return f"{self.subfolder}/_mark"
-
     @property
     def column_names(self) -> list[str]:
         return [column.name for column in self.columns]
 
     @property
     def data_column_names(self) -> list[str]:
-        """The names of all columns but the partition column."""
-        return [name for name in self.column_names if name != self.partitioned_by]
+        """The names of all columns but the partition columns."""
+        return [name for name in self.column_names if name not in self.partitioned_by]
 
     @property
     def ddl(self) -> str:
@@ -60,14 +55,16 @@ class Table:
 
     @property
     def stored_columns(self) -> list[Declared]:
-        """The columns in the order Spark stores them: the partition column comes last."""
-        return sorted(self.columns, key=lambda column: column.name == self.partitioned_by)
+        """The columns in the order Spark stores them: the partition columns come last."""
+        by_name = {column.name: column for column in self.columns}
+        return [by_name[name] for name in (*self.data_column_names, *self.partitioned_by)]
 
     def with_columns(self, *columns: Declared) -> "Table":
         return replace(self, columns=(*self.columns, *columns))
 
     def with_partition(self, column: Declared) -> "Table":
-        return replace(self.with_columns(column), partitioned_by=column.name)
+        levels = (*self.partitioned_by, column.name)
+        return replace(self.with_columns(column), partitioned_by=levels)
 
     def pick(self, rows: DataFrame) -> DataFrame:
         """The declared columns of rows that may have more, in the declared order."""

@@ -6,6 +6,7 @@ from patchfirst.history.refresh import refresh_histories
 from patchfirst.history.score_store import SCORE_HISTORY
 from patchfirst.plans import bronze
 from patchfirst.plans.feeds import EPSS, FEEDS
+from patchfirst.sinks.copies import Copies
 from patchfirst.streaming.ingest import ingest_new_files
 from tests.builders import cve, day, entry, epss_raw, kev_raw, land, score, score_file, utc
 from tests.support import fail_once, rows
@@ -30,7 +31,8 @@ def test_backfill_rewrites_only_its_days_and_is_safe_to_repeat(spark, house):
     )
 
     def first_day_files() -> list:
-        return list(house.folder.walk(f"{SCORE_HISTORY.subfolder}/score_date={day(1)}/"))
+        live = Copies(house.folder, SCORE_HISTORY).live
+        return list(house.folder.walk(f"{live}/score_date={day(1)}/"))
 
     score_store.publish(house, loaded)
     untouched = first_day_files()

@@ -1,6 +1,7 @@
 from dataclasses import replace
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from patchfirst.runtime.scratch import materialize, scratch_folder
@@ -18,7 +19,7 @@ NOTES = Table(
     AWKWARD,
     (Declared("shelf", "int", AWKWARD), Declared("note", "string", "The text.")),
 )
-SHELVED = replace(NOTES, name="shelved", partitioned_by="shelf")
+SHELVED = replace(NOTES, name="shelved", partitioned_by=("shelf",))
 TAGS = Tags(NOTES, {"owner": AWKWARD}, {"note": {"kind.of": AWKWARD}})
 
 
@@ -44,6 +45,45 @@ def test_replacing_rows_keeps_comments_and_tags(spark, house):
     ]
 
 
+@pytest.mark.parametrize("table", [NOTES, SHELVED], ids=["plain", "partitioned"])
+def test_a_failed_write_leaves_the_last_good_table(spark, house, table):
+    failing = spark.range(0, 9, 1, 3).selectExpr(
+        "int(id) AS shelf", "if(id < 8, 'partial', raise_error('made-up failure')) AS note"
+    )
+    for number in range(3):
+        house.replace(table, notes(spark, (number, "good")))
+        governance.apply_tags(house, Tags(table, {"owner": "someone"}))
+        with pytest.raises(PySparkException, match="made-up failure"):
+            house.replace(table, failing)
+
+        later = Lakehouse(spark, f"{house.namespace}_{number}", house.folder.path)
+        for reader in (house, later):
+            assert rows(spark.table(reader.name(table)), "shelf", "note") == [(number, "good")]
+            assert reader.read(table).schema["note"].metadata["comment"] == "The text."
+            assert rows(governance.table_tags(reader, [table]), "tag_value") == [("someone",)]
+
+
+def test_a_failed_write_leaves_the_last_good_partition(spark, house):
+    house.replace(SHELVED, notes(spark, (1, "good")))
+    failing = spark.range(1).selectExpr("string(raise_error('made-up failure')) AS note")
+    with pytest.raises(PySparkException, match="made-up failure"):
+        house.replace_partition(SHELVED, 1, failing)
+    assert rows(house.read(SHELVED)) == [(1, "good")]
+
+
+def test_a_reader_follows_what_another_application_writes(spark, house):
+    house.replace(NOTES, notes(spark, (1, "first")))
+    other = Lakehouse(spark, f"{house.namespace}_other", house.folder.path)
+    other.replace(NOTES, house.read(NOTES).withColumn("note", F.upper("note")))
+    assert rows(house.read(NOTES)) == [(1, "FIRST")]
+
+
+def test_a_cluster_needs_a_shared_location(spark, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    with pytest.raises(ValueError, match="all executors share"):
+        Lakehouse(spark, "anywhere")
+
+
 def test_a_drifted_result_is_refused_and_changes_nothing(spark, house):
     good = notes(spark, (1, "kept"))
     house.replace(NOTES, good)
@@ -90,10 +130,11 @@ def test_a_folder_may_have_an_awkward_name(spark, tmp_path):
 
 def test_partitions_are_replaced_alone(spark, house):
     house.replace(SHELVED, notes(spark, (1, "kept"), (2, "old"), (3, "emptied")))
-    house.replace_partitions(SHELVED, [2, 3, 4, 5], notes(spark, (2, "new"), (4, "added")))
+    shelves = [(2,), (3,), (4,), (5,)]
+    house.replace_partitions(SHELVED, shelves, notes(spark, (2, "new"), (4, "added")))
     assert rows(house.read(SHELVED)) == [(1, "kept"), (2, "new"), (4, "added")]
     with pytest.raises(ValueError, match="outside"):
-        house.replace_partitions(SHELVED, [2], notes(spark, (1, "stray")))
+        house.replace_partitions(SHELVED, [(2,)], notes(spark, (1, "stray")))
     house.replace(SHELVED, notes(spark, (9, "only")))
     assert rows(house.read(SHELVED)) == [(9, "only")]
 

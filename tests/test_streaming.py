@@ -7,6 +7,7 @@ from patchfirst.history.entries import ENTRY_HISTORY, entry_versions
 from patchfirst.plans import silver, tables
 from patchfirst.plans.feeds import EPSS, KEV
 from patchfirst.plans.refresh import run_refresh
+from patchfirst.sinks.copies import Copies
 from patchfirst.sinks.lakehouse import Lakehouse
 from patchfirst.sinks.table import SchemaDriftError
 from patchfirst.streaming import current, ingest, ledgers
@@ -53,7 +54,7 @@ def test_incremental_refresh_equals_a_full_one(spark, house, tmp_path, monkeypat
     run_refresh(full, landing, RUN_TIME)
     assert rows(resumed.read(tables.RISK_RANKING), "cve_id") == [(cve(2),), (cve(3),)]
     for table in tables.PUBLISHED:
-        stored = spark.read.parquet(resumed.folder.path_of(table.subfolder))
+        stored = spark.read.parquet(resumed.folder.path_of(Copies(resumed.folder, table).live))
         assert_same(stored.select(*table.column_names), full.read(table))
 
 
