@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patchfirst.operators.ranking import with_rank
+from patchfirst.plans import gold
 from patchfirst.plans.feeds import HIGH_SCORE
 
 # Each policy patches the entry with the lowest value first, and those without a value last.
@@ -13,7 +14,7 @@ POLICIES = {
     "highest_score": "-epss_score",
     "earliest_deadline": "unix_date(due_date)",
     "oldest_listing": "unix_date(date_added)",
-    "ransomware_first": "-if(known_ransomware_use, 2, 0) - coalesce(epss_score, -0.5)",
+    "ransomware_first": "if(known_ransomware_use, 0, 1)",
 }
 
 
@@ -28,7 +29,7 @@ def compare(
     choices = ", ".join(f"'{name}', double({value})" for name, value in POLICIES.items())
     queues = with_rank(
         entries.selectExpr("*", f"stack({len(POLICIES)}, {choices}) AS (policy, priority)"),
-        [F.asc_nulls_last("priority"), F.desc("date_added"), "cve_id"],
+        [F.asc_nulls_last("priority"), *gold.patch_order()],
         "place",
         within=["policy"],
     )

@@ -3,9 +3,8 @@ WITH places AS (
         epss_score, known_ransomware_use, due_date,
         count(*) OVER () AS entries,
         risk_rank::BIGINT AS highest_score,
-        row_number() OVER (ORDER BY due_date NULLS LAST, date_added DESC, cve_id)
-            AS earliest_deadline,
-        row_number() OVER (ORDER BY date_added, cve_id) AS oldest_listing,
+        row_number() OVER (ORDER BY due_date NULLS LAST, risk_rank) AS earliest_deadline,
+        row_number() OVER (ORDER BY date_added, risk_rank) AS oldest_listing,
         row_number() OVER (ORDER BY known_ransomware_use IS NOT TRUE, risk_rank) AS ransomware_first
     FROM ${kev_risk_ranked}
 ),
