@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from patchfirst.functions.hashing import digest
+from patchfirst.operators.shaping import scatter
+
+BLOCK_LENGTH = 128
 
 
 def one_edit_links(texts: DataFrame, column: str) -> DataFrame:
@@ -13,16 +16,31 @@ def one_edit_links(texts: DataFrame, column: str) -> DataFrame:
     Two texts share a cut exactly if one insertion, deletion or replacement turns one into the
     other. Those sharing a cut are linked to the smallest among them, which gives the same
     components as linking all pairs. They differ in one place, so the alphabet bounds their number.
+
+    Cuts are hashed by block: the text outside a block once, and only the block for each cut in it.
     """
-    text = F.col(column)
-    position = F.explode(F.sequence(F.lit(0), 2 * F.length(text))).alias("position")
-    # Even positions are gaps; odd ones are code points, which the cut leaves out.
-    kept_before = F.shiftright("position", 1)
-    resume_at = F.col("position") - kept_before + 1
-    cut = F.concat_ws(":", kept_before, F.left(text, kept_before), F.substr(text, resume_at))
-    return (
+    text, block, piece = F.col(column), F.col("block"), F.col("piece")
+    # A cut at a gap leaves out nothing, and one at a code point leaves that out.
+    left_out, at = F.col("left_out"), F.col("at")
+    first = block * BLOCK_LENGTH + 1
+    outside = F.concat(F.left(text, first - 1), F.substr(text, first + BLOCK_LENGTH + left_out))
+    blocks = (
         texts.select(text, digest(text).alias("a"))
-        .select("*", position)
+        .withColumn("block", F.explode(F.sequence(F.lit(0), F.floor(F.length(text) / BLOCK_LENGTH))))
+        .withColumn("left_out", F.explode(F.lit([0, 1])))
+        .select(
+            "a",
+            left_out,
+            F.sha2(F.concat_ws(":", block, outside), 256).alias("outside"),
+            F.substr(text, first, BLOCK_LENGTH + left_out).alias("piece"),
+        )
+        .where(F.length(piece) >= left_out)
+    )
+    last = F.least(F.length(piece) - left_out, F.lit(BLOCK_LENGTH - 1))
+    cut = F.concat_ws(":", "outside", at, F.left(piece, at), F.substr(piece, at + left_out + 1))
+    return (
+        scatter(blocks, "a", "outside")
+        .withColumn("at", F.explode(F.sequence(F.lit(0), last)))
         .select("a", digest(cut).alias("cut"))
         .select("a", F.min("a").over(Window.partitionBy("cut")).alias("b"))
         .where(F.col("a") != F.col("b"))

@@ -98,8 +98,15 @@ def top_per_group(
 ) -> DataFrame:
     """The first ``limit`` rows of each group, numbered from 1.
 
-    Spark applies a limit of up to ``spark.sql.optimizer.windowGroupLimitThreshold`` before the
-    shuffle too, so a hot group receives only that many rows from each task.
+    A hot group receives only that many rows from each task. Spark sees to that for small limits,
+    and for larger ones each task's share of a group is cut down first.
     """
-    position = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
-    return rows.withColumn(name, position).where(F.col(name) <= limit)
+
+    def numbered(some: DataFrame, *groups: str) -> DataFrame:
+        position = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
+        return some.withColumn(name, position).where(F.col(name) <= limit)
+
+    if limit > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        shares = rows.withColumn("_share", F.spark_partition_id())
+        rows = numbered(shares, *within, "_share").drop("_share", name)
+    return numbered(rows, *within)

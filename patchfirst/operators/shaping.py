@@ -32,3 +32,13 @@ def spread(scan: DataFrame, *keys: str) -> DataFrame:
     """Redistribute a small file scan over all cores. Any other is returned without a shuffle."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores, *keys) if is_small(scan) else scan
+
+
+def scatter(rows: DataFrame, *keys: str | Column) -> DataFrame:
+    """Shuffle rows that are small now but will each take much work.
+
+    The number of partitions is given outright, or Spark would merge them because of their size.
+    """
+    spark = rows.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
+    return rows.repartition(max(partitions, spark.sparkContext.defaultParallelism), *keys)

@@ -5,9 +5,12 @@ from pyspark.sql import functions as F
 
 from patchfirst.functions.parsing import strip_white_space
 from patchfirst.operators.lookup import lookup
+from patchfirst.operators.shaping import scatter
 from patchfirst.plans import gold
 from patchfirst.runtime.scratch import materialize
 
+_ITEMS_PER_BLOCK = 64
+
 
 def weaknesses() -> Column:
     """An entry's distinct, trimmed, non-empty weakness ids, in the catalog's order."""
@@ -43,15 +46,23 @@ def co_occurrence(catalog: DataFrame) -> DataFrame:
     counts = materialize(
         lists.select(F.explode("cwes").alias("cwe"), "entries").groupBy("cwe").agg(F.sum("entries"))
     )
-    later_items = F.slice("cwes", F.col("index") + 2, F.size("cwes"))
-    pairs = (
-        lists.select("*", F.posexplode("cwes").alias("index", "cwe_a"))
-        .select("cwe_a", F.explode(later_items).alias("cwe_b"), "entries")
-        .groupBy("cwe_a", "cwe_b")
-        .agg(F.sum("entries").alias("pair_count"))
-    )
+    pairs = pairs_in_lists(lists).groupBy("cwe_a", "cwe_b").agg(F.sum("entries").alias("pair_count"))
     for side in "ab":
         pairs = lookup(pairs, counts.toDF(f"cwe_{side}", f"count_{side}"), [f"cwe_{side}"])
     all_entries = lists.agg(F.sum("entries").cast("double")).scalar()
     lift = F.col("pair_count") * all_entries / (F.col("count_a").cast("double") * F.col("count_b"))
     return pairs.select("cwe_a", "cwe_b", "pair_count", "count_a", "count_b", lift.alias("lift"))
+
+
+def pairs_in_lists(lists: DataFrame) -> DataFrame:
+    """Each item of ``cwes`` with each later one. A long list is shared among tasks in blocks."""
+    starts = F.sequence(F.lit(1), F.size("cwes"), F.lit(_ITEMS_PER_BLOCK))
+    tails = lists.withColumn("start", F.explode(starts)).select(
+        F.slice("cwes", F.col("start"), F.size("cwes")).alias("cwes"), "entries"
+    )
+    later_items = F.slice("cwes", F.col("index") + 2, F.size("cwes"))
+    return (
+        scatter(tails, "cwes")
+        .select("*", F.posexplode(F.slice("cwes", 1, _ITEMS_PER_BLOCK)).alias("index", "cwe_a"))
+        .select("cwe_a", F.explode(later_items).alias("cwe_b"), "entries")
+    )

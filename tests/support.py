@@ -16,11 +16,15 @@ from patchfirst.sinks.lakehouse import Lakehouse
 from patchfirst.sinks.table import Table
 
 
-def rows(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
-    """The rows as tuples in a fixed order, with instants in UTC."""
+def rows_in_order(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
+    """The rows as tuples in the order in which they come, with instants in UTC."""
     table = _arrow(result)
-    values = [_values(table[name]) for name in columns or table.column_names]
-    return sorted(zip(*values), key=_sort_key)
+    return list(zip(*(_values(table[name]) for name in columns or table.column_names)))
+
+
+def rows(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
+    """The rows as tuples in a fixed order."""
+    return sorted(rows_in_order(result, *columns), key=_sort_key)
 
 
 def _arrow(result: DataFrame | pa.Table) -> pa.Table:
@@ -47,7 +51,11 @@ def _is_close(found, expected) -> bool:
 
 def assert_same(found: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both have the same rows in any order, up to rounding noise."""
-    found_rows, expected_rows = rows(found), rows(expected)
+    assert_same_rows(rows_in_order(found), rows_in_order(expected))
+
+
+def assert_same_rows(found: list[tuple], expected: list[tuple]) -> None:
+    found_rows, expected_rows = sorted(found, key=_sort_key), sorted(expected, key=_sort_key)
     for found_row, expected_row in zip(found_rows, expected_rows):
         if not all(map(_is_close, found_row, expected_row)):
             assert found_row == expected_row

@@ -3,13 +3,14 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from patchfirst.history import rankings
 from patchfirst.plans.feeds import EPSS, KEV
 from patchfirst.quality import records
-from patchfirst.reports import backtests, dashboard, likelihood, vendors
+from patchfirst.reports import backtests, dashboard, likelihood, policies, vendors, weaknesses
 from tests.builders import cve, day, entry, epss_raw, frame, kev_raw, score
-from tests.support import rows
+from tests.support import rows, rows_in_order
 
 CATALOG_DDL = "cve_id string, vendor_project string, date_added date"
 POINT_DDL = "cve_id string, score_date date, epss_score double"
@@ -80,3 +81,25 @@ def test_an_id_counts_towards_listing_rates_only_while_it_is_watched(spark):
         (8, 0.625),
         (10, 0.625),
     ]
+
+
+def test_months_come_in_ascending_order(spark):
+    added = [(day(31 * (number * 7 % 40)), None) for number in range(40)]
+    entries = frame(spark, "date_added date, known_ransomware_use boolean", added)
+    months = rows_in_order(dashboard.monthly_additions(entries.repartition(5)), "month_added")
+    assert len(months) == 40 and months == sorted(months)
+
+
+def test_every_policy_settles_ties_by_score(spark):
+    ddl = "cve_id string, epss_score double, date_added date, due_date date"
+    tied = [(cve(1), 0.01, day(1), day(22)), (cve(2), 0.99, day(1), day(22))]
+    entries = frame(spark, f"{ddl}, known_ransomware_use boolean", tied)
+    compared = rows(policies.compare(entries, day(2)), "policy", "exposure")
+    assert compared == [(policy, pytest.approx(0.15)) for policy in sorted(policies.POLICIES)]
+
+
+def test_the_pairs_of_a_long_weakness_list_are_shared_among_tasks(spark):
+    lists = frame(spark, "cwes array<string>, entries long", [([*map(str, range(5000))], 1)])
+    pairs = weaknesses.pairs_in_lists(lists).withColumn("task", F.spark_partition_id())
+    per_task = [count for (count,) in rows(pairs.groupBy("task").count(), "count")]
+    assert sum(per_task) == 5000 * 4999 // 2 and max(per_task) < sum(per_task) / 4
