@@ -1,16 +1,26 @@
 """Algorithms on undirected graphs, given as ``links`` with non-null columns ``a`` and ``b``.
 
-Neighbours are only ever aggregated or looked up, never gathered or paired, so a hub or a giant
+At most a handful of a node's neighbours are ever gathered or paired, so a hub or a giant
 component is spread over many tasks. Every pass ends in a reliable checkpoint.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patchfirst.operators.lookup import lookup
+from patchfirst.operators.ranking import top_per_group
+from patchfirst.operators.shaping import stack
 from patchfirst.runtime.scratch import materialize
 from patchfirst.runtime.threads import concurrently
 
+# A node with at most this many neighbours is bypassed by shortcuts between all of them. Bypassing
+# raises the degrees in a ladder to five or six, so a lower limit would bring it to a halt there.
+_BYPASS_DEGREE = 6
+# What the passes add is merged this often, so that plans stay small.
+_PASSES_PER_MERGE = 4
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Map every ``node`` to ``component``, the smallest node connected to it.
@@ -68,47 +78,85 @@ def nearest_origins(links: DataFrame, origins: DataFrame) -> DataFrame:
     """For every ``node`` that can reach one of ``origins``: its ``hops`` to the nearest ``origin``.
 
     ``origins`` has one column of distinct nodes; of equally near ones the smallest wins. Each pass
-    extends the paths that the last one improved. It also adds one shortcut per node, twice as long
-    as those before, so a chain is crossed in a number of passes logarithmic in its length. A
-    shortcut carries the length of a real path, which keeps the distances exact.
+    extends the paths that the last one improved, and stores only those that it improves in turn.
+
+    Alongside, the graph is contracted: every pass bypasses a share of its thin nodes by shortcuts.
+    Chains, trees and ladders shrink geometrically, whatever their ids and however many leaves hang
+    from them, and so are crossed in a logarithmic number of passes. A shortcut carries the length
+    of a real path, which keeps the distances exact.
     """
-    shortcuts = steps = materialize(_both_ways(links.withColumn("length", F.lit(1).cast("long"))))
-    longest_path = steps.count() // 2
-    reached = materialize(
-        origins.toDF("node").selectExpr("node", "0L AS hops", "node AS origin", "true AS improved")
-    )
-    while not reached.where("improved").isEmpty():
-        reached, shortcuts = concurrently(
+    both_ways = "stack(2, a, b, b, a) AS (node, neighbour)"
+    core = steps = materialize(links.where("a != b").selectExpr(both_ways, "1L AS length"))
+    frontier = materialize(origins.toDF("node").selectExpr("node", "0L AS hops", "node AS origin"))
+    frontiers, shortcuts = [frontier], []
+    while not frontier.isEmpty():
+        all_steps = stack([steps, *shortcuts])
+        frontier, (added, core) = concurrently(
             links.sparkSession,
-            lambda: materialize(_extend_paths(reached, steps)),
-            lambda: materialize(_bridge_nodes(shortcuts, longest_path)),
+            lambda: materialize(_extend_paths(frontier, stack(frontiers), all_steps)),
+            lambda: (None, None) if core is None else _contract(core),
         )
-        if not shortcuts.isEmpty():
-            steps = steps.unionByName(shortcuts)
-    return reached.drop("improved")
+        frontiers = _merged_now_and_then([*frontiers, frontier], _shortest)
+        if added is not None:
+            shortcuts = _merged_now_and_then([*shortcuts, added], _shortest_steps)
+    return _shortest(stack(frontiers))
+
+
+def _merged_now_and_then(
+    parts: list[DataFrame], merge: Callable[[DataFrame], DataFrame]
+) -> list[DataFrame]:
+    return [materialize(merge(stack(parts)))] if len(parts) > _PASSES_PER_MERGE else parts
+
 
+def _shortest_steps(steps: DataFrame) -> DataFrame:
+    return steps.groupBy("node", "neighbour").agg(F.min("length").alias("length"))
 
-def _both_ways(links: DataFrame) -> DataFrame:
-    return links.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)", "length")
 
+def _shortest(paths: DataFrame) -> DataFrame:
+    best = F.min(F.struct(*paths.drop("node").columns)).alias("best")
+    return paths.groupBy("node").agg(best).select("node", "best.*")
 
-def _extend_paths(reached: DataFrame, steps: DataFrame) -> DataFrame:
-    offers = lookup(steps, reached.where("improved"), ["node"]).selectExpr(
-        "neighbour AS node", "hops + length AS hops", "origin", "improved"
+
+def _extend_paths(frontier: DataFrame, known: DataFrame, steps: DataFrame) -> DataFrame:
+    """The paths one step beyond the frontier that beat all known ones to their nodes."""
+    offers = lookup(steps, frontier, ["node"]).selectExpr(
+        "neighbour AS node", "hops + length AS hops", "origin", "true AS is_new"
     )
     # False sorts first, so a known path beats an offer that is merely as good.
-    known = reached.withColumn("improved", F.lit(False))
-    best = F.min(F.struct("hops", "origin", "improved")).alias("best")
-    return known.unionByName(offers).groupBy("node").agg(best).select("node", "best.*")
-
-
-def _bridge_nodes(steps: DataFrame, longest_path: int) -> DataFrame:
-    """Link each node's smallest neighbour to its greatest, by the path through the node."""
-    step = F.struct("neighbour", "length")
-    bridges = (
-        steps.groupBy("node")
-        .agg(F.min(step).alias("low"), F.max(step).alias("high"))
-        .selectExpr("low.neighbour", "high.neighbour", "low.length + high.length")
-        .toDF("a", "b", "length")
+    rivals = known.withColumn("is_new", F.lit(False)).unionByName(offers)
+    return _shortest(rivals).where("is_new").drop("is_new")
+
+
+def _contract(core: DataFrame) -> tuple[DataFrame, DataFrame] | tuple[None, None]:
+    """Bypass thin nodes, no two of them neighbours: the shortcuts, and the graph that is left.
+
+    Both are None if no node is thin.
+    """
+    few = top_per_group(core, ["node"], ["neighbour"], _BYPASS_DEGREE + 1, "place")
+    thin = (
+        few.groupBy("node")
+        .agg(F.sort_array(F.collect_list(F.struct("neighbour", "length"))).alias("steps"))
+        .where(F.size("steps") <= _BYPASS_DEGREE)
+    )
+    # Each thin node bids for itself and its neighbours, and goes if its own bid is the lowest.
+    bid = F.struct(F.size("steps"), F.xxhash64("node", "steps"), "node", "steps")
+    bypassed = materialize(
+        thin.select(F.explode(F.array_append("steps.neighbour", F.col("node"))).alias("at"), "*")
+        .groupBy("at")
+        .agg(F.min(bid).alias("bid"))
+        .where("at = bid.node")
+        .select("bid.node", "bid.steps")
+    )
+    if bypassed.isEmpty():
+        return None, None
+    spokes = bypassed.withColumn("step", F.explode("steps"))
+    shortcuts = (
+        spokes.withColumn("other", F.explode("steps"))
+        .selectExpr("step.neighbour", "other.neighbour", "step.length + other.length")
+        .toDF(*core.columns)
+        .where("node != neighbour")
     )
-    return _both_ways(bridges.where((F.col("a") != F.col("b")) & (F.col("length") <= longest_path)))
+    # A length of zero undercuts a real step, and so marks it for removal.
+    removed = spokes.selectExpr("stack(2, node, step.neighbour, step.neighbour, node)", "0L")
+    left = _shortest_steps(core.union(shortcuts).union(removed)).where("length > 0")
+    return shortcuts, materialize(left)

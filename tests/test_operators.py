@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from patchfirst.functions.hashing import digest
+from patchfirst.operators import graph, near_matches
 from patchfirst.operators import lookup as lookups
 from patchfirst.operators.graph import connected_components, nearest_origins
 from patchfirst.operators.latest import latest_per_key
@@ -95,6 +96,14 @@ def test_rank_restarts_in_each_group(spark, either_join):
     assert rows(top, "team", "rank", "id") == [row for row in expected if row[1] <= 3]
 
 
+def test_a_large_limit_is_also_applied_before_a_group_meets(spark):
+    hot = spark.range(0, 9000, 1, 6).selectExpr("id", "if(id % 9 = 0, 'small', NULL) AS team")
+    top = top_per_group(hot, ["team"], [F.desc("id")], 1200, "rank")
+    assert "_share" in top._jdf.queryExecution().executedPlan().toString()
+    extents = top.groupBy("team").agg(F.max("rank"), F.min("id"))
+    assert rows(extents) == [(None, 1200, 7651), ("small", 1000, 0)]
+
+
 @pytest.mark.parametrize("within", [[], ["team"]])
 def test_running_totals_equal_a_loop(spark, within):
     table = frame(spark, SCORED_DDL, SCORED)
@@ -179,11 +188,26 @@ def test_nearest_origins_equal_a_search(spark):
     for origin in origins:
         for node, hops in distances(links, origin).items():
             expected[node] = min(expected.get(node, (hops, origin)), (hops, origin))
-    graph = frame(spark, "a int, b int", links)
-    found = nearest_origins(graph, frame(spark, "n int", zip(origins)))
+    found = nearest_origins(frame(spark, "a int, b int", links), frame(spark, "n int", zip(origins)))
     assert {node: (hops, origin) for node, hops, origin in rows(found)} == expected
 
 
+def test_long_chains_take_few_passes_whatever_hangs_from_them(spark, monkeypatch):
+    """One chain has a lower and a higher leaf at each node; in the other, nodes name two before."""
+    links = [(n, other) for n in range(1000) for other in (n + 1, -1 - n, 5000 + n)]
+    links += [(n, n + step) for n in range(10_000, 10_600) for step in (1, 2)]
+    expected = {n: (n, 0) for n in range(1001)}
+    expected |= {leaf: (n + 1, 0) for n in range(1000) for leaf in (-1 - n, 5000 + n)}
+    expected |= {10_000 + n: ((n + 1) // 2, 10_000) for n in range(602)}
+
+    passes, extend = [], graph._extend_paths
+    monkeypatch.setattr(graph, "_extend_paths", lambda *tables: passes.append(1) or extend(*tables))
+    origins = frame(spark, "n int", [(0,), (10_000,)])
+    found = nearest_origins(frame(spark, "a int, b int", links), origins)
+    assert {node: (hops, origin) for node, hops, origin in rows(found)} == expected
+    assert len(passes) <= 48
+
+
 def is_one_edit(a: str, b: str) -> bool:
     short, long = sorted((a, b), key=len)
     if len(short) == len(long):
@@ -191,7 +215,18 @@ def is_one_edit(a: str, b: str) -> bool:
     return any(long[:at] + long[at + 1 :] == short for at in range(len(long)))
 
 
-def test_one_edit_links_connect_what_all_pairs_would(spark):
+def test_very_long_texts_are_linked_across_one_edit_only(spark):
+    long = "".join(Random(7).choices("abcé", k=30_000))
+    texts = [long, long[:127] + long[128:], long[:29_000] + "!" + long[29_001:], f"?{long}?"]
+    table = frame(spark, "text string", zip(texts))
+    number_of = {key: texts.index(text) for key, text in rows(table.select(digest("text"), "text"))}
+    links = [(number_of[a], number_of[b]) for a, b in rows(one_edit_links(table, "text"))]
+    assert distances(links, 0) == {0: 0, 1: 1, 2: 1}
+
+
+@pytest.mark.parametrize("block_length", [1, 2, 128])
+def test_one_edit_links_connect_what_all_pairs_would(spark, monkeypatch, block_length):
+    monkeypatch.setattr(near_matches, "BLOCK_LENGTH", block_length)
     every = ["".join(letters) for size in (3, 4, 5) for letters in product("a:1𝒜", repeat=size)]
     texts = Random(2).sample(every, 90)
     table = frame(spark, "text string", zip(texts))
