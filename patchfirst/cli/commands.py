@@ -60,7 +60,7 @@ def refresh(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.incremental:
         refresh_incrementally(house, args.landing, args.run_time)
     else:
-        run_refresh(house, args.landing, args.run_time, args.layers)
+        run_refresh(house, args.landing, args.run_time, args.layers, args.keep_unknown)
     return house.read(tables.RULE_METRICS)
 
 
@@ -91,7 +91,7 @@ def describe(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def sql(spark: SparkSession, args: Namespace) -> DataFrame:
     house = _existing(spark, args)
-    optional = (tables.RULE_METRICS, *_HISTORY_TABLES)
+    optional = (tables.RULE_METRICS, tables.UNKNOWN_FIELDS, tables.KEV_FIXES, *_HISTORY_TABLES)
     house.create(*(table for table in optional if house.folder.exists(table.subfolder)))
     return spark.sql(args.statement)
 

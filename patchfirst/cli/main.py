@@ -61,6 +61,9 @@ def _parser() -> ArgumentParser:
     how = refresh.add_mutually_exclusive_group()
     how.add_argument("--incremental", action="store_true", help="read only new files")
     how.add_argument("--layers", nargs="+", choices=LAYERS, default=LAYERS, help="rebuild these")
+    refresh.add_argument(
+        "--keep-unknown", action="store_true", help="keep unexpected columns in a full refresh too"
+    )
 
     command("history", "bring the entry and score histories up to date", in_house)
 

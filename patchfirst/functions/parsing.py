@@ -58,6 +58,12 @@ def guess_date(text: Column) -> Column:
     return F.coalesce(year_first, _rewritten(text, _MONTH_FIRST, "$3-$1-$2")).try_cast("date")
 
 
+def is_ambiguous_date(text: Column) -> Column:
+    """Whether a date with slashes is another day when read day first, as 03/04/2025 is."""
+    first, second = (F.regexp_extract(text, _MONTH_FIRST, part).try_cast("int") for part in (1, 2))
+    return ((first != second) & (F.greatest(first, second) <= 12)).eqNullSafe(True)
+
+
 def _rewritten(text: Column, pattern: str, replacement: str) -> Column:
     return F.when(text.rlike(pattern), F.regexp_replace(text, pattern, replacement))
 

@@ -36,6 +36,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     return (total or 0) <= BROADCAST_BYTES
 
 
+def could_broadcast(rows: int, fields: int) -> bool:
+    """Whether a table of this shape would fit a broadcast if all its values were short."""
+    return rows * fields * _BYTES_PER_FIELD <= BROADCAST_BYTES
+
+
 def _variable_bytes(field: StructField) -> Column:
     if isinstance(field.dataType, (StringType, BinaryType, ArrayType, MapType, StructType)):
         return F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from patchfirst.functions.dates import instant
 from patchfirst.plans.feeds import Feed
-from patchfirst.plans.tables import BATCH_ID, RESCUED_FIELDS
+from patchfirst.plans.tables import BATCH_ID, RESCUED_FIELDS, UNKNOWN_FIELDS
+from patchfirst.runtime.scratch import staged
 from patchfirst.sinks.copies import read_mark, write_mark
 from patchfirst.sinks.lakehouse import Lakehouse
 from patchfirst.sinks.table import SchemaDriftError, Table
@@ -20,13 +21,14 @@ from patchfirst.sources.files import Folder
 from patchfirst.sources.landing import LandedFiles
 
 
-def _stamped_records(files: LandedFiles, run_time: datetime) -> DataFrame:
+def stamped_records(files: LandedFiles, run_time: datetime) -> DataFrame:
+    """The files' records, with the run time as ``ingested_at``."""
     return files.records().withColumn("ingested_at", instant(run_time))
 
 
 def landed_records(landing: Folder, feed: Feed, run_time: datetime) -> DataFrame:
     """The raw records of all of a feed's landed files, with the columns of its bronze table."""
-    return feed.bronze.pick(_stamped_records(LandedFiles.find(landing, feed.files), run_time))
+    return feed.bronze.pick(stamped_records(LandedFiles.find(landing, feed.files), run_time))
 
 
 def replace(house: Lakehouse, feed: Feed, raw: DataFrame) -> None:
@@ -35,11 +37,22 @@ def replace(house: Lakehouse, feed: Feed, raw: DataFrame) -> None:
     write_mark(house.folder, feed.bronze, f"full-{uuid.uuid4().hex}")
 
 
-def ingest(house: Lakehouse, feed: Feed, landing: Folder, run_time: datetime) -> DataFrame:
-    """Replace a feed's bronze table with all of its landed records, and return it."""
+def ingest(
+    house: Lakehouse, feed: Feed, landing: Folder, run_time: datetime, keep_unknown: bool = False
+) -> DataFrame:
+    """Replace a feed's bronze table with all of its landed records, and return it.
+
+    With ``keep_unknown``, the feed's part of ``UNKNOWN_FIELDS`` is replaced too, even by no rows.
+    """
     if stored_table(house, feed) != feed.bronze:
         raise SchemaDriftError(f"bronze.{feed.bronze.name} takes only incremental loads")
-    replace(house, feed, landed_records(landing, feed, run_time))
+    records = stamped_records(LandedFiles.find(landing, feed.files), run_time)
+    if keep_unknown:
+        records = staged(feed.bronze.pick(records, "unknown_fields"))
+        unknown = records.select("source_file", feed.raw_id, F.inline("unknown_fields"))
+        unknown = unknown.toDF(*UNKNOWN_FIELDS.data_column_names)
+        house.replace_partition(UNKNOWN_FIELDS, feed.name, unknown)
+    replace(house, feed, feed.bronze.pick(records))
     return house.read(feed.bronze)
 
 
@@ -53,7 +66,7 @@ def append(
 ) -> None:
     """Store the files' records as one batch of the feed's ledger, replacing an earlier attempt."""
     table = ledger(feed)
-    records = _stamped_records(files, run_time).select(*table.data_column_names)
+    records = stamped_records(files, run_time).select(*table.data_column_names)
     house.replace_partition(table, batch_id, records)
     write_mark(house.folder, table, str(batch_id))
 

@@ -1,8 +1,8 @@
 """The two feeds, described as data: their files, fields, order of precedence and quality rules."""
 
 import json
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -34,13 +34,14 @@ class Field:
     """A typed column and the raw column that it comes from.
 
     A key field decides which records compete, so it is converted for every record. The others are
-    converted only for the winners.
+    converted only for the winners. An essential field is part of every view, whatever the rules.
     """
 
     name: str
     source: str
     convert: Callable[[Column], Column] | None = None
     is_key: bool = False
+    is_essential: bool = False
 
 
 @dataclass(frozen=True)
@@ -61,6 +62,7 @@ class Feed:
     bronze: Table
     silver: Table
     quarantine: Table
+    fixes: Table | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -95,7 +97,7 @@ class Feed:
         return replace(self, rules=(*self.rules, *rules))
 
     def only(self, *columns: str) -> "Feed":
-        """The same feed, yielding just these typed columns, its keys and what drop rules judge.
+        """The feed with just these columns, its keys and essentials, and what drop rules judge.
 
         Spark cannot prune columns that records are ordered by. But tie-breakers after the last
         wanted one only choose among records that look the same, so they need not be read.
@@ -105,7 +107,7 @@ class Feed:
             raise ValueError(f"Feed {self.name} has no columns {sorted(unknown)}")
         strict = replace(self, rules=self.drop_rules)
         wanted = {*columns, *strict.judged_columns}
-        fields = tuple(field for field in self.fields if field.is_key or field.name in wanted)
+        fields = tuple(f for f in self.fields if f.is_key or f.is_essential or f.name in wanted)
         sources = {field.source for field in fields}
         needed = [at for at, name in enumerate(self.tie_breakers, start=1) if name in sources]
         tie_breakers = self.tie_breakers[: max(needed, default=0)]
@@ -161,7 +163,7 @@ KEV = Feed(
         Field("vendor_project", "vendorproject", clean_text),
         Field("product", "product", clean_text),
         Field("vulnerability_name", "vulnerabilityname", clean_text),
-        Field("date_added", "dateadded", parse_date),
+        Field("date_added", "dateadded", parse_date, is_essential=True),
         Field("short_description", "shortdescription", clean_text),
         Field("required_action", "requiredaction", clean_text),
         Field("due_date", "duedate", parse_date),
@@ -186,6 +188,7 @@ KEV = Feed(
     bronze=tables.KEV_RAW,
     silver=tables.KEV_SILVER,
     quarantine=tables.KEV_QUARANTINE,
+    fixes=tables.KEV_FIXES,
 )
 
 EPSS = Feed(
@@ -193,7 +196,7 @@ EPSS = Feed(
     files=FileFormat("epss", "*.csv*", _EPSS_RAW_NAMES, has_preamble=True),
     fields=(
         Field("cve_id", "cve", normalize_cve_id, is_key=True),
-        Field("epss_score", "epss", parse_number),
+        Field("epss_score", "epss", parse_number, is_essential=True),
         Field("epss_percentile", "percentile", parse_number),
         Field("score_date", "score_date", parse_date, is_key=True),
         Field("model_version", "model_version"),
@@ -215,16 +218,34 @@ EPSS = Feed(
 FEEDS = (KEV, EPSS)
 
 RULES_FILE = "rules.json"
+_KEEPS_BUILT_IN = "built_in"
 
 
 def with_own_rules(feed: Feed, folder: Folder) -> Feed:
-    """The feed with the further rules that a lakehouse's folder holds for it in ``RULES_FILE``.
+    """The feed with the rules that a lakehouse's folder holds for it in ``RULES_FILE``.
 
-    That file maps a feed's name to a list of objects with the fields of a ``Rule``. Lying beside
-    the tables, it makes every job judge their records alike.
+    That file maps a feed's name to a list of objects with the fields of a ``Rule``. They follow the
+    built-in rules, or replace them if ``built_in`` is false. Lying beside the tables, the file
+    makes every job judge their records alike.
     """
-    rules = json.loads(folder.read_text(RULES_FILE) or "{}")
-    unknown = set(rules) - {known.name for known in FEEDS}
+    return _with_listed_rules(feed, json.loads(folder.read_text(RULES_FILE) or "{}"))
+
+
+def replace_rules(folder: Folder, rules: Mapping[str, Sequence[Rule]]) -> None:
+    """Make these rules, listed by the name of their feed, the only ones of a lakehouse."""
+    content = {name: [asdict(rule) for rule in listed] for name, listed in rules.items()}
+    content[_KEEPS_BUILT_IN] = False
+    for feed in FEEDS:
+        _with_listed_rules(feed, content)
+    folder.write_text(RULES_FILE, json.dumps(content, indent=2))
+
+
+def _with_listed_rules(feed: Feed, content: Mapping) -> Feed:
+    unknown = set(content) - {_KEEPS_BUILT_IN, *(known.name for known in FEEDS)}
     if unknown:
-        raise ValueError(f"{folder.path_of(RULES_FILE)} names the unknown feeds {sorted(unknown)}")
-    return feed.with_rules(*(Rule(**fields) for fields in rules.get(feed.name, ())))
+        raise ValueError(f"{RULES_FILE} names the unknown feeds {sorted(unknown)}")
+    base = feed if content.get(_KEEPS_BUILT_IN, True) else replace(feed, rules=())
+    ruled = base.with_rules(*(Rule(**fields) for fields in content.get(feed.name, ())))
+    if not ruled.rules:
+        raise ValueError(f"{RULES_FILE} leaves feed {feed.name} without any rule")
+    return ruled

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patchfirst.functions.parsing import normalize_cve_id
-from patchfirst.operators.lookup import fits_broadcast
+from patchfirst.operators.lookup import could_broadcast, fits_broadcast
 from patchfirst.operators.shaping import evaluate_once, is_small
 from patchfirst.plans.feeds import Feed
 from patchfirst.runtime.scratch import materialize
@@ -36,6 +36,9 @@ def without_superseded(feed: Feed, scan: DataFrame) -> DataFrame:
     time = field.convert(dump) if field.convert else dump
     newest = scan.select(dump).distinct().agg(F.max_by(dump, time)).scalar()
     current = _with_id(feed, scan.where(dump == newest)).select("cve_id", dump.alias("newest"))
+    # Estimating the ids takes no shuffle, and spares one where they are far too many.
+    if not could_broadcast(current.agg(F.approx_count_distinct("cve_id")).first()[0], fields=2):
+        return scan
     current = materialize(current.distinct())
     if not fits_broadcast(current):
         return scan

@@ -1,18 +1,20 @@
 """The refresh jobs, run on a data extract. Each publishes into a temporary namespace of its own."""
 
 from datetime import date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from patchfirst.datasets import AS_OF, RUN_TIME, Extract, open_dataset
 from patchfirst.functions.dates import day_of, midnight_of
-from patchfirst.plans import bronze, gold, repair, silver, tables
-from patchfirst.plans.feeds import EPSS, KEV, Feed
+from patchfirst.plans import bronze, fixes, gold, repair, silver, tables
+from patchfirst.plans.feeds import EPSS, FEEDS, KEV, Feed
 from patchfirst.plans.refresh import run_refresh
 from patchfirst.runtime.scratch import scratch_folder
 from patchfirst.runtime.threads import concurrently
 from patchfirst.sinks import governance
 from patchfirst.sinks.lakehouse import Lakehouse
+from patchfirst.sources.landing import LandedFiles
 
 
 def daily_refresh(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
@@ -40,6 +42,41 @@ def daily_refresh_restart(
     return governance.table_inventory(house, tables.PUBLISHED)
 
 
+def refresh_rescued_fields(
+    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Run the daily job and return the stored values of the columns that it did not expect."""
+    house = Lakehouse.temporary(spark)
+    run_refresh(house, Extract(spark, data_dir).landing().path, run_time, keep_unknown=True)
+    return house.read(tables.UNKNOWN_FIELDS)
+
+
+def corrected_refresh(
+    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Carry analysts' fixes through two refreshes, and return the patch order with its repairs.
+
+    The first takes in the records loaded so far, and the second merges the landed files into it.
+    """
+    extract, house = Extract(spark, data_dir), Lakehouse.temporary(spark)
+    fixes.store(house, extract.table("kev_fixes"))
+
+    def first_run(feed: Feed) -> None:
+        silver.refresh(house, feed, extract.contenders(feed), run_time)
+
+    def second_run(feed: Feed) -> None:
+        files = LandedFiles.find(extract.landing(feed), feed.files)
+        loaded = extract.records(feed)
+        namesakes = loaded.where(loaded.source_file.isin(list(files.paths)))
+        raw = namesakes.union(feed.bronze.pick(bronze.stamped_records(files, run_time)))
+        silver.merge(house, feed, raw, run_time, has_whole_files=True)
+
+    for run in (first_run, second_run):
+        concurrently(spark, *(partial(run, feed) for feed in FEEDS))
+        gold.publish(house, day_of(run_time))
+    return repair.ranking_with_repairs(house)
+
+
 def kev_bronze_ingest(
     spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
 ) -> DataFrame:

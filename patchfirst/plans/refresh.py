@@ -16,13 +16,18 @@ LAYERS = ("bronze", "silver", "gold")
 
 
 def run_refresh(
-    house: Lakehouse, landing_path: str, run_time: datetime, layers: Collection[str] = LAYERS
+    house: Lakehouse,
+    landing_path: str,
+    run_time: datetime,
+    layers: Collection[str] = LAYERS,
+    keep_unknown: bool = False,
 ) -> None:
     """Replace the tables of the given layers, each layer from the stored one before it.
 
     Bad rows are quarantined and never stop the job. No table depends on its own earlier content,
     so a run that ended early needs no clean-up: run it again. ``run_time`` stamps loaded and
     rejected rows, and its UTC day is the one on which ages and deadlines are judged.
+    ``keep_unknown`` also stores the values of unexpected columns, in ``bronze.unknown_fields``.
     """
     unknown = set(layers) - set(LAYERS)
     if unknown:
@@ -31,7 +36,7 @@ def run_refresh(
 
     def refresh_feed(feed: Feed) -> None:
         if "bronze" in layers:
-            bronze.ingest(house, feed, landing, run_time)
+            bronze.ingest(house, feed, landing, run_time, keep_unknown)
         if "silver" in layers:
             raw = house.read(bronze.stored_table(house, feed))
             if pruning.pays_off(raw):

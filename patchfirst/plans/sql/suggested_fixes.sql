@@ -17,7 +17,14 @@ guessed AS (
         try_strptime(
             regexp_extract(raw_values[4], '(?s)^\+\s*([\d/-]+)(?:[T\s].*)?$', 1),
             ['%Y-%m-%d', '%m/%d/%Y']
-        )::DATE AS reread
+        )::DATE AS reread,
+        contains(raw_values[4], '/') AND day(reread) <= 12 AND day(reread) <> month(reread)
+            AS is_ambiguous,
+        CASE
+            WHEN reread IS NOT NULL AND NOT is_ambiguous THEN 'reread'
+            WHEN earlier_date IS NOT NULL THEN 'earlier_record'
+            ELSE 'assumed_month_first'
+        END AS basis
     FROM records
     LEFT JOIN earlier USING (cve_id)
     WHERE place = 1 AND NOT is_valid
@@ -25,7 +32,10 @@ guessed AS (
 SELECT
     cve_id AS cveid,
     if(has_valid_id, NULL, guessed_id) AS new_cveid,
-    if(date_added IS NULL, coalesce(reread, earlier_date)::VARCHAR, NULL) AS new_dateadded,
-    if(date_added IS NULL, if(reread IS NULL, 'earlier_record', 'reread'), NULL) AS date_basis
+    if(date_added IS NULL, if(basis = 'earlier_record', earlier_date, reread)::VARCHAR, NULL)
+        AS new_dateadded,
+    if(date_added IS NULL, basis, NULL) AS date_basis,
+    count(*) OVER (PARTITION BY guessed_id) > 1
+        OR guessed_id IN (SELECT cve_id FROM records WHERE place = 1 AND is_valid) AS collides
 FROM guessed
 WHERE guessed_id IS NOT NULL AND coalesce(date_added, reread, earlier_date) IS NOT NULL

@@ -3,6 +3,7 @@
 from patchfirst.sinks.governance import Tags
 from patchfirst.sinks.table import Declared, Table
 
+SOURCE = Declared("source", "string", "The feed: kev or epss.")
 SOURCE_FILE = Declared("source_file", "string", "The record's file, below the landing folder.")
 FILE_MODIFIED_AT = Declared("file_modified_at", "timestamp", "When that file was last modified.")
 INGESTED_AT = Declared("ingested_at", "timestamp", "Run time of the job that loaded the file.")
@@ -149,7 +150,7 @@ RULE_METRICS = Table(
     "rule_metrics",
     "Passes and failures of every quality rule over each feed's newest records.",
     (
-        Declared("source", "string", "The feed: kev or epss."),
+        SOURCE,
         Declared("rule", "string", "The rule's name."),
         Declared("severity", "string", "drop if failing rows are quarantined, otherwise warn."),
         Declared("passed", "bigint", "Rows that meet the rule."),
@@ -157,6 +158,31 @@ RULE_METRICS = Table(
     ),
     partitioned_by=("source",),
 )
+KEV_FIXES = Table(
+    "ops",
+    "kev_fixes",
+    "Every correction that analysts have submitted for quarantined catalog records.",
+    (
+        Declared("fix_id", "bigint", "The ticket's number."),
+        Declared("cveid", "string", "The id of the record to correct, in any spelling."),
+        Declared("new_cveid", "string", "The id to give it; null for no change."),
+        Declared("new_dateadded", "string", "The added date to give it; null for no change."),
+        Declared("submitted_at", "timestamp", "When it was submitted; a record's latest counts."),
+    ),
+)
+UNKNOWN_FIELDS = Table(
+    "bronze",
+    "unknown_fields",
+    "The filled values of the columns that the last full load found but did not expect.",
+    (
+        SOURCE,
+        SOURCE_FILE,
+        Declared("raw_id", "string", "The record's id, as delivered."),
+        Declared("column_name", "string", "The column's name, as its file's header spells it."),
+        Declared("column_value", "string", "The value, as delivered."),
+    ),
+    partitioned_by=("source",),
+)
 
 GOLD = (RISK_RANKING, VENDOR_SUMMARY)
 PUBLISHED = (KEV_RAW, EPSS_RAW, KEV_SILVER, EPSS_SILVER, KEV_QUARANTINE, EPSS_QUARANTINE, *GOLD)

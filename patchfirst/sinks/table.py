@@ -66,9 +66,9 @@ class Table:
         levels = (*self.partitioned_by, column.name)
         return replace(self.with_columns(column), partitioned_by=levels)
 
-    def pick(self, rows: DataFrame) -> DataFrame:
-        """The declared columns of rows that may have more, in the declared order."""
-        return rows.selectExpr(*(f"`{name}`" for name in self.column_names))
+    def pick(self, rows: DataFrame, *others: str) -> DataFrame:
+        """Of rows that may have more columns, the declared ones in order and then ``others``."""
+        return rows.selectExpr(*(f"`{name}`" for name in (*self.column_names, *others)))
 
     def check(self, rows: DataFrame) -> None:
         """Refuse rows whose columns are not exactly the declared ones."""

@@ -10,7 +10,7 @@ from patchfirst.sinks.governance import Tags
 from patchfirst.sinks.lakehouse import Lakehouse
 from patchfirst.sinks.table import Declared, SchemaDriftError, Table
 from tests.builders import frame
-from tests.support import rows
+from tests.support import rows, rows_in_order
 
 AWKWARD = "it's \\n ${spark.app.name} {x}; é"
 NOTES = Table(
@@ -45,6 +45,14 @@ def test_replacing_rows_keeps_comments_and_tags(spark, house):
     ]
 
 
+def test_tags_are_listed_by_table_then_column_then_name(house):
+    for table in (SHELVED, NOTES):
+        tags = {"shelf": {"b": "1", "a": "2"}, "note": {"z": "3"}}
+        governance.apply_tags(house, Tags(table, on_columns=tags))
+    listed = rows_in_order(governance.column_tags(house, [SHELVED, NOTES]))
+    assert len(listed) == 6 and listed == sorted(listed)
+
+
 @pytest.mark.parametrize("table", [NOTES, SHELVED], ids=["plain", "partitioned"])
 def test_a_failed_write_leaves_the_last_good_table(spark, house, table):
     failing = spark.range(0, 9, 1, 3).selectExpr(

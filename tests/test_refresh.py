@@ -132,6 +132,25 @@ def test_running_again_after_a_failure_repairs_everything(refreshed, landing, ho
     assert contents(house) == contents(refreshed)
 
 
+def test_a_dump_that_lost_its_line_breaks_does_not_stop_the_run(house, tmp_path):
+    land(tmp_path, "kev/a.csv", "cveID,dateAdded", f"{cve(1)},2026-01-01," * 50_000)
+    land(tmp_path, "epss/a.csv", *score_file(1, f"{cve(1)},0.5,0.5," * 50_000))
+    run_refresh(house, str(tmp_path), RUN_TIME)
+    assert rows(house.read(tables.RISK_RANKING), "cve_id", "epss_score") == [(cve(1), 0.5)]
+
+
+def test_unknown_columns_are_kept_beside_unchanged_tables(house, tmp_path):
+    def unknown_fields() -> list:
+        run_refresh(house, str(tmp_path), RUN_TIME, layers=["bronze"], keep_unknown=True)
+        assert house.read(KEV.bronze).columns == KEV.bronze.column_names
+        return rows(house.read(tables.UNKNOWN_FIELDS), "raw_id", "column_name", "column_value")
+
+    land(tmp_path, "kev/a.csv", "cveID,a=b", "A,c=d", "A,c=d", ", x", "B,")
+    assert unknown_fields() == [(None, "a=b", " x"), ("A", "a=b", "c=d"), ("A", "a=b", "c=d")]
+    land(tmp_path, "kev/a.csv", "cveID", "A")
+    assert unknown_fields() == []
+
+
 def test_an_empty_landing_folder_gives_empty_tables(house, tmp_path):
     run_refresh(house, str(tmp_path), RUN_TIME)
     assert rows(governance.table_inventory(house, tables.PUBLISHED), "row_count") == [(0,)] * 8
@@ -163,6 +182,7 @@ def test_a_lakehouse_has_rules_of_its_own_in_every_job(spark, house, landing):
     ("rules", "complaint"),
     [
         ({"typo": []}, "unknown feeds"),
+        ({"built_in": False}, "without any rule"),
         ({"kev": [{"name": "valid_cve_id", "condition": "true"}]}, "repeat a name"),
     ],
 )
@@ -188,6 +208,33 @@ def test_merging_moves_ids_both_ways_and_is_safe_to_repeat(spark, house, monkeyp
     assert rows(house.read(EPSS.quarantine), "cve_id", "quarantined_at") == [(cve(1), RUN_TIME)]
 
 
+def test_a_file_merged_in_two_parts_is_settled_by_value(spark, house):
+    first, second = score(cve(1), 1, 0.1), score(cve(1), 1, 0.9)
+    silver.refresh(house, EPSS, epss_raw(spark, first), RUN_TIME)
+    merged = silver.merge(house, EPSS, epss_raw(spark, first, second), LATER, has_whole_files=True)
+    assert rows(merged, "epss_score") == [(0.9,)]
+
+
+def test_suggestions_prefer_history_to_a_doubtful_date_and_mark_collisions(spark):
+    raw = kev_raw(
+        spark,
+        *(entry(cve(number), dateadded="2025-04-03") for number in (1, 2, 4)),
+        entry(cve(1), 2, dateadded="03/04/2025"),
+        entry(cve(2), 2, dateadded="04/13/2025"),
+        entry(cve(3), 2, dateadded="03/04/2025"),
+        *map(entry, ["CVE_2026_0004", "2026-0005", "CVE 2026 0005", "2026-0006"]),
+    )
+    assert rows(repair.suggest_fixes(raw)) == [
+        ("2026-0005", cve(5), None, None, True),
+        ("2026-0006", cve(6), None, None, False),
+        ("CVE 2026 0005", cve(5), None, None, True),
+        (cve(1), None, "2025-04-03", "earlier_record", False),
+        (cve(2), None, "2025-04-13", "reread", False),
+        (cve(3), None, "2025-03-04", "assumed_month_first", False),
+        ("CVE_2026_0004", cve(4), None, None, True),
+    ]
+
+
 def test_suggested_fixes_restore_records_once(spark, house):
     raw = kev_raw(
         spark,
