@@ -29,10 +29,7 @@ AS_OF = RUN_TIME.date()
 
 EXTRACT_SCHEMAS = {
     **{feed.bronze.name: feed.bronze.ddl for feed in FEEDS},
-    "kev_fixes": (
-        "fix_id bigint, cveid string, new_cveid string, new_dateadded string, "
-        "submitted_at timestamp"
-    ),
+    "kev_fixes": tables.KEV_FIXES.ddl,
     "landing_files": "source_file string, file_modified_at timestamp",
     "landing_lines": "source_file string, line_no bigint, line_text string",
 }
@@ -102,11 +99,15 @@ class Dataset(ABC):
         if until:
             # Valid days sort as text, in which form the scan can skip the later ones unread.
             raw = raw.where(raw.score_date <= until.isoformat())
-        return daily_points(raw, columns)
+        return daily_points(raw, columns, self.feed(EPSS)).select(EPSS.only(*columns).columns)
 
     def versions(self) -> DataFrame:
         """Every version of every catalog entry, with the interval in which it held."""
-        return entry_versions(self.raw(KEV))
+        return entry_versions(self.raw(KEV), self.feed(KEV))
+
+    def listed_scores(self, *columns: str) -> DataFrame:
+        """``scores`` for a join to the catalog: those of other ids may be missing."""
+        return self.scores(*columns)
 
     def listed_points(self) -> DataFrame:
         """``points`` for a join to the catalog: those of other ids may be missing."""
@@ -116,7 +117,7 @@ class Dataset(ABC):
         """The trusted catalog entries with their latest scores and ``epss_score_date``."""
         of_catalog = [name for name in columns if name in KEV.columns]
         of_scores = [name for name in columns if name not in KEV.columns]
-        return gold.with_scores(self.catalog(*of_catalog), self.scores(*of_scores))
+        return gold.with_scores(self.catalog(*of_catalog), self.listed_scores(*of_scores))
 
     def aged_entries(self, *columns: str) -> DataFrame:
         """``entries`` with their deadlines, ages and overdue flags."""
@@ -147,12 +148,23 @@ class Extract(Dataset):
     def records(self, feed: Feed) -> DataFrame:
         return self.table(feed.bronze.name)
 
-    def listed_points(self) -> DataFrame:
+    def _listed_records(self) -> DataFrame | None:
+        """The raw scores of the catalog's ids; None if there are too few to be worth pruning."""
         records = self.records(EPSS)
         if not pruning.pays_off(records):
-            return self.points()
+            return None
         listed = materialize(KEV.with_keys(self.records(KEV)).select("cve_id").distinct())
-        return daily_points(pruning.of_ids(EPSS, records, listed), details=())
+        return pruning.of_ids(EPSS, records, listed)
+
+    def listed_scores(self, *columns: str) -> DataFrame:
+        records = self._listed_records()
+        if records is None:
+            return self.scores(*columns)
+        return EPSS.only(*columns).trusted(pruning.without_superseded(EPSS, records))
+
+    def listed_points(self) -> DataFrame:
+        records = self._listed_records()
+        return self.points() if records is None else daily_points(records, details=())
 
     def archive(self, feed: Feed | None = None) -> LandingArchive:
         """The archived landing files, or only those in one feed's subfolder."""

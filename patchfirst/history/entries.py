@@ -12,7 +12,7 @@ from patchfirst.operators.lookup import lookup
 from patchfirst.operators.rules import passes
 from patchfirst.operators.runs import run_starts
 from patchfirst.plans import tables
-from patchfirst.plans.feeds import KEV, VALID_CVE_ID
+from patchfirst.plans.feeds import KEV, VALID_CVE_ID, Feed
 from patchfirst.runtime.scratch import materialize
 from patchfirst.sinks.table import Declared, Table
 
@@ -33,10 +33,10 @@ ENTRY_HISTORY = Table(
 )
 
 
-def sightings(raw: DataFrame) -> DataFrame:
+def sightings(raw: DataFrame, feed: Feed = KEV) -> DataFrame:
     """What each dump validly says of each id, with the dump's time as ``valid_from``."""
-    winners = KEV.winners(KEV.with_keys(raw), per=["file_modified_at"])
-    typed = KEV.with_values(winners).where(KEV.is_valid)
+    winners = feed.winners(feed.with_keys(raw), per=["file_modified_at"])
+    typed = feed.with_values(winners).where(feed.is_valid)
     return typed.select("cve_id", *ATTRIBUTES, F.col("file_modified_at").alias("valid_from"))
 
 
@@ -56,9 +56,9 @@ def versions_of(seen: DataFrame) -> DataFrame:
     )
 
 
-def entry_versions(raw: DataFrame) -> DataFrame:
+def entry_versions(raw: DataFrame, feed: Feed = KEV) -> DataFrame:
     """The versions of all entries. Neither absence from a dump nor a bad record ends one."""
-    return versions_of(sightings(raw))
+    return versions_of(sightings(raw, feed))
 
 
 def ransomware_links(versions: DataFrame) -> DataFrame:

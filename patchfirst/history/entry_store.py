@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from patchfirst.history.entries import ENTRY_HISTORY, entry_versions, sightings, versions_of
 from patchfirst.plans import pruning
-from patchfirst.plans.feeds import KEV
+from patchfirst.plans.feeds import KEV, with_own_rules
 from patchfirst.runtime.scratch import materialize
 from patchfirst.sinks.lakehouse import Lakehouse
 
 
 def publish(house: Lakehouse, raw: DataFrame) -> None:
     """Replace the whole history with the versions in the given raw records."""
-    house.replace(ENTRY_HISTORY, entry_versions(raw))
+    house.replace(ENTRY_HISTORY, entry_versions(raw, with_own_rules(KEV, house.folder)))
 
 
 def take_in(house: Lakehouse, raw: DataFrame, arrived: DataFrame) -> None:
@@ -28,7 +28,7 @@ def take_in(house: Lakehouse, raw: DataFrame, arrived: DataFrame) -> None:
     if oldest is None:
         return
     recent = raw.where(F.col("file_modified_at") >= F.timestamp_micros(F.lit(oldest)))
-    replayed = sightings(pruning.of_ids(KEV, recent, touched))
+    replayed = sightings(pruning.of_ids(KEV, recent, touched), with_own_rules(KEV, house.folder))
     standing = house.read(ENTRY_HISTORY).select(*replayed.columns)
     seen = (
         replayed.withColumn("is_replayed", F.lit(True))
@@ -36,4 +36,4 @@ def take_in(house: Lakehouse, raw: DataFrame, arrived: DataFrame) -> None:
         .join(touched, "cve_id", "left")
         .where("is_replayed = ((valid_from >= since) IS TRUE)")
     )
-    house.replace(ENTRY_HISTORY, materialize(versions_of(seen)))
+    house.replace(ENTRY_HISTORY, versions_of(seen))

@@ -94,7 +94,8 @@ def risk_ranking_as_of(
 
 
 def _daily_entries(data: Dataset) -> DataFrame:
-    return rankings.daily_entries(data.catalog("vendor_project"), data.points())
+    catalog = data.catalog("vendor_project")
+    return rankings.daily_entries(catalog, data.points(), data.listed_points())
 
 
 def daily_rank_history(spark: SparkSession, data_dir: str) -> DataFrame:

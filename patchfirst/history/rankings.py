@@ -48,25 +48,33 @@ def ranking_since(kev_raw: DataFrame, epss_raw: DataFrame, cutoff: datetime) ->
     )
 
 
-def daily_entries(catalog: DataFrame, points: DataFrame) -> DataFrame:
+def daily_entries(
+    catalog: DataFrame, points: DataFrame, listed_points: DataFrame | None = None
+) -> DataFrame:
     """One row per score day and entry listed by then, with its latest score up to that day.
 
     Each point is repeated for the days until the entry's next one, so the many rows of the result
-    arise only after the shuffle.
+    arise only after the shuffle. All ``points`` are needed only for their days, if the points of
+    the catalog's ids can be had more cheaply as ``listed_points``.
     """
-    entries, points = concurrently(
+    # A set of distinct days is bounded by the calendar.
+    entries, calendar = concurrently(
         catalog.sparkSession,
         lambda: materialize(catalog.select("cve_id", "vendor_project", "date_added")),
-        lambda: materialize(points.select("cve_id", "score_date", "epss_score")),
+        lambda: materialize(points.agg(F.sort_array(F.collect_set("score_date")).alias("days"))),
+    )
+    days = calendar.scalar()
+    numbers = calendar.select(F.posexplode("days").alias("days_before", "score_date"))
+    scores = points if listed_points is None else listed_points
+    numbered = scores.select("cve_id", "score_date", "epss_score").join(
+        F.broadcast(numbers), "score_date"
     )
-    # A set of distinct days is bounded by the calendar.
-    days = points.agg(F.sort_array(F.collect_set("score_date"))).scalar()
     # An empty point for each entry covers the days before its first real one.
-    padded = points.unionByName(entries.select("cve_id"), allowMissingColumns=True)
+    padded = numbered.unionByName(entries.select("cve_id"), allowMissingColumns=True)
     first, until = F.col("first_day"), F.col("next_day")
     return (
         padded.join(entries, "cve_id")
-        .withColumn("first_day", F.coalesce(F.array_position(days, F.col("score_date")), F.lit(1)))
+        .withColumn("first_day", F.coalesce("days_before", F.lit(0)) + 1)
         .withColumn("next_day", F.coalesce(F.lead(first).over(series()), F.size(days) + 1))
         .select(
             *entries.columns,

@@ -1,9 +1,10 @@
 """Keep the stored histories of entries and scores in step with the bronze tables.
 
-A finished history carries the mark of the bronze load that it was made from. So readers can tell
-whether it is current, and the next run takes in only what a bronze ledger has gained since.
+A finished history is marked with the bronze load and the rules that it was made from. So readers can
+tell whether it is current, and the next run takes in only what a bronze ledger has gained since.
 """
 
+import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 from patchfirst.history import entry_store, score_store
 from patchfirst.history.entries import ENTRY_HISTORY
 from patchfirst.plans import bronze
-from patchfirst.plans.feeds import EPSS, KEV, Feed
+from patchfirst.plans.feeds import EPSS, KEV, Feed, with_own_rules
 from patchfirst.runtime.threads import concurrently
 from patchfirst.sinks.copies import read_mark, write_mark
 from patchfirst.sinks.lakehouse import Lakehouse
@@ -30,16 +31,25 @@ class StoredHistory:
     publish: Callable[[Lakehouse, DataFrame], None]
     take_in: Callable[[Lakehouse, DataFrame, DataFrame], None]
 
+    def _rules_mark(self, folder: Folder) -> str:
+        rules = with_own_rules(self.feed, folder).drop_rules
+        return hashlib.sha256(repr([rule.condition for rule in rules]).encode()).hexdigest()
+
+    def _made_from(self, folder: Folder) -> str | None:
+        """The last load that it covers; None if it is unfinished or was made under other rules."""
+        rules, _, load = (read_mark(folder, self.table) or "").partition(" ")
+        return load if rules == self._rules_mark(folder) else None
+
     def is_current(self, folder: Folder) -> bool:
         """Whether it covers all records loaded into the lakehouse in this folder."""
-        made_from = read_mark(folder, self.table)
+        made_from = self._made_from(folder)
         return made_from is not None and made_from == bronze.last_load(folder, self.feed)
 
     def refresh(self, house: Lakehouse) -> None:
         """Make it current, with as little work as the form of the bronze table allows."""
         if self.is_current(house.folder):
             return
-        made_from = read_mark(house.folder, self.table)
+        made_from = self._made_from(house.folder)
         load = bronze.last_load(house.folder, self.feed)
         source = bronze.stored_table(house, self.feed)
         raw = house.read(source)
@@ -48,7 +58,7 @@ class StoredHistory:
         else:
             self.publish(house, raw)
         if load:
-            write_mark(house.folder, self.table, load)
+            write_mark(house.folder, self.table, f"{self._rules_mark(house.folder)} {load}")
 
 
 ENTRIES = StoredHistory(KEV, ENTRY_HISTORY, entry_store.publish, entry_store.take_in)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from patchfirst.history.scores import daily_points, score_days
 from patchfirst.plans import tables
+from patchfirst.plans.feeds import EPSS, with_own_rules
 from patchfirst.runtime.scratch import materialize, staged
 from patchfirst.sinks.lakehouse import Lakehouse
 from patchfirst.sinks.table import Table
@@ -23,7 +24,11 @@ SCORE_HISTORY = Table(
 def publish(house: Lakehouse, raw: DataFrame) -> None:
     """Replace the whole history with the points of the given raw records."""
     # Rebalancing gives a day few files, yet lets many tasks share a large one.
-    house.replace(SCORE_HISTORY, daily_points(raw).hint("rebalance", "score_date"))
+    house.replace(SCORE_HISTORY, _points(house, raw).hint("rebalance", "score_date"))
+
+
+def _points(house: Lakehouse, raw: DataFrame) -> DataFrame:
+    return SCORE_HISTORY.pick(daily_points(raw, feed=with_own_rules(EPSS, house.folder)))
 
 
 def take_in(house: Lakehouse, raw: DataFrame, arrived: DataFrame) -> None:
@@ -38,7 +43,7 @@ def take_in(house: Lakehouse, raw: DataFrame, arrived: DataFrame) -> None:
 def _rewrite_days(house: Lakehouse, raw: DataFrame, days: list[date]) -> None:
     # A day has one valid spelling, so the filter can go to the scan as text.
     records = raw.where(F.col("score_date").isin([day.isoformat() for day in days]))
-    house.replace_partitions(SCORE_HISTORY, [(day,) for day in days], daily_points(records))
+    house.replace_partitions(SCORE_HISTORY, [(day,) for day in days], _points(house, records))
 
 
 def backfill(house: Lakehouse, loaded: DataFrame, landed: DataFrame) -> DataFrame:

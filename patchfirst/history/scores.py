@@ -14,17 +14,19 @@ from patchfirst.functions.decimals import exact, round_score
 from patchfirst.functions.parsing import parse_date
 from patchfirst.operators.ranking import top_per_group
 from patchfirst.operators.runs import summarize_runs
-from patchfirst.plans.feeds import EPSS, HIGH_SCORE
+from patchfirst.plans.feeds import EPSS, HIGH_SCORE, Feed
 
 POINT_DETAILS = ("epss_percentile", "model_version", "source_file")
 
 
-def daily_points(raw: DataFrame, details: Sequence[str] = POINT_DETAILS) -> DataFrame:
+def daily_points(
+    raw: DataFrame, details: Sequence[str] = POINT_DETAILS, feed: Feed = EPSS
+) -> DataFrame:
     """The winning record of each id and day, if it is valid; no other record stands in for it.
 
     A reissued file therefore corrects its day. Undated records belong to no day.
     """
-    feed = EPSS.only(*details)
+    feed = feed.only(*details)
     dated = feed.with_keys(raw).where(F.col("score_date").isNotNull())
     return feed.with_values(feed.winners(dated, per=["score_date"])).where(feed.is_valid)
 

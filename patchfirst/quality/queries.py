@@ -11,7 +11,7 @@ from types import MappingProxyType
 from pyspark.sql import DataFrame, SparkSession
 
 from patchfirst.datasets import Extract, open_dataset
-from patchfirst.operators.rules import count_failures
+from patchfirst.operators.rules import Rule, count_failures
 from patchfirst.plans import tables
 from patchfirst.plans.feeds import EPSS, HIGH_SCORE, KEV
 from patchfirst.quality import landing, records, rules, score_feed, sketches
@@ -58,8 +58,10 @@ def custom_quality_rules(
 ) -> DataFrame:
     """Check the patch order against named SQL conditions on any of its columns."""
     details = ("vendor_project", "product", "vulnerability_name", "known_ransomware_use", "cwes")
-    ranking = open_dataset(spark, data_dir, as_of).ranking(*details, "epss_percentile")
-    return rules.check(ranking, conditions).select("cve_id", "failed_rules", "passes")
+    data = open_dataset(spark, data_dir, as_of)
+    needs_rank = any(Rule(*named).mentions("risk_rank") for named in conditions.items())
+    entries = (data.ranking if needs_rank else data.aged_entries)(*details, "epss_percentile")
+    return rules.check(entries, conditions).select("cve_id", "failed_rules", "passes")
 
 
 def rule_failure_alerts(spark: SparkSession, data_dir: str, max_percent: float = 5) -> DataFrame:

@@ -4,8 +4,11 @@ Each job folds its stream into one row of state per id with an aggregate that ne
 repeats affect. So there is no watermark: no record is too late, and state grows with ids rather
 than records. Parquet cannot be updated in place and every dump touches nearly all ids, so each
 batch replaces its table from the complete state, which is also safe to repeat.
+
+State holds whole records, so a job can carry on after the lakehouse's rules have changed.
 """
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -13,7 +16,7 @@ from pyspark.sql import functions as F
 
 from patchfirst.operators.latest import latest_side_by_side
 from patchfirst.plans import gold, tables
-from patchfirst.plans.feeds import EPSS, HIGH_SCORE, KEV
+from patchfirst.plans.feeds import EPSS, HIGH_SCORE, KEV, with_own_rules
 from patchfirst.sinks.lakehouse import Lakehouse
 from patchfirst.sinks.table import Declared, Table
 from patchfirst.streaming.runner import catch_up
@@ -43,15 +46,33 @@ HIGH_SCORE_ALERTS = Table(
         Declared("peak_score", "double", "The highest score of all."),
     ),
 )
+LIVE_ENTRIES = Table(
+    "ops",
+    "live_entries",
+    "What the live vendor summary is made from: each valid entry with its valid score, if any.",
+    (
+        tables.CVE_ID,
+        tables.VENDOR,
+        tables.DATE_ADDED,
+        tables.DUE_DATE,
+        tables.RANSOMWARE,
+        tables.SCORE,
+    ),
+)
+LIVE_VENDOR_SUMMARY = replace(
+    tables.VENDOR_SUMMARY,
+    name="live_vendor_summary",
+    comment="Each vendor's exposure, kept current from streams of raw records.",
+)
 
 
 def update_latest_scores(house: Lakehouse, score_stream: DataFrame) -> DataFrame:
     """Catch up ``LATEST_SCORES`` with a stream of raw score records, and return it."""
-    feed = EPSS.only("epss_percentile", "model_version", "source_file")
+    feed = with_own_rules(EPSS, house.folder)
     latest = feed.latest(score_stream).withColumn("is_valid", feed.is_valid)
 
     def store(rows: DataFrame, _: int) -> None:
-        house.replace(LATEST_SCORES, rows)
+        house.replace(LATEST_SCORES, LATEST_SCORES.pick(rows))
 
     catch_up(house, "latest_scores", latest, store, "complete")
     return house.read(LATEST_SCORES)
@@ -65,9 +86,10 @@ def update_alerts(
     Neither a correction nor a lower score withdraws an alert. Records are folded before they meet
     the catalog, so an id that floods the feed reaches the join as one row.
     """
+    feed = with_own_rules(EPSS, house.folder).only()
     highs = (
-        EPSS.only()
-        .typed(score_stream)
+        feed.typed(score_stream)
+        .where(feed.is_valid)
         .where(F.col("score_date").isNotNull() & F.col("epss_score").between(threshold, 1))
         .groupBy("cve_id")
         .agg(
@@ -87,22 +109,29 @@ def update_alerts(
 def update_vendor_summary(
     house: Lakehouse, catalog_stream: DataFrame, score_stream: DataFrame, as_of: date
 ) -> DataFrame:
-    """Catch up the vendor summary with streams of both feeds' raw records, and return it.
+    """Catch up ``LIVE_VENDOR_SUMMARY`` with streams of both feeds' raw records, and return it.
 
     The streams are not joined: one row of state per id holds its newest record of either feed. The
-    summary is made from those, which retracts whatever a newer record replaced.
+    summary is made from those, which retracts whatever a newer record replaced. It is published
+    even without new records, because deadlines move with the day.
     """
-    catalog, scores = KEV.only("vendor_project", "due_date", "known_ransomware_use"), EPSS.only()
+    catalog, scores = (with_own_rules(feed, house.folder) for feed in (KEV, EPSS))
     newest = latest_side_by_side(
         "cve_id", kev=catalog.with_keys(catalog_stream), epss=scores.with_keys(score_stream)
     )
 
+    def publish() -> None:
+        entries = gold.with_ages(house.read(LIVE_ENTRIES), as_of)
+        house.replace(LIVE_VENDOR_SUMMARY, gold.vendor_exposure(entries))
+
     def store(rows: DataFrame, _: int) -> None:
         scored = scores.with_values(rows.select("cve_id", "kev", "epss.*"), keep=["kev"]).select(
             "cve_id", "kev.*", F.when(scores.is_valid, F.col("epss_score")).alias("epss_score")
         )
         entries = catalog.with_values(scored, keep=["epss_score"]).where(catalog.is_valid)
-        house.replace(tables.VENDOR_SUMMARY, gold.vendor_exposure(gold.with_ages(entries, as_of)))
+        house.replace(LIVE_ENTRIES, LIVE_ENTRIES.pick(entries))
+        publish()
 
-    catch_up(house, "vendor_summary", newest, store, "complete")
-    return house.read(tables.VENDOR_SUMMARY)
+    if not catch_up(house, "vendor_summary", newest, store, "complete"):
+        publish()
+    return house.read(LIVE_VENDOR_SUMMARY)

@@ -3,6 +3,9 @@
 Each batch adds its own partition to a ledger and reads back only the part that it can affect.
 """
 
+from datetime import date
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +13,7 @@ from patchfirst.history import entry_store
 from patchfirst.history.entries import ENTRY_HISTORY
 from patchfirst.history.scores import score_days
 from patchfirst.plans import tables
-from patchfirst.plans.feeds import EPSS, HIGH_SCORE, KEV
+from patchfirst.plans.feeds import EPSS, HIGH_SCORE, KEV, with_own_rules
 from patchfirst.plans.tables import BATCH_ID
 from patchfirst.runtime.scratch import materialize
 from patchfirst.runtime.threads import concurrently
@@ -30,6 +33,7 @@ OBSERVATIONS = Table(
     "epss_observations",
     "Every distinct valid combination of id, day and score, in the batch that first brought it.",
     (tables.CVE_ID, tables.SCORE, tables.SCORE_DATE),
+    partitioned_by=("score_date",),
 ).with_partition(BATCH_ID)
 
 DAILY_STATS = Table(
@@ -96,15 +100,19 @@ def update_daily_stats(
     A redelivered record counts once however late it comes: each batch is checked against the
     stored observations of the days that it mentions.
     """
+    feed = with_own_rules(EPSS, house.folder).only()
+    observed = ["cve_id", "epss_score", "score_date"]
 
     def store(records: DataFrame, batch_id: int) -> None:
-        valid = EPSS.only().typed(records).where(F.col("score_date").isNotNull() & EPSS.is_valid)
-        is_mentioned = F.col("score_date").isin(score_days(records))
-        known = house.read(OBSERVATIONS).where((F.col(BATCH_ID.name) < batch_id) & is_mentioned)
-        fresh = materialize(valid.distinct().join(known, valid.columns, "left_anti"))
+        valid = feed.typed(records).where(F.col("score_date").isNotNull() & feed.is_valid)
+        days = score_days(records)
+        known = earlier_observations(house, days, batch_id)
+        fresh = materialize(valid.select(observed).distinct().join(known, observed, "left_anti"))
+        partitions = [(day, batch_id) for day in days]
+        stamped = fresh.withColumn(BATCH_ID.name, F.lit(batch_id).cast(BATCH_ID.data_type))
         concurrently(
             house.spark,
-            lambda: house.replace_partition(OBSERVATIONS, batch_id, fresh),
+            lambda: house.replace_partitions(OBSERVATIONS, partitions, stamped),
             lambda: house.replace_partition(BATCH_STATS, batch_id, _figures(fresh, threshold)),
         )
         house.replace(DAILY_STATS, _combined(house.read(BATCH_STATS)))
@@ -113,6 +121,12 @@ def update_daily_stats(
     return house.read(DAILY_STATS)
 
 
+def earlier_observations(house: Lakehouse, days: list[date], batch_id: int) -> DataFrame:
+    """What earlier batches stored for some days. No file of another day is listed or opened."""
+    is_earlier = F.col(BATCH_ID.name) < batch_id
+    return house.read(OBSERVATIONS).where(F.col("score_date").isin(days) & is_earlier)
+
+
 def _figures(observations: DataFrame, threshold: float) -> DataFrame:
     return observations.groupBy("score_date").agg(
         F.count("*").alias("observation_count"),
@@ -135,23 +149,24 @@ def _combined(figures: DataFrame) -> DataFrame:
 def route_scores(house: Lakehouse, score_stream: DataFrame) -> DataFrame:
     """Append each raw score record, typed and judged alone, to ``ACCEPTED`` or ``REJECTED``.
 
-    Returns, per file, the records in each of the two tables and those that break each rule.
+    Returns, per file, the records in each of the two tables and those with a bad id or score.
     """
+    feed = with_own_rules(EPSS, house.folder)
 
     def store(records: DataFrame, batch_id: int) -> None:
-        typed = EPSS.typed(records)
+        typed = feed.typed(records)
         concurrently(
             house.spark,
-            lambda: house.replace_partition(ACCEPTED, batch_id, typed.where(EPSS.is_valid)),
-            lambda: house.replace_partition(REJECTED, batch_id, EPSS.rejected(typed)),
+            lambda: house.replace_partition(ACCEPTED, batch_id, typed.where(feed.is_valid)),
+            lambda: house.replace_partition(REJECTED, batch_id, feed.rejected(typed)),
         )
 
     catch_up(house, "score_routing", score_stream, store)
     routed = house.read(ACCEPTED).unionByName(house.read(REJECTED), allowMissingColumns=True)
-    bad_id, bad_score = (F.array_contains("failed_rules", rule.name) for rule in EPSS.drop_rules)
+    broke = partial(F.array_contains, "failed_rules")
     return routed.groupBy("source_file").agg(
         F.count_if(F.isnull("failed_rules")).alias("accepted_count"),
         F.count("failed_rules").alias("rejected_count"),
-        F.count_if(bad_id).alias("bad_id_count"),
-        F.count_if(bad_score).alias("bad_score_count"),
+        F.count_if(broke("valid_cve_id")).alias("bad_id_count"),
+        F.count_if(broke("epss_between_0_and_1")).alias("bad_score_count"),
     )

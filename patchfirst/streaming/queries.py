@@ -5,24 +5,42 @@ started, catches up and stops, so every run but the first resumes from saved pro
 """
 
 from collections.abc import Iterator
+from dataclasses import replace
 from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from patchfirst.datasets import AS_OF, RUN_TIME, Extract
-from patchfirst.plans import tables
-from patchfirst.plans.feeds import EPSS, KEV, Feed
+from patchfirst.functions.dates import day_of
+from patchfirst.history import entry_store, score_store
+from patchfirst.operators.rules import DROP, Rule
+from patchfirst.plans import gold, silver, tables
+from patchfirst.plans.feeds import EPSS, FEEDS, KEV, Feed, replace_rules, with_own_rules
 from patchfirst.runtime.scratch import materialize, scratch_folder
 from patchfirst.runtime.session import sized_shuffles
 from patchfirst.runtime.threads import concurrently
 from patchfirst.sinks.lakehouse import Lakehouse
-from patchfirst.streaming import current, ingest, ledgers
+from patchfirst.streaming import agreement, current, ingest, ledgers
 from patchfirst.streaming.replay import Replay
 
 RECORD_DELIVERIES = 3
 
 
+def _raised(feed: Feed, name: str) -> list[Rule]:
+    return [replace(rule, severity=DROP) if rule.name == name else rule for rule in feed.rules]
+
+
+# A stricter rule set: two warnings become drop rules, and a deadline must lie within a year.
+STRICT_RULES = {
+    KEV.name: [
+        *_raised(KEV, "due_date_after_added"),
+        Rule("due_within_year", "datediff(due_date, date_added) <= 365"),
+    ],
+    EPSS.name: _raised(EPSS, "percentile_between_0_and_1"),
+}
+
+
 def _file_deliveries(extract: Extract, feed: Feed | None = None) -> Iterator[str]:
     """Yield a landing folder's path after its newer files have landed, and after the older ones."""
     archive, landing = extract.archive(feed), scratch_folder(extract.spark, "landing")
@@ -122,3 +140,27 @@ def stream_quarantine_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     for (scores,) in _record_deliveries(Extract(spark, data_dir), EPSS):
         counts = ledgers.route_scores(house, scores)
     return counts
+
+
+def shared_rules_refresh(
+    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Run the refresh, both histories and the live vendor summary under one stricter rule set."""
+    extract, house = Extract(spark, data_dir), Lakehouse.temporary(spark)
+    replace_rules(house.folder, STRICT_RULES)
+
+    def refresh() -> None:
+        for feed in FEEDS:
+            ruled = with_own_rules(feed, house.folder)
+            silver.refresh(house, ruled, extract.contenders(feed), run_time)
+        gold.publish(house, day_of(run_time))
+
+    concurrently(
+        spark,
+        refresh,
+        lambda: entry_store.publish(house, extract.raw(KEV)),
+        lambda: score_store.publish(house, extract.raw(EPSS)),
+    )
+    for catalog, scores in _record_deliveries(extract, KEV, EPSS):
+        current.update_vendor_summary(house, catalog, scores, day_of(run_time))
+    return agreement.by_vendor(house)

@@ -44,11 +44,11 @@ def catch_up(
     stream: DataFrame,
     store: Callable[[DataFrame, int], None],
     output_mode: str = "append",
-) -> None:
+) -> bool:
     """Call ``store(rows, batch id)`` for all input that the job has not finished yet, then stop.
 
     Progress is saved beside the tables, under the job's name. A batch that failed is offered again
-    with the same rows and id, so ``store`` must be safe to repeat.
+    with the same rows and id, so ``store`` must be safe to repeat. Returns whether any batch ran.
     """
     with _CALLBACK_SETUP:
         writer = stream.writeStream.foreachBatch(store)
@@ -60,5 +60,6 @@ def catch_up(
     )
     try:
         query.awaitTermination()
+        return any("addBatch" in progress.durationMs for progress in query.recentProgress)
     finally:
         query.stop()

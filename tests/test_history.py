@@ -4,8 +4,9 @@ from patchfirst.datasets import Published
 from patchfirst.history import entries, score_store
 from patchfirst.history.refresh import refresh_histories
 from patchfirst.history.score_store import SCORE_HISTORY
+from patchfirst.operators.rules import Rule
 from patchfirst.plans import bronze
-from patchfirst.plans.feeds import EPSS, FEEDS
+from patchfirst.plans.feeds import EPSS, FEEDS, KEV, replace_rules
 from patchfirst.sinks.copies import Copies
 from patchfirst.streaming.ingest import ingest_new_files
 from tests.builders import cve, day, entry, epss_raw, kev_raw, land, score, score_file, utc
@@ -95,6 +96,25 @@ def test_a_full_load_takes_withdrawn_days_out_of_the_history(spark, house, monke
     assert rows(house.read(SCORE_HISTORY), "score_date") == [(day(2),)]
 
 
+def test_new_rules_make_the_histories_anew(spark, house):
+    data = Published(spark, house.folder.path)
+    bronze.replace(house, KEV, kev_raw(spark, entry(cve(1), 1), entry(cve(1), 2, product="Gate")))
+    scores = epss_raw(spark, score(cve(1), 1, 0.1), score(cve(1), 2, 0.2, percentile="0.5"))
+    bronze.replace(house, EPSS, scores)
+    refresh_histories(house)
+
+    def check(*tables: str) -> None:
+        assert tables_read(data.points()) | tables_read(data.versions()) == set(tables)
+        assert rows(data.points()) == [(cve(1), 0.2, day(2))]
+        assert rows(data.versions(), "version_no", "product") == [(1, "Gate")]
+
+    conditions = {"kev": "product IS NOT NULL", "epss": "epss_percentile IS NOT NULL"}
+    replace_rules(house.folder, {feed: [Rule("filled", text)] for feed, text in conditions.items()})
+    check("epss_raw", "kev_raw")
+    refresh_histories(house)
+    check("epss_history", "kev_history")
+
+
 def test_versions_outlast_bad_records_and_reveal_rollbacks(spark):
     raw = kev_raw(
         spark,

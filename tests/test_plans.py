@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 
 from patchfirst.datasets import Extract
-from patchfirst.history import scores
+from patchfirst.history import rankings, scores
 from patchfirst.operators import ranking, shaping
 from patchfirst.plans import gold, silver
 from patchfirst.plans.feeds import EPSS, KEV
@@ -14,7 +14,8 @@ from patchfirst.reports import vendors
 from patchfirst.sources import landing
 from patchfirst.sources.files import Folder
 from patchfirst.sources.landing import LandedFiles
-from tests.builders import land, score_file
+from patchfirst.streaming import ledgers
+from tests.builders import day, frame, land, score_file
 
 
 @pytest.fixture
@@ -94,3 +95,23 @@ def test_long_score_files_are_staged_but_not_shuffled(spark, tmp_path, plan_of,
     land(tmp_path, "epss/a.csv", *score_file(1, "A,0.5,0.5"))
     plan = plan_of(LandedFiles.find(Folder(spark, str(tmp_path)), EPSS.files).records())
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def test_past_rankings_store_no_points(extract, plan_of, monkeypatch):
+    stored, materialize = [], rankings.materialize
+
+    def recording(rows):
+        stored.extend(rows.columns)
+        return materialize(rows)
+
+    monkeypatch.setattr(rankings, "materialize", recording)
+    plan = plan_of(rankings.daily_entries(extract.catalog("vendor_project"), extract.points()))
+    assert "epss_score" not in stored and "array_position" not in plan
+
+
+def test_a_batch_reads_only_the_observations_of_its_days(spark, house, plan_of):
+    observed = [("A", 0.5, day(number), batch) for number in (1, 2) for batch in (0, 1)]
+    house.replace(ledgers.OBSERVATIONS, frame(spark, ledgers.OBSERVATIONS.ddl, observed))
+    earlier = ledgers.earlier_observations(house, [day(2)], batch_id=1)
+    assert re.search(r"PartitionFilters: \[[^]]*score_date", plan_of(earlier))
+    assert list(map(tuple, earlier.collect())) == [("A", 0.5, day(2), 0)]

@@ -4,15 +4,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from patchfirst.history.entries import ENTRY_HISTORY, entry_versions
-from patchfirst.plans import silver, tables
-from patchfirst.plans.feeds import EPSS, KEV
+from patchfirst.operators.rules import Rule
+from patchfirst.plans import repair, silver, tables
+from patchfirst.plans.feeds import EPSS, KEV, replace_rules
 from patchfirst.plans.refresh import run_refresh
 from patchfirst.sinks.copies import Copies
 from patchfirst.sinks.lakehouse import Lakehouse
 from patchfirst.sinks.table import SchemaDriftError
 from patchfirst.streaming import current, ingest, ledgers
 from patchfirst.streaming.runner import raw_stream
-from tests.builders import cve, day, entry, epss_raw, kev_raw, land, score, score_file, utc
+from tests.builders import cve, day, entry, epss_raw, frame, kev_raw, land, score, score_file, utc
 from tests.support import assert_same, fail_once, rows
 
 RUN_TIME = utc("2026-01-10")
@@ -170,7 +171,72 @@ def test_vendor_summary_retracts_replaced_values(spark, house, tmp_path, monkeyp
         entry(cve(3), 1, vendorproject=None),
     )
     scores.deliver(score(cve(1), 3, 0.1), score(cve(3), 1, 1.0))
-    fail_once(monkeypatch, house, "replace", tables.VENDOR_SUMMARY)
+    fail_once(monkeypatch, house, "replace", current.LIVE_VENDOR_SUMMARY)
     with fails():
         summary()
     assert summary() == [(None, 1, 0.3), ("Globex", 1, 0.1)]
+
+
+def test_deadlines_pass_on_a_day_without_records(spark, house, tmp_path):
+    catalog, scores = Inbox(spark, KEV, tmp_path / "kev"), Inbox(spark, EPSS, tmp_path / "epss")
+    catalog.deliver(entry(cve(1), duedate=str(day(10))))
+    for number, overdue in [(10, 0), (11, 1)]:
+        stored = current.update_vendor_summary(house, catalog.stream, scores.stream, day(number))
+        assert rows(stored, "past_due_count") == [(overdue,)]
+
+
+def test_latest_scores_and_alerts_resume_after_a_failure(spark, house, tmp_path, monkeypatch):
+    inbox, catalog = Inbox(spark, EPSS, tmp_path), KEV.trusted(kev_raw(spark, entry(cve(1))))
+    jobs = {
+        current.LATEST_SCORES: lambda: current.update_latest_scores(house, inbox.stream),
+        current.HIGH_SCORE_ALERTS: lambda: current.update_alerts(house, inbox.stream, catalog),
+    }
+    inbox.deliver(score(cve(1), 2, 0.5), score(cve(2), 2, 0.7))
+    for job in jobs.values():
+        job()
+    inbox.deliver(score(cve(1), 1, 0.9), score(cve(1), 3, 0.1))
+    for table, job in jobs.items():
+        fail_once(monkeypatch, house, "replace", table)
+        with fails():
+            job()
+    latest, alerts = (job() for job in jobs.values())
+    assert rows(latest, "cve_id", "epss_score") == [(cve(1), 0.1), (cve(2), 0.7)]
+    assert rows(alerts, "first_high_date", "last_high_date", "peak_score") == [(day(1), day(2), 0.9)]
+
+
+def test_streams_obey_the_rules_of_their_lakehouse(spark, house, tmp_path):
+    catalog, scores = Inbox(spark, KEV, tmp_path / "kev"), Inbox(spark, EPSS, tmp_path / "epss")
+    scores.deliver(score(cve(1), 1, 0.9, model_version="trial"))
+    assert rows(current.update_latest_scores(house, scores.stream), "is_valid") == [(True,)]
+
+    has_notes = Rule("has_notes", "notes IS NOT NULL")
+    is_released = Rule("is_released", "model_version != 'trial'")
+    replace_rules(house.folder, {"kev": [has_notes], "epss": [is_released]})
+    catalog.deliver(entry(cve(1), notes="x"), entry(cve(2)), entry("ANY", notes="x"))
+    scores.deliver(score("ANY", 1, 0.2))
+
+    latest = current.update_latest_scores(house, scores.stream)
+    assert rows(latest, "cve_id", "is_valid") == [("ANY", True), (cve(1), False)]
+    assert rows(ledgers.route_scores(house, scores.stream)) == [("epss/1.csv", 1, 1, 0, 0)]
+    assert rows(house.read(ledgers.REJECTED), "failed_rules") == [(["is_released"],)]
+    assert rows(ledgers.update_daily_stats(house, scores.stream), "max_score") == [(0.2,)]
+    versions = ledgers.update_entry_history(house, catalog.stream)
+    assert rows(versions, "cve_id") == [("ANY",), (cve(1),)]
+    summary = current.update_vendor_summary(house, catalog.stream, scores.stream, day(1))
+    assert rows(summary, "exploited_vuln_count", "max_epss_score") == [(2, 0.2)]
+
+
+def test_a_repaired_entry_follows_its_records_until_a_valid_one_takes_over(spark, house, tmp_path):
+    def refreshed_with(dump: int, record: str) -> list:
+        header = "cveID,knownRansomwareCampaignUse,dateAdded"
+        land(tmp_path, f"kev/{dump}.csv", header, f"{record},2025-01-01", dump=dump)
+        ingest.refresh_incrementally(house, str(tmp_path), RUN_TIME)
+        return rows(repair.ranking_with_repairs(house), "cve_id", "known_ransomware_use", "fix_id")
+
+    assert refreshed_with(1, "CVE_2026_0001,Unknown") == []
+    ticket = (7, "cve_2026_0001", cve(1), None, RUN_TIME)
+    repair.replay_fixes(house, frame(spark, tables.KEV_FIXES.ddl, [ticket]), RUN_TIME)
+    assert refreshed_with(3, "CVE_2026_0001,Known") == [(cve(1), True, 7)]
+    assert rows(house.read(KEV.quarantine)) == []
+    assert refreshed_with(2, f"{cve(1)},Unknown") == [(cve(1), False, None)]
+    assert rows(house.read(KEV.quarantine), "cve_id") == [("CVE_2026_0001",)]
