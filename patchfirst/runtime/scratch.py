@@ -3,7 +3,8 @@
 import tempfile
 import threading
 import uuid
-from contextlib import AbstractContextManager
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,7 @@ from patchfirst.runtime.session import overridden
 from patchfirst.sources.files import Folder, escape_glob
 
 _SETUP = threading.Lock()
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -51,6 +53,14 @@ def staged(rows: DataFrame, rows_per_file: int = 0) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(escape_glob(path))
 
 
-def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
-    """Within the block, have Spark free a write's shuffle files as soon as the write has ended."""
-    return overridden(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, have Spark free a write's shuffle files as soon as the write has ended.
+
+    Of blocks that overlap in several threads, only the one that changed the setting restores it.
+    """
+    with ExitStack() as restoring:
+        with _SETUP:
+            if spark.conf.get(_RELEASE_SHUFFLES) != "true":
+                restoring.enter_context(overridden(spark, _RELEASE_SHUFFLES, "true"))
+        yield
