@@ -5,4 +5,4 @@ Two feeds keyed by CVE id go in: ``kev``, a catalog of vulnerabilities known to
 histories, audits, reports and models come out.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
