@@ -19,7 +19,6 @@ from dataclasses import asdict, dataclass, replace
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +34,7 @@ from patchfirst.operators.lookup import lookup
 from patchfirst.operators.ranking import with_running_totals
 from patchfirst.operators.shaping import evaluate_once
 from patchfirst.runtime.scratch import materialize, releasing_shuffles, staged
-from patchfirst.sources.files import Folder, escape_glob
+from patchfirst.sources.files import Folder, arrow_uri, escape_glob
 
 _MANIFEST = "manifest.json"
 _MOST_TASKS = 50_000
@@ -209,7 +208,4 @@ def _shard_name(shard: int) -> str:
 
 def _file_system(path: str) -> tuple[FileSystem, str]:
     """Arrow's access to a folder that is named as Spark names it."""
-    scheme, found, rest = path.partition(":/")
-    if not found:
-        return LocalFileSystem(), path
-    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:/{quote(rest, '/:@')}")
+    return FileSystem.from_uri(arrow_uri(path)) if ":/" in path else (LocalFileSystem(), path)
