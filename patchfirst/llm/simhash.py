@@ -22,7 +22,7 @@ from patchfirst.llm.components import with_group_minimum
 from patchfirst.llm.expressions import text_bytes
 from patchfirst.llm.frames import row_key, unused_name
 from patchfirst.llm.tasks import Batches, compute_column, equal_runs, map_groups
-from patchfirst.operators.shaping import spread
+from patchfirst.operators.shaping import scatter
 from patchfirst.runtime.scratch import staged
 
 _SEED = 42
@@ -105,7 +105,7 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     home = reduce(lambda left, right: left.bitwiseXOR(right), chunks).bitwiseAND((1 << bits) - 1)
     detours = np.unique(_bucket_of(_flips(max_distance), bits))
     dealt = (
-        spread(distinct)
+        scatter(distinct, "fingerprint")
         .withColumn("home", home)
         .withColumn("detour", F.explode(F.lit(detours.astype(np.int64))))
         .select(F.col("home").bitwiseXOR(F.col("detour")).alias("bucket"), "fingerprint")
