@@ -117,6 +117,7 @@ def test_held_out_labels_are_predicted_but_never_read(spark, data_root, tmp_path
     assert np.mean([predicted == label for _, predicted, label in judged]) > 0.95
 
     flipped = [label ^ is_held_out(doc_id) for doc_id, label in truth.items()]
-    pq.write_table(pa.table({"doc_id": list(truth), "quality": flipped}), tmp_path / "labels.parquet")
+    altered = pa.table({"doc_id": list(truth), "quality": flipped})
+    pq.write_table(altered, tmp_path / "labels.parquet")
     (tmp_path / "documents.parquet").symlink_to(f"{data_dir}/documents.parquet")
     assert bag(queries.quality_scores(spark, str(tmp_path))) == scores

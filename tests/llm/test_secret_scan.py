@@ -76,7 +76,8 @@ def test_unseen_keys_are_caught_and_unseen_names_are_not(spark, model):
 
 
 def test_the_score_is_the_log_likelihood_ratio_of_the_samples(spark):
-    samples = [("ab", True)] * 34 + [("aa", False)] * 34 + [(None, True), ("ab", None), ("aé", True)]
+    samples = [("ab", True)] * 34 + [("aa", False)] * 34
+    samples += [(None, True), ("ab", None), ("aé", True)]
     trained = RandomnessModel.train(spark.createDataFrame(samples, ["sample", "is_random"]))
     seen, unseen = (0.98 * count / 100 + 0.02 / 66 for count in (35, 1))
     scores = spark.range(1).select(*(trained.score(F.lit(t)) for t in ("ab", "aaa", "b"))).first()

@@ -57,7 +57,8 @@ def test_a_giant_group_has_its_own_shard_and_the_others_stay_even(spark, tmp_pat
     rows = [(n, prose(n if n % 3 else 0, 30)) for n in range(900)]
     assigned = by_text(documents(spark, rows), 7)
     placed = bag(assigned, "doc_id", "shard", "slot")
-    assert {(i, slot) for i, shard, slot in placed if shard == 0} == {(3 * n, n) for n in range(300)}
+    first_shard = {(doc_id, slot) for doc_id, shard, slot in placed if shard == 0}
+    assert first_shard == {(3 * n, n) for n in range(300)}
     counts = Counter(shard for _, shard, _ in placed)
     assert all(95 <= counts[shard] <= 105 for shard in range(1, 7))
     assert bag(by_text(documents(spark, rows[::-1], 5), 7), "doc_id", "shard", "slot") == placed

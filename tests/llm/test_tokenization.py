@@ -20,7 +20,7 @@ from tests.llm.corpus import (
     with_clashes,
 )
 
-FRAGMENTS = [" ", "  ", "\n", "\r\n", "\t", "▁", "<s>", "<0x41>", "e", "in", "=", "-", "é", "梦", "𝔘"]
+FRAGMENTS = [*" \n\t▁e=-é梦𝔘", "  ", "\r\n", "<s>", "<0x41>", "in"]
 
 
 def ids_of(tokenizer, texts: list[str]) -> list[list[int]]:
