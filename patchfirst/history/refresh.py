@@ -1,6 +1,6 @@
 """Keep the stored histories of entries and scores in step with the bronze tables.
 
-A finished history is marked with the bronze load and the rules that it was made from. So readers can
+A finished history is marked with the bronze load and the rules it was made from. So readers can
 tell whether it is current, and the next run takes in only what a bronze ledger has gained since.
 """
 

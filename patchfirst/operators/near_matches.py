@@ -24,9 +24,10 @@ def one_edit_links(texts: DataFrame, column: str) -> DataFrame:
     left_out, at = F.col("left_out"), F.col("at")
     first = block * BLOCK_LENGTH + 1
     outside = F.concat(F.left(text, first - 1), F.substr(text, first + BLOCK_LENGTH + left_out))
+    last_block = F.floor(F.length(text) / BLOCK_LENGTH)
     blocks = (
         texts.select(text, digest(text).alias("a"))
-        .withColumn("block", F.explode(F.sequence(F.lit(0), F.floor(F.length(text) / BLOCK_LENGTH))))
+        .withColumn("block", F.explode(F.sequence(F.lit(0), last_block)))
         .withColumn("left_out", F.explode(F.lit([0, 1])))
         .select(
             "a",

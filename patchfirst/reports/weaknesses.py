@@ -46,7 +46,8 @@ def co_occurrence(catalog: DataFrame) -> DataFrame:
     counts = materialize(
         lists.select(F.explode("cwes").alias("cwe"), "entries").groupBy("cwe").agg(F.sum("entries"))
     )
-    pairs = pairs_in_lists(lists).groupBy("cwe_a", "cwe_b").agg(F.sum("entries").alias("pair_count"))
+    pair_count = F.sum("entries").alias("pair_count")
+    pairs = pairs_in_lists(lists).groupBy("cwe_a", "cwe_b").agg(pair_count)
     for side in "ab":
         pairs = lookup(pairs, counts.toDF(f"cwe_{side}", f"count_{side}"), [f"cwe_{side}"])
     all_entries = lists.agg(F.sum("entries").cast("double")).scalar()

@@ -13,7 +13,7 @@ def escape_glob(path: str) -> str:
 
 
 def arrow_uri(path: str) -> str:
-    """Spell a folder's qualified path for Arrow's file systems, which Python tasks write through."""
+    """Spell a qualified path for Arrow's file systems, which Python tasks write through."""
     scheme, _, rest = path.partition(":")
     return f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, '/:@')}"
 

@@ -188,7 +188,8 @@ def test_nearest_origins_equal_a_search(spark):
     for origin in origins:
         for node, hops in distances(links, origin).items():
             expected[node] = min(expected.get(node, (hops, origin)), (hops, origin))
-    found = nearest_origins(frame(spark, "a int, b int", links), frame(spark, "n int", zip(origins)))
+    table = frame(spark, "a int, b int", links)
+    found = nearest_origins(table, frame(spark, "n int", zip(origins)))
     assert {node: (hops, origin) for node, hops, origin in rows(found)} == expected
 
 

@@ -201,7 +201,8 @@ def test_latest_scores_and_alerts_resume_after_a_failure(spark, house, tmp_path,
             job()
     latest, alerts = (job() for job in jobs.values())
     assert rows(latest, "cve_id", "epss_score") == [(cve(1), 0.1), (cve(2), 0.7)]
-    assert rows(alerts, "first_high_date", "last_high_date", "peak_score") == [(day(1), day(2), 0.9)]
+    shown = ("first_high_date", "last_high_date", "peak_score")
+    assert rows(alerts, *shown) == [(day(1), day(2), 0.9)]
 
 
 def test_streams_obey_the_rules_of_their_lakehouse(spark, house, tmp_path):
