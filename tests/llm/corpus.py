@@ -100,7 +100,8 @@ def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
         for table in ("documents", "pages", "benchmark", "embeddings"):
             database.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
         expected = database.sql(sql_for(name)).to_arrow_table()
-    found = result.select(expected.column_names).toArrow()
+    found = result.toArrow()
+    assert found.column_names == expected.column_names
     assert found.schema.types == expected.schema.types
     assert_same(found, expected)
 

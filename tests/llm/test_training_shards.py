@@ -4,9 +4,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from patchfirst.llm import queries
+from patchfirst.llm import queries, training_shards
 from patchfirst.llm.feistel import Permutation
-from patchfirst.llm.training_shards import read_sequences, write_training_shards
+from patchfirst.llm.training_shards import Layout, read_sequences, write_training_shards
 from tests.llm.corpus import documents, odd_documents, prose, stored, with_clashes
 
 END = 2
@@ -79,6 +79,21 @@ def test_the_index_accounts_for_every_token_of_odd_rows(spark, tokenizer, librar
     assert tokens == Counter(token for ids in closed for token in ids)
 
 
+def test_a_task_that_is_lost_halfway_leaves_no_partial_shard(tmp_path):
+    layout = Layout(3, sequence_tokens=2, shard_sequences=3, dtype="<u2", end_id=END, key="")
+
+    def attempt():
+        sequences = ((slot, [], bytes([slot, 0])) for slot in range(3))
+        return training_shards._write_files(sequences, str(tmp_path), layout)
+
+    lost = attempt()
+    assert [next(lost)[0], next(lost)[0]] == [0, 1]
+    assert shard_bytes(tmp_path) == []
+    assert list(attempt()) == list(attempt())
+    lost.close()
+    assert shard_bytes(tmp_path) == [np.array([0, END, 1, END, 2, END], "<u2").tobytes()]
+
+
 def test_no_documents_give_no_shards(spark, tokenizer, tmp_path):
     assert write_training_shards(documents(spark, []), tokenizer, str(tmp_path), "key").isEmpty()
     assert list(read_sequences(str(tmp_path))) == []
