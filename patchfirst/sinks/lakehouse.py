@@ -91,7 +91,8 @@ class Lakehouse:
             if table not in self._locations:
                 if self.spark.catalog.tableExists(name):
                     table.check_stored(self.spark.table(name))
-                    self._point_at(name, table, live)
+                    if self._catalog_location(name) != self.folder.path_of(live):
+                        self._point_at(name, table, live)
                 else:
                     self._create(name, table, live)
             elif self._locations[table] != live:
@@ -99,6 +100,10 @@ class Lakehouse:
             self._locations[table] = live
         return name
 
+    def _catalog_location(self, name: str) -> str:
+        description = self.spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()[0]
+        return Folder(self.spark, json.loads(description)["location"]).path
+
     def _point_at(self, name: str, table: Table, live: str) -> None:
         self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(self.folder.path_of(live))}")
         if table.partitioned_by:
