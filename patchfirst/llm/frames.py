@@ -1,6 +1,6 @@
 """Carry results back to the rows they describe, and draw samples to fit models on."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -33,6 +33,18 @@ def without(rows: DataFrame, key: Column, rejected: DataFrame) -> DataFrame:
     return rows.withColumn(name, key).join(rejected.toDF(name), name, "left_anti").drop(name)
 
 
+def one_row_each(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
+    """Any one of the rows for each key in ``wanted``, a table with the one column ``key``."""
+    name, copy = unused_name(rows, "_key"), unused_name(rows, "_copy")
+    return (
+        rows.withColumn(name, key)
+        .join(wanted.toDF(name), name, "left_semi")
+        .withColumn(copy, F.row_number().over(Window.partitionBy(name).orderBy(name)))
+        .where(F.col(copy) == 1)
+        .drop(name, copy)
+    )
+
+
 def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     """Add each field of a struct as a column, computing the struct once."""
     name = unused_name(rows, "_result")

@@ -14,13 +14,13 @@ from itertools import combinations, islice, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from patchfirst.llm.components import with_group_minimum
 from patchfirst.llm.expressions import text_bytes
-from patchfirst.llm.frames import row_key, unused_name
+from patchfirst.llm.frames import one_row_each, row_key, without
 from patchfirst.llm.tasks import Batches, compute_column, equal_runs, map_groups
 from patchfirst.operators.shaping import scatter
 from patchfirst.runtime.scratch import staged
@@ -49,16 +49,15 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 4, max_distance: int = 4
 ) -> DataFrame:
     """One unchanged row of each group: that with the smallest id, and only one if it repeats."""
-    name, copy = unused_name(docs, "_key"), unused_name(docs, "_copy")
-    leaders = _with_leaders(docs, shingle_words, max_distance).where("key = leader")
-    leaders = staged(leaders.select(F.col("key").alias(name)))
-    return (
-        docs.withColumn(name, row_key())
-        .join(leaders, name, "left_semi")
-        .withColumn(copy, F.row_number().over(Window.partitionBy(name).orderBy(name)))
-        .where(F.col(copy) == 1)
-        .drop(name, copy)
+    surplus = staged(
+        _with_leaders(docs, shingle_words, max_distance)
+        .groupBy("key", F.expr("key = leader AS is_leader"))
+        .count()
+        .where("NOT is_leader OR count > 1")
     )
+    kept = without(docs, row_key(), surplus.select("key"))
+    repeated = surplus.where("is_leader").select("key")
+    return kept if repeated.isEmpty() else kept.union(one_row_each(docs, row_key(), repeated))
 
 
 def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
