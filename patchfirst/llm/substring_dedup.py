@@ -4,11 +4,13 @@ The tree is over words. It is never built whole: prefixes of varying length spli
 groups that fit a task's memory (Mansour et al., "ERA", 2011), each task builds the subtrees of its
 groups, and their deep internal nodes are the repeats.
 
-Two things keep the tree smaller than the corpus, and neither loses a repeat. It is sparse, holding
-only the suffixes that ``Anchoring`` picks. And a suffix travels only if another may share its path
-to the depth at which nodes begin to matter. The tree itself compares words, not hashes.
+Three things keep the tree smaller than the corpus, and none loses a repeat. It is sparse, holding
+only the suffixes that ``Anchoring`` picks. A suffix travels only if another may share its path to
+the depth at which nodes begin to matter. And a task sends the same leaf just twice, which is enough
+to make its node. The tree itself compares words, not hashes.
 """
 
+from collections import Counter
 from functools import partial
 
 import pyarrow as pa
@@ -19,11 +21,12 @@ from patchfirst.llm.expressions import merge_spans, text_bytes, total_length
 from patchfirst.llm.frames import attach, row_key, with_fields
 from patchfirst.llm.suffix_tree import ANCHORS_TYPE, Anchoring, find_anchors, find_repeats
 from patchfirst.llm.tasks import Rows, compute_column, map_groups, map_rows
-from patchfirst.operators.lookup import lookup
+from patchfirst.operators.lookup import lookup, salted_join
 from patchfirst.runtime.scratch import materialize, staged
 
 _SMALLEST_CAPACITY = 500
-_GROUPS_PER_PARTITION = 2
+_GROUPS_PER_PARTITION = 8
+_REMEMBERED_LEAVES = 100_000
 
 
 def remove_repeats(docs: DataFrame, window: int = 35, group_suffixes: int = 50_000) -> DataFrame:
@@ -49,14 +52,16 @@ def _repeated_spans(docs: DataFrame, window: int, group_suffixes: int) -> DataFr
     if window < 1:
         raise ValueError("A window has at least one word")
     anchoring = Anchoring(window)
-    suffixes = _candidate_suffixes(docs, anchoring)
+    candidates = _candidate_suffixes(docs, anchoring)
+    suffixes = candidates.where("NOT is_folded").drop("is_folded")
+    folded = candidates.where("is_folded").select("key", "start", "end")
     grouped, has_crowds = assign_groups(suffixes, anchoring.depth, group_suffixes)
     repeats = map_groups(
         grouped.where(F.col("group").isNotNull()).drop("start", "end"),
         "group",
         partial(find_repeats, anchoring=anchoring),
-        suffixes.select("key", "start", "end").schema.simpleString(),
-    )
+        folded.schema.simpleString(),
+    ).unionByName(folded)
     if has_crowds:
         crowded = grouped.where(F.col("group").isNull())
         repeats = repeats.unionByName(_crowded_repeats(crowded, window))
@@ -76,16 +81,25 @@ def _candidate_suffixes(docs: DataFrame, anchoring: Anchoring) -> DataFrame:
         .groupBy("key")
         .agg(F.flatten(F.collect_set(F.array("position", "start", "end"))).alias("places"))
     )
-    schema = anchors.drop("path").withColumns({"before": F.lit(""), "suffix": F.lit("")}).schema
+    added = {"is_folded": F.lit(False), "before": F.lit(""), "suffix": F.lit("")}
+    schema = anchors.drop("path").withColumns(added).schema
     return staged(map_rows(texts.join(wanted, "key"), _spell_out, schema.simpleString()))
 
 
 def _spell_out(documents: Rows) -> Rows:
+    """From its third time on a leaf ``is_folded``: all of it repeats, so it needs no words."""
+    times_seen = Counter()
     for key, text, places in documents:
         words = text.split()
         for position, start, end in zip(places[::3], places[1::3], places[2::3]):
-            before, suffix = reversed(words[start:position]), words[position:end]
-            yield key, position, start, end, b" ".join(before), b" ".join(suffix)
+            leaf = b" ".join(reversed(words[start:position])), b" ".join(words[position:end])
+            times_seen[leaf] += 1
+            if times_seen[leaf] > 2:
+                yield key, position, start, end, True, None, None
+            else:
+                yield key, position, start, end, False, *leaf
+            if len(times_seen) > _REMEMBERED_LEAVES:
+                times_seen.clear()
 
 
 def assign_groups(suffixes: DataFrame, depth: int, group_suffixes: int) -> tuple[DataFrame, bool]:
@@ -138,16 +152,13 @@ def _crowded_repeats(suffixes: DataFrame, window: int) -> DataFrame:
         .withColumn("words", F.concat_ws(" ", F.slice("words", F.col("offset") + 1, window)))
     )
     counts = windows.groupBy("words").agg(F.sum("copies").alias("copies"))
-    extents = staged(
-        windows.join(staged(counts.where("copies > 1")), "words", "left_semi")
+    extents = (
+        salted_join(windows, counts.where("copies > 1").select("words"), ["words"], "inner")
         .groupBy("leaf")
         .agg(F.min("offset").alias("first"), (F.max("offset") + window).alias("last"))
     )
-    return (
-        leaves.select("key", "start", digest)
-        .join(extents, "leaf")
-        .selectExpr("key", "start + first AS start", "start + last AS end")
-    )
+    located = salted_join(leaves.select("key", "start", digest), extents, ["leaf"], "inner")
+    return located.selectExpr("key", "start + first AS start", "start + last AS end")
 
 
 def _cut_out(texts: pa.Array, edge_lists: pa.Array) -> pa.Array:

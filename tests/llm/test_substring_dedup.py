@@ -4,9 +4,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from patchfirst.llm import queries
+from patchfirst.llm import queries, substring_dedup
 from patchfirst.llm.substring_dedup import assign_groups, remove_repeats
-from patchfirst.llm.suffix_tree import Subtree
+from patchfirst.llm.suffix_tree import Anchoring, Subtree
 from tests.llm.corpus import (
     assert_matches_sql,
     assert_passed_through,
@@ -109,6 +109,14 @@ def test_odd_rows_and_boilerplate_in_most_documents(spark):
     assert_passed_through(result, "n_words")
 
 
+def test_a_crowd_of_copies_sends_few_leaves_to_the_tree(spark):
+    rows = [(number, prose(1, 200)) for number in range(2000)] + [(-1, prose(1, 60) + " own")]
+    candidates = substring_dedup._candidate_suffixes(documents(spark, rows), Anchoring(35))
+    counts = dict(bag(candidates.groupBy("is_folded").count()))
+    assert counts[False] < counts[True] / 50
+    assert bag(remove_repeats(documents(spark, rows)), *RESULT) == bag(by_brute_force(rows))
+
+
 def test_no_documents_or_no_words(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
     assert bag(remove_repeats(documents(spark, [(1, None)])), *RESULT) == [(1, 0, 0, "")]
