@@ -22,13 +22,14 @@ Batches = Iterator[pa.RecordBatch]
 Rows = Iterator[tuple]
 
 # Bytes of text, or items of lists, that a computation sees at once. A longer value comes whole.
-_SLICE_SIZE = 4 * 1024 * 1024
+_SLICE_SIZE = 2 * 1024 * 1024
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _TUPLES_AT_A_TIME = 1000
 
 
 def compute_column(compute: Callable[..., pa.Array], result_type: str, *inputs: Column) -> Column:
     """A column that ``compute`` derives from Arrow arrays, the first of them binary or lists."""
-    _ship_package()
+    _prepare_session()
 
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
@@ -41,12 +42,13 @@ def compute_column(compute: Callable[..., pa.Array], result_type: str, *inputs:
 
 def _slice_bounds(values: pa.Array) -> Iterator[tuple[int, int]]:
     measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
-    return equal_runs(np.cumsum(measure(values).to_numpy(), dtype=np.int64) // _SLICE_SIZE)
+    sizes = measure(values).to_numpy()
+    return equal_runs((np.cumsum(sizes, dtype=np.int64) - sizes) // _SLICE_SIZE)
 
 
 def map_rows(rows: DataFrame, compute: Callable[[Rows], Rows], schema: str) -> DataFrame:
     """Stream each partition through ``compute`` as tuples, for rows that are few but large."""
-    _ship_package()
+    _prepare_session()
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def over_batches(batches: Batches) -> Batches:
@@ -67,7 +69,7 @@ def map_each_group(
     rows: DataFrame, keys: list[str], compute: Callable[[pa.Table], pa.Table], schema: str
 ) -> DataFrame:
     """Hand ``compute`` one group at a time. The caller must bound the size of the largest."""
-    _ship_package()
+    _prepare_session()
 
     def over_group(group: pa.Table) -> pa.Table:
         return compute(group)
@@ -82,7 +84,7 @@ def map_groups(
 
     Small groups come many at a time. The caller must bound the size of the largest.
     """
-    _ship_package()
+    _prepare_session()
 
     def over_tables(batches: Batches) -> Batches:
         for table in _whole_groups(batches, key):
@@ -116,8 +118,15 @@ def equal_runs(values: np.ndarray) -> Iterator[tuple[int, int]]:
     return pairwise([*run_starts(values).tolist(), len(values)])
 
 
-def _ship_package() -> None:
-    _ship_once(SparkSession.active().sparkContext.applicationId)
+def _prepare_session() -> None:
+    """Unless the session says otherwise, have it send batches no larger than a slice.
+
+    Each batch is held several times outside the heap, by the executor and by its worker.
+    """
+    spark = SparkSession.active()
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _SLICE_SIZE)
+    _ship_once(spark.sparkContext.applicationId)
 
 
 @cache
