@@ -1,16 +1,17 @@
-"""Group near-duplicate embeddings exactly, with most of the arithmetic on 8-bit codes.
+"""Group near-duplicate embeddings exactly, with most arithmetic and traffic on 8-bit codes.
 
-The distinct vectors of a label are dealt into blocks, and every two blocks form a tile for a task.
-There each unit vector ``u`` is rounded to int8 codes that stand for ``q``, with the known error
-``e = |u - q|``. By Cauchy-Schwarz ``u.u' <= q.q' + e + (1 + e) e'``, so the product of the codes
-rules out nearly all pairs with certainty. Only the others are recomputed in double precision.
+The distinct vectors of a label are dealt into blocks, and every two blocks form a tile. A first
+pass multiplies each tile's int8 codes, and names the vectors that have a pair there which the error
+bounds cannot rule out. Only those are fetched in full, to recompute such pairs in double precision.
 
-No link is missed, at the price of work that grows with the square of a label's distinct vectors.
+In the first pass a task takes all tiles between two panels of blocks, so a code travels once per
+panel, and panels are as large as memory and an even spread of the work allow. No link is missed, at
+the price of arithmetic that grows with the square of a label's distinct vectors.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import partial
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
@@ -18,14 +19,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patchfirst.llm.components import unite, with_group_minimum
-from patchfirst.llm.tasks import map_each_group
+from patchfirst.llm.quantization import Quantized, as_matrix, packed_codes
+from patchfirst.llm.tasks import Batches, compute_column, equal_runs, map_each_group
 from patchfirst.operators.lookup import lookup, salted_join
 from patchfirst.runtime.scratch import materialize, staged
 
+# A panel of several blocks takes at most about this much of a task's memory.
+PANEL_BYTES = 32 * 1024 * 1024
+# The first pass is cut into about this many pairs of panels for each shuffle partition.
+PAIRS_PER_PARTITION = 4
+
+_BYTES_BESIDE_CODES = 100
 _STRIPE_ROWS = 256
-_VALUES_PER_RECOMPUTATION = 2_000_000
-# Covers the rounding of the bound itself, which is evaluated in single precision.
-_SLACK = 1e-5
+_VALUES_PER_RECOMPUTATION = 65_536
 
 
 def group_embeddings(
@@ -45,10 +51,18 @@ def group_embeddings(
         .groupBy("digest", "label", "embedding")
         .agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
         .withColumns({"width": F.size("embedding"), "node": F.monotonically_increasing_id()})
+        .withColumn("codes", compute_column(packed_codes, "binary", F.col("embedding")))
+    )
+    suspects = map_each_group(
+        pair_panels(distinct, block_vectors),
+        ["label", "width", "low_panel", "high_panel"],
+        partial(_screen_tiles, threshold=threshold),
+        "node long, block long, low_block long, high_block long",
     )
+    in_full = distinct.select("node", "label", "width", "copies", "embedding")
     linked = staged(
         map_each_group(
-            _tiles(distinct, block_vectors),
+            staged(suspects).join(in_full, "node"),
             ["label", "width", "low_block", "high_block"],
             partial(_link_tile, threshold=threshold),
             "node long, neighbours long, root long",
@@ -79,88 +93,86 @@ def _digest() -> Column:
     return F.when(F.col("label").isNotNull() & is_finite & has_direction, F.struct(*halves))
 
 
-def _tiles(distinct: DataFrame, block_vectors: int) -> DataFrame:
-    """Each vector once for every tile that its block is a side of."""
-    blocks = F.ceil(F.count("*") / block_vectors).alias("blocks")
-    sizes = materialize(distinct.groupBy("label", "width").agg(blocks))
+def pair_panels(distinct: DataFrame, block_vectors: int) -> DataFrame:
+    """Each vector's ``codes``, once for every panel of its label that its own has to meet."""
+    sizes = materialize(distinct.groupBy("label", "width").agg(F.count("*").alias("vectors")))
+    vectors, all_work = F.col("vectors"), sizes.agg(F.sum(F.pow("vectors", 2))).first()[0] or 1
+    partitions = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    to_share_work = vectors * (2 * PAIRS_PER_PARTITION * partitions / all_work) ** 0.5
+    to_fit_memory = vectors * (F.col("width") + _BYTES_BESIDE_CODES) / PANEL_BYTES
+    blocks = F.ceil(vectors / block_vectors)
+    panels = F.least(blocks, F.ceil(F.greatest(to_share_work, to_fit_memory)))
+    cuts = sizes.select("label", "width", blocks.alias("blocks"), panels.alias("panels"))
+    coded = distinct.select("node", "label", "width", "codes", F.col("digest.low").alias("hash"))
     return (
-        lookup(distinct, sizes, ["label", "width"])
-        .withColumn("block", F.pmod("digest.low", "blocks"))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumn("low_block", F.least("block", "partner"))
-        .withColumn("high_block", F.greatest("block", "partner"))
-        .drop("digest", "first_id", "blocks", "partner")
+        lookup(coded, cuts, ["label", "width"])
+        .withColumn("block", F.pmod("hash", "blocks"))
+        .withColumn("panel", F.pmod("block", "panels"))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("panels") - 1)))
+        .withColumn("low_panel", F.least("panel", "partner"))
+        .withColumn("high_panel", F.greatest("panel", "partner"))
+        .drop("hash", "blocks", "panels", "partner")
     )
 
 
-def _link_tile(tile: pa.Table, threshold: float) -> pa.Table:
+def _screen_tiles(pair: pa.Table, threshold: float) -> Batches:
+    """For each tile between two panels, the vectors that may have a link in it."""
+    quantized = Quantized.unpack(pair["codes"].to_pylist())
+    nodes, blocks, panels = (pair[name].to_numpy() for name in ("node", "block", "panel"))
+    is_one_panel = pair["low_panel"][0] == pair["high_panel"][0]
+    order = np.argsort(blocks)
+    members = [order[start:end] for start, end in equal_runs(blocks[order])]
+    for low, high in combinations_with_replacement(members, 2):
+        if not is_one_panel and panels[low[0]] == panels[high[0]]:
+            continue
+        sides = []
+        for rows, columns, possible in _stripes(quantized, low, high, threshold):
+            sides += [rows[possible.any(axis=1)], columns[possible.any(axis=0)]]
+        if len(found := np.unique(np.concatenate(sides))):
+            tile = (np.full(len(found), blocks[side[0]]) for side in (low, high))
+            names = ["node", "block", "low_block", "high_block"]
+            yield pa.record_batch([nodes[found], blocks[found], *tile], names)
+
+
+def _link_tile(tile: pa.Table, threshold: float) -> Batches:
     """For each linked vector, the rows it is linked to and the root of its group in this tile.
 
     The links themselves stay here, so a crowd of near copies yields one row for each of them.
     """
-    values = tile["embedding"].combine_chunks().flatten().to_numpy()
-    vectors = values.reshape(len(tile), -1).astype(np.float64)
-    # Scaling by a power of two changes no cosine, and keeps squares from overflowing.
-    vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+    vectors = as_matrix(tile["embedding"].combine_chunks())
+    squares = np.einsum("ij,ij->i", vectors, vectors)
     nodes, copies, blocks = (tile[name].to_numpy() for name in ("node", "copies", "block"))
     low, high = (
         np.flatnonzero(blocks == tile[side][0].as_py()) for side in ("low_block", "high_block")
     )
 
     neighbours, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
-    for a, b in _possible_pairs(Quantized.of(vectors), low, high, threshold):
-        is_link = _cosines(vectors, a, b) >= threshold
+    for rows, columns, possible in _stripes(Quantized.of(vectors), low, high, threshold):
+        a, b = (side[at] for side, at in zip((rows, columns), np.nonzero(possible)))
+        is_link = _products(vectors, a, b) / np.sqrt(squares[a] * squares[b]) >= threshold
         a, b = a[is_link], b[is_link]
         np.add.at(neighbours, a, copies[b])
         np.add.at(neighbours, b, copies[a])
         roots = unite(roots, a, b)
-    found = pa.table({"node": nodes, "neighbours": neighbours, "root": nodes[roots]})
-    return found.filter(neighbours > 0)
-
-
-@dataclass(frozen=True)
-class Quantized:
-    """Unit vectors as int8 ``codes`` times a ``scale``, each within ``error`` of the original."""
-
-    codes: np.ndarray
-    scale: np.ndarray
-    error: np.ndarray
-
-    @classmethod
-    def of(cls, vectors: np.ndarray) -> "Quantized":
-        units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-        scale = (np.abs(units).max(axis=1, keepdims=True) / 127).astype(np.float32)
-        codes = np.rint(units / scale)
-        error = np.linalg.norm(units - codes * scale, axis=1, keepdims=True)
-        return cls(codes.astype(np.int8), scale, error.astype(np.float32))
-
-    def upper_bounds(self, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
-        """A matrix of numbers that the cosines between two sets of the vectors cannot exceed."""
-        # BLAS has no integer product, but one of floats is exact while its sums fit the mantissa.
-        exact = np.float32 if self.codes.shape[1] * 127**2 < 2**24 else np.float64
-        bounds = self.codes[rows].astype(exact) @ self.codes[columns].astype(exact).T
-        bounds *= self.scale[rows]
-        bounds *= self.scale[columns].T
-        bounds += (1 + self.error[rows]) * self.error[columns].T
-        bounds += self.error[rows] + _SLACK
-        return bounds
-
-
-def _possible_pairs(
+    found = pa.record_batch({"node": nodes, "neighbours": neighbours, "root": nodes[roots]})
+    yield found.filter(neighbours > 0)
+
+
+def _stripes(
     quantized: Quantized, low: np.ndarray, high: np.ndarray, threshold: float
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """In portions, each pair of a tile that the bound cannot rule out, and each only once."""
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Some rows of a tile, their columns, and the pairs the bound cannot rule out, each once."""
     is_diagonal = np.array_equal(low, high)
-    portion = max(1, _VALUES_PER_RECOMPUTATION // quantized.codes.shape[1])
     for start in range(0, len(low), _STRIPE_ROWS):
         rows, columns = low[start : start + _STRIPE_ROWS], high[start:] if is_diagonal else high
         possible = quantized.upper_bounds(rows, columns) >= threshold
-        a, b = np.nonzero(np.triu(possible, 1) if is_diagonal else possible)
-        for first in range(0, len(a), portion):
-            yield rows[a[first : first + portion]], columns[b[first : first + portion]]
+        yield rows, columns, np.triu(possible, 1) if is_diagonal else possible
 
 
-def _cosines(vectors: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    left, right = vectors[a], vectors[b]
-    dot = partial(np.einsum, "ij,ij->i")
-    return dot(left, right) / np.sqrt(dot(left, left) * dot(right, right))
+def _products(vectors: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The dot product of each pair, in portions that stay in the processor's cache."""
+    products, portion = np.empty(len(a)), max(1, _VALUES_PER_RECOMPUTATION // vectors.shape[1])
+    for first in range(0, len(a), portion):
+        some = slice(first, first + portion)
+        np.einsum("ij,ij->i", vectors[a[some]], vectors[b[some]], out=products[some])
+    return products

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from patchfirst.operators.shaping import scatter
 from patchfirst.runtime.scratch import scratch_folder
 
 Batches = Iterator[pa.RecordBatch]
@@ -66,15 +67,15 @@ def _tuples(batch: pa.RecordBatch) -> Rows:
 
 
 def map_each_group(
-    rows: DataFrame, keys: list[str], compute: Callable[[pa.Table], pa.Table], schema: str
+    rows: DataFrame, keys: list[str], compute: Callable[[pa.Table], Batches], schema: str
 ) -> DataFrame:
-    """Hand ``compute`` one group at a time. The caller must bound the size of the largest."""
+    """Hand ``compute`` one costly group at a time. The caller must bound the largest one's size."""
     _prepare_session()
 
-    def over_group(group: pa.Table) -> pa.Table:
-        return compute(group)
+    def over_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from compute(pa.Table.from_batches(list(batches)))
 
-    return rows.groupBy(*keys).applyInArrow(over_group, schema)
+    return scatter(rows, *keys).groupBy(*keys).applyInArrow(over_group, schema)
 
 
 def map_groups(

@@ -1,10 +1,12 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from patchfirst.llm import queries
-from patchfirst.llm.embedding_dedup import Quantized, group_embeddings
+from patchfirst.llm import embedding_dedup, queries
+from patchfirst.llm.embedding_dedup import group_embeddings, pair_panels
+from patchfirst.llm.quantization import Quantized, packed_codes
 from tests.llm.corpus import assert_matches_sql, bag, smallest_reachable, with_clashes
 
 
@@ -27,7 +29,30 @@ def test_the_bound_holds_and_is_tight(width):
     assert margins.min() >= 0 and margins[:200, :200].max() < 0.03
 
 
-@pytest.mark.parametrize("block_vectors", [7, 4096])
+def test_codes_of_mixed_lengths_survive_packing():
+    vectors = [[3.0, -4.0], [1.0, 0.0, 0.0], [5.0, 0.0], [-2.0]]
+    for vector, packed in zip(vectors, packed_codes(pa.array(vectors)).to_pylist()):
+        found, expected = Quantized.unpack([packed]), Quantized.of(np.array([vector]))
+        assert len(packed) == len(vector) + 8
+        assert found.codes.tolist() == expected.codes.tolist()
+        assert (found.scale, found.error) == (expected.scale, expected.error)
+
+
+@pytest.mark.parametrize(
+    ("vectors", "panel_bytes", "trips"),
+    [(2_000, 1 << 25, 8), (20_000, 1 << 25, 8), (2_000, 16_400, 20)],
+)
+def test_codes_travel_more_often_only_when_panels_outgrow_memory(
+    spark, monkeypatch, vectors, panel_bytes, trips
+):
+    monkeypatch.setattr(embedding_dedup, "PANEL_BYTES", panel_bytes)
+    distinct = spark.range(vectors).selectExpr(
+        "id AS node", "0 AS label", "64 AS width", "x'00' AS codes", "struct(id AS low) AS digest"
+    )
+    assert pair_panels(distinct, block_vectors=10).count() == trips * vectors
+
+
+@pytest.mark.parametrize("block_vectors", [7, 100, 4096])
 def test_links_and_groups_equal_those_of_all_pairs(spark, block_vectors):
     random = np.random.default_rng(1)
     centres = random.normal(size=(12, 16))
