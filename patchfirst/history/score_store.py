@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from patchfirst.functions.parsing import parse_date
 from patchfirst.history.scores import daily_points, score_days
 from patchfirst.plans import tables
 from patchfirst.plans.feeds import EPSS, with_own_rules
@@ -19,6 +20,12 @@ SCORE_HISTORY = Table(
     (tables.CVE_ID, *tables.EPSS_ATTRIBUTES, tables.SOURCE_FILE),
     partitioned_by=("score_date",),
 )
+BATCH_DAYS = Table(
+    "ops",
+    "epss_batch_days",
+    "The days that each batch of the bronze score ledger has records of.",
+    (tables.BATCH_ID, tables.SCORE_DATE),
+)
 
 
 def publish(house: Lakehouse, raw: DataFrame) -> None:
@@ -31,13 +38,29 @@ def _points(house: Lakehouse, raw: DataFrame) -> DataFrame:
     return SCORE_HISTORY.pick(daily_points(raw, feed=with_own_rules(EPSS, house.folder)))
 
 
-def take_in(house: Lakehouse, raw: DataFrame, arrived: DataFrame) -> None:
-    """Rewrite the days of the ``arrived`` records, which ``raw`` holds with all earlier ones.
+def take_in(house: Lakehouse, ledger: DataFrame, arrived: DataFrame) -> None:
+    """Rewrite the days of the ``arrived`` records, which ``ledger`` holds with all earlier ones.
 
     Those days' earlier records are read again, because a bad record leaves no point and must still
-    beat an older good one that lands late.
+    beat an older good one that lands late. Batches without any of those days are not opened.
+    """
+    days = score_days(arrived)
+    concerned = _index_batches(house, ledger).where(F.col("score_date").isin(days))
+    batches = [batch for (batch,) in concerned.select("batch_id").distinct().collect()]
+    _rewrite_days(house, ledger.where(F.col("batch_id").isin(batches)), days)
+
+
+def _index_batches(house: Lakehouse, ledger: DataFrame) -> DataFrame:
+    """Extend ``BATCH_DAYS`` to the whole ledger, and return it.
+
+    The last batch it knew is read again, since a load that was cut short may have replaced it.
     """
-    _rewrite_days(house, raw, score_days(arrived))
+    known = house.read(BATCH_DAYS)
+    is_open = F.col("batch_id") >= (known.agg(F.max("batch_id")).first()[0] or 0)
+    spellings = ledger.where(is_open).select("batch_id", "score_date").distinct()
+    fresh = spellings.withColumn("score_date", parse_date(F.col("score_date")))
+    house.replace(BATCH_DAYS, known.where(~is_open).unionByName(fresh).distinct())
+    return house.read(BATCH_DAYS)
 
 
 def _rewrite_days(house: Lakehouse, raw: DataFrame, days: list[date]) -> None:

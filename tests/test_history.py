@@ -2,7 +2,7 @@ import pytest
 
 from patchfirst.datasets import Published
 from patchfirst.history import entries, score_store
-from patchfirst.history.refresh import refresh_histories
+from patchfirst.history.refresh import SCORES, refresh_histories
 from patchfirst.history.score_store import SCORE_HISTORY
 from patchfirst.operators.rules import Rule
 from patchfirst.plans import bronze
@@ -83,6 +83,30 @@ def test_histories_follow_a_ledger_and_are_read_only_while_current(spark, house,
     assert standing < set(data.points().inputFiles())
 
 
+def test_a_reissued_day_opens_only_the_batches_that_hold_it(spark, house, tmp_path):
+    def load(dump: int, score_day: int, *records: str) -> None:
+        land(tmp_path, f"epss/{dump}.csv", *score_file(score_day, *records), dump=dump)
+        ingest_new_files(house, EPSS, str(tmp_path), utc("2026-02-01"))
+        SCORES.refresh(house)
+
+    load(1, 1, f"{cve(1)},0.1", f"{cve(2)},0.5")
+    load(2, 2, f"{cve(1)},0.2")
+    load(3, 3, f"{cve(1)},0.3")
+    # The second batch is corrupted on purpose, so that opening it fails the job.
+    names = [name for name, _ in house.folder.walk(f"{EPSS.bronze.subfolder}/batch_id=1/")]
+    assert names
+    for name in names:
+        house.folder.write_text(name, "not a Parquet file")
+
+    load(4, 1, f"{cve(1)},0.15")
+    assert rows(house.read(SCORE_HISTORY), "score_date", "cve_id", "epss_score") == [
+        (day(1), cve(1), 0.15),
+        (day(1), cve(2), 0.5),
+        (day(2), cve(1), 0.2),
+        (day(3), cve(1), 0.3),
+    ]
+
+
 def test_a_full_load_takes_withdrawn_days_out_of_the_history(spark, house, monkeypatch):
     data = Published(spark, house.folder.path)
     bronze.replace(house, EPSS, epss_raw(spark, score(cve(1), 1, 0.1), score(cve(1), 2, 0.2)))
