@@ -30,6 +30,7 @@ PANEL_BYTES = 32 * 1024 * 1024
 PAIRS_PER_PARTITION = 4
 
 _BYTES_BESIDE_CODES = 100
+_SMALLEST_PANEL = 128
 _STRIPE_ROWS = 256
 _VALUES_PER_RECOMPUTATION = 65_536
 
@@ -94,14 +95,19 @@ def _digest() -> Column:
 
 
 def pair_panels(distinct: DataFrame, block_vectors: int) -> DataFrame:
-    """Each vector's ``codes``, once for every panel of its label that its own has to meet."""
+    """Each vector's ``codes``, once for every panel of its label that its own has to meet.
+
+    All panels of a label hold equally many blocks. A label with much of the work is cut up even if
+    one block could hold it, which also shares its crowds of near copies among tasks.
+    """
     sizes = materialize(distinct.groupBy("label", "width").agg(F.count("*").alias("vectors")))
     vectors, all_work = F.col("vectors"), sizes.agg(F.sum(F.pow("vectors", 2))).first()[0] or 1
     partitions = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     to_share_work = vectors * (2 * PAIRS_PER_PARTITION * partitions / all_work) ** 0.5
     to_fit_memory = vectors * (F.col("width") + _BYTES_BESIDE_CODES) / PANEL_BYTES
-    blocks = F.ceil(vectors / block_vectors)
-    panels = F.least(blocks, F.ceil(F.greatest(to_share_work, to_fit_memory)))
+    most_panels = vectors / min(block_vectors, _SMALLEST_PANEL)
+    panels = F.ceil(F.least(most_panels, F.greatest(to_share_work, to_fit_memory)))
+    blocks = panels * F.ceil(vectors / block_vectors / panels)
     cuts = sizes.select("label", "width", blocks.alias("blocks"), panels.alias("panels"))
     coded = distinct.select("node", "label", "width", "codes", F.col("digest.low").alias("hash"))
     return (

@@ -14,6 +14,12 @@ def embeddings(spark, rows):
     return spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
 
 
+def one_label(spark, vectors: int):
+    return spark.range(vectors).selectExpr(
+        "id AS node", "0 AS label", "64 AS width", "x'00' AS codes", "struct(id AS low) AS digest"
+    )
+
+
 def cosines(vectors: np.ndarray) -> np.ndarray:
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     return units @ units.T
@@ -46,10 +52,13 @@ def test_codes_travel_more_often_only_when_panels_outgrow_memory(
     spark, monkeypatch, vectors, panel_bytes, trips
 ):
     monkeypatch.setattr(embedding_dedup, "PANEL_BYTES", panel_bytes)
-    distinct = spark.range(vectors).selectExpr(
-        "id AS node", "0 AS label", "64 AS width", "x'00' AS codes", "struct(id AS low) AS digest"
-    )
-    assert pair_panels(distinct, block_vectors=10).count() == trips * vectors
+    assert pair_panels(one_label(spark, vectors), block_vectors=10).count() == trips * vectors
+
+
+def test_a_label_that_fits_one_block_is_still_shared_among_tasks(spark):
+    pairs = pair_panels(one_label(spark, 4_000), block_vectors=4096)
+    sizes = [size for (size,) in bag(pairs.groupBy("low_panel", "high_panel").count(), "count")]
+    assert len(sizes) == 36 and max(sizes) == 1_000
 
 
 @pytest.mark.parametrize("block_vectors", [7, 100, 4096])
