@@ -1,7 +1,8 @@
 """Cut a table into shards of nearly equal size without separating the rows of a group.
 
 Groups are put in the order of their hashes. A binary search finds the smallest capacity with which
-filling one shard after the other uses no more shards than there are, and the cuts are made there.
+filling one shard after the other uses no more shards than there are, and the cuts are made for that
+capacity. Where it leaves a cut some room, the cut goes nearest to an even share.
 
 The search never sees all groups. It works on summaries of runs of them, pretending that a run can
 be cut anywhere, and has Spark break up only the runs near its cuts. Once every cut falls between
@@ -94,7 +95,7 @@ def minimax_cuts(groups: DataFrame, shards: int) -> list[int]:
         capacity = bisect_left(
             range(bounds[-1]), True, key=lambda c: _fill(runs, bounds, shards, c) is not None
         )
-        cuts = _fill(runs, bounds, shards, capacity)
+        cuts = _even_out(runs, bounds, shards, capacity)
         if all(offset == bounds[at] for at, offset in cuts):
             return [runs[at].first for at, _ in cuts]
         near = (runs[max(at - _NEIGHBOURS, 0) : at + _NEIGHBOURS + 1] for at, _ in cuts)
@@ -117,6 +118,28 @@ def _fill(
     return cuts
 
 
+def _even_out(
+    runs: Sequence[_Run], bounds: Sequence[int], shards: int, capacity: int
+) -> list[tuple[int, int]]:
+    """Cuts for a feasible capacity that, unlike ``_fill``, do not leave all slack at the end.
+
+    Filling greedily from the end tells how early each cut may lie for the rest still to fit.
+    """
+    total = bounds[-1]
+    from_the_end = _fill(runs[::-1], [total - bound for bound in bounds[::-1]], shards, capacity)
+    earliest = {later: total - held for later, (_, held) in enumerate(from_the_end, 1)}
+    cuts, offset = [], 0
+    for later in range(shards - 1, 0, -1):
+        aim = max(earliest.get(later, 0), offset + (total - offset + later) // (later + 1))
+        at = bisect_left(bounds, aim) - 1
+        ends = bounds[at : at + 2] if runs[at].groups == 1 else [aim]
+        _, offset = min((abs(end - aim), end) for end in ends if 0 < end - offset <= capacity)
+        if offset == total:
+            break
+        cuts.append((bisect_right(bounds, offset) - 1, offset))
+    return cuts
+
+
 def _summarize(groups: DataFrame, cell: Column) -> list[_Run]:
     """A run for each value of ``cell`` but null."""
     summaries = (

@@ -2,10 +2,13 @@ import random
 import zlib
 from bisect import bisect_right
 from collections import Counter, defaultdict
+from itertools import accumulate
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from patchfirst.llm import queries, sharding
@@ -53,6 +56,22 @@ def test_the_capacity_is_the_least_possible(spark, monkeypatch, shards, summarie
     assert len(totals) <= shards and max(totals.values()) == least_capacity(sizes, shards)
 
 
+def test_the_last_shards_are_not_left_with_all_the_slack(spark):
+    sizes = [60, 60, 60, *[1] * 60]
+    groups = spark.createDataFrame(list(enumerate(sizes)), "hash long, size long")
+    assert minimax_cuts(groups, 6) == [1, 2, 3, 23, 43]
+
+
+@given(st.lists(st.integers(1, 50), min_size=1, max_size=30), st.integers(1, 9))
+@settings(max_examples=500, deadline=None, database=None)
+def test_evening_out_keeps_the_least_capacity(sizes, shards):
+    runs = [sharding._Run(number, number, 1, size) for number, size in enumerate(sizes)]
+    bounds, capacity = [0, *accumulate(sizes)], least_capacity(sizes, shards)
+    cuts = sharding._even_out(runs, bounds, shards, capacity)
+    totals = np.diff([0, *(bounds[at] for at, _ in cuts), bounds[-1]])
+    assert len(totals) <= shards and totals.min() > 0 and totals.max() == capacity
+
+
 def test_a_giant_group_has_its_own_shard_and_the_others_stay_even(spark, tmp_path):
     rows = [(n, prose(n if n % 3 else 0, 30)) for n in range(900)]
     assigned = by_text(documents(spark, rows), 7)
