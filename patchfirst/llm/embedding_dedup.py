@@ -57,6 +57,7 @@ def group_embeddings(
     suspects = map_each_group(
         pair_panels(distinct, block_vectors),
         ["label", "width", "low_panel", "high_panel"],
+        _pair_number("low_panel", "high_panel"),
         partial(_screen_tiles, threshold=threshold),
         "node long, block long, low_block long, high_block long",
     )
@@ -65,6 +66,7 @@ def group_embeddings(
         map_each_group(
             staged(suspects).join(in_full, "node"),
             ["label", "width", "low_block", "high_block"],
+            _pair_number("low_block", "high_block"),
             partial(_link_tile, threshold=threshold),
             "node long, neighbours long, root long",
         )
@@ -121,6 +123,11 @@ def pair_panels(distinct: DataFrame, block_vectors: int) -> DataFrame:
     )
 
 
+def _pair_number(low: str, high: str) -> Column:
+    """Consecutive numbers for a label's pairs, from a start that differs between labels."""
+    return F.hash("label", "width") + F.expr(f"{high} * ({high} + 1) DIV 2 + {low}")
+
+
 def _screen_tiles(pair: pa.Table, threshold: float) -> Batches:
     """For each tile between two panels, the vectors that may have a link in it."""
     quantized = Quantized.unpack(pair["codes"].to_pylist())

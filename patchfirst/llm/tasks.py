@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from patchfirst.operators.shaping import scatter
 from patchfirst.runtime.scratch import scratch_folder
 
 Batches = Iterator[pa.RecordBatch]
@@ -67,15 +66,26 @@ def _tuples(batch: pa.RecordBatch) -> Rows:
 
 
 def map_each_group(
-    rows: DataFrame, keys: list[str], compute: Callable[[pa.Table], Batches], schema: str
+    rows: DataFrame,
+    keys: list[str],
+    turn: Column,
+    compute: Callable[[pa.Table], Batches],
+    schema: str,
 ) -> DataFrame:
-    """Hand ``compute`` one costly group at a time. The caller must bound the largest one's size."""
+    """Hand ``compute`` one costly group at a time. The caller must bound the size of the largest.
+
+    Groups are dealt round the tasks by ``turn``, a number that follows from their keys. A hash
+    would give some tasks several times their share where the groups are few.
+    """
     _prepare_session()
 
     def over_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from compute(pa.Table.from_batches(list(batches)))
 
-    return scatter(rows, *keys).groupBy(*keys).applyInArrow(over_group, schema)
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = rows.withColumn("task", F.pmod(turn, F.lit(tasks)).cast("int"))
+    groups = dealt.repartitionById(tasks, "task").groupBy("task", *keys)
+    return groups.applyInArrow(over_group, schema)
 
 
 def map_groups(

@@ -1,12 +1,15 @@
 import math
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from patchfirst.llm import embedding_dedup, queries
 from patchfirst.llm.embedding_dedup import group_embeddings, pair_panels
 from patchfirst.llm.quantization import Quantized, packed_codes
+from patchfirst.llm.tasks import map_each_group
 from tests.llm.corpus import assert_matches_sql, bag, smallest_reachable, with_clashes
 
 
@@ -57,8 +60,17 @@ def test_codes_travel_more_often_only_when_panels_outgrow_memory(
 
 def test_a_label_that_fits_one_block_is_still_shared_among_tasks(spark):
     pairs = pair_panels(one_label(spark, 4_000), block_vectors=4096)
-    sizes = [size for (size,) in bag(pairs.groupBy("low_panel", "high_panel").count(), "count")]
-    assert len(sizes) == 36 and max(sizes) == 1_000
+    sides = ["low_panel", "high_panel"]
+    sizes = map_each_group(
+        pairs,
+        sides,
+        embedding_dedup._pair_number(*sides),
+        lambda pair: [pa.record_batch({"size": [len(pair)]})],
+        "size long",
+    )
+    dealt = sizes.withColumn("task", F.spark_partition_id()).collect()
+    assert max(pair.size for pair in dealt) == 1_000
+    assert sorted(Counter(pair.task for pair in dealt).values()) == [4] * 4 + [5] * 4
 
 
 @pytest.mark.parametrize("block_vectors", [7, 100, 4096])
