@@ -17,7 +17,7 @@ import zlib
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass, replace
 from functools import partial
-from itertools import groupby
+from itertools import chain, groupby, repeat
 from operator import itemgetter
 
 import numpy as np
@@ -76,6 +76,7 @@ def write_training_shards(
     ``doc_ids`` and ``crc32``. Documents are dealt by hash into packs of about ``pack_documents``,
     and only a pack's last sequence is padded, with end ids. An empty or null text is just an end
     id, a repeated row is written again, and no documents give no shards. Ids are integers or null.
+    A row that is repeated more often than a pack holds is dealt to several.
 
     The shards are written in ``waves``, so that only that part of the tokens is in a shuffle at a
     time. A file appears under its name only when complete, and a retried task writes it anew.
@@ -117,18 +118,38 @@ def read_sequences(path: str, first_slot: int = 0) -> Iterator[np.ndarray]:
 def _pack(docs: DataFrame, tokenizer: Tokenizer, layout: Layout, pack_documents: int) -> DataFrame:
     """The sequences, not yet padded, each with its ``pack`` and its ``number`` within it."""
     packs = max(1, math.ceil(docs.count() / pack_documents))
-    tokenized = docs.select(
-        F.pmod(F.xxhash64("doc_id", "text"), F.lit(packs)).alias("pack"),
+    tokenized = _fold_crowds(docs.select("doc_id", "text"), pack_documents).select(
+        F.pmod(F.xxhash64("doc_id", "text"), F.lit(packs)).alias("home"),
         F.col("doc_id").cast("long"),
         _token_bytes(tokenizer, layout).alias("tokens"),
+        "copies",
+        F.least(F.ceil(F.col("copies") / pack_documents), F.lit(_MOST_TASKS)).alias("lots"),
+    )
+    dealt = tokenized.withColumn("lot", F.expr("explode(sequence(0, lots - 1))")).selectExpr(
+        f"(home + lot) % {packs} AS pack", "doc_id", "tokens", "(copies + lot) DIV lots AS copies"
     )
     return map_rows(
-        tokenized.repartition("pack").sortWithinPartitions("pack", "doc_id", "tokens"),
+        dealt.repartition("pack").sortWithinPartitions("pack", "doc_id", "tokens"),
         partial(_cut_packs, stride=layout.stride),
         "pack long, number long, doc_ids array<long>, tokens binary",
     )
 
 
+def _fold_crowds(docs: DataFrame, most: int) -> DataFrame:
+    """Add ``copies``. Where over ``most`` rows share an id, one stands for all that are equal.
+
+    Finding those ids reads no text, and only their rows are shuffled to be counted.
+    """
+    keyed = docs.withColumn("id_hash", F.xxhash64("doc_id"))
+    crowded = staged(keyed.groupBy("id_hash").count().where(F.col("count") > most))
+    once = F.lit(1).cast("long").alias("copies")
+    if crowded.isEmpty():
+        return docs.select("*", once)
+    marked, is_crowded = lookup(keyed, crowded, ["id_hash"], "left"), F.col("count").isNotNull()
+    folded = marked.where(is_crowded).groupBy(*docs.columns).agg(F.count("*").alias("copies"))
+    return marked.where(~is_crowded).select(*docs.columns, once).unionByName(folded)
+
+
 def _token_bytes(tokenizer: Tokenizer, layout: Layout) -> Column:
     def closed_tokens(texts: pa.Array) -> pa.Array:
         ids = tokenizer.encode(texts)
@@ -144,7 +165,7 @@ def _token_bytes(tokenizer: Tokenizer, layout: Layout) -> Column:
 def _cut_packs(documents: Rows, stride: int) -> Rows:
     for pack, members in groupby(documents, itemgetter(0)):
         number, doc_ids, filled = 0, [], b""
-        for _, doc_id, tokens in members:
+        for _, doc_id, tokens, _ in chain.from_iterable(repeat(row, row[-1]) for row in members):
             taken = 0
             while taken < len(tokens):
                 part = tokens[taken : taken + stride - len(filled)]

@@ -79,6 +79,18 @@ def test_the_index_accounts_for_every_token_of_odd_rows(spark, tokenizer, librar
     assert tokens == Counter(token for ids in closed for token in ids)
 
 
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_a_crowd_of_equal_rows_is_dealt_to_many_packs(spark, tokenizer, library, doc_id):
+    rows = ROWS[:10] + [(doc_id, "the same text")] * 1003
+    layout = Layout(0, sequence_tokens=4096, shard_sequences=1, dtype="<u2", end_id=END, key="")
+    packs = training_shards._pack(documents(spark, rows), tokenizer, layout, 50).collect()
+    assert len({pack.pack for pack in packs}) == len(packs) == 21
+    assert max(len(pack.doc_ids) for pack in packs) <= 58
+    assert Counter(i for pack in packs for i in pack.doc_ids) == Counter(i for i, _ in rows)
+    tokens = np.frombuffer(b"".join(pack.tokens for pack in packs), "<u2").tolist()
+    assert Counter(tokens) == Counter(t for _, text in rows for t in [*library.encode(text), END])
+
+
 def test_a_task_that_is_lost_halfway_leaves_no_partial_shard(tmp_path):
     layout = Layout(3, sequence_tokens=2, shard_sequences=3, dtype="<u2", end_id=END, key="")
 
