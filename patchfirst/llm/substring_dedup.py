@@ -27,6 +27,8 @@ from patchfirst.runtime.scratch import materialize, staged
 _SMALLEST_CAPACITY = 500
 _GROUPS_PER_PARTITION = 8
 _REMEMBERED_LEAVES = 100_000
+# Wherever suffixes are counted to bound memory, one counts again for each further so many bytes.
+_SUFFIX_BYTES = 1024
 
 
 def remove_repeats(docs: DataFrame, window: int = 35, group_suffixes: int = 50_000) -> DataFrame:
@@ -38,7 +40,8 @@ def remove_repeats(docs: DataFrame, window: int = 35, group_suffixes: int = 50_0
     nothing. The spans count words from 0, and ``kept_text`` joins the other words by one space; it
     is empty for a null text.
 
-    A subtree holds at most ``group_suffixes`` suffixes, which bounds memory but not the result.
+    A subtree holds at most ``group_suffixes`` suffixes and as many kilobytes of their words, which
+    bounds memory but not the result.
     """
     marked = attach(docs, row_key(), _repeated_spans(docs, window, group_suffixes))
     marked = marked.withColumn("removed_spans", F.coalesce("removed_spans", F.array()))
@@ -88,7 +91,7 @@ def _candidate_suffixes(docs: DataFrame, anchoring: Anchoring) -> DataFrame:
 
 def _spell_out(documents: Rows) -> Rows:
     """From its third time on a leaf ``is_folded``: all of it repeats, so it needs no words."""
-    times_seen = Counter()
+    times_seen, remembered = Counter(), 0
     for key, text, places in documents:
         words = text.split()
         for position, start, end in zip(places[::3], places[1::3], places[2::3]):
@@ -98,14 +101,16 @@ def _spell_out(documents: Rows) -> Rows:
                 yield key, position, start, end, True, None, None
             else:
                 yield key, position, start, end, False, *leaf
-            if len(times_seen) > _REMEMBERED_LEAVES:
-                times_seen.clear()
+            if times_seen[leaf] == 1:
+                remembered += 1 + sum(map(len, leaf)) // _SUFFIX_BYTES
+                if remembered > _REMEMBERED_LEAVES:
+                    times_seen, remembered = Counter(), 0
 
 
 def assign_groups(suffixes: DataFrame, depth: int, group_suffixes: int) -> tuple[DataFrame, bool]:
-    """Add ``group``: a hash of the shortest prefix, of 1, 2, 4, ... words, that few suffixes share.
+    """Add ``group``: a hash of the shortest prefix, of 1, 2, 4, ... words, whose subtree is small.
 
-    It is null where even ``depth`` words are shared by too many; the flag tells if that happens.
+    It is null where even ``depth`` words leave too large a one; the flag tells if that happens.
     Groups are also kept below a partition's even share, so that no task lags behind.
     """
     partitions = int(suffixes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -116,11 +121,13 @@ def assign_groups(suffixes: DataFrame, depth: int, group_suffixes: int) -> tuple
     def prefix(length: int) -> Column:
         return F.xxhash64(F.substring_index("suffix", " ", length))
 
+    size = F.expr(f"1 + (octet_length(before) + octet_length(suffix)) DIV {_SUFFIX_BYTES} AS size")
     overfull = materialize(
-        suffixes.select(F.posexplode(F.array(*map(prefix, lengths))).alias("level", "group"))
+        suffixes.select(size, F.array(*map(prefix, lengths)).alias("prefixes"))
+        .select("size", F.posexplode_outer("prefixes").alias("level", "group"))
         .groupBy("level", "group")
-        .count()
-        .where(F.col("count") > capacity)
+        .agg(F.sum("size").alias("size"))
+        .where(F.col("size") > capacity)
     )
     levels = overfull.select("level").distinct().count()
     overfull = overfull.select("group", F.lit(True).alias("is_overfull"))

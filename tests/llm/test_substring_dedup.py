@@ -81,15 +81,41 @@ def test_chance_repeats_of_other_windows(spark, window, vocabulary):
     assert bag(result, *RESULT) == bag(by_brute_force(rows, window))
 
 
+def leaves(spark, texts, before=""):
+    return spark.createDataFrame([(before, text) for text in texts], "before string, suffix string")
+
+
 def test_prefixes_grow_only_as_long_as_groups_need(spark):
     texts = [f"rare {n} x y" for n in range(3)] + [f"the {n % 4} {n} y" for n in range(12)]
     texts += ["the same old story"] * 4
-    suffixes = spark.createDataFrame([(text,) for text in texts], "suffix string")
-    grouped, has_crowds = assign_groups(suffixes, depth=4, group_suffixes=3)
+    grouped, has_crowds = assign_groups(leaves(spark, texts), depth=4, group_suffixes=3)
     sizes = Counter(group for (group,) in bag(grouped, "group"))
     assert has_crowds and sizes.pop(None) == 4 and list(sizes.values()) == [3] * 5
 
 
+def test_a_few_suffixes_with_long_words_fill_a_group(spark):
+    suffixes = leaves(spark, [f"the {n % 3} x y" for n in range(6)], before="z" * 4500)
+    grouped, has_crowds = assign_groups(suffixes, depth=4, group_suffixes=10)
+    assert not has_crowds and list(Counter(bag(grouped, "group")).values()) == [2] * 3
+
+
+def test_words_too_long_for_any_subtree_are_still_compared(spark):
+    passage = f"{prose(1, 20)} {'x' * 30_000} {prose(2, 20)}"
+    rows = [(1, f"a {passage} b"), (2, passage), (3, passage.replace("xx ", "xy "))]
+    result = remove_repeats(documents(spark, rows), group_suffixes=20)
+    assert bag(result, *RESULT) == bag(by_brute_force(rows))
+
+
+def test_a_task_forgets_leaves_by_their_bytes(monkeypatch):
+    def folded(word: bytes) -> list[bool]:
+        copies = ((number, word, [0, 0, 1]) for number in range(3))
+        return [leaf[4] for leaf in substring_dedup._spell_out(copies)]
+
+    monkeypatch.setattr(substring_dedup, "_REMEMBERED_LEAVES", 10)
+    assert folded(b"short") == [False, False, True]
+    assert folded(b"long" * 5000) == [False] * 3
+
+
 def test_a_subtree_has_a_node_for_each_shared_prefix():
     tree = Subtree(np.array([[1, 2, 3], [4, 0, 0], [1, 2, 4], [1, 3, 3], [4, 0, 0]], np.int32))
 
