@@ -1,6 +1,6 @@
 """Turn raw documents into clean, tokenized training data.
 
-    spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR
+    spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR [--work-dir FOLDER]
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder with
 ``documents``, ``labels`` and ``benchmark``. All but the last return the columns they were given.
@@ -9,6 +9,7 @@ give no rows.
 """
 
 import argparse
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +18,9 @@ from patchfirst.llm import decontamination, quality, secret_scan, simhash, token
 from patchfirst.llm.expressions import whole_text
 from patchfirst.llm.frames import unused_name
 from patchfirst.llm.queries import load_tokenizer, read_table, train_quality_model
-from patchfirst.runtime.scratch import staged
+from patchfirst.runtime.scratch import releasing_shuffles, scratch_folder, staged
 from patchfirst.runtime.session import build_session, sized_shuffles
+from patchfirst.sources.files import Folder, escape_glob
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -77,14 +79,54 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def write(
+    spark: SparkSession, data_dir: str, output_dir: str, work_dir: str | None = None
+) -> dict[str, int]:
+    """Write what ``run`` returns to a new folder, and count the documents after each stage.
+
+    With a ``work_dir``, the results of the earlier stages outlast the application, and a second
+    call carries on after the last finished one. It serves one corpus, which must not change
+    meanwhile. Nothing in it is ever removed: each attempt at a stage writes a folder of its own.
+    """
+    if Folder(spark, output_dir).exists():
+        raise FileExistsError(f"{output_dir} exists")
+    work = Folder(spark, work_dir) if work_dir else scratch_folder(spark, "pipeline")
+    corpus = Folder(spark, data_dir).path
+    if work.read_text("corpus") not in (None, corpus):
+        raise ValueError(f"{work_dir} holds the stages of another corpus")
+    work.write_text("corpus", corpus)
+
+    docs = read_table(spark, data_dir, "documents")
+    counts = {"documents": docs.count()}
+    *earlier, (last_name, last_stage) = STAGES
+    for name, stage in earlier:
+        attempt = work.read_text(f"{name}/finished")
+        if not attempt or not work.exists(attempt):
+            attempt = f"{name}/{uuid.uuid4().hex}"
+            _store(stage(spark, docs, data_dir), work.path_of(attempt))
+            work.write_text(f"{name}/finished", attempt)
+        docs = spark.read.parquet(escape_glob(work.path_of(attempt)))
+        counts[name] = docs.count()
+    _store(last_stage(spark, docs, data_dir), output_dir)
+    return counts | {last_name: spark.read.parquet(escape_glob(output_dir)).count()}
+
+
+def _store(docs: DataFrame, path: str) -> None:
+    with releasing_shuffles(docs.sparkSession):
+        docs.write.parquet(path, compression="zstd")
+
+
 def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir", help="the folder with documents, labels and benchmark")
     parser.add_argument("output_dir", help="where to write the result; it must not exist")
+    parser.add_argument("--work-dir", help="keep the stages' results here, to resume a failed run")
     arguments = parser.parse_args()
     spark = build_session()
     with sized_shuffles(spark, [f"{arguments.data_dir}/documents.parquet"]):
-        run(spark, arguments.data_dir).write.parquet(arguments.output_dir)
+        counts = write(spark, arguments.data_dir, arguments.output_dir, arguments.work_dir)
+    for name, count in counts.items():
+        print(f"{name}: {count:,}")
 
 
 if __name__ == "__main__":

@@ -1,4 +1,6 @@
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -56,3 +58,32 @@ def test_each_stage_takes_odd_rows_and_empty_tables(spark, data_dir, name, stage
         assert result.dtypes == docs.dtypes
         assert set(bag(result)) <= set(bag(docs))
     assert stage(spark, docs.limit(0), data_dir).collect() == []
+
+
+def test_a_failed_run_resumes_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    started, failing = [], {2}
+
+    def dropping(doc_id: int):
+        def stage(spark, docs, data_dir):
+            started.append(doc_id)
+            if doc_id in failing:
+                return docs.withColumn("text", F.raise_error("made-up failure").cast("string"))
+            return docs.where(F.col("doc_id") != doc_id)
+
+        return f"without_{doc_id}", stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [dropping(doc_id) for doc_id in (1, 2, 3)])
+    corpus, output, work = (str(tmp_path / name) for name in ("corpus", "out [1]", "work [1]"))
+    documents(spark, [(n, "text") for n in range(4)]).write.parquet(f"{corpus}/documents.parquet")
+    with pytest.raises(PySparkException, match="made-up failure"):
+        corpus_pipeline.write(spark, corpus, output, work)
+    with pytest.raises(ValueError, match="another corpus"):
+        corpus_pipeline.write(spark, str(tmp_path), output, work)
+
+    failing.clear()
+    counts = corpus_pipeline.write(spark, corpus, output, work)
+    assert started == [1, 2, 2, 3]
+    assert counts == {"documents": 4, "without_1": 3, "without_2": 2, "without_3": 1}
+    assert pq.read_table(output).to_pylist() == [{"doc_id": 0, "text": "text"}]
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.write(spark, corpus, output, work)
