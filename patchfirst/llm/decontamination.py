@@ -6,21 +6,24 @@ on fingerprints misses no shared window although it looks at a quarter of the po
 then extended to the windows around it, which are compared word for word.
 """
 
-from collections.abc import Callable
-from functools import partial
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patchfirst.llm.expressions import ascii_lower, bind, merge_spans, total_length, whole_text
+from patchfirst.llm.expressions import ascii_lower, merge_spans, total_length, whole_text
 from patchfirst.llm.frames import attach, row_key, without
 from patchfirst.operators.lookup import lookup
+from patchfirst.operators.shaping import stack
 from patchfirst.runtime.scratch import materialize, staged
 
 # Digits, the letters A to Z in either case, and everything beyond ASCII.
 _WORD = r"[a-z0-9A-Z\x{80}-\x{10FFFF}]+"
 # A k-gram's position fills the low bits of its hash, so that a minimum tells where it came from.
 _POSITION_BITS = 28
+# A longer passage is fingerprinted by this many of its words, which keeps the compiled code small.
+_WIDEST = 16
 
 
 def mark_contamination(
@@ -105,27 +108,21 @@ def _extended_hits(docs: DataFrame, passages: DataFrame, window: int) -> DataFra
     fingerprinted by its first 1, 2, 4, ... words, and documents at each width that is in use.
     """
     lengths = [row.length for row in passages.select("length").distinct().collect()] or [window]
-    width_of = {n: n if n == window else 1 << (n.bit_length() - 1) for n in lengths}
+    width_of = {n: min(n if n == window else 1 << (n.bit_length() - 1), _WIDEST) for n in lengths}
+    widths = sorted(set(width_of.values()))
 
-    own_words = F.split("passage", " ")
-    own_mark = F.coalesce(
-        *(F.when(F.col("length") == n, winnow(own_words, width_of[n])[0]) for n in lengths)
-    )
-    index = materialize(
-        passages.select("length", own_mark.alias("mark"))
-        .select(*_unpacked("mark", "offset"), "length")
-        .distinct()
-    )
+    def marks_at(width: int) -> DataFrame:
+        own = passages.where(F.col("length").isin([n for n in lengths if width_of[n] == width]))
+        opening = F.slice(F.split("passage", " "), 1, width)
+        return winnow(own.select("length", opening.alias("words")), [width])
+
+    marks = stack(map(marks_at, widths)).selectExpr("fingerprint", "position AS offset", "length")
+    index = materialize(marks.distinct())
 
-    marks = F.concat(*(winnow(F.col("words"), width) for width in sorted({*width_of.values()})))
-    reach = window - _gram_words(window)
+    reach = widths[-1] - _gram_words(widths[-1])
     context_start = F.greatest(F.col("position") - reach, F.lit(0))
     fingerprints = (
-        docs.select(row_key(), _words())
-        .withColumn("marks", marks)
-        # Before a plain explode, Spark would winnow once more just to skip the empty arrays.
-        .select("key", "words", F.explode_outer("marks").alias("mark"))
-        .select("key", "words", *_unpacked("mark", "position"))
+        winnow(docs.select(row_key(), _words()), widths)
         .withColumn("n_words", F.size("words").cast("long"))
         .withColumn("words", F.slice("words", context_start + 1, reach + window))
     )
@@ -140,39 +137,54 @@ def _extended_hits(docs: DataFrame, passages: DataFrame, window: int) -> DataFra
     )
 
 
-def winnow(words: Column, width: int) -> Column:
-    """The least k-gram of every ``width`` consecutive words, as its hash packed with its position.
+def winnow(rows: DataFrame, widths: Sequence[int]) -> DataFrame:
+    """Repeat each row for every k-gram that is the least in some window of its column ``words``.
 
-    Of equal k-grams the leftmost is chosen. Fewer words than ``width`` give an empty array.
+    Windows have any of the given widths. ``fingerprint`` is the k-gram's hash and ``position`` its
+    first word, from 0. Of equal k-grams the leftmost is chosen. Too few words give no rows.
+
+    Spark interprets functions over arrays but compiles those over rows. So each window becomes a
+    row, which only refers to its document and is gone again unless it chooses a new k-gram.
     """
-    k = _gram_words(width)
-    grams = _slide(F.transform(words, lambda word: F.xxhash64(word)), k, F.xxhash64)
-    marks = F.transform(grams, lambda gram, at: F.shiftleft(gram, _POSITION_BITS).bitwiseOR(at))
-    return F.array_distinct(_slide(marks, width - k + 1, F.least))
+    first = F.col("_first")
+    # These begin one word early, so that a window can tell what the one before it chose.
+    words = {
+        f"_word_{at}": F.coalesce(F.get("_hashes", first + (at - 1)), F.lit(0))
+        for at in range(max(widths) + 1)
+    }
+    grams, choices = {}, {}
+    for width in widths:
+        k = _gram_words(width)
+        own = {
+            f"_gram_{width}_{at}": _mark(list(words)[at : at + k], first + (at - 1))
+            for at in range(width - k + 2)
+        }
+        names = list(map(F.col, own))
+        before, least = reduce(F.least, names[:-1]), reduce(F.least, names[1:])
+        is_new = (first + width <= F.size("_hashes")) & ((first == 0) | (least != before))
+        grams |= own
+        choices[f"_choice_{width}"] = F.when(is_new, least)
+    chosen = F.when(F.coalesce(*choices).isNotNull(), F.array(*choices))
+    return (
+        rows.withColumn("_hashes", F.transform("words", lambda word: F.xxhash64(word)))
+        # Before a plain explode, Spark would hash once more just to skip the empty arrays.
+        .select("*", F.posexplode_outer("_hashes").alias("_first", "_hash"))
+        .withColumns(words)
+        .withColumns(grams)
+        .withColumns(choices)
+        .select(*rows.columns, F.explode(chosen).alias("_mark"))
+        .where(F.col("_mark").isNotNull())
+        .withColumn("fingerprint", F.shiftright("_mark", _POSITION_BITS))
+        .withColumn("position", F.col("_mark").bitwiseAND((1 << _POSITION_BITS) - 1).cast("int"))
+        .drop("_mark")
+    )
 
 
 def _gram_words(width: int) -> int:
     return width // 2 + 1
 
 
-def _slide(values: Column, width: int, combine: Callable[[Column, Column], Column]) -> Column:
-    """Combine every ``width`` consecutive values, doubling the stretch covered in each pass."""
-
-    def widened(stretches: Column, step: int) -> Column:
-        count = F.greatest(F.size(stretches) - step, F.lit(0))
-        earlier, later = F.slice(stretches, 1, count), F.slice(stretches, 1 + step, count)
-        return F.zip_with(earlier, later, lambda left, right: combine(left, right))
-
-    covered = 1
-    while covered < width:
-        step = min(covered, width - covered)
-        values = bind(values, partial(widened, step=step))
-        covered += step
-    return values
-
-
-def _unpacked(mark: str, position: str) -> tuple[Column, Column]:
-    return (
-        F.shiftright(mark, _POSITION_BITS).alias("fingerprint"),
-        F.col(mark).bitwiseAND((1 << _POSITION_BITS) - 1).cast("int").alias(position),
-    )
+def _mark(word_hashes: Sequence[str], position: Column) -> Column:
+    """A hash of some words that depends on their order, packed with their position."""
+    shifted = (F.shiftleft(word, _POSITION_BITS + at) for at, word in enumerate(word_hashes))
+    return reduce(lambda left, right: left.bitwiseXOR(right), shifted).bitwiseOR(position)

@@ -1,4 +1,5 @@
 import re
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -74,9 +75,18 @@ def test_winnowing_misses_no_item_of_any_length(spark):
 
 
 def test_winnowing_keeps_about_a_quarter_of_the_positions(spark):
-    marks = winnow(F.split("text", " "), 13)
-    kept = documents(spark, [(1, prose(1, 20_000))]).select(F.size(marks)).first()[0]
-    assert 4500 < kept < 5500
+    words = documents(spark, [(1, prose(1, 20_000))]).select(F.split("text", " ").alias("words"))
+    kept = sorted(position for (position,) in bag(winnow(words, [13]).select("position")))
+    assert 4500 < len(kept) < 5500
+    assert {later - earlier for earlier, later in pairwise(kept)} == set(range(1, 8))
+
+
+def test_a_long_window_is_compared_in_full(spark):
+    item = prose(1, 60).split()
+    rows = [(length, f"{prose(length, 9)} {' '.join(item[5:length])}") for length in (54, 55, 60)]
+    items = [(1, " ".join(item)), (2, " ".join(item[20:60])), (3, " ".join(item[:40]))]
+    marked = mark_contamination(documents(spark, rows), benchmark(spark, items), window=50)
+    assert bag(marked, *RESULT) == bag(by_brute_force(rows, items, window=50))
 
 
 def test_odd_rows_and_odd_items(spark):
