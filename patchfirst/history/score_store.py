@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patchfirst.functions.parsing import parse_date
-from patchfirst.history.scores import daily_points, score_days
+from patchfirst.history.scores import daily_points, points_by_day, score_days
 from patchfirst.plans import tables
 from patchfirst.plans.feeds import EPSS, with_own_rules
 from patchfirst.runtime.scratch import materialize, staged
@@ -30,8 +30,8 @@ BATCH_DAYS = Table(
 
 def publish(house: Lakehouse, raw: DataFrame) -> None:
     """Replace the whole history with the points of the given raw records."""
-    # Rebalancing gives a day few files, yet lets many tasks share a large one.
-    house.replace(SCORE_HISTORY, _points(house, raw).hint("rebalance", "score_date"))
+    points = points_by_day(raw, with_own_rules(EPSS, house.folder))
+    house.replace(SCORE_HISTORY, SCORE_HISTORY.pick(points))
 
 
 def _points(house: Lakehouse, raw: DataFrame) -> DataFrame:

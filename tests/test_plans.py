@@ -4,10 +4,11 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from patchfirst.datasets import Extract
-from patchfirst.history import rankings, scores
-from patchfirst.operators import ranking, shaping
+from patchfirst.history import entries, rankings, score_store, scores
+from patchfirst.operators import crowds, ranking, shaping
 from patchfirst.plans import gold, silver
 from patchfirst.plans.feeds import EPSS, KEV
 from patchfirst.reports import vendors
@@ -16,6 +17,7 @@ from patchfirst.sources.files import Folder
 from patchfirst.sources.landing import LandedFiles
 from patchfirst.streaming import ledgers
 from tests.builders import day, frame, land, score_file
+from tests.support import assert_matches_sql
 
 
 @pytest.fixture
@@ -115,3 +117,43 @@ def test_a_batch_reads_only_the_observations_of_its_days(spark, house, plan_of):
     earlier = ledgers.earlier_observations(house, [day(2)], batch_id=1)
     assert re.search(r"PartitionFilters: \[[^]]*score_date", plan_of(earlier))
     assert list(map(tuple, earlier.collect())) == [("A", 0.5, day(2), 0)]
+
+
+@pytest.fixture
+def many_tasks(monkeypatch):
+    """Let a task hold so few rows that a small table needs several, and only some ids crowd."""
+    monkeypatch.setattr(crowds, "ROWS_PER_TASK", 50)
+    monkeypatch.setattr(crowds, "_MIN_BUCKETS", 16)
+
+
+def assert_shuffled_unsorted(plan: str, times: int) -> None:
+    """The rows of the first scan are shuffled this often, and no task gathers them before that."""
+    stages = plan[: plan.index("FileScan")].split("Exchange")
+    assert not re.search("Sort|Aggregate", stages[-1])
+    assert len(stages) - 1 == times
+
+
+def test_a_crowded_id_is_reduced_before_it_meets_in_one_task(spark, many_tasks):
+    ids = frame(spark, "id string", [(None,)] * 300 + [(str(n),) for n in range(100)] * 2)
+    received = []
+
+    def total(rows):
+        received.append(rows.count())
+        return rows.groupBy("id").agg(F.sum("n").alias("n"))
+
+    found = crowds.reduce_in_one_shuffle(
+        ids, F.col("id"), lambda rows: rows.withColumn("n", F.lit(1)), total, ["id"]
+    )
+    assert dict(found.collect()) == {None: 300, **{str(n): 2 for n in range(100)}}
+    crowded, shuffled = received
+    assert 300 <= crowded < 330 and shuffled <= 201
+
+
+def test_both_histories_take_one_shuffle(extract, house, plan_of, many_tasks, monkeypatch):
+    stored = []
+    monkeypatch.setattr(house, "replace", lambda table, rows: stored.append(rows))
+    score_store.publish(house, extract.raw(EPSS))
+    versions = entries.entry_versions(extract.raw(KEV))
+    for history, name in [(stored[0], "epss_score_history"), (versions, "kev_entry_history")]:
+        assert_shuffled_unsorted(plan_of(history), times=1)
+        assert_matches_sql(history, name, extract.folder)

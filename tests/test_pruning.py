@@ -39,3 +39,18 @@ def test_ids_are_matched_in_any_spelling(spark):
 def test_results_stay_the_same(spark, odd_extract, monkeypatch, either_join, name):
     monkeypatch.setattr(pruning, "pays_off", lambda scan: True)
     assert_matches_sql(named_queries()[name](spark, odd_extract), name, odd_extract)
+
+
+def test_a_newest_dump_too_large_to_broadcast_still_supersedes(spark, monkeypatch):
+    monkeypatch.setattr(pruning, "could_broadcast", lambda rows, fields: False)
+    undated = [score(cve(3), 1, "0.2", score_date=None), score(cve(3), 2, "0.2", score_date="x")]
+    kept = [score(cve(1), 3, "bad"), score(cve(1), 3, "0.3"), score(None, 2, "0.5"), *undated]
+    kept += [score(cve(2), 2, "0.1")] * 2
+    superseded = [score(cve(1).lower(), 2, "0.9"), score(cve(2), 1, "0.9"), score(None, 1, "0.9")]
+    superseded += [score(cve(2), 4, "0.9", score_date="2026-13-01")]
+    for records, expected in [(kept + superseded, kept), (undated, undated)]:
+        found = pruning.without_superseded(EPSS, epss_raw(spark, *records))
+        assert rows(found) == rows(epss_raw(spark, *expected))
+    last = [entry(cve(1), 3), entry(cve(2), 2)]
+    found = pruning.without_superseded(KEV, kev_raw(spark, *last, entry(cve(1)), entry(cve(2))))
+    assert rows(found) == rows(kev_raw(spark, *last))
