@@ -16,6 +16,7 @@ from patchfirst.plans import tables
 from patchfirst.plans.feeds import EPSS, HIGH_SCORE, KEV, with_own_rules
 from patchfirst.plans.tables import BATCH_ID
 from patchfirst.runtime.scratch import materialize
+from patchfirst.runtime.session import small_splits
 from patchfirst.runtime.threads import concurrently
 from patchfirst.sinks.lakehouse import Lakehouse
 from patchfirst.sinks.table import Declared, Table
@@ -117,7 +118,8 @@ def update_daily_stats(
         )
         house.replace(DAILY_STATS, _combined(house.read(BATCH_STATS)))
 
-    catch_up(house, "daily_stats", score_stream, store)
+    with small_splits(score_stream.sparkSession):
+        catch_up(house, "daily_stats", score_stream, store)
     return house.read(DAILY_STATS)
 
 

@@ -1,12 +1,18 @@
 """Replay stored raw records as a stream, to rehearse or seed an incremental job."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patchfirst.plans.feeds import Feed
 from patchfirst.runtime.scratch import scratch_folder
+from patchfirst.runtime.threads import concurrently
 from patchfirst.streaming.runner import raw_stream
 
+# A task reads no less than a row group, and a whole file can be a single one.
+_RECORDS_PER_FILE = 2_000_000
+
 
 class Replay:
     """All of the records, dealt into ``deliveries`` that reach ``stream`` one at a time.
@@ -18,8 +24,15 @@ class Replay:
     def __init__(self, feed: Feed, records: DataFrame, deliveries: int):
         spark = records.sparkSession
         self._folder = scratch_folder(spark, "replay")
-        dealt = records.withColumn("delivery", F.pmod(F.xxhash64(*records.columns), deliveries))
-        dealt.write.partitionBy("delivery").parquet(self._folder.path_of("waiting"))
+        delivery = F.pmod(F.xxhash64(*records.columns), deliveries)
+
+        def write(number: int) -> None:
+            writer = records.where(delivery == number).write
+            writer = writer.options(maxRecordsPerFile=_RECORDS_PER_FILE, compression="zstd")
+            writer.parquet(self._folder.path_of(f"waiting/delivery={number}"))
+
+        # One partitioned write would read less, but each of its tasks would sort a whole split.
+        concurrently(spark, *(partial(write, number) for number in range(deliveries)))
         self._folder.make("delivered")
         self.stream = raw_stream(spark, feed, self._folder.path_of("delivered"))
 

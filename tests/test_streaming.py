@@ -2,16 +2,20 @@
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from patchfirst.history.entries import ENTRY_HISTORY, entry_versions
 from patchfirst.operators.rules import Rule
 from patchfirst.plans import repair, silver, tables
 from patchfirst.plans.feeds import EPSS, KEV, replace_rules
 from patchfirst.plans.refresh import run_refresh
+from patchfirst.runtime import session
 from patchfirst.sinks.copies import Copies
 from patchfirst.sinks.lakehouse import Lakehouse
 from patchfirst.sinks.table import SchemaDriftError
 from patchfirst.streaming import current, ingest, ledgers
+from patchfirst.streaming.replay import Replay
 from patchfirst.streaming.runner import raw_stream
 from tests.builders import cve, day, entry, epss_raw, frame, kev_raw, land, score, score_file, utc
 from tests.support import assert_same, fail_once, rows
@@ -241,3 +245,40 @@ def test_a_repaired_entry_follows_its_records_until_a_valid_one_takes_over(spark
     assert rows(house.read(KEV.quarantine)) == []
     assert refreshed_with(2, f"{cve(1)},Unknown") == [(cve(1), False, None)]
     assert rows(house.read(KEV.quarantine), "cve_id") == [("CVE_2026_0001",)]
+
+
+@pytest.fixture
+def sorted_writes(monkeypatch) -> list[str]:
+    """The columns that writes are partitioned by, and so sort all the rows of a task by."""
+    found, partition_by = [], DataFrameWriter.partitionBy
+
+    def recording(writer, *columns):
+        found.extend(columns)
+        return partition_by(writer, *columns)
+
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", recording)
+    return found
+
+
+@pytest.fixture
+def finely_read(spark, tmp_path, monkeypatch):
+    """A stream of one score, which is lost unless its file is read in small splits."""
+    monkeypatch.setattr(session, "_SMALL_SPLIT_BYTES", 1000)
+    inbox = Inbox(spark, EPSS, tmp_path / "epss")
+    inbox.deliver(score(cve(1), 1, 0.5))
+    yield inbox.stream.where(F.input_file_block_length() <= 1000)
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes", None) is None
+
+
+def test_a_replay_deals_every_record_once_without_sorting(spark, house, sorted_writes):
+    records = epss_raw(spark, *[score(cve(number), 1, 0.5) for number in range(20)] * 2)
+    replay, arrived = Replay(EPSS, records, 2), []
+    assert sorted_writes == []
+    for number in range(2):
+        replay.deliver(number)
+        arrived += rows(ledgers.route_scores(house, replay.stream), "accepted_count")
+    assert (0,) < arrived[0] < arrived[1] == (40,)
+
+
+def test_daily_stats_are_read_in_small_splits(house, finely_read):
+    assert rows(ledgers.update_daily_stats(house, finely_read)) == [(day(1), 1, 1, 0.5, 0.5)]
