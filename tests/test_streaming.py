@@ -282,3 +282,8 @@ def test_a_replay_deals_every_record_once_without_sorting(spark, house, sorted_w
 
 def test_daily_stats_are_read_in_small_splits(house, finely_read):
     assert rows(ledgers.update_daily_stats(house, finely_read)) == [(day(1), 1, 1, 0.5, 0.5)]
+
+
+def test_alerts_are_read_in_small_splits(spark, house, finely_read):
+    catalog = KEV.trusted(kev_raw(spark, entry(cve(1))))
+    assert rows(current.update_alerts(house, finely_read, catalog), "peak_score") == [(0.5,)]
