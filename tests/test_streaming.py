@@ -287,3 +287,11 @@ def test_daily_stats_are_read_in_small_splits(house, finely_read):
 def test_alerts_are_read_in_small_splits(spark, house, finely_read):
     catalog = KEV.trusted(kev_raw(spark, entry(cve(1))))
     assert rows(current.update_alerts(house, finely_read, catalog), "peak_score") == [(0.5,)]
+
+
+def test_newest_records_are_read_in_small_splits(spark, house, tmp_path, finely_read):
+    assert rows(current.update_latest_scores(house, finely_read), "epss_score") == [(0.5,)]
+    catalog = Inbox(spark, KEV, tmp_path / "kev")
+    catalog.deliver(entry(cve(1)))
+    summary = current.update_vendor_summary(house, catalog.stream, finely_read, day(1))
+    assert rows(summary, "max_epss_score") == [(0.5,)]
