@@ -11,6 +11,7 @@ from patchfirst.history import entries, rankings, score_store, scores
 from patchfirst.operators import crowds, ranking, shaping
 from patchfirst.plans import gold, silver
 from patchfirst.plans.feeds import EPSS, KEV
+from patchfirst.registry import named_queries
 from patchfirst.reports import vendors
 from patchfirst.sources import landing
 from patchfirst.sources.files import Folder
@@ -157,3 +158,9 @@ def test_both_histories_take_one_shuffle(extract, house, plan_of, many_tasks, mo
     for history, name in [(stored[0], "epss_score_history"), (versions, "kev_entry_history")]:
         assert_shuffled_unsorted(plan_of(history), times=1)
         assert_matches_sql(history, name, extract.folder)
+
+
+def test_calibration_shuffles_only_the_records_and_the_bins(extract, plan_of, many_tasks):
+    bins = named_queries()["score_calibration"](extract.spark, extract.folder)
+    assert_shuffled_unsorted(plan_of(bins), times=2)
+    assert_matches_sql(bins, "score_calibration", extract.folder)
