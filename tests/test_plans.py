@@ -13,6 +13,7 @@ from patchfirst.plans import gold, silver
 from patchfirst.plans.feeds import EPSS, KEV
 from patchfirst.registry import named_queries
 from patchfirst.reports import vendors
+from patchfirst.sinks.lakehouse import Lakehouse
 from patchfirst.sources import landing
 from patchfirst.sources.files import Folder
 from patchfirst.sources.landing import LandedFiles
@@ -164,3 +165,17 @@ def test_calibration_shuffles_only_the_records_and_the_bins(extract, plan_of, ma
     bins = named_queries()["score_calibration"](extract.spark, extract.folder)
     assert_shuffled_unsorted(plan_of(bins), times=2)
     assert_matches_sql(bins, "score_calibration", extract.folder)
+
+
+def test_a_backfill_sorts_no_split(extract, plan_of, many_tasks, monkeypatch):
+    plans, replace_partitions = [], Lakehouse.replace_partitions
+
+    def recording(house, table, keys, rows):
+        plans.append(plan_of(rows))
+        replace_partitions(house, table, keys, rows)
+
+    monkeypatch.setattr(Lakehouse, "replace_partitions", recording)
+    monkeypatch.setattr(crowds, "ROWS_PER_TASK", 20)
+    changes = named_queries()["epss_history_backfill"](extract.spark, extract.folder)
+    assert_shuffled_unsorted(plans[0], times=1)
+    assert_matches_sql(changes, "epss_history_backfill", extract.folder)
