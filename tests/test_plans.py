@@ -18,7 +18,7 @@ from patchfirst.sources import landing
 from patchfirst.sources.files import Folder
 from patchfirst.sources.landing import LandedFiles
 from patchfirst.streaming import ledgers
-from tests.builders import day, frame, land, score_file
+from tests.builders import cve, day, epss_raw, frame, land, score, score_file
 from tests.support import assert_matches_sql
 
 
@@ -179,3 +179,11 @@ def test_a_backfill_sorts_no_split(extract, plan_of, many_tasks, monkeypatch):
     changes = named_queries()["epss_history_backfill"](extract.spark, extract.folder)
     assert_shuffled_unsorted(plans[0], times=1)
     assert_matches_sql(changes, "epss_history_backfill", extract.folder)
+
+
+def test_a_large_day_is_stored_by_tasks_of_bounded_size(spark, house, many_tasks):
+    records = [score(cve(number), 1, 0.5) for number in range(1000)]
+    score_store.publish(house, epss_raw(spark, *records, *records[:1] * 500).coalesce(1))
+    files = house.read(score_store.SCORE_HISTORY).groupBy(F.input_file_name()).count()
+    sizes = [size for _, size in files.collect()]
+    assert sum(sizes) == 1000 and max(sizes) <= 3 * crowds.ROWS_PER_TASK
