@@ -187,3 +187,9 @@ def test_a_large_day_is_stored_by_tasks_of_bounded_size(spark, house, many_tasks
     files = house.read(score_store.SCORE_HISTORY).groupBy(F.input_file_name()).count()
     sizes = [size for _, size in files.collect()]
     assert sum(sizes) == 1000 and max(sizes) <= 3 * crowds.ROWS_PER_TASK
+
+
+def test_model_shift_shuffles_only_the_records_and_the_totals(extract, plan_of, many_tasks):
+    shifts = named_queries()["model_version_shift"](extract.spark, extract.folder)
+    assert_shuffled_unsorted(plan_of(shifts), times=2)
+    assert_matches_sql(shifts, "model_version_shift", extract.folder)
