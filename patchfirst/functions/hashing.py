@@ -3,7 +3,14 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_DIGEST_BYTES = 32
+
 
 def digest(text: Column) -> Column:
     """A stand-in of fixed size for a text of any length."""
     return F.unhex(F.sha2(text, 256))
+
+
+def short_key(text: Column) -> Column:
+    """The text itself if it is shorter than a ``digest``, and so cannot equal one; else that."""
+    return F.when(F.octet_length(text) < _DIGEST_BYTES, text.cast("binary")).otherwise(digest(text))

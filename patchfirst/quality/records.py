@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patchfirst.functions.dates import utc_date
-from patchfirst.functions.hashing import digest
+from patchfirst.functions.hashing import short_key
 from patchfirst.functions.parsing import normalize_cve_id
+from patchfirst.operators.crowds import reduce_in_one_shuffle
 from patchfirst.operators.latest import latest_per_key
 from patchfirst.operators.rules import passes
 from patchfirst.operators.shaping import evaluate_once
@@ -63,13 +64,25 @@ def novelty(feed: Feed, raw: DataFrame) -> DataFrame:
     a stale copy under a new date; a catalog dump in which all is new has changed its format.
     """
     values = [name for name in feed.files.fields if name != feed.raw_id]
-    record = F.struct(normalize_cve_id(F.col(feed.raw_id)).alias("cve_id"), *values)
+    record = ["cve_id", "content"]
+
+    def statements(rows: DataFrame) -> DataFrame:
+        return rows.select(
+            feed.normalized_id.alias("cve_id"),
+            short_key(F.to_json(F.array(*values))).alias("content"),
+            "source_file",
+            F.col("file_modified_at").alias("stated_at"),
+        )
+
+    def once_per_file(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*record, "source_file").agg(F.min("stated_at").alias("stated_at"))
+
     # Repeats within a file are gone by then, so this window sees at most one row per file.
-    by_time = Window.partitionBy("record").orderBy("stated_at", "source_file")
+    # Ids begin alike and sort slowly, so a hash leads.
+    by_time = Window.partitionBy(F.hash(*record), *record).orderBy("stated_at", "source_file")
     distinct, new = F.count("*"), F.count_if("is_new")
     return (
-        raw.groupBy(digest(F.to_json(record)).alias("record"), "source_file")
-        .agg(F.min("file_modified_at").alias("stated_at"))
+        reduce_in_one_shuffle(raw, feed.normalized_id, statements, once_per_file, record)
         .withColumn("is_new", F.row_number().over(by_time) == 1)
         .groupBy("source_file")
         .agg(

@@ -7,10 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from patchfirst.datasets import Extract
+from patchfirst.functions.hashing import short_key
 from patchfirst.history import entries, rankings, score_store, scores
 from patchfirst.operators import crowds, ranking, shaping
 from patchfirst.plans import gold, silver
 from patchfirst.plans.feeds import EPSS, KEV
+from patchfirst.quality.records import novelty
 from patchfirst.registry import named_queries
 from patchfirst.reports import vendors
 from patchfirst.sinks.lakehouse import Lakehouse
@@ -193,3 +195,16 @@ def test_model_shift_shuffles_only_the_records_and_the_totals(extract, plan_of,
     shifts = named_queries()["model_version_shift"](extract.spark, extract.folder)
     assert_shuffled_unsorted(plan_of(shifts), times=2)
     assert_matches_sql(shifts, "model_version_shift", extract.folder)
+
+
+def test_novelty_shuffles_only_the_records_and_the_totals(extract, plan_of, many_tasks):
+    assert_shuffled_unsorted(plan_of(novelty(EPSS, extract.raw(EPSS))), times=2)
+    files = named_queries()["file_novelty"](extract.spark, extract.folder)
+    assert_matches_sql(files, "file_novelty", extract.folder)
+
+
+def test_only_long_values_travel_as_digests(spark):
+    texts = frame(spark, "text string", [("a" * size,) for size in (0, 31, 32, 500)])
+    keys = [bytes(key) for (key,) in texts.select(short_key(F.col("text"))).collect()]
+    assert keys[:2] == [b"", b"a" * 31]
+    assert list(map(len, keys[2:])) == [32, 32] and len({*keys, b"a" * 32}) == 5
