@@ -14,11 +14,11 @@ from patchfirst.runtime import session
 from patchfirst.sinks.copies import Copies
 from patchfirst.sinks.lakehouse import Lakehouse
 from patchfirst.sinks.table import SchemaDriftError
-from patchfirst.streaming import current, ingest, ledgers
+from patchfirst.streaming import current, ingest, ledgers, queries
 from patchfirst.streaming.replay import Replay
 from patchfirst.streaming.runner import raw_stream
 from tests.builders import cve, day, entry, epss_raw, frame, kev_raw, land, score, score_file, utc
-from tests.support import assert_same, fail_once, rows
+from tests.support import assert_matches_sql, assert_same, fail_once, rows
 
 RUN_TIME = utc("2026-01-10")
 
@@ -295,3 +295,9 @@ def test_newest_records_are_read_in_small_splits(spark, house, tmp_path, finely_
     catalog.deliver(entry(cve(1)))
     summary = current.update_vendor_summary(house, catalog.stream, finely_read, day(1))
     assert rows(summary, "max_epss_score") == [(0.5,)]
+
+
+def test_routing_an_extract_sorts_no_records(spark, odd_extract, sorted_writes):
+    counts = queries.stream_quarantine_routing(spark, odd_extract)
+    assert sorted_writes == []
+    assert_matches_sql(counts, "stream_quarantine_routing", odd_extract)
