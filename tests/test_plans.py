@@ -20,8 +20,8 @@ from patchfirst.sources import landing
 from patchfirst.sources.files import Folder
 from patchfirst.sources.landing import LandedFiles
 from patchfirst.streaming import ledgers
-from tests.builders import cve, day, epss_raw, frame, land, score, score_file
-from tests.support import assert_matches_sql
+from tests.builders import cve, day, epss_raw, frame, land, score, score_file, write_extract
+from tests.support import assert_matches_sql, assert_same
 
 
 @pytest.fixture
@@ -208,3 +208,18 @@ def test_only_long_values_travel_as_digests(spark):
     keys = [bytes(key) for (key,) in texts.select(short_key(F.col("text"))).collect()]
     assert keys[:2] == [b"", b"a" * 31]
     assert list(map(len, keys[2:])) == [32, 32] and len({*keys, b"a" * 32}) == 5
+
+
+def test_feed_errors_take_one_shuffle(extract, plan_of, many_tasks, tmp_path, monkeypatch):
+    records = [
+        score(cve(number), dump, 0.9 if dump == number else 0.01, percentile="0.5")
+        for number in range(2, 12)
+        for dump in range(1, 21)
+    ]
+    folder = write_extract(tmp_path, {"epss_raw": records + records[:20] * 10})
+    errors = named_queries()["score_anomaly_detection"](extract.spark, folder)
+    assert_shuffled_unsorted(plan_of(errors), times=1)
+    spikes = sorted(map(tuple, errors.select("cve_id", "score_date").collect()))
+    assert spikes == [(cve(number), day(number)) for number in range(2, 12)]
+    monkeypatch.setattr(crowds, "ROWS_PER_TASK", 1000)
+    assert_same(errors, named_queries()["score_anomaly_detection"](extract.spark, folder))
