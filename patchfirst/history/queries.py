@@ -53,7 +53,7 @@ def epss_history_backfill(
 ) -> DataFrame:
     """Take late, reissued and new days into the stored score history, and count the changes."""
     extract, house = Extract(spark, data_dir), Lakehouse.temporary(spark)
-    loaded = extract.raw(EPSS)
+    loaded = extract.raw_in_small_splits(EPSS)
     _, landed = concurrently(
         spark,
         lambda: score_store.publish(house, loaded),

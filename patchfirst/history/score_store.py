@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from patchfirst.functions.parsing import parse_date
 from patchfirst.history.scores import daily_points, points_by_day, score_days
+from patchfirst.operators.crowds import tasks_for
 from patchfirst.plans import tables
 from patchfirst.plans.feeds import EPSS, with_own_rules
 from patchfirst.runtime.scratch import materialize, staged
+from patchfirst.runtime.session import small_splits
 from patchfirst.sinks.lakehouse import Lakehouse
 from patchfirst.sinks.table import Table
 
@@ -66,7 +68,8 @@ def _index_batches(house: Lakehouse, ledger: DataFrame) -> DataFrame:
 def _rewrite_days(house: Lakehouse, raw: DataFrame, days: list[date]) -> None:
     # A day has one valid spelling, so the filter can go to the scan as text.
     records = raw.where(F.col("score_date").isin([day.isoformat() for day in days]))
-    house.replace_partitions(SCORE_HISTORY, [(day,) for day in days], _points(house, records))
+    with small_splits(raw.sparkSession):
+        house.replace_partitions(SCORE_HISTORY, [(day,) for day in days], _points(house, records))
 
 
 def backfill(house: Lakehouse, loaded: DataFrame, landed: DataFrame) -> DataFrame:
@@ -86,7 +89,7 @@ def backfill(house: Lakehouse, loaded: DataFrame, landed: DataFrame) -> DataFram
     _rewrite_days(house, loaded.unionByName(landed), days)
 
     after = stored_scores("after")
-    rewritten = before.join(after.where(is_rewritten), ["cve_id", "score_date"], "full")
+    rewritten = _side_by_side(before, after.where(is_rewritten))
     untouched = after.where(~is_rewritten).withColumn("before", F.col("after"))
     return (
         rewritten.unionByName(untouched)
@@ -99,3 +102,12 @@ def backfill(house: Lakehouse, loaded: DataFrame, landed: DataFrame) -> DataFram
             F.count_if(F.col("before") != F.col("after")).alias("rescored"),
         )
     )
+
+
+def _side_by_side(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The points of either side, joined by id and day in as many tasks as their number needs."""
+    keys = ["cve_id", "score_date"]
+    tasks = tasks_for(before.sparkSession, before.count() + after.count())
+    if tasks > 1:
+        before, after = (side.repartition(tasks, *keys) for side in (before, after))
+    return before.join(after, keys, "full")
