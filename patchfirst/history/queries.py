@@ -17,7 +17,7 @@ PAST_RANKING_CUTOFF = datetime(2026, 1, 10, tzinfo=timezone.utc)
 def kev_entry_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every version of every catalog entry, with the interval in which it held."""
     house = Lakehouse.temporary(spark)
-    entry_store.publish(house, open_dataset(spark, data_dir).raw(KEV))
+    entry_store.publish(house, open_dataset(spark, data_dir).raw_in_small_splits(KEV))
     return house.read(entries.ENTRY_HISTORY)
 
 
@@ -44,7 +44,7 @@ def catalog_rollbacks(spark: SparkSession, data_dir: str) -> DataFrame:
 def epss_score_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the fact table of one trusted score per vulnerability and day."""
     house = Lakehouse.temporary(spark)
-    score_store.publish(house, open_dataset(spark, data_dir).raw(EPSS))
+    score_store.publish(house, open_dataset(spark, data_dir).raw_in_small_splits(EPSS))
     return house.read(score_store.SCORE_HISTORY)
 
 

@@ -15,6 +15,7 @@ from patchfirst.history import entry_store, score_store
 from patchfirst.history.entries import ENTRY_HISTORY
 from patchfirst.plans import bronze
 from patchfirst.plans.feeds import EPSS, KEV, Feed, with_own_rules
+from patchfirst.runtime.session import small_splits
 from patchfirst.runtime.threads import concurrently
 from patchfirst.sinks.copies import read_mark, write_mark
 from patchfirst.sinks.lakehouse import Lakehouse
@@ -68,4 +69,5 @@ HISTORIES = (ENTRIES, SCORES)
 
 def refresh_histories(house: Lakehouse) -> None:
     """Bring both histories up to date. After a failure, run it again."""
-    concurrently(house.spark, *(partial(history.refresh, house) for history in HISTORIES))
+    with small_splits(house.spark):
+        concurrently(house.spark, *(partial(history.refresh, house) for history in HISTORIES))

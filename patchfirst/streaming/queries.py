@@ -158,8 +158,8 @@ def shared_rules_refresh(
     concurrently(
         spark,
         refresh,
-        lambda: entry_store.publish(house, extract.raw(KEV)),
-        lambda: score_store.publish(house, extract.raw(EPSS)),
+        lambda: entry_store.publish(house, extract.raw_in_small_splits(KEV)),
+        lambda: score_store.publish(house, extract.raw_in_small_splits(EPSS)),
     )
     for catalog, scores in _record_deliveries(extract, KEV, EPSS):
         current.update_vendor_summary(house, catalog, scores, day_of(run_time))

@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from patchfirst.datasets import Extract
 from patchfirst.history import score_store
+from patchfirst.history.refresh import HISTORIES, refresh_histories
 from patchfirst.operators import crowds, shaping
+from patchfirst.plans import bronze
+from patchfirst.plans.feeds import EPSS, KEV
 from patchfirst.registry import named_queries
 from patchfirst.runtime import session
-from tests.builders import cve, day, epss_raw, score
+from tests.builders import cve, day, entry, epss_raw, kev_raw, score
 from tests.support import assert_matches_sql, rows
 
 SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
@@ -71,3 +74,18 @@ def test_a_backfill_takes_in_and_compares_landed_records_in_small_tasks(
     tasks = re.findall(r"\(cve_id#\d+, score_date#\d+, (\d+)\)", capsys.readouterr().out)
     assert len(tasks) == 2 and min(map(int, tasks)) >= (300 + 400) / 35
     assert rows(changes) == [(day(1), 300, 400, 100, 0, 100)]
+
+
+@pytest.mark.parametrize("name", ["epss_score_history", "kev_entry_history"])
+def test_a_history_is_published_from_small_splits(spark, odd_extract, large_extracts, name):
+    assert_matches_sql(named_queries()[name](spark, odd_extract), name, odd_extract)
+
+
+def test_stored_histories_are_refreshed_in_small_splits(spark, house, if_finely_read, monkeypatch):
+    bronze.replace(house, KEV, kev_raw(spark, entry(cve(1))))
+    bronze.replace(house, EPSS, epss_raw(spark, score(cve(1), 1, 0.5)))
+    read = house.read
+    monkeypatch.setattr(house, "read", lambda table: if_finely_read(read(table)))
+    refresh_histories(house)
+    assert [read(history.table).count() for history in HISTORIES] == [1, 1]
+    assert spark.conf.get(SPLIT_SIZE, None) is None
