@@ -91,7 +91,7 @@ def repeated_file_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 def file_novelty(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each loaded file says that no earlier one did, which exposes stale copies."""
     data = open_dataset(spark, data_dir)
-    return data.per_feed(lambda feed: records.novelty(feed, data.raw(feed)))
+    return data.per_feed(lambda feed: records.novelty(feed, data.raw_in_small_splits(feed)))
 
 
 def file_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

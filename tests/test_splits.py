@@ -89,3 +89,8 @@ def test_stored_histories_are_refreshed_in_small_splits(spark, house, if_finely_
     refresh_histories(house)
     assert [read(history.table).count() for history in HISTORIES] == [1, 1]
     assert spark.conf.get(SPLIT_SIZE, None) is None
+
+
+@pytest.mark.parametrize("name", ["model_version_shift", "due_date_changes", "file_novelty"])
+def test_a_report_on_all_records_reads_small_splits(spark, odd_extract, large_extracts, name):
+    assert_matches_sql(named_queries()[name](spark, odd_extract), name, odd_extract)
