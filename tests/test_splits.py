@@ -13,7 +13,7 @@ from patchfirst.plans import bronze
 from patchfirst.plans.feeds import EPSS, KEV
 from patchfirst.registry import named_queries
 from patchfirst.runtime import session
-from tests.builders import cve, day, entry, epss_raw, kev_raw, score
+from tests.builders import cve, day, entry, epss_raw, kev_raw, score, write_extract
 from tests.support import assert_matches_sql, rows
 
 SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
@@ -94,3 +94,14 @@ def test_stored_histories_are_refreshed_in_small_splits(spark, house, if_finely_
 @pytest.mark.parametrize("name", ["model_version_shift", "due_date_changes", "file_novelty"])
 def test_a_report_on_all_records_reads_small_splits(spark, odd_extract, large_extracts, name):
     assert_matches_sql(named_queries()[name](spark, odd_extract), name, odd_extract)
+
+
+def test_feed_errors_are_found_in_small_splits(spark, tmp_path, large_extracts):
+    records = [
+        score(cve(number), dump, 0.9 if dump == number else 0.01, percentile="0.5")
+        for number in range(2, 6)
+        for dump in range(1, 21)
+    ]
+    folder = write_extract(tmp_path, {"epss_raw": records})
+    errors = named_queries()["score_anomaly_detection"](spark, folder)
+    assert rows(errors, "cve_id", "score_date") == [(cve(n), day(n)) for n in range(2, 6)]
